@@ -1,0 +1,33 @@
+"""Handing one cluster's reviews over as CSV."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cohortwise.operators.explorer import search
+from cohortwise.sources.files import write_csv
+from cohortwise.sources.labelled import read_labelled_reviews
+from cohortwise.sources.storage import child
+
+log = logging.getLogger(__name__)
+
+
+def export_path(folder: str, cluster: int) -> str:
+    """Where the export of a cluster goes."""
+    return child(folder, f"cluster_{cluster}_reviews")
+
+
+def write_cluster(reviews: DataFrame, cluster: int, folder: str) -> int:
+    """Replace a cluster's CSV export with all columns of its reviews; returns their number."""
+    tally = Observation()
+    members = search(reviews, cluster).observe(tally, F.count("*").alias("reviews"))
+    write_csv(members, export_path(folder, cluster))
+    exported = tally.get["reviews"]
+    log.info("Exported %d reviews to %s", exported, export_path(folder, cluster))
+    return exported
+
+
+def export_cluster(spark: SparkSession, reviews: str, cluster: int, folder: str) -> int:
+    """Export all reviews of one cluster as CSV, keeping multi-line texts intact."""
+    return write_cluster(read_labelled_reviews(spark, reviews), cluster, folder)

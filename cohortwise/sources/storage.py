@@ -1,0 +1,111 @@
+"""Folders on the cluster's shared file system."""
+
+import logging
+import posixpath
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortwise.errors import ConfigurationError, MissingInputError
+
+log = logging.getLogger(__name__)
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def child(folder: str, *names: str) -> str:
+    """A path below a folder or URI."""
+    return posixpath.join(folder, *names)
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a path is named as a Parquet file or table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or anything that matches it as a glob pattern, exists."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location) or bool(system.globStatus(location))
+
+
+def require_input(spark: SparkSession, path: str, description: str) -> None:
+    """Stop with an error that names the input if it does not exist."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{description} not found: {path}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if the folder is missing."""
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty marker file."""
+    system, location = hadoop_path(spark, path)
+    system.create(location).close()
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was written, in epoch milliseconds; ``None`` if it does not exist."""
+    system, location = hadoop_path(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When Spark finished writing a folder; ``None`` if it never did."""
+    return modified_at(spark, child(folder, SUCCESS_MARKER))
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may go without one: there, every task sees the same temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwise-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared root that no other run uses."""
+    folder = child(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    log.debug("Using %s", folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a shared folder for intermediate data, which goes away when the application ends."""
+    folder = new_folder(spark, purpose)
+    system, location = hadoop_path(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once into shared scratch storage and read it back.
+
+    Unlike a cache this survives lost executors, lets later steps read single columns, and gives
+    the planner the table's true size.
+    """
+    spark = df.sparkSession
+    path = child(scratch_folder(spark, purpose), "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
