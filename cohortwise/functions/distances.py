@@ -1,26 +1,46 @@
-"""Distances from rows to a few fixed points, unrolled into plain arithmetic."""
+"""Scaled coordinates and Euclidean distances.
+
+These expressions have a term per feature and centre, so they are handed to Spark as SQL text:
+built from ``Column`` operators, every term would cost several calls into the JVM.
+"""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Points = Iterable[Sequence[float]]
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"
+
+
+def _matrix(points: Points) -> str:
+    rows = (f"array({', '.join(map(_double, point))})" for point in points)
+    return f"CAST(array({', '.join(rows)}) AS array<array<double>>)"
+
+
+def point_array(points: Points) -> Column:
+    """A constant array of points with finite coordinates."""
+    return F.expr(_matrix(points))
 
-def squared_distances(columns: Sequence[str], points: Iterable[Sequence[float]]) -> Column:
-    """An array with the squared Euclidean distance from the row to each of ``points``.
 
-    The expression is handed over as one SQL text: building its hundreds of terms from ``Column``
-    operators would cost a JVM call each.
-    """
-    quoted = ["`" + name.replace("`", "``") + "`" for name in columns]
+def scaled(column: str, scale: float) -> Column:
+    """A column in units of ``scale``; 0 if that is 0."""
+    return F.expr(f"{_name(column)} / {_double(scale)}" if scale else "0D")
 
-    def distance(point: Sequence[float]) -> str:
-        pairs = zip(quoted, point, strict=True)
-        return " + ".join(f"power({name} - ({float(value)!r}D), 2)" for name, value in pairs)
 
-    return F.expr(f"array({', '.join(map(distance, points))})").cast("array<double>")
+def squared_distances(columns: Sequence[str], points: Points) -> Column:
+    """An array with the squared distance from the row's ``columns`` to each of ``points``."""
+    terms = (f"power({_name(column)} - point[{axis}], 2D)" for axis, column in enumerate(columns))
+    return F.expr(f"transform({_matrix(points)}, point -> {' + '.join(terms)})")
 
 
-def position_of_min(values: Column) -> Column:
-    """The 1-based position of an array's smallest element; the first one wins a tie."""
-    return F.array_position(values, F.array_min(values)).cast("int")
+def position_of_min(values: str) -> Column:
+    """The 0-based position of an array column's smallest element; the first one wins a tie."""
+    return F.expr(f"int(array_position({_name(values)}, array_min({_name(values)}))) - 1")

@@ -1,13 +1,14 @@
-"""Keeping the optimizer from repeating costly work."""
+"""Keeping costly expressions from being copied or fused."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` unchanged, but evaluated once per row even if later filters test it.
+    """``value`` unchanged, but evaluated in a step of its own, once per row.
 
-    The optimizer pushes a filter below a projection by copying the projected expression into it,
-    which would parse a line once more for every test. Filters cannot pass a generator.
+    Otherwise the optimizer copies a projected expression into every filter that tests it, which
+    parses a line again for each test, and fuses neighbouring projections into one method, which
+    the JVM stops compiling beyond 8 KB. Neither happens across a generator.
     """
     return F.explode(F.array(value))

@@ -60,4 +60,5 @@ def read_repaired_reviews(spark: SparkSession, output: str) -> DataFrame:
     """The records that ``repair_reviews`` wrote with ``keep_ids``, as typed reviews."""
     require_input(spark, output, "repaired reviews")
     records = split_paths(spark, output, KIND, RECORDS)
-    return json_lines.type_review_members(spark.read.json(records, json_lines.REVIEW_MEMBERS_SCHEMA))
+    members = spark.read.json(records, json_lines.REVIEW_MEMBERS_SCHEMA)
+    return json_lines.type_review_members(members)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortwise.jobs.price_repair import read_repaired_reviews, repair_reviews
 from cohortwise.jobs.stages import Stage, run_stages
 from cohortwise.operators import cluster_reports, json_lines, kmeans, review_features
-from cohortwise.operators.cluster_quality import with_silhouette
+from cohortwise.operators.cluster_quality import fit_silhouette
+from cohortwise.operators.frames import small_frame
 from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.review_features import COMPLETE, REVIEW_FEATURES
@@ -42,6 +43,7 @@ REVIEW_FILE_SCHEMA = (
     "rating double, verified_purchase boolean, helpful_vote bigint, price string, "
     "rating_number string, average_rating string, main_category string"
 )
+SCORES_SCHEMA = "num_reviews bigint, training_cost double, silhouette double"
 EXPORT_COLUMNS = ("review_id", "user_id", "parent_asin", "rating", "cluster_id", "text")
 _REPORT_COLUMNS = (
     "review_id",
@@ -92,11 +94,15 @@ def _read_features(spark: SparkSession, output: str) -> DataFrame:
 
 
 def train_review_model(spark: SparkSession, output: str, k: int = DEFAULT_K) -> Fit:
-    """Fit k-means to a run's stored features at unit spread, and save the model beside them."""
+    """Fit k-means to a run's stored features at unit spread; save the model and its scores."""
     features = _read_features(spark, output)
-    fit = kmeans.train(features, FeatureSpace.standardized(features, REVIEW_FEATURES), k)
+    space = FeatureSpace.standardized(features, REVIEW_FEATURES)
+    with kmeans.training_set(features, space) as data:
+        fit = kmeans.fit_kmeans(data, k)
+        scores = fit.size, fit.cost, fit_silhouette(data.points, fit)
+    log.info("Trained on %d reviews: cost %.2f, silhouette %s", *scores)
+    files.write_summary(small_frame(spark, [scores], SCORES_SCHEMA), child(output, SCORES))
     save_model(spark, fit.model, child(output, MODEL))
-    log.info("Trained on %d reviews in %d iterations", fit.size, fit.model.iterations)
     return fit
 
 
@@ -122,14 +128,8 @@ def _report(summary: DataFrame, output: str, name: str, *order: str) -> None:
 
 
 def export_clusters(spark: SparkSession, output: str) -> None:
-    """Export a run's quality scores, profiles, personas, samples and clustered reviews as CSV."""
-    model, clustered = read_clustered(spark, output)
-    scores = with_silhouette(clustered, model.space, "cluster_id").agg(
-        F.count("*").alias("num_reviews"),
-        F.sum("squared_distance").alias("training_cost"),
-        F.avg("score").alias("silhouette"),
-    )
-    _report(scores, output, SCORES)
+    """Export a run's cluster profiles, personas, samples and clustered reviews as CSV."""
+    _, clustered = read_clustered(spark, output)
     profiles = export_profiles(clustered, child(output, PROFILES))
     _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
     _report(cluster_reports.samples(clustered), output, SAMPLES, "cluster_id", "sample_no")

@@ -68,7 +68,7 @@ def train_user_model(
 def refine_model(features: DataFrame, start: ClusterModel, refined: str) -> Fit:
     """Move a model's centres to follow the given users, and save the result as a new model."""
     with kmeans.training_set(users.with_known_clicks(features), start.space) as data:
-        fit = kmeans.refine(data.points, start)
+        fit = kmeans.refine(data, start)
     save_model(features.sparkSession, fit.model, refined)
     log.info("Refined in %d iterations; model in %s", fit.model.iterations, refined)
     return fit

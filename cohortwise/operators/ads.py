@@ -11,7 +11,8 @@ from cohortwise.functions.numbers import sum_or_zero, whole_quotient
 from cohortwise.operators.ranking import top
 
 MIN_VIEWS = 10
-AD_STATS_SCHEMA = "ad_id bigint, total_views bigint, total_clicks bigint, ctr double"
+TOTALS_SCHEMA = "total_views bigint, total_clicks bigint, ctr double"
+AD_STATS_SCHEMA = f"ad_id bigint, {TOTALS_SCHEMA}"
 
 
 def count_impressions() -> list[Column]:

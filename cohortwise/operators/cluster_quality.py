@@ -1,7 +1,9 @@
 """How good a clustering is: its cost, its silhouette, and both across choices of k."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import collect_bounded, small_frame
 from cohortwise.operators.kmeans import Fit, fit_kmeans, training_set
-from cohortwise.operators.model import ClusterModel, FeatureSpace
+from cohortwise.operators.model import ClusterModel, FeatureSpace, Point
 
 CANDIDATE_KS = range(2, 11)
 MAX_CLUSTERS = 1_000
@@ -18,6 +20,10 @@ CONCURRENT_FITS = 9
 # Mean squared distances below this are rounding noise between identical points.
 _SAME_POINT = 1e-20
 
+_COMPARISON_SCHEMA = (
+    "k int, size bigint, cost double, silhouette double, centres array<array<double>>, rounds int"
+)
+
 
 def cost_per_cluster(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """Per centre, even an unused one: its rows, their summed squared distance, and the total."""
@@ -31,21 +37,40 @@ def cost_per_cluster(rows: DataFrame, model: ClusterModel) -> DataFrame:
     return every.withColumn("total_cost", F.sum("cost").over(Window.partitionBy()))
 
 
-def with_silhouette(labelled: DataFrame, space: FeatureSpace, label: str) -> DataFrame:
-    """Add each labelled row's silhouette ``score`` under squared Euclidean distance.
+class ClusterShape(NamedTuple):
+    """All that the silhouette needs to know about a cluster."""
+
+    label: int
+    size: int
+    mean: Point
+    variance: float
+
+
+def _measure_shapes(rows: DataFrame, space: FeatureSpace, label: str) -> list[ClusterShape]:
+    axes = space.coordinates()
+    moments = F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))
+    found = collect_bounded(rows.groupBy(label).agg(*moments), MAX_CLUSTERS, "clusters")
+    return [ClusterShape(*row) for row in found]
+
+
+def _shapes_of(fit: Fit) -> list[ClusterShape]:
+    """A fit's clusters without another pass: its cost is their variance, taken off-centre."""
+    shapes = []
+    for label, (size, cost, mean) in fit.clusters.items():
+        variance = cost / size - math.dist(mean, fit.model.centres[label]) ** 2
+        shapes.append(ClusterShape(label, size, mean, max(variance, 0.0)))
+    return shapes
+
+
+def _with_score(
+    rows: DataFrame, space: FeatureSpace, label: str, clusters: list[ClusterShape]
+) -> DataFrame:
+    """Add each row's silhouette ``score`` under squared Euclidean distance.
 
     The mean squared distance from a row to a cluster is its squared distance to the cluster's
-    mean plus the cluster's variance. So two passes give the exact score without forming any pair
-    of rows. A cluster's only row scores 0, and with a single cluster every score is null.
+    mean plus the cluster's variance, so the score is exact without forming any pair of rows.
+    A cluster's only row scores 0, and with a single cluster every score is null.
     """
-    rows = labelled.filter(F.col(label).isNotNull())
-    axes = space.coordinates()
-    moments = rows.groupBy(label).agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, axes)).alias("mean"),
-        sum(map(F.var_pop, axes)).alias("variance"),
-    )
-    clusters = collect_bounded(moments, MAX_CLUSTERS, "clusters")
     if len(clusters) < 2:
         return rows.withColumn("score", F.lit(None).cast("double"))
 
@@ -66,15 +91,20 @@ def with_silhouette(labelled: DataFrame, space: FeatureSpace, label: str) -> Dat
     return compared.select(*rows.columns, F.coalesce(score, F.lit(0.0)).alias("score"))
 
 
-def mean_silhouette(labelled: DataFrame, space: FeatureSpace, label: str) -> float | None:
-    """The mean silhouette score of all labelled rows."""
-    return with_silhouette(labelled, space, label).agg(F.avg("score")).first()[0]
+def fit_silhouette(points: DataFrame, fit: Fit) -> float | None:
+    """The mean silhouette score of the weighted points that a fit was measured on."""
+    scored = _with_score(fit.model.assign(points), fit.model.space, "prediction", _shapes_of(fit))
+    return scored.agg(F.sum(F.col("score") * F.col("weight")) / F.sum("weight")).first()[0]
 
 
 def silhouette_per_cluster(labelled: DataFrame, space: FeatureSpace, label: str) -> DataFrame:
-    """Each cluster's size and mean silhouette score, beside the mean over all rows."""
+    """Each cluster's size and mean silhouette score, beside the mean over all labelled rows.
+
+    The labels may come from anywhere. The input is read twice.
+    """
+    rows = labelled.filter(F.col(label).isNotNull())
     scores = (
-        with_silhouette(labelled, space, label)
+        _with_score(rows, space, label, _measure_shapes(rows, space, label))
         .groupBy(label)
         .agg(F.count("*").alias("size"), F.avg("score").alias("silhouette"))
     )
@@ -83,36 +113,29 @@ def silhouette_per_cluster(labelled: DataFrame, space: FeatureSpace, label: str)
     return scores.withColumn("overall_silhouette", total / F.sum("size").over(clusters))
 
 
-def _sweep(
-    rows: DataFrame, space: FeatureSpace, ks: Iterable[int], score: Callable[[Fit], float | None]
+def compare_ks(
+    rows: DataFrame, space: FeatureSpace, ks: Iterable[int] = CANDIDATE_KS, silhouette: bool = True
 ) -> DataFrame:
-    """Fit every k over one cached training set, side by side so that no core waits on a merge."""
+    """The cost, silhouette and centres of a fit for each k, up to the number of distinct points.
+
+    All fits share one cached training set and run side by side, so that the cluster stays busy
+    while any one of them merges an iteration.
+    """
     spark = rows.sparkSession
     with training_set(rows, space) as data, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
 
         def describe(k: int) -> tuple:
             fit = fit_kmeans(data, k)
-            return k, fit.size, fit.cost, score(fit), fit.model.points, fit.model.iterations
+            score = fit_silhouette(data.points, fit) if silhouette else None
+            return k, fit.size, fit.cost, score, fit.model.points, fit.model.iterations
 
         possible = [k for k in ks if k <= data.distinct]
         runs = [pool.submit(inheritable_thread_target(spark)(describe), k) for k in possible]
-        results = [run.result() for run in runs]
-    schema = (
-        "k int, size bigint, cost double, silhouette double, "
-        "centres array<array<double>>, rounds int"
-    )
-    return small_frame(spark, results, schema)
-
-
-def elbow_curve(rows: DataFrame, space: FeatureSpace, ks: Iterable[int] = CANDIDATE_KS) -> DataFrame:
-    """The cost and centres of a fit for each k that does not exceed the distinct points."""
-    return _sweep(rows, space, ks, lambda _: None).drop("silhouette")
+        return small_frame(spark, [run.result() for run in runs], _COMPARISON_SCHEMA)
 
 
-def compare_ks(rows: DataFrame, space: FeatureSpace, ks: Iterable[int] = CANDIDATE_KS) -> DataFrame:
-    """``elbow_curve`` with each fit's silhouette. Pass stored or cached rows; it rereads them."""
-
-    def silhouette(fit: Fit) -> float | None:
-        return mean_silhouette(fit.model.assign(rows), space, "prediction")
-
-    return _sweep(rows, space, ks, silhouette)
+def elbow_curve(
+    rows: DataFrame, space: FeatureSpace, ks: Iterable[int] = CANDIDATE_KS
+) -> DataFrame:
+    """``compare_ks`` by cost alone, which saves a pass per k."""
+    return compare_ks(rows, space, ks, silhouette=False).drop("silhouette")

@@ -21,6 +21,8 @@ _SALT = "_salt"
 
 def hot_keys(df: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that a sample puts at ``HOT_KEY_ROWS`` rows or more."""
+    if estimated_bytes(df) <= ONE_TASK_BYTES:
+        return []
     counts = df.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
     hot = counts.filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
@@ -31,13 +33,16 @@ def _is_among(key: str, values: list) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def salted_join(large: DataFrame, lookup: DataFrame, key: str, hot: list, how: str) -> DataFrame:
-    """Join with the rows of ``hot`` keys spread over all tasks and their partners copied to each.
+def salted_join(
+    large: DataFrame, lookup: DataFrame, key: str, hot: list, salts: int, how: str = "inner"
+) -> DataFrame:
+    """Join with each ``hot`` key's rows split ``salts`` ways and its partners copied to each part.
 
     The salt is the row's input partition. Unlike a hash of the row it also separates identical
     rows, and unlike a random number it is the same when a lost task runs again.
     """
-    salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not hot:
+        return large.join(lookup, key, how)
     is_hot = _is_among(key, hot)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -56,6 +61,6 @@ def balanced_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
-    is_safe = estimated_bytes(large) <= ONE_TASK_BYTES or will_broadcast(lookup)
-    hot = [] if is_safe else hot_keys(large, key)
-    return salted_join(large, lookup, key, hot, how) if hot else large.join(lookup, key, how)
+    hot = [] if will_broadcast(lookup) else hot_keys(large, key)
+    salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(large, lookup, key, hot, salts, how)

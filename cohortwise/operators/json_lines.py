@@ -34,7 +34,7 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64("line").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
-    is_object = F.col("line").rlike(r"\A\s*\{")
+    is_object = F.col("line").startswith("{") | F.col("line").rlike(r"\A\s+\{")
     document = F.when(is_whole & is_object, F.try_variant_get("sealed", "$[0]", "variant"))
     parsed = lines.withColumn("sealed", computed_once(sealed))
     return parsed.select(*lines.columns, computed_once(document).alias("document"))
@@ -51,11 +51,10 @@ def _price(value: Column, kind: Column, field: str) -> Column:
 
 
 def _with_member(document: Column, name: str, value: Column) -> Column:
-    members = document.cast("map<string,variant>")
-    replacement = value.cast("variant")
-    return F.to_json(
-        F.transform_values(members, lambda key, old: F.when(key == name, replacement).otherwise(old))
-    )
+    def replaced(key: Column, old: Column) -> Column:
+        return F.when(key == name, value.cast("variant")).otherwise(old)
+
+    return F.to_json(F.transform_values(document.cast("map<string,variant>"), replaced))
 
 
 def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
@@ -148,8 +147,9 @@ REVIEW_MEMBERS_SCHEMA = "line_id bigint, " + ", ".join(
 
 def type_review_members(members: DataFrame) -> DataFrame:
     """Type rows of ``REVIEW_MEMBERS_SCHEMA``; a wrong kind of value gives null in its column."""
-    typed = [read(F.col(source)).alias(name) for name, (source, read) in _REVIEW_MEMBERS.items()]
-    return members.select("line_id", *typed)
+    for name, (source, read) in _REVIEW_MEMBERS.items():
+        members = members.withColumn(name, computed_once(read(F.col(source))))
+    return members.select("line_id", *_REVIEW_MEMBERS)
 
 
 def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
@@ -158,8 +158,8 @@ def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
     With ``repair`` the result is that of typing the records of ``repair_prices``, in one parse.
     """
     objects = parse_objects(lines).filter(F.col("document").isNotNull())
-    members = {name: variants.member(F.col("document"), name) for name, _ in _REVIEW_MEMBERS.values()}
-    found = objects.withColumns(members)
+    names = [source for source, _ in _REVIEW_MEMBERS.values()]
+    found = objects.withColumns({name: variants.member(F.col("document"), name) for name in names})
     if repair:
         price = _price(F.col("price"), variants.json_kind(F.col("price")), "price")
         found = found.withColumn("price", price.cast("variant"))

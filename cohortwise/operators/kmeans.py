@@ -9,11 +9,12 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
@@ -26,6 +27,9 @@ SEED = 42
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
+# Sampling passes of the start. MLlib's default of two is used up by two outliers, such as crawlers.
+START_PASSES = 4
+
 
 class ClusterFit(NamedTuple):
     """The rows nearest to one centre: their number, summed squared distance and mean."""
@@ -61,6 +65,13 @@ class TrainingSet:
     space: FeatureSpace
     distinct: int
 
+    @cached_property
+    def cluster_totals(self) -> list[Column]:
+        """The fields of a ``ClusterFit`` as aggregates over assigned points."""
+        weight, size = F.col("weight"), F.sum("weight")
+        mean = [F.sum(weight * value) / size for value in self.space.coordinates()]
+        return [size, F.sum(weight * F.col("squared_distance")), F.array(*mean)]
+
 
 def _partition_count(points: int) -> int:
     """Small tasks up to a few dozen of them, then a million points per task."""
@@ -86,20 +97,13 @@ def training_set(rows: DataFrame, space: FeatureSpace) -> Iterator[TrainingSet]:
             yield TrainingSet(points, space, distinct)
 
 
-def measure(points: DataFrame, model: ClusterModel) -> Fit:
-    """Assign weighted points to a model's centres in one pass; empty clusters are not listed."""
-    weight = F.col("weight")
-    mean = [F.sum(weight * value) / F.sum(weight) for value in model.space.coordinates()]
-    rows = (
-        model.assign(points)
-        .groupBy("prediction")
-        .agg(F.sum(weight), F.sum(weight * F.col("squared_distance")), F.array(*mean))
-        .collect()
-    )
+def measure(data: TrainingSet, model: ClusterModel) -> Fit:
+    """Assign the points to a model's centres in one pass; empty clusters are not listed."""
+    rows = model.assign(data.points).groupBy("prediction").agg(*data.cluster_totals).collect()
     return Fit(model, {label: ClusterFit(size, cost, tuple(at)) for label, size, cost, at in rows})
 
 
-def refine(points: DataFrame, start: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> Fit:
+def refine(data: TrainingSet, start: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> Fit:
     """Move a model's centres to their points' means until they settle, keeping their labels.
 
     MLlib's DataFrame k-means cannot start from given centres, hence this loop. A centre without
@@ -108,7 +112,7 @@ def refine(points: DataFrame, start: ClusterModel, max_iterations: int = MAX_ITE
     fit = Fit(replace(start, iterations=0), {})
     for iteration in range(1, max_iterations + 1):
         old = fit.model.centres
-        clusters = measure(points, fit.model).clusters
+        clusters = measure(data, fit.model).clusters
         new = {**old, **{label: cluster.mean for label, cluster in clusters.items()}}
         fit = Fit(ClusterModel(start.space, new, iteration), clusters)
         if all(math.dist(old[label], new[label]) <= TOLERANCE for label in old):
@@ -129,21 +133,23 @@ def fit_kmeans(
     if not data.distinct:
         return Fit(ClusterModel(data.space, {}), {})
     vector = array_to_vector(F.array(*data.space.coordinates())).alias("features")
-    estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="weight")
+    # The default block solver fails when the start finds fewer than k centres.
+    estimator = KMeans(k=k, seed=seed, weightCol="weight", solver="row")
+    estimator.setParams(initSteps=START_PASSES, maxIter=max_iterations, tol=TOLERANCE)
     fitted = estimator.fit(data.points.select(vector, "weight"))
     centres = [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
     iterations = fitted.summary.numIter
 
     while True:
         model = ClusterModel(data.space, dict(enumerate(sorted(centres))), iterations)
-        fit = measure(data.points, model)
+        fit = measure(data, model)
         if len(fit.clusters) == len(centres) == min(k, data.distinct):
             return fit
         centres = [model.centres[label] for label in sorted(fit.clusters)]
         if len(centres) < min(k, data.distinct):
             centres.append(_farthest_point(data.points, model))
             restart = ClusterModel(data.space, dict(enumerate(centres)))
-            settled = refine(data.points, restart, max_iterations - iterations).model
+            settled = refine(data, restart, max_iterations - iterations).model
             centres, iterations = settled.points, iterations + settled.iterations
 
 

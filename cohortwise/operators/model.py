@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.distances import position_of_min, squared_distances
+from cohortwise.functions.distances import point_array, position_of_min, scaled, squared_distances
 from cohortwise.functions.planning import computed_once
 
 Point = tuple[float, ...]
@@ -38,18 +38,15 @@ class FeatureSpace:
 
     def coordinates(self) -> list[Column]:
         """A row's scaled features; constant ones become 0."""
-        return [
-            F.col(name) / scale if scale else F.lit(0.0)
-            for name, scale in zip(self.features, self.scales, strict=True)
-        ]
+        return [scaled(*axis) for axis in zip(self.features, self.scales, strict=True)]
 
     def with_distances(self, rows: DataFrame, points: Sequence[Point]) -> DataFrame:
         """Add ``distances``: the array of each row's squared distances to scaled ``points``."""
         axes = {f"_axis_{i}": value for i, value in enumerate(self.coordinates())}
-        # A filter on the outcome must not be pushed through the axes: the optimizer would derive
-        # a constraint for every combination of them.
-        distances = computed_once(squared_distances(list(axes), points)).alias("distances")
-        return rows.withColumns(axes).select(*rows.columns, distances)
+        # A later filter on the nearest point must not be pushed through the axes: the optimizer
+        # would derive a constraint for every subset of them.
+        distances = computed_once(squared_distances(list(axes), points))
+        return rows.withColumns(axes).withColumn("distances", distances).drop(*axes)
 
 
 @dataclass(frozen=True)
@@ -75,19 +72,19 @@ class ClusterModel:
 
         The smaller label wins a tie. A model without centres assigns no rows.
         """
-        labels = F.lit(self.labels).cast("array<bigint>")
-        assigned = self.space.with_distances(rows, self.points).withColumns(
-            {
-                label: F.element_at(labels, position_of_min(F.col("distances"))),
-                "squared_distance": F.array_min("distances"),
-            }
-        )
-        return assigned.drop("distances").filter(F.lit(bool(self.centres)))
+        if not self.centres:
+            unset = {label: F.lit(None).cast("bigint"), "squared_distance": F.lit(0.0)}
+            return rows.limit(0).withColumns(unset)
+        nearest = {
+            label: F.get(F.lit(self.labels), position_of_min("distances")).cast("bigint"),
+            "squared_distance": F.array_min("distances"),
+        }
+        return self.space.with_distances(rows, self.points).withColumns(nearest).drop("distances")
 
     def with_centre(self, assigned: DataFrame, label: str = "prediction") -> DataFrame:
         """Add the scaled ``centre`` of each row's label, and the iteration count as ``rounds``."""
-        centres = F.lit([list(point) for point in self.points]).cast("array<array<double>>")
-        by_label = F.map_from_arrays(F.lit(self.labels).cast("array<bigint>"), centres)
+        labels = F.lit(self.labels).cast("array<bigint>")
+        by_label = F.map_from_arrays(labels, point_array(self.points))
         return assigned.withColumns(
             {"centre": F.try_element_at(by_label, F.col(label)), "rounds": F.lit(self.iterations)}
         )

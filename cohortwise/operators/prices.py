@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions import ratings
 from cohortwise.functions.numbers import flag, lenient_decimal, nan_to_null, strict_decimal
 from cohortwise.operators.quantiles import SKETCH_ACCURACY
+from cohortwise.operators.sizing import for_sketching
 
 PRICE_CLASSES = ("no_price", "low", "medium", "high")
 PRICE_FLAGS = tuple(f"price_cat_{name}" for name in PRICE_CLASSES)
@@ -37,7 +38,7 @@ def repair_gain(reviews: DataFrame) -> DataFrame:
 
 def estimate_median(reviews: DataFrame) -> DataFrame:
     """The number of numeric prices and a one-pass estimate of their median, itself a price."""
-    return reviews.agg(
+    return for_sketching(reviews).agg(
         F.count("price").alias("num_prices"),
         F.percentile_approx("price", 0.5, SKETCH_ACCURACY).alias("median_price"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import cached
+from cohortwise.operators.sizing import for_sketching
 
 # A sketch's rank error is at most 1 / accuracy of the rows.
 SKETCH_ACCURACY = 20_000
@@ -60,7 +61,7 @@ def _holding_rank(ranges: list[Row], rank: int) -> tuple[Row, int]:
 def estimate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """``(feature, p, num_rows, estimate)`` from one pass; each estimate is a value that occurs."""
     fractions = [percent / 100 for percent in percents]
-    sketches = df.agg(
+    sketches = for_sketching(df).agg(
         F.count("*").alias("num_rows"),
         *[
             F.percentile_approx(F.col(name).cast("double"), fractions, SKETCH_ACCURACY).alias(name)

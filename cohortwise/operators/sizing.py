@@ -7,6 +7,9 @@ from cohortwise.sources.storage import materialize
 # A table this small is quick work for one task, whatever its keys and texts are.
 ONE_TASK_BYTES = 2 * 1024 * 1024
 
+# A cluster that grows on demand reports few cores at first.
+MIN_SKETCH_TASKS = 1_024
+
 
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
@@ -38,6 +41,15 @@ def spread_small(scan: DataFrame, unique_key: str) -> DataFrame:
     idle. A table with enough splits of its own is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if ONE_TASK_BYTES < estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes() / 4:
+    enough_splits = cores * _settings(scan).filesMaxPartitionBytes() // 4
+    if ONE_TASK_BYTES < estimated_bytes(scan) < enough_splits:
         return scan.repartition(cores, unique_key)
     return scan
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in at most a few tasks per core, without a shuffle.
+
+    One task merges the sketches of all others, so their number must not grow with the table.
+    """
+    return df.coalesce(max(MIN_SKETCH_TASKS, 2 * df.sparkSession.sparkContext.defaultParallelism))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cohortwise.functions.text import is_content_word, words
 from cohortwise.operators.cluster_reports import labelled
 from cohortwise.operators.ranking import top, top_per_group
+from cohortwise.operators.sizing import for_sketching
 
 TOP_WORDS = 30
 
 # More word positions than a text can have.
 _POSITIONS = 2**31
 
-# The frequent-items sketch overcounts by under 3 N / counters, so this keeps it below N * share / 4.
+# Of N uses, the frequent-items sketch overcounts a word by less than 3 N / counters.
 _COUNTERS_PER_WORD = 12
 
 
@@ -59,7 +60,7 @@ def frequent_words(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     at most a quarter of the threshold, so words a little below it may be listed too.
     """
     at_most = math.ceil(1 / share)
-    uses = reviews.select(F.explode(words(F.col("text"))).alias("word"))
+    uses = for_sketching(reviews).select(F.explode(words(F.col("text"))).alias("word"))
     sketch = F.call_function(
         "approx_top_k", F.col("word"), F.lit(2 * at_most), F.lit(_COUNTERS_PER_WORD * at_most)
     )

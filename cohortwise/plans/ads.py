@@ -57,7 +57,9 @@ def ad_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.threshold_sweep(_all_ads(spark, data_dir))
 
 
-def merge_daily_ad_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_daily_ad_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored per-ad totals after merging the impressions that arrived on the newest UTC day.
 
     Days that the table in ``output`` does not cover yet, at first all earlier ones, go in before.

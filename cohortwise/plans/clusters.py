@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.jobs.cluster_export import export_path, write_cluster
+from cohortwise.jobs.explorer import export_path, write_cluster
 from cohortwise.jobs.reviews import export_profiles
 from cohortwise.operators import cluster_reports, explorer
 from cohortwise.sources.files import read_export
@@ -60,11 +60,22 @@ def explorer_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.filter_options(_reviews(spark, data_dir))
 
 
-def explore_reviews(spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD) -> DataFrame:
-    """The first page of the saved search within the first cluster, with the number of matches."""
+def saved_search(spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD) -> DataFrame:
+    """All reviews of the first cluster with two to four stars that mention the keyword."""
     reviews = cluster_reports.labelled(_reviews(spark, data_dir))
-    matches = explorer.search(reviews, explorer.first_cluster(reviews), SAVED_RATINGS, keyword)
-    return explorer.first_page(matches)
+    return explorer.search(reviews, explorer.first_cluster(reviews), SAVED_RATINGS, keyword)
+
+
+def explore_reviews(spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD) -> DataFrame:
+    """The first page of the saved search, with the number of all its matches."""
+    return explorer.first_page(saved_search(spark, data_dir, keyword))
+
+
+def search_rating_distribution(
+    spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD
+) -> DataFrame:
+    """The number of the saved search's matches at each rating."""
+    return cluster_reports.rating_distribution(saved_search(spark, data_dir, keyword))
 
 
 def export_cluster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

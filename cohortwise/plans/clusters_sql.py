@@ -10,7 +10,9 @@ _FIRST_CLUSTER = """
 SELECT * FROM uploaded_reviews WHERE cluster_id = (SELECT min(cluster_id) FROM uploaded_reviews)
 """
 
-SAVED_SEARCH = "rating BETWEEN 2 AND 4 AND contains(lower(text), 'drill')"
+SAVED_SEARCH = f"""
+SELECT * FROM ({_FIRST_CLUSTER}) WHERE rating BETWEEN 2 AND 4 AND contains(lower(text), 'drill')
+"""
 
 CLUSTER_SIZES = f"""
 SELECT cluster_id, count(*) AS size,
@@ -76,7 +78,11 @@ FROM ({_LABELLED}) GROUP BY cluster_id
 
 EXPLORE_REVIEWS = f"""
 SELECT review_id, user_id, rating, cluster_id, text, count(*) OVER () AS total_matches
-FROM ({_FIRST_CLUSTER}) WHERE {SAVED_SEARCH} ORDER BY review_id LIMIT 25
+FROM ({SAVED_SEARCH}) ORDER BY review_id LIMIT 25
+"""
+
+SEARCH_RATING_DISTRIBUTION = f"""
+SELECT rating, count(*) AS num_reviews FROM ({SAVED_SEARCH}) GROUP BY rating
 """
 
 EXPORT_CLUSTER = f"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.jobs import reviews as review_jobs
-from cohortwise.operators import cluster_quality, review_features
+from cohortwise.operators import cluster_quality, cluster_reports, kmeans, review_features
+from cohortwise.operators.kmeans import DEFAULT_K
 from cohortwise.operators.model import FeatureSpace
 from cohortwise.operators.review_features import REVIEW_FEATURES
 from cohortwise.sources.files import read_parquet
@@ -11,18 +12,34 @@ from cohortwise.sources.storage import child, materialize, new_folder
 from cohortwise.sources.tables import read_table, table_path
 
 
-def review_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost and silhouette of k = 2 to 10 review clusters, for choosing k."""
+def _features(spark: SparkSession, data_dir: str, *also: str) -> tuple[DataFrame, FeatureSpace]:
+    """The complete reviews' features, stored for several passes, and their standardized space."""
     prepared = review_features.prepare(read_table(spark, data_dir, "reviews_raw"))
     basis = review_features.learn_basis(prepared)
     authors = review_features.reviews_per_author(prepared)
     table = review_features.feature_table(prepared, basis, authors)
-    features = materialize(table.select(*REVIEW_FEATURES), "review-features")
-    space = FeatureSpace.standardized(features, REVIEW_FEATURES)
-    return cluster_quality.compare_ks(features, space).withColumnRenamed("size", "num_reviews")
+    features = materialize(table.select(*also, *REVIEW_FEATURES), "review-features")
+    return features, FeatureSpace.standardized(features, REVIEW_FEATURES)
+
+
+def review_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost and silhouette of k = 2 to 10 review clusters, for choosing k."""
+    comparison = cluster_quality.compare_ks(*_features(spark, data_dir))
+    return comparison.withColumnRenamed("size", "num_reviews")
+
+
+def review_cluster_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Fit ``k`` review clusters and return each one's profile and persona, saving nothing."""
+    shown = ("rating", "helpful_vote", "verified_purchase", "price")
+    features, space = _features(spark, data_dir, *shown)
+    clustered = kmeans.train(features, space, k).model.assign(features, "cluster_id")
+    profiles = cluster_reports.profiles(clustered)
+    return profiles.withColumn("cluster_name", cluster_reports.persona_name())
 
 
-def segment_review_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def segment_review_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repair, cluster and export the raw review lines; returns each one's cluster and centre."""
     output = output or new_folder(spark, "review-line-clusters")
     review_jobs.segment_review_lines(spark, table_path(data_dir, "review_lines"), output)

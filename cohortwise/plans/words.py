@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import words
 from cohortwise.operators.sizing import spread_small
+from cohortwise.plans.clusters import SAVED_KEYWORD, saved_search
 from cohortwise.sources.tables import read_table
 
 
@@ -16,11 +17,18 @@ def top_words(spark: SparkSession, data_dir: str, n: int = words.TOP_WORDS) -> D
     return words.top_words(_reviews(spark, data_dir, "uploaded_reviews"), n)
 
 
-def top_words_per_cluster(spark: SparkSession, data_dir: str, n: int = words.TOP_WORDS) -> DataFrame:
+def top_words_per_cluster(
+    spark: SparkSession, data_dir: str, n: int = words.TOP_WORDS
+) -> DataFrame:
     """The most frequent words of every review cluster."""
     return words.top_words_per_cluster(_reviews(spark, data_dir, "uploaded_reviews"), n)
 
 
+def search_top_words(spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD) -> DataFrame:
+    """The most frequent words in all matches of the explorer's saved search."""
+    return words.top_words(saved_search(spark, data_dir, keyword))
+
+
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word that makes up a thousandth or more of the scraped texts, with estimated counts."""
     return words.frequent_words(_reviews(spark, data_dir, "reviews_raw"))

@@ -1,5 +1,7 @@
 """The word counts in DuckDB SQL."""
 
+from cohortwise.plans.clusters_sql import SAVED_SEARCH
+
 
 def _word_uses(reviews: str) -> str:
     # Unicode lower-cases a dotted capital I to two code points; DuckDB alone would drop the dot.
@@ -25,6 +27,8 @@ def _top_words(reviews: str) -> str:
 
 TOP_WORDS = _top_words("uploaded_reviews")
 
+SEARCH_TOP_WORDS = _top_words(f"({SAVED_SEARCH})")
+
 TOP_WORDS_PER_CLUSTER = f"""
 SELECT cluster_id,
        row_number() OVER (PARTITION BY cluster_id

@@ -5,10 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Join by hashing instead of sorting whenever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a call site for every Column operator makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "cohortwise") -> SparkSession:
-    """The active session, or a new one that prints and parses timestamps in UTC."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    """The active session, or a new one with ``RECOMMENDED_SETTINGS``; no result depends on them."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

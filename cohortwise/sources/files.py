@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortwise.errors import InvalidInputError
@@ -13,6 +13,7 @@ from cohortwise.sources.storage import child, exists, require_input
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,6 +22,16 @@ _CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "￿￾"
 
 
+def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+
+
+def csv_header(spark: SparkSession, path: str, description: str = "CSV input") -> list[str]:
+    """The column names in the first line of the first file."""
+    require_input(spark, path, description)
+    return _csv_reader(spark, multiline=False).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -34,23 +45,21 @@ def read_csv(
     columns are read and their types inferred, which costs an extra pass. ``multiline`` allows
     line breaks inside quotes, at the price of reading each file in a single task.
     """
-    require_input(spark, path, description)
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    header, reader = csv_header(spark, path, description), _csv_reader(spark, multiline)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    header, wanted = reader.csv(path).columns, StructType.fromDDL(schema)
+    wanted = StructType.fromDDL(schema)
     if missing := [name for name in wanted.names if name not in header]:
         raise InvalidInputError(f"{description} lacks the column(s) {', '.join(missing)}: {path}")
     layout = [wanted[n] if n in wanted.names else StructField(n, StringType()) for n in header]
     typed = reader.csv(path, StructType(layout), nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
-    return typed.select(*wanted.names)
+    return typed.to(wanted)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What ``write_csv`` wrote. Every value comes back, except that empty strings become null."""
     require_input(spark, path, "CSV export")
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, schema, lineSep="\n", mode="FAILFAST")
+    return _csv_reader(spark, multiline=True).csv(path, schema, lineSep="\n", mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:

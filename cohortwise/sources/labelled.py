@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import require_columns
-from cohortwise.sources.files import read_csv, read_parquet
+from cohortwise.sources.files import csv_header, read_csv, read_parquet
 from cohortwise.sources.storage import is_parquet
+from cohortwise.sources.tables import SCHEMAS
+
+_DESCRIPTION = "labelled reviews"
+_TYPES = {"cluster": "bigint", **dict(map(str.split, SCHEMAS["uploaded_reviews"].split(",")))}
+
+
+def _read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Known columns get their usual type and others stay text; inference would turn 007 into 7."""
+    header = csv_header(spark, path, _DESCRIPTION)
+    schema = ", ".join(f"`{name}` {_TYPES.get(name, 'string')}" for name in header)
+    return read_csv(spark, path, schema, multiline=True)
 
 
 def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -14,9 +25,9 @@ def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
     The label may be called ``cluster_id`` or ``cluster``. Rows without ids are numbered as read.
     """
     if is_parquet(path):
-        reviews = read_parquet(spark, path, "labelled reviews")
+        reviews = read_parquet(spark, path, _DESCRIPTION)
     else:
-        reviews = read_csv(spark, path, multiline=True, description="labelled reviews")
+        reviews = _read_typed_csv(spark, path)
     if "cluster_id" not in reviews.columns:
         reviews = reviews.withColumnRenamed("cluster", "cluster_id")
     if "review_id" not in reviews.columns:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cohortwise.operators.attribution import clicked_only
 from cohortwise.operators.joins import balanced_join
 from cohortwise.sources.files import write_parquet
-from cohortwise.sources.storage import child
+from cohortwise.sources.numbered import numbered_path
+from cohortwise.streaming.sinks import BATCH
 
 # A row with a uuid counts that user's rows for the display; one without counts its clicks.
-_LEDGER_SCHEMA = "display_id bigint, uuid string, rows bigint, batch bigint"
+_LEDGER_SCHEMA = f"display_id bigint, uuid string, rows bigint, {BATCH} bigint"
 
 
 def activity_events(displays: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def activity_events(displays: DataFrame, clicks: DataFrame) -> DataFrame:
 def record_batch(events: DataFrame, ledger: str, batch: int) -> None:
     """Store a batch of ``activity_events`` as counts, replacing an earlier attempt at it."""
     counts = events.groupBy("display_id", "uuid").agg(F.count("*").alias("rows"))
-    write_parquet(counts, child(ledger, f"batch={batch}"))
+    write_parquet(counts, numbered_path(ledger, BATCH, batch))
 
 
 def _displays(entries: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def user_increments(spark: SparkSession, ledger: str, batch: int) -> DataFrame:
     of the history within the batch's range of display ids is read.
     """
     entries = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
-    new = spark.read.schema(_LEDGER_SCHEMA).parquet(child(ledger, f"batch={batch}"))
-    in_range = F.col("display_id").between(*new.agg(F.min("display_id"), F.max("display_id")).first())
-    earlier = entries.filter(in_range & (F.col("batch") < batch))
+    new = spark.read.schema(_LEDGER_SCHEMA).parquet(numbered_path(ledger, BATCH, batch))
+    id_range = new.agg(F.min("display_id"), F.max("display_id")).first()
+    earlier = entries.filter(F.col("display_id").between(*id_range) & (F.col(BATCH) < batch))
 
     credited = balanced_join(_clicks(earlier.unionByName(new)), _displays(new), "display_id")
     caught_up = balanced_join(_displays(earlier), _clicks(new), "display_id")

@@ -5,6 +5,7 @@ then only clear state and never drop a row, so results do not depend on where ba
 relies on files landing in ``arrived_at`` order, give or take ``ARRIVAL_SLACK``.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +14,27 @@ from pyspark.sql import functions as F
 from cohortwise.functions.times import follows_within
 from cohortwise.operators import ads
 from cohortwise.operators.attribution import clicked_only
-from cohortwise.sources.storage import child
+from cohortwise.operators.frames import small_frame
+from cohortwise.operators.joins import hot_keys, salted_join
+from cohortwise.sources.files import read_parquet, write_parquet
+from cohortwise.sources.numbered import read_numbered
+from cohortwise.sources.storage import child, exists, finished_at
+from cohortwise.sources.tables import SCHEMAS
 from cohortwise.sources.versioned import VersionedTable
-from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
-from cohortwise.streaming.sinks import upsert_into
+from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
+from cohortwise.streaming.sinks import BATCH, append_batches_to, upsert_into
 
 ALLOWED_DELAY = timedelta(hours=2)
 ARRIVAL_SLACK = timedelta(minutes=15)
 ATTRIBUTION_WINDOW = timedelta(hours=1)
+HOT_DISPLAY_SALTS = 256
 
 AD_STATS = "ad_stats"
 HOURLY_CTR = "hourly_ctr"
 PROCESSED = "processed"
 ATTRIBUTED = "attributed_clicks"
 NOT_ON_TIME = "not_on_time"
+HOT_DISPLAYS = "hot_displays"
 
 PROCESSED_SCHEMA = "display_id bigint, ad_id bigint, clicked int, event_at timestamp"
 ATTRIBUTED_SCHEMA = (
@@ -46,8 +54,16 @@ def _on_time(log: DataFrame, time_column: str = "event_at") -> DataFrame:
 
 
 def first_copies(clicks: DataFrame) -> DataFrame:
-    """The on-time impressions without redeliveries, which differ at most in ``arrived_at``."""
-    return _on_time(clicks).dropDuplicates(["display_id", "ad_id", "clicked", "event_at"])
+    """In update mode: the on-time impressions that no earlier batch held, each once.
+
+    A redelivery differs from the first copy at most in ``arrived_at``. ``dropDuplicates`` would
+    shuffle every copy, so a sender stuck on one row would flood a single task; an aggregation
+    combines copies first. An impression is new while the only batch that saw it is this one.
+    """
+    stamped = _on_time(clicks).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = stamped.groupBy("display_id", "ad_id", "clicked", "event_at").agg(is_new.alias("is_new"))
+    return seen.filter("is_new").drop("is_new")
 
 
 def hourly_ctr(clicks: DataFrame) -> DataFrame:
@@ -57,15 +73,18 @@ def hourly_ctr(clicks: DataFrame) -> DataFrame:
     return totals.withColumn("ctr", ads.ctr(percent=True))
 
 
-def timely_attribution(displays: DataFrame, clicks: DataFrame) -> DataFrame:
-    """On-time clicks with the user of an on-time display at most ``ATTRIBUTION_WINDOW`` earlier."""
-    shown = _on_time(displays, "shown_at").withColumnRenamed("display_id", "shown_id")
-    shown_at = F.col("shown_at")
-    is_match = (F.col("display_id") == F.col("shown_id")) & F.col("clicked_at").between(
-        shown_at, shown_at + F.lit(ATTRIBUTION_WINDOW)
-    )
-    pairs = _on_time(clicked_only(clicks), "clicked_at").join(shown, is_match)
-    return pairs.select("display_id", "ad_id", "uuid", "shown_at", "clicked_at")
+def timely_attribution(
+    displays: DataFrame, clicks: DataFrame, hot: Sequence[int] = ()
+) -> DataFrame:
+    """On-time clicks with the user of an on-time display at most ``ATTRIBUTION_WINDOW`` earlier.
+
+    The clicks of the ``hot`` displays are spread over many state partitions.
+    """
+    shown, clicked = _on_time(displays, "shown_at"), _on_time(clicked_only(clicks), "clicked_at")
+    pairs = salted_join(clicked, shown, "display_id", list(hot), HOT_DISPLAY_SALTS)
+    deadline = F.col("shown_at") + F.lit(ATTRIBUTION_WINDOW)
+    timely = pairs.filter(F.col("clicked_at").between(F.col("shown_at"), deadline))
+    return timely.select("display_id", "ad_id", "uuid", "shown_at", "clicked_at")
 
 
 def ad_stats_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -83,7 +102,7 @@ def start_ad_stats(spark: SparkSession, clicks: str, output: str, pace: Pace = D
 
 def hourly_ctr_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table that ``start_ctr_monitor`` maintains."""
-    schema = "hour_start timestamp, total_views bigint, total_clicks bigint, ctr double"
+    schema = f"hour_start timestamp, {ads.TOTALS_SCHEMA}"
     return VersionedTable(spark, child(output, HOURLY_CTR), schema, ["hour_start"])
 
 
@@ -99,22 +118,49 @@ def start_ctr_monitor(
     return job
 
 
+def read_processed(spark: SparkSession, output: str) -> DataFrame:
+    """The impressions that ``start_deduplication`` has passed on so far."""
+    return read_numbered(spark, child(output, PROCESSED), BATCH, PROCESSED_SCHEMA).drop(BATCH)
+
+
 def start_deduplication(
     spark: SparkSession, clicks: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Append the first copy of each on-time impression to a table, and set other rows aside."""
     job = StreamJob(spark, output, pace)
     impressions = job.follow(clicks, "ad_clicks")
-    job.append(first_copies(impressions), PROCESSED)
+    processed = append_batches_to(child(output, PROCESSED))
+    job.for_each_batch(first_copies(impressions), PROCESSED, processed, "update")
     job.append(impressions.filter(~is_on_time()), NOT_ON_TIME)
     return job
 
 
+def _hot_displays(spark: SparkSession, clicks: str, output: str) -> list[int]:
+    """The displays that dominated the clicks at the first start.
+
+    The choice shapes the join's state, so it is stored and every restart reuses it.
+    """
+    path = child(output, HOT_DISPLAYS)
+    if finished_at(spark, path):
+        return [row.display_id for row in read_parquet(spark, path).collect()]
+    if exists(spark, child(output, CHECKPOINTS, ATTRIBUTED)):
+        return []
+    landed = clicked_only(spark.read.schema(SCHEMAS["ad_clicks"]).parquet(clicks))
+    if hot := hot_keys(landed, "display_id"):
+        write_parquet(small_frame(spark, zip(hot), "display_id bigint"), path)
+    return hot
+
+
+def read_attributed(spark: SparkSession, output: str) -> DataFrame:
+    """The clicks that ``start_attribution`` has matched so far."""
+    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(child(output, ATTRIBUTED))
+
+
 def start_attribution(
     spark: SparkSession, displays: str, clicks: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Give each click its user as soon as both the click and its display have arrived."""
     job = StreamJob(spark, output, pace)
     logs = job.follow(displays, "ad_displays"), job.follow(clicks, "ad_clicks")
-    job.append(timely_attribution(*logs), ATTRIBUTED)
+    job.append(timely_attribution(*logs, _hot_displays(spark, clicks, output)), ATTRIBUTED)
     return job

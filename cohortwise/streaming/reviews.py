@@ -7,10 +7,11 @@ from cohortwise.jobs.price_repair import write_repaired
 from cohortwise.operators import json_lines
 from cohortwise.operators.frames import cached
 from cohortwise.sources.lines import with_file_name
+from cohortwise.sources.numbered import numbered_path
 from cohortwise.sources.storage import child, is_parquet, require_input
 from cohortwise.sources.versioned import VersionedTable
 from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
-from cohortwise.streaming.sinks import add_to_totals
+from cohortwise.streaming.sinks import BATCH, add_to_totals
 
 REPAIRED = "repaired"
 REPAIR_COUNTS = "repair_counts"
@@ -40,7 +41,8 @@ def start_price_repair(
 
     def repair(batch_lines: DataFrame, batch: int) -> None:
         with cached(json_lines.repair_prices(batch_lines, field)) as repaired:
-            write_repaired(repaired, child(output, REPAIRED, f"batch={batch}"), F.col("record"))
+            folder = numbered_path(child(output, REPAIRED), BATCH, batch)
+            write_repaired(repaired, folder, F.col("record"))
             counts = repaired.groupBy("file_name").agg(*json_lines.repair_counts())
             add_to_totals(repair_counts_table(spark, output), counts, batch)
 

@@ -14,8 +14,12 @@ CHECKPOINTS = "checkpoints"
 
 _POLL_SECONDS = 5
 
-# No job here waits for a watermark to emit rows, so a batch without input has nothing to write.
-_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_QUERY_SETTINGS = {
+    # No job here waits for a watermark to emit rows, so a batch without input has nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Spark's default, INT96, is deprecated and has no statistics by which to skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 @dataclass(frozen=True)

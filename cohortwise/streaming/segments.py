@@ -1,5 +1,7 @@
 """Live user segments: scoring, adapting the model, and each segment's daily click-through rate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,14 @@ from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.segments import display_segments, totals_by_segment
 from cohortwise.operators.users import USER_FEATURES, USER_FEATURES_SCHEMA, with_display_rate
 from cohortwise.sources.files import read_parquet, write_parquet
-from cohortwise.sources.models import USER_CENTRES_SCHEMA, load_model, user_centres_table
-from cohortwise.sources.storage import child, finished_at, list_names, materialize
+from cohortwise.sources.models import (
+    USER_CENTRE_COLUMNS,
+    USER_CENTRES_SCHEMA,
+    load_model,
+    user_centres_table,
+)
+from cohortwise.sources.numbered import finished_numbers, numbered_path, read_numbered
+from cohortwise.sources.storage import child, finished_at, materialize
 from cohortwise.sources.versioned import VersionedTable
 from cohortwise.streaming import activity
 from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
@@ -21,6 +29,7 @@ from cohortwise.streaming.sinks import add_to_totals
 USERS = "users"
 LEDGER = "ledger"
 MODELS = "models"
+VERSION = "version"
 SEGMENT_CTR = "segment_ctr"
 
 # Few iterations per batch keep successive versions close, so users do not jump between segments.
@@ -62,20 +71,18 @@ def start_scoring(
     """Keep each user's features and segment current with a saved model. Late rows count."""
     job, centres = StreamJob(spark, output, pace), _load_display_model(spark, model)
     events = _follow_activity(job, displays, clicks)
-    job.for_each_batch(events, USERS, lambda rows, batch: _score_batch(rows, batch, output, centres))
+    job.for_each_batch(events, USERS, partial(_score_batch, output=output, model=centres))
     return job
 
 
 def model_path(output: str, version: int) -> str:
     """Where ``start_model_refresh`` saves a version; 0 is the model that it started from."""
-    return child(output, MODELS, f"version={version}")
+    return numbered_path(child(output, MODELS), VERSION, version)
 
 
 def saved_versions(spark: SparkSession, output: str) -> list[int]:
     """The numbers of the completely saved model versions, in order."""
-    names = list_names(spark, child(output, MODELS))
-    numbers = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
-    return sorted(number for number in numbers if finished_at(spark, model_path(output, number)))
+    return finished_numbers(spark, child(output, MODELS), VERSION)
 
 
 def latest_model(spark: SparkSession, output: str) -> ClusterModel:
@@ -88,10 +95,8 @@ def latest_model(spark: SparkSession, output: str) -> ClusterModel:
 
 def model_history(spark: SparkSession, output: str) -> DataFrame:
     """Every version's centres, with the users that moved each centre there and their cost."""
-    paths = [model_path(output, version) for version in saved_versions(spark, output)]
-    reader = spark.read.schema(f"{USER_CENTRES_SCHEMA}, version int")
-    history = reader.option("basePath", child(output, MODELS)).parquet(*paths)
-    return history.select("version", *history.drop("version", "rounds").columns)
+    history = read_numbered(spark, child(output, MODELS), VERSION, USER_CENTRES_SCHEMA)
+    return history.select(VERSION, "prediction", *USER_CENTRE_COLUMNS, "num_users", "cost")
 
 
 def start_model_refresh(
@@ -113,7 +118,7 @@ def start_model_refresh(
         current = load_model(spark, model_path(output, batch))
         _score_batch(events, batch, output, current)
         with kmeans.training_set(users_table(spark, output).read(), current.space) as data:
-            fit = kmeans.refine(data.points, current, ITERATIONS_PER_BATCH)
+            fit = kmeans.refine(data, current, ITERATIONS_PER_BATCH)
         write_parquet(user_centres_table(spark, fit), model_path(output, batch + 1))
 
     job.for_each_batch(_follow_activity(job, displays, clicks), MODELS, refresh)
@@ -122,7 +127,7 @@ def start_model_refresh(
 
 def segment_ctr_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table that ``start_segment_ctr`` maintains."""
-    schema = "event_date date, prediction bigint, total_views bigint, total_clicks bigint, ctr double"
+    schema = f"event_date date, prediction bigint, {ads.TOTALS_SCHEMA}"
     return VersionedTable(spark, child(output, SEGMENT_CTR), schema, ["event_date", "prediction"])
 
 

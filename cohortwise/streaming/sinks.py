@@ -1,4 +1,4 @@
-"""Keeping a ``VersionedTable`` current from a stream. The batch number is the table's version."""
+"""Batch handlers that are safe to repeat, because what they write is filed by batch number."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import cached
+from cohortwise.sources.files import write_parquet
+from cohortwise.sources.numbered import numbered_path
 from cohortwise.sources.versioned import VersionedTable
 
+BATCH = "batch"
+
+
+def append_batches_to(table: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler that adds the rows to a Parquet table as its folder ``batch=N``."""
+    return lambda rows, batch: write_parquet(rows, numbered_path(table, BATCH, batch))
+
 
 def upsert_into(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """A batch handler for the changed rows of a streaming aggregation in update mode."""
