@@ -69,16 +69,22 @@ SHOWN_WIDTH = 80
 def _add_pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int, help="default: all new files")
     parser.add_argument("--interval", help='such as "1 minute"; default: end when caught up')
+    parser.add_argument("--partitions", type=int, help="default: spark.sql.shuffle.partitions")
 
 
 def _add_database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="JDBC URL")
     parser.add_argument("--user")
     parser.add_argument("--password-env", help="the environment variable that holds the password")
+    parser.add_argument(
+        "--property", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
 
 def _database(options: argparse.Namespace) -> Database:
-    properties = {"user": options.user} if options.user else {}
+    properties = dict(options.property)
+    if options.user:
+        properties["user"] = options.user
     if options.password_env:
         if options.password_env not in os.environ:
             raise ConfigurationError(f"the environment variable {options.password_env} is not set")
@@ -104,7 +110,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def _argument(options: argparse.Namespace, parameter: inspect.Parameter) -> object:
     if parameter.annotation is Pace:
-        return Pace(options.files_per_batch, options.interval)
+        return Pace(options.files_per_batch, options.interval, options.partitions)
     if parameter.annotation is Database:
         return _database(options)
     return getattr(options, parameter.name)

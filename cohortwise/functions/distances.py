@@ -20,14 +20,10 @@ def _double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def _matrix(points: Points) -> str:
-    rows = (f"array({', '.join(map(_double, point))})" for point in points)
-    return f"CAST(array({', '.join(rows)}) AS array<array<double>>)"
-
-
 def point_array(points: Points) -> Column:
     """A constant array of points with finite coordinates."""
-    return F.expr(_matrix(points))
+    rows = (f"array({', '.join(map(_double, point))})" for point in points)
+    return F.expr(f"array({', '.join(rows)})").cast("array<array<double>>")
 
 
 def scaled(column: str, scale: float) -> Column:
@@ -37,8 +33,12 @@ def scaled(column: str, scale: float) -> Column:
 
 def squared_distances(columns: Sequence[str], points: Points) -> Column:
     """An array with the squared distance from the row's ``columns`` to each of ``points``."""
-    terms = (f"power({_name(column)} - point[{axis}], 2D)" for axis, column in enumerate(columns))
-    return F.expr(f"transform({_matrix(points)}, point -> {' + '.join(terms)})")
+
+    def distance(point: Sequence[float]) -> str:
+        axes = zip(columns, point, strict=True)
+        return " + ".join(f"power({_name(column)} - {_double(at)}, 2D)" for column, at in axes)
+
+    return F.expr(f"array({', '.join(map(distance, points))})")
 
 
 def position_of_min(values: str) -> Column:

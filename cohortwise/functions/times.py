@@ -1,6 +1,6 @@
 """Time rules for the ad logs. None depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,16 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def in_utc_days(instant: Column, after: date | None, through: date) -> Column:
+    """Whether an instant's UTC date is in a range, as comparisons that a Parquet scan can use."""
+
+    def end_of(day: date) -> datetime:
+        return datetime.combine(day + timedelta(days=1), time(), UTC)
+
+    is_by_then = instant < end_of(through)
+    return is_by_then if after is None else is_by_then & (instant >= end_of(after))
+
+
 def follows_within(later: Column, earlier: Column, limit: timedelta) -> Column:
     """Whether ``later`` is 0 to ``limit`` after ``earlier``, ends included; false for nulls."""
     gap = F.unix_micros(later) - F.unix_micros(earlier)

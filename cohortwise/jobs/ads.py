@@ -40,8 +40,8 @@ def ad_totals(spark: SparkSession, path: str) -> VersionedTable:
 
 def last_merged_day(spark: SparkSession, totals: str) -> date | None:
     """The newest day that the stored totals cover; ``None`` before the first merge."""
-    versions = ad_totals(spark, totals).versions()
-    return date.fromisoformat(f"{versions[-1]:08d}") if versions else None
+    version = ad_totals(spark, totals).latest_version()
+    return None if version is None else date.fromisoformat(f"{version:08d}")
 
 
 def merge_impressions(impressions: DataFrame, totals: str, day: date) -> bool:

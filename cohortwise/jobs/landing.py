@@ -68,11 +68,13 @@ def write_daily_ad_report(spark: SparkSession, landing: str, output: str) -> Non
     feed = csv_lines.AD_REPORT_FEED
     lines = _read_landing(spark, landing).filter(feed.owns_file())
     headers = csv_lines.file_headers(lines)
-    write_files(csv_lines.unusable_files(lines, headers, feed), child(output, UNUSABLE_FILES))
-
-    parsed = csv_lines.parse_feed(lines, headers.filter(feed.fits_header()), feed)
-    is_ok = F.col("status") == csv_lines.OK
-    write_parquet(parsed.filter(~is_ok).drop(*feed.columns), child(output, BAD_LINES))
-    stats = ads.ad_stats(parsed.filter(is_ok), percent=True)
+    parsed = csv_lines.parse_feed(lines, headers, feed)
+    reduced = csv_lines.reduce_good_lines(parsed, "ad_id", *ads.count_impressions())
+    reduced, status = materialize(reduced, "daily-totals"), F.col("status")
+
+    write_files(csv_lines.unusable_files(reduced, headers, feed), child(output, UNUSABLE_FILES))
+    bad = reduced.filter(status.isin(csv_lines.FIELD_COUNT, csv_lines.BAD_VALUE))
+    write_parquet(bad.select("line_id", "file_name", "status", "line"), child(output, BAD_LINES))
+    stats = ads.rate_ads(reduced.filter(status == csv_lines.OK), percent=True)
     write_csv(stats, child(output, REPORT), ads.most_clicked_first())
     log.info("Daily ad report in %s", child(output, REPORT))

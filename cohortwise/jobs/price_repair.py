@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators import json_lines
@@ -28,13 +28,18 @@ class RepairCounts(NamedTuple):
     error_count: int = 0
 
 
-def write_repaired(repaired: DataFrame, output: str, record: Column) -> None:
-    """Write ``record`` below ``kind=records`` and the list of problems below ``kind=problems``."""
+def write_repaired(repaired: DataFrame, output: str) -> RepairCounts:
+    """Write the records below ``kind=records`` and the problems below ``kind=problems``."""
     details = [name for name in repaired.columns if name not in ("price", "record")]
     problem = F.when(json_lines.is_problem(), F.to_json(F.struct(*details)))
-    both = repaired.select(record.alias(RECORDS), problem.alias(PROBLEMS))
-    by_kind = F.create_map(F.lit(RECORDS), RECORDS, F.lit(PROBLEMS), PROBLEMS)
-    write_split(both.select(F.explode(by_kind).alias(KIND, "text")).dropna(), output, KIND, "text")
+    by_kind = F.create_map(F.lit(RECORDS), "record", F.lit(PROBLEMS), problem)
+    tally = Observation()
+    counted = repaired.observe(tally, *json_lines.repair_counts())
+    texts = counted.select(F.explode(by_kind).alias(KIND, "text")).dropna()
+    write_split(texts, output, KIND, "text")
+    counts = RepairCounts(**tally.get)
+    log.info("Of %d lines wrote %d, with %d prices cleaned and %d errors", *counts)
+    return counts
 
 
 def repair_reviews(
@@ -47,13 +52,10 @@ def repair_reviews(
     adds each record's ``line_id`` to it.
     """
     raw = spread_small(read_lines(spark, lines, "JSON Lines input"), "line_id")
-    tally = Observation()
-    repaired = json_lines.repair_prices(raw, field).observe(tally, *json_lines.repair_counts())
-    record = F.col("record")
-    write_repaired(repaired, output, json_lines.with_line_id(record) if keep_ids else record)
-    counts = RepairCounts(**tally.get)
-    log.info("Of %d lines wrote %d, with %d prices cleaned and %d errors", *counts)
-    return counts
+    repaired = json_lines.repair_prices(raw, field)
+    if keep_ids:
+        repaired = repaired.withColumn("record", json_lines.with_line_id(F.col("record")))
+    return write_repaired(repaired, output)
 
 
 def read_repaired_reviews(spark: SparkSession, output: str) -> DataFrame:

@@ -19,6 +19,7 @@ from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.review_features import COMPLETE, REVIEW_FEATURES
 from cohortwise.operators.sizing import spread_small
+from cohortwise.session import run_together
 from cohortwise.sources import files
 from cohortwise.sources.lines import read_lines
 from cohortwise.sources.models import load_basis, load_model, save_basis, save_model
@@ -130,9 +131,15 @@ def _report(summary: DataFrame, output: str, name: str, *order: str) -> None:
 def export_clusters(spark: SparkSession, output: str) -> None:
     """Export a run's cluster profiles, personas, samples and clustered reviews as CSV."""
     _, clustered = read_clustered(spark, output)
-    profiles = export_profiles(clustered, child(output, PROFILES))
-    _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
-    _report(cluster_reports.samples(clustered), output, SAMPLES, "cluster_id", "sample_no")
+
+    def describe() -> None:
+        profiles = export_profiles(clustered, child(output, PROFILES))
+        _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
+
+    def illustrate() -> None:
+        _report(cluster_reports.samples(clustered), output, SAMPLES, "cluster_id", "sample_no")
+
+    run_together(spark, [describe, illustrate])
     files.write_csv(clustered.select(*EXPORT_COLUMNS), child(output, CLUSTERED))
 
 

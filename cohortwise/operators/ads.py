@@ -31,6 +31,11 @@ def ctr(percent: bool = False) -> Column:
     return rate * 100 if percent else rate
 
 
+def with_ctr_percent(totals: DataFrame) -> DataFrame:
+    """Add ``ctr`` as a percentage, the form that stored reports use."""
+    return totals.withColumn("ctr", ctr(percent=True))
+
+
 def most_clicked_first() -> list[Column]:
     """The order of ad rankings; the smaller id wins a tie."""
     return [F.desc("total_clicks"), F.asc("ad_id")]

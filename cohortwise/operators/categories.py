@@ -45,22 +45,32 @@ def category_flag(category: str | None) -> Column:
     return flag(F.col("main_category") == F.lit(category))
 
 
-def name_columns(categories: Sequence[str | None]) -> list[CategoryColumn]:
-    """Name a flag after each non-null category; a name that is taken gets the place appended."""
+def name_columns(categories: Sequence[str | None], any_case: bool = False) -> list[CategoryColumn]:
+    """Name a flag after each non-null category; a name that is taken gets the place appended.
+
+    With ``any_case``, a name is also taken by one that differs from it only in case.
+    """
     columns, taken = [], set()
     for place, category in enumerate(categories, start=1):
         if category is not None:
             name = NAME_PREFIX + category.translate(NAME_REPLACEMENTS)[:NAME_LENGTH]
-            unique_name = f"{name}_{place}" if name in taken else name
-            columns.append(CategoryColumn(place, category, unique_name))
-            taken.add(name)
+            key = name.lower() if any_case else name
+            suffix = f"_{place}" if key in taken else ""
+            columns.append(CategoryColumn(place, category, name + suffix))
+            taken.add(key)
     return columns
 
 
+def with_category_columns(reviews: DataFrame, categories: Sequence[str | None]) -> DataFrame:
+    """Add one named flag column per non-null category. Spark's column names ignore case."""
+    columns = name_columns(categories, any_case=True)
+    return reviews.withColumns({column.name: category_flag(column.category) for column in columns})
+
+
 def one_hot(reviews: DataFrame, categories: Sequence[str | None]) -> DataFrame:
     """``(review_id, place, column_name, flag)`` for every review and non-null category.
 
-    The long form keeps the schema independent of the data; pivot on ``column_name`` for columns.
+    Unlike that of ``with_category_columns``, this schema does not depend on the data.
     """
     flags = [
         F.struct(F.lit(column.place), F.lit(column.name), category_flag(column.category))

@@ -2,20 +2,19 @@
 
 import math
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import collect_bounded, small_frame
 from cohortwise.operators.kmeans import Fit, fit_kmeans, training_set
 from cohortwise.operators.model import ClusterModel, FeatureSpace, Point
+from cohortwise.session import run_together
 
 CANDIDATE_KS = range(2, 11)
 MAX_CLUSTERS = 1_000
-CONCURRENT_FITS = 9
 
 # Mean squared distances below this are rounding noise between identical points.
 _SAME_POINT = 1e-20
@@ -118,20 +117,18 @@ def compare_ks(
 ) -> DataFrame:
     """The cost, silhouette and centres of a fit for each k, up to the number of distinct points.
 
-    All fits share one cached training set and run side by side, so that the cluster stays busy
-    while any one of them merges an iteration.
+    All fits share one cached training set and run side by side.
     """
     spark = rows.sparkSession
-    with training_set(rows, space) as data, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with training_set(rows, space) as data:
 
         def describe(k: int) -> tuple:
             fit = fit_kmeans(data, k)
             score = fit_silhouette(data.points, fit) if silhouette else None
             return k, fit.size, fit.cost, score, fit.model.points, fit.model.iterations
 
-        possible = [k for k in ks if k <= data.distinct]
-        runs = [pool.submit(inheritable_thread_target(spark)(describe), k) for k in possible]
-        return small_frame(spark, [run.result() for run in runs], _COMPARISON_SCHEMA)
+        fits = [partial(describe, k) for k in ks if k <= data.distinct]
+        return small_frame(spark, run_together(spark, fits), _COMPARISON_SCHEMA)
 
 
 def elbow_curve(

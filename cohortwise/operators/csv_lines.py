@@ -61,10 +61,6 @@ class Feed:
         absent = [F.when(~F.array_contains(_fields("header"), name), name) for name in self.columns]
         return F.concat_ws(",", *absent)
 
-    def fits_header(self) -> Column:
-        """Whether a row's ``header`` has every wanted column."""
-        return self.missing_columns() == ""
-
 
 # Eighteen digits always fit a bigint.
 _DISPLAY_ID = Field("display_id", "bigint", "[0-9]{1,18}")
@@ -89,10 +85,6 @@ def _fields(line: str) -> Column:
     return F.split(line, ",")
 
 
-def _is_data_line() -> Column:
-    return F.col("line_id") != F.col("header_id")
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """``(file_name, header_id, header)``: the first line of every file."""
     headers = lines.groupBy("file_name").agg(
@@ -101,11 +93,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return with_true_size(headers, "csv-headers")
 
 
-def _with_layout(lines: DataFrame, headers: DataFrame, *details: Column) -> DataFrame:
-    """Give each line its file's ``header_id``, ``width`` and other details of the header."""
+def _data_lines(lines: DataFrame, headers: DataFrame, *details: Column) -> DataFrame:
+    """The lines after the header as ``fields``, with its ``width`` and other details of it."""
     width = F.size(_fields("header")).alias("width")
-    layouts = headers.select("file_name", "header_id", width, *details)
-    return balanced_join(lines, layouts, "file_name")
+    return (
+        balanced_join(lines, headers.select("file_name", "header_id", width, *details), "file_name")
+        .filter(F.col("line_id") != F.col("header_id"))
+        .withColumn("fields", computed_once(_fields("line")))
+    )
 
 
 def parse_feed(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
@@ -115,11 +110,7 @@ def parse_feed(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     fields than the header, or a value is malformed. Only bad lines keep their text in ``line``.
     """
     positions = [F.array_position(_fields("header"), name).cast("int") for name in feed.columns]
-    split = (
-        _with_layout(lines.filter(feed.owns_file()), headers, F.array(*positions).alias("at"))
-        .filter(_is_data_line())
-        .withColumn("fields", computed_once(_fields("line")))
-    )
+    split = _data_lines(lines.filter(feed.owns_file()), headers, F.array(*positions).alias("at"))
     texts = {field: F.get("fields", F.col("at")[i] - 1) for i, field in enumerate(feed.fields)}
     status = (
         F.when(F.array_contains("at", 0), MISSING_COLUMN)
@@ -137,10 +128,23 @@ def parse_feed(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def unusable_files(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
+def reduce_good_lines(parsed: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregate the ``ok`` lines by ``key`` while each other line stays a row of its own.
+
+    That makes one pass over the files enough for both a report and its list of rejects.
+    """
+    is_bad = F.col("status") != OK
+    origin = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_id", "file_name")]
+    return parsed.groupBy(*origin, "status", "line", key).agg(*totals)
+
+
+def unusable_files(parsed: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     """All lines, headers too, of the files that lack one of a feed's columns."""
-    unusable = headers.filter(feed.owns_file() & ~feed.fits_header()).select("file_name")
-    return balanced_join(lines, unusable, "file_name")
+    first = headers.filter(feed.owns_file() & (feed.missing_columns() != ""))
+    rest = parsed.filter(F.col("status") == MISSING_COLUMN)
+    return rest.select("line_id", "file_name", "line").union(
+        first.select("header_id", "file_name", "header")
+    )
 
 
 def first_rows(lines: DataFrame, feed: Feed, n: int) -> DataFrame:
@@ -149,32 +153,41 @@ def first_rows(lines: DataFrame, feed: Feed, n: int) -> DataFrame:
     A plain top-n would parse everything and send ``n`` rows from every task to one. Instead the
     search range grows until it holds ``n`` good lines or the whole feed, which gives the same rows.
     """
+
+    def good_rows(some: DataFrame) -> DataFrame:
+        good = parse_feed(some, file_headers(some), feed).filter(F.col("status") == OK)
+        return good.select("line_id", *feed.columns)
+
     own = lines.filter(feed.owns_file())
-    good = parse_feed(own, file_headers(own), feed).filter(F.col("status") == OK)
     lowest, highest = own.agg(F.min("line_id"), F.max("line_id")).first()
-    span = 2 * n
+    span = 2 * max(n, 1)
     while lowest is not None and lowest + span < highest:
-        searched = good.filter(F.col("line_id") <= lowest + span)
-        if searched.count() >= n:
-            good = searched
-            break
+        found = good_rows(own.filter(F.col("line_id") <= lowest + span))
+        if found.count() >= n:
+            return found.orderBy("line_id").limit(n)
         span *= 4
-    return good.select("line_id", *feed.columns).orderBy("line_id").limit(n)
+    return good_rows(own).orderBy("line_id").limit(n)
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: its feed, the needed columns it lacks, its line counts and whether it is usable."""
-    headers = file_headers(lines)
-    is_ragged = F.size(_fields("line")) != F.col("width")
-    counts = (
-        _with_layout(lines, headers)
-        .groupBy("file_name")
-        .agg((F.count("*") - 1).alias("data_lines"), F.count_if(is_ragged).alias("ragged_lines"))
+    """Per file: its feed, the needed columns it lacks, its line counts and whether it is usable.
+
+    Lines are counted by their number of fields, so one pass finds the header and its equals.
+    """
+    by_width = lines.groupBy("file_name", F.size(_fields("line"))).agg(
+        F.count("*").alias("lines"),
+        F.min("line_id").alias("first_id"),
+        F.min_by("line", "line_id").alias("first_line"),
+    )
+    files = by_width.groupBy("file_name").agg(
+        F.min_by("first_line", "first_id").alias("header"),
+        (F.sum("lines") - 1).alias("data_lines"),
+        (F.sum("lines") - F.min_by("lines", "first_id")).alias("ragged_lines"),
     )
     known_feed = F.coalesce(*[F.when(feed.owns_file(), feed.prefix) for feed in LOG_FEEDS])
     by_feed = [F.when(feed.owns_file(), feed.missing_columns()) for feed in LOG_FEEDS]
     missing = F.coalesce(*by_feed, F.lit(""))
-    return headers.join(counts, "file_name").select(
+    return files.select(
         "file_name",
         F.coalesce(known_feed, F.lit("other")).alias("feed"),
         missing.alias("missing_columns"),
@@ -191,9 +204,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     headers = file_headers(lines)
     values = (
-        _with_layout(lines, headers)
-        .filter(_is_data_line())
-        .withColumn("fields", computed_once(_fields("line")))
+        _data_lines(lines, headers)
         .filter(F.size("fields") == F.col("width"))
         .select("header_id", F.posexplode("fields").alias("index", "value"))
         .filter(F.col("value") != "")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortwise.functions import variants
 from cohortwise.functions.numbers import lenient_decimal, non_negative, strict_count, strict_decimal
 from cohortwise.functions.planning import computed_once
-from cohortwise.operators.sizing import with_true_size
+from cohortwise.sources.storage import materialize
 
 ABSENT = "absent"
 NUMBER = "number"
@@ -67,7 +67,7 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
     ``dropped``  the line is not one JSON object; it has no record
 
     A record that needs no new price keeps its text. The others are written anew, with their
-    members in name order and numbers exact to 38 digits.
+    members in name order and numbers exact to 38 digits. Only problems keep their ``line``.
     """
     value, kind, price = F.col("value"), F.col("kind"), F.col("price")
     outcome = (
@@ -88,6 +88,7 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
         .withColumn("kind", variants.json_kind(value))
         .withColumn("price", computed_once(_price(value, kind, field)))
         .select(*lines.columns, outcome.alias("outcome"), "price", record.alias("record"))
+        .withColumn("line", F.when(is_problem(), F.col("line")))
     )
 
 
@@ -183,7 +184,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         F.count("*").alias("present"),
         F.count_if("opens_object").alias("objects"),
     )
-    counts = with_true_size(counts, "json-fields")
+    counts = materialize(counts, "json-fields")
     all_objects = counts.agg(F.sum("objects")).scalar()
     filled = F.col("present") - F.col("null_count")
     only_kind = [

@@ -14,6 +14,9 @@ from cohortwise.functions.planning import computed_once
 
 Point = tuple[float, ...]
 
+# About as many squared differences as fit into one method that the JVM still compiles.
+_TERMS_PER_STEP = 60
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -43,10 +46,15 @@ class FeatureSpace:
     def with_distances(self, rows: DataFrame, points: Sequence[Point]) -> DataFrame:
         """Add ``distances``: the array of each row's squared distances to scaled ``points``."""
         axes = {f"_axis_{i}": value for i, value in enumerate(self.coordinates())}
-        # A later filter on the nearest point must not be pushed through the axes: the optimizer
-        # would derive a constraint for every subset of them.
-        distances = computed_once(squared_distances(list(axes), points))
-        return rows.withColumns(axes).withColumn("distances", distances).drop(*axes)
+        located, parts = rows.withColumns(axes), []
+        step = max(1, _TERMS_PER_STEP // len(axes))
+        # The steps also stop a later filter on the nearest point from being pushed through the
+        # axes, for every subset of which the optimizer would then derive a constraint.
+        for first in range(0, len(points), step):
+            parts.append(f"_distances_{first}")
+            some = squared_distances(list(axes), points[first : first + step])
+            located = located.withColumn(parts[-1], computed_once(some))
+        return located.withColumn("distances", F.concat(*parts)).drop(*axes, *parts)
 
 
 @dataclass(frozen=True)

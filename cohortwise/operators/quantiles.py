@@ -23,10 +23,15 @@ def lower_median(df: DataFrame, column: str, max_candidates: int = MAX_CANDIDATE
     most ``max_candidates`` distinct values are left to look at.
     """
     values = df.select(F.col(column).cast("double").alias("value")).dropna()
-    with cached(values.groupBy("value").agg(F.count("*").alias("rows"))) as candidates:
+    counts = values.groupBy("value").agg(F.count("*").alias("rows"))
+    few = counts.limit(max_candidates + 1).collect()
+    if not few:
+        return None
+    if len(few) <= max_candidates:
+        return _holding_rank(few, (sum(row.rows for row in few) + 1) // 2)[0].value
+
+    with cached(counts) as candidates:
         distinct, total = candidates.agg(F.count("*"), F.sum("rows")).first()
-        if not distinct:
-            return None
         rank = (total + 1) // 2
         while distinct > max_candidates:
             chosen, rank = _holding_rank(_slices(candidates), rank)

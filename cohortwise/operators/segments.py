@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.numbers import sum_or_zero
+from cohortwise.functions.numbers import flag, sum_or_zero
 from cohortwise.operators import ads
 from cohortwise.operators.joins import balanced_join
 from cohortwise.operators.ranking import number_rows, top_per_group
@@ -111,18 +111,14 @@ def display_segments(displays: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_segment(clicks: DataFrame, audience: DataFrame, by: str) -> DataFrame:
-    """Views and clicks per segment and non-null ``by``; ``audience`` is ``display_segments``."""
-    impressions = clicks.filter(F.col(by).isNotNull()).select("display_id", by, "clicked")
-    copies = F.col("copies")
-    return (
-        balanced_join(impressions, audience, "display_id")
-        .groupBy(by, "prediction")
-        .agg(
-            sum_or_zero(F.when(F.col("clicked").isNotNull(), copies)).alias("total_views"),
-            sum_or_zero(F.col("clicked") * copies).alias("total_clicks"),
-        )
-    )
+def totals_by_segment(counts: DataFrame, audience: DataFrame, by: str) -> DataFrame:
+    """Move views and clicks from ``(display_id, by)`` to ``(by, prediction)``.
+
+    ``audience`` is the result of ``display_segments``.
+    """
+    weighted = {name: F.col(name) * F.col("copies") for name in ("total_views", "total_clicks")}
+    pairs = balanced_join(counts, audience, "display_id").withColumns(weighted)
+    return pairs.groupBy(by, "prediction").agg(*ads.add_up_totals())
 
 
 def top_ads_per_segment(
@@ -133,7 +129,14 @@ def top_ads_per_segment(
     min_views: int = ads.MIN_VIEWS,
 ) -> DataFrame:
     """The ``n`` ads each segment clicks most, among those it saw ``min_views`` times or more."""
-    totals = totals_by_segment(clicks, display_segments(displays, segments), "ad_id")
+    # A display rarely shows an ad twice, so counting before the join would only add a shuffle.
+    impressions = clicks.filter(F.col("ad_id").isNotNull()).select(
+        "display_id",
+        "ad_id",
+        flag(F.col("clicked").isNotNull()).alias("total_views"),
+        F.col("clicked").alias("total_clicks"),
+    )
+    totals = totals_by_segment(impressions, display_segments(displays, segments), "ad_id")
     stats = ads.with_min_views(totals, min_views).withColumn("ctr", ads.ctr())
     return top_per_group(stats, "prediction", ads.most_clicked_first(), n)
 

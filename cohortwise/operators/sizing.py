@@ -1,5 +1,6 @@
 """Choices that depend on how large a table is."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from cohortwise.sources.storage import materialize
@@ -11,7 +12,7 @@ ONE_TASK_BYTES = 2 * 1024 * 1024
 MIN_SKETCH_TASKS = 1_024
 
 
-def _settings(df: DataFrame):
+def _settings(df: DataFrame) -> JavaObject:
     return df.sparkSession._jsparkSession.sessionState().conf()
 
 

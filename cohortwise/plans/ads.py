@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.times import utc_date
+from cohortwise.functions.times import in_utc_days, utc_date
 from cohortwise.jobs.ads import ad_totals, last_merged_day, merge_impressions
 from cohortwise.operators import ads
 from cohortwise.operators.ads import MIN_VIEWS
@@ -66,12 +66,11 @@ def merge_daily_ad_stats(
     """
     totals = output or new_folder(spark, "ad-totals")
     known = read_table(spark, data_dir, "ad_clicks").filter(F.col("ad_id").isNotNull())
-    day = utc_date(F.col("arrived_at"))
     newest = known.agg(utc_date(F.max("arrived_at"))).first()[0]
     if newest is not None:
-        covered, eve = last_merged_day(spark, totals), newest - timedelta(days=1)
-        if covered is None or covered < eve:
-            missed = day < newest if covered is None else (day > covered) & (day < newest)
-            merge_impressions(known.filter(missed), totals, eve)
-        merge_impressions(known.filter(day == newest), totals, newest)
+        for day in (newest - timedelta(days=1), newest):
+            covered = last_merged_day(spark, totals)
+            if covered is None or covered < day:
+                is_new = in_utc_days(F.col("arrived_at"), after=covered, through=day)
+                merge_impressions(known.filter(is_new), totals, day)
     return ad_totals(spark, totals).read()

@@ -6,8 +6,9 @@ from cohortwise.jobs.explorer import export_path, write_cluster
 from cohortwise.jobs.reviews import export_profiles
 from cohortwise.operators import cluster_reports, explorer
 from cohortwise.sources.files import read_export
+from cohortwise.sources.labelled import read_labelled_reviews
 from cohortwise.sources.storage import new_folder
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.tables import read_table, table_path
 
 # The explorer's saved search: lukewarm reviews that mention drills.
 SAVED_RATINGS = (2, 4)
@@ -18,6 +19,11 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "uploaded_reviews")
 
 
+def _as_uploaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with the columns it really has, to which the explorer adapts."""
+    return read_labelled_reviews(spark, table_path(data_dir, "uploaded_reviews"))
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews in each cluster, and the clusters' places by size."""
     return cluster_reports.sizes(_reviews(spark, data_dir))
@@ -57,12 +63,12 @@ def author_main_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explorer_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters and the rating range that a search can be narrowed to."""
-    return explorer.filter_options(_reviews(spark, data_dir))
+    return explorer.filter_options(_as_uploaded(spark, data_dir))
 
 
 def saved_search(spark: SparkSession, data_dir: str, keyword: str = SAVED_KEYWORD) -> DataFrame:
     """All reviews of the first cluster with two to four stars that mention the keyword."""
-    reviews = cluster_reports.labelled(_reviews(spark, data_dir))
+    reviews = cluster_reports.labelled(_as_uploaded(spark, data_dir))
     return explorer.search(reviews, explorer.first_cluster(reviews), SAVED_RATINGS, keyword)
 
 
@@ -80,7 +86,7 @@ def search_rating_distribution(
 
 def export_cluster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the first cluster's reviews as CSV, and return the export as read back."""
-    reviews = _reviews(spark, data_dir)
+    reviews = _as_uploaded(spark, data_dir)
     cluster = explorer.first_cluster(reviews)
     if cluster is None:
         return reviews.limit(0)

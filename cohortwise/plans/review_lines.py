@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.jobs.price_repair import repair_reviews
+from cohortwise.jobs.price_repair import write_repaired
 from cohortwise.operators import json_lines
 from cohortwise.operators.sizing import spread_small
-from cohortwise.sources.storage import new_folder
-from cohortwise.sources.tables import read_table, table_path
+from cohortwise.sources.storage import materialize, new_folder
+from cohortwise.sources.tables import read_table
 
 ARCHIVE = "review_lines"
 
@@ -33,7 +33,7 @@ def price_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the repaired JSON Lines, and return each record with what happened to its price."""
-    repair_reviews(spark, table_path(data_dir, ARCHIVE), output or new_folder(spark, "repaired"))
-    repaired = json_lines.repair_prices(_lines(spark, data_dir))
+    repaired = materialize(json_lines.repair_prices(_lines(spark, data_dir)), "repaired-lines")
+    write_repaired(repaired, output or new_folder(spark, "repaired"))
     written = repaired.filter(F.col("outcome") != json_lines.DROPPED)
     return written.select("line_id", "outcome", "price", "record")

@@ -1,10 +1,14 @@
 """Spark session set-up. Sizing (master, memory, partitions) is left to ``spark-submit``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 10
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Join by hashing instead of sorting whenever the measured partitions are small enough.
@@ -34,3 +38,13 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, and return their results in order.
+
+    While one action plans or merges, the others keep the cluster busy.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [run.result() for run in runs]

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.session import scoped_settings
-from cohortwise.sources.storage import child, exists, require_input
+from cohortwise.sources.storage import child, exists, require_input, require_replaceable
 
 # Quotes inside fields are doubled, as spreadsheets and pandas expect, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -22,6 +22,12 @@ _CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "￿￾"
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all earlier output at ``path``, and nothing else."""
+    require_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
 
@@ -65,7 +71,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write part files with a header each. Read in name order, they follow ``order``."""
     ordered = df.orderBy(*order) if order else df
-    ordered.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    replacing(ordered, path).options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
 def write_summary(summary: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
@@ -84,7 +90,7 @@ def read_json_lines(
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(df, path).json(path, ignoreNullFields=False)
 
 
 def read_parquet(spark: SparkSession, path: str, description: str = "Parquet table") -> DataFrame:
@@ -95,7 +101,7 @@ def read_parquet(spark: SparkSession, path: str, description: str = "Parquet tab
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a Parquet table."""
-    df.write.parquet(path, mode="overwrite")
+    replacing(df, path).parquet(path)
 
 
 def write_split(df: DataFrame, path: str, by: str, file_format: str) -> None:
@@ -105,7 +111,7 @@ def write_split(df: DataFrame, path: str, by: str, file_format: str) -> None:
     """
     # Keeping a file open per value spares the sort that a partitioned write otherwise starts with.
     with scoped_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        df.write.save(path, file_format, "overwrite", by, partitionOverwriteMode="static")
+        replacing(df, path).partitionBy(by).save(path, file_format)
 
 
 def split_paths(spark: SparkSession, path: str, by: str, value: str) -> list[str]:

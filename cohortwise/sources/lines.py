@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
+from cohortwise.sources.files import replacing
 from cohortwise.sources.storage import is_parquet, materialize, require_input
 from cohortwise.sources.tables import LINES_SCHEMA
 
@@ -36,16 +37,16 @@ def read_ordered_lines(spark: SparkSession, path: str, description: str = "input
     lines = read_lines(spark, path, description)
     if is_parquet(path):
         return lines
-    names = [file.rpartition("/")[2] for file in lines.inputFiles()]
-    if len(set(names)) < len(names):
-        raise InvalidInputError(f"{description} holds several files of the same name: {path}")
-
-    stored = materialize(lines.withColumn("offset", F.col("_metadata.file_block_start")), "lines")
-    split = ["file_name", "offset"]
-    sizes = stored.groupBy(split).agg(F.min("line_id").alias("first"), F.count("*").alias("lines"))
+    origin = {"offset": F.col("_metadata.file_block_start"), "path": F.col("_metadata.file_path")}
+    stored, split = materialize(lines.withColumns(origin), "lines"), ["file_name", "offset"]
+    splits = stored.groupBy(*split, "path").agg(
+        F.min("line_id").alias("first"), F.count("*").alias("lines")
+    )
     lines_before = F.sum("lines").over(Window.orderBy(split)) - F.col("lines")
-    shifts = sizes.select(*split, (lines_before - F.col("first")).alias("shift"))
-    return stored.join(materialize(shifts, "line-shifts"), split).select(
+    shifts = materialize(splits.withColumn("shift", lines_before - F.col("first")), "line-shifts")
+    if clash := shifts.groupBy(split).count().filter(F.col("count") > 1).first():
+        raise InvalidInputError(f"{path} holds several files of the same name: {clash.file_name}")
+    return stored.join(shifts, split).select(
         (F.col("line_id") + F.col("shift")).alias("line_id"), "file_name", "line"
     )
 
@@ -56,4 +57,4 @@ def write_files(lines: DataFrame, folder: str) -> None:
     A file's parts, joined in name order, hold its lines in order; a large file gets many parts.
     """
     ordered = lines.orderBy("file_name", "line_id").select("file_name", "line")
-    ordered.write.save(folder, "text", "overwrite", "file_name", partitionOverwriteMode="static")
+    replacing(ordered, folder).partitionBy("file_name").text(folder)

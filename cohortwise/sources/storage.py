@@ -2,20 +2,25 @@
 
 import logging
 import posixpath
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.errors import ConfigurationError, MissingInputError
+from cohortwise.errors import ConfigurationError, InvalidInputError, MissingInputError
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names start that an unfinished write leaves: parts, checksums, work and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple:
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -51,6 +56,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but Spark's own files, so a typo wipes nothing."""
+    if finished_at(spark, path) is None:
+        for name in list_names(spark, path):
+            if not _SPARK_OUTPUT.match(name):
+                raise InvalidInputError(f"will not replace {path}, which holds {name}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty marker file."""
     system, location = hadoop_path(spark, path)

@@ -3,10 +3,13 @@
 Every update goes to a new numbered folder, and only counts once Spark has marked that folder as
 finished. So a stop midway leaves the previous state readable, and an update that is repeated
 under the same number changes nothing. That is what makes merges and stream batches safe to rerun.
+
+A writer clears away only superseded folders of its own. Those that earlier runs left before the
+newest snapshot are history, to be kept or expired as the table's owner sees fit.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +51,11 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The numbers of the finished updates, in order."""
-        return [update.version for update in self._updates()]
+        return sorted(update.version for update in self._newest_first())
+
+    def latest_version(self) -> int | None:
+        """The number of the newest finished update; ``None`` before the first."""
+        return next((update.version for update in self._newest_first()), None)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version; empty if nothing was written yet.
@@ -81,24 +88,30 @@ class VersionedTable:
             self._discard_own_before(live[0].version)
         return True
 
-    def _updates(self) -> list[_Update]:
+    def _newest_first(self, before: int | None = None) -> Iterator[_Update]:
+        """The finished updates, checked one by one so that callers can stop early."""
         matches = map(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path))
-        updates = sorted(_Update(int(match[1]), match[2]) for match in matches if match)
-        return [u for u in updates if finished_at(self._spark, self._folder(u)) is not None]
+        for update in sorted((_Update(int(m[1]), m[2]) for m in matches if m), reverse=True):
+            is_wanted = before is None or update.version < before
+            if is_wanted and finished_at(self._spark, self._folder(update)) is not None:
+                yield update
 
     def _live_updates(self, before: int | None = None) -> list[_Update]:
-        """The newest snapshot and the changes after it."""
-        updates = [u for u in self._updates() if before is None or u.version < before]
-        snapshots = [index for index, update in enumerate(updates) if update.kind == SNAPSHOT]
-        return updates[max(snapshots, default=0) :]
+        """The newest snapshot and the changes after it, oldest first."""
+        live = []
+        for update in self._newest_first(before):
+            live.insert(0, update)
+            if update.kind == SNAPSHOT:
+                break
+        return live
 
     def _is_applied(self, version: int) -> bool:
-        versions = self.versions()
-        if version not in versions and version < max(versions, default=0):
-            raise InvalidInputError(
-                f"update {version} of {self._path} comes after the later update {versions[-1]}"
-            )
-        return version in versions
+        latest = self.latest_version()
+        if latest is None or latest < version:
+            return False
+        if version == latest or version in self.versions():
+            return True
+        raise InvalidInputError(f"{self._path} already has the later update {latest}: {version}")
 
     def _folder(self, update: _Update) -> str:
         return child(self._path, update.name)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.attribution import clicked_only
-from cohortwise.operators.joins import balanced_join
+from cohortwise.operators.joins import balanced_join, within_key_range
 from cohortwise.sources.files import write_parquet
 from cohortwise.sources.numbered import numbered_path
 from cohortwise.streaming.sinks import BATCH
@@ -48,8 +48,7 @@ def user_increments(spark: SparkSession, ledger: str, batch: int) -> DataFrame:
     """
     entries = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
     new = spark.read.schema(_LEDGER_SCHEMA).parquet(numbered_path(ledger, BATCH, batch))
-    id_range = new.agg(F.min("display_id"), F.max("display_id")).first()
-    earlier = entries.filter(F.col("display_id").between(*id_range) & (F.col(BATCH) < batch))
+    earlier = within_key_range(entries.filter(F.col(BATCH) < batch), new, "display_id")
 
     credited = balanced_join(_clicks(earlier.unionByName(new)), _displays(new), "display_id")
     caught_up = balanced_join(_displays(earlier), _clicks(new), "display_id")

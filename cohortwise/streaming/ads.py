@@ -70,7 +70,7 @@ def hourly_ctr(clicks: DataFrame) -> DataFrame:
     """Views, clicks and CTR in percent of the on-time impressions, per UTC hour of event time."""
     hours = _on_time(clicks).groupBy(F.window("event_at", "1 hour")).agg(*ads.count_impressions())
     totals = hours.select(F.col("window.start").alias("hour_start"), "total_views", "total_clicks")
-    return totals.withColumn("ctr", ads.ctr(percent=True))
+    return ads.with_ctr_percent(totals)
 
 
 def timely_attribution(

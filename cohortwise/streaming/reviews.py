@@ -1,7 +1,6 @@
 """Repairing prices in review files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortwise.jobs.price_repair import write_repaired
 from cohortwise.operators import json_lines
@@ -41,8 +40,7 @@ def start_price_repair(
 
     def repair(batch_lines: DataFrame, batch: int) -> None:
         with cached(json_lines.repair_prices(batch_lines, field)) as repaired:
-            folder = numbered_path(child(output, REPAIRED), BATCH, batch)
-            write_repaired(repaired, folder, F.col("record"))
+            write_repaired(repaired, numbered_path(child(output, REPAIRED), BATCH, batch))
             counts = repaired.groupBy("file_name").agg(*json_lines.repair_counts())
             add_to_totals(repair_counts_table(spark, output), counts, batch)
 

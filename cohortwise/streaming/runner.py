@@ -27,11 +27,14 @@ class Pace:
     """How a job takes its input.
 
     ``files_per_batch`` bounds a batch. With an ``interval`` such as ``"1 minute"`` the job keeps
-    running; without one it works through the files that are there and ends.
+    running; without one it works through the files that are there and ends. ``partitions`` takes
+    the place of the session's shuffle partitions, which suit whole tables rather than batches; a
+    job with state keeps the number of its first start.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes files oldest first, a batch at a time."""
@@ -39,6 +42,11 @@ class Pace:
             return spark.readStream
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
+    def settings(self) -> dict[str, str]:
+        """The SQL settings with which to start a query."""
+        sized = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        return _QUERY_SETTINGS | sized
+
     def triggered(self, writer: DataStreamWriter) -> DataStreamWriter:
         """The writer with this pace's trigger."""
         if self.interval is None:
@@ -94,5 +102,10 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         checkpoint = child(self._output, CHECKPOINTS, name)
-        with scoped_settings(self._spark, _QUERY_SETTINGS):
-            self.queries.append(self._pace.triggered(writer).start(checkpointLocation=checkpoint))
+        try:
+            with scoped_settings(self._spark, self._pace.settings()):
+                query = self._pace.triggered(writer).start(checkpointLocation=checkpoint)
+        except Exception:
+            self.stop()
+            raise
+        self.queries.append(query)

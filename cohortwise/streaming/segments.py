@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cohortwise.errors import InvalidInputError, MissingInputError
 from cohortwise.functions.times import utc_date
 from cohortwise.operators import ads, kmeans
+from cohortwise.operators.frames import cached
+from cohortwise.operators.joins import within_key_range
 from cohortwise.operators.kmeans import Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.segments import display_segments, totals_by_segment
@@ -142,17 +144,17 @@ def start_segment_ctr(
     job = StreamJob(spark, output, pace)
     shown = read_parquet(spark, displays, "display log")
     labels = read_parquet(spark, segments, "segment table")
-    audience = materialize(display_segments(shown, labels), "display-segments")
+    in_order = display_segments(shown, labels).sortWithinPartitions("display_id")
+    audience, table = materialize(in_order, "display-segments"), segment_ctr_table(spark, output)
 
     def update(impressions: DataFrame, batch: int) -> None:
-        add_to_totals(
-            segment_ctr_table(spark, output),
-            totals_by_segment(impressions, audience, "event_date"),
-            batch,
-            lambda totals: totals.withColumn("ctr", ads.ctr(percent=True)),
-        )
+        per_display = impressions.groupBy("display_id", "event_date").agg(*ads.count_impressions())
+        with cached(per_display) as counts:
+            nearby = within_key_range(audience, counts, "display_id")
+            increments = totals_by_segment(counts, nearby, "event_date")
+            add_to_totals(table, increments, batch, ads.with_ctr_percent)
 
     event_date = utc_date(F.col("event_at")).alias("event_date")
     dated = job.follow(clicks, "ad_clicks").select("display_id", "clicked", event_date)
-    job.for_each_batch(dated, SEGMENT_CTR, update)
+    job.for_each_batch(dated.dropna(subset=["display_id", "event_date"]), SEGMENT_CTR, update)
     return job

@@ -56,6 +56,14 @@ def test_csv_problems_are_loud(spark, tmp_path):
         files.read_csv(spark, folder, "id bigint").collect()
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_peoples_files_are_never_replaced(spark, tmp_path, target):
+    write_text_files(tmp_path, {"notes.txt": ["keep me"]})
+    with pytest.raises(InvalidInputError, match="notes.txt"):
+        files.write_parquet(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_json_lines_keep_null_fields(spark, tmp_path):
     rows = [("a\nb", 1, None)]
     files.write_json_lines(small_frame(spark, rows, TEXT_SCHEMA), str(tmp_path))

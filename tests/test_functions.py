@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions import numbers, ratings, text
 from cohortwise.operators import cluster_reports, explorer, review_features, segments
-from cohortwise.operators.categories import name_columns
+from cohortwise.operators.categories import name_columns, with_category_columns
 from cohortwise.operators.frames import small_frame
 
 
@@ -86,6 +86,12 @@ def test_category_column_names():
     ]
 
 
+def test_categories_that_differ_in_case_get_separate_columns(spark):
+    reviews = small_frame(spark, [("lamps",), (None,)], "main_category string")
+    flagged = with_category_columns(reviews, ["Lamps", "lamps"])
+    assert flagged.select("cat_Lamps", "cat_lamps_2").collect() == [(0, 1), (0, 0)]
+
+
 @pytest.mark.parametrize(
     ("means", "name"),
     [

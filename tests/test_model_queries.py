@@ -3,16 +3,19 @@
 import numpy as np
 import pytest
 
+from cohortwise.jobs import reviews as review_jobs
 from cohortwise.operators.review_features import REVIEW_FEATURES
 from cohortwise.operators.users import USER_FEATURES
 from cohortwise.plans import review_model, user_model
+from cohortwise.plans.clusters_sql import CLUSTER_PERSONAS, CLUSTER_PROFILES
 from cohortwise.plans.review_lines_sql import JSONL_SCAN_REVIEWS, PRICE_OUTCOMES
-from cohortwise.plans.reviews_sql import REVIEW_POINTS
+from cohortwise.plans.reviews_sql import REVIEW_POINTS, TYPED_REVIEWS
 from cohortwise.plans.segments_sql import FEATURES_BY_DISPLAY, FEATURES_BY_IMPRESSION
 from cohortwise.sources.models import USER_CENTRE_COLUMNS, load_model
+from cohortwise.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.brute_force import matrix, standardize
-from tests.support.duck import run_sql
+from tests.support.duck import assert_matches_sql, run_sql
 
 # The repaired lines in the shape of reviews_raw, so that the SQL for features applies to them.
 POINTS_OF_REPAIRED_LINES = f"""
@@ -79,13 +82,14 @@ def test_user_elbow_curve(spark, warehouse):
     assert_sweep(rows, standardize(impression_points(warehouse)))
 
 
-def test_user_segment_report_accounts_for_every_user(spark, generated):
+def test_user_segment_report_describes_a_settled_fit_of_all_users(spark, generated):
     points = impression_points(generated)
     report = user_model.user_segment_report(spark, generated, k=3).toArrow()
     sizes = np.array(report["num_users"])
     assert (len(sizes), sizes.sum()) == (3, len(points))
     means = matrix(report, ("avg_ads_seen", "avg_clicks", "avg_ctr"))
     assert np.allclose(sizes @ means, points.sum(axis=0))
+    brute_force.assert_settled(standardize(points), means / points.std(axis=0, ddof=1), 3, 1)
 
 
 def test_review_k_selection(spark, warehouse):
@@ -97,13 +101,24 @@ def test_review_k_selection(spark, warehouse):
         assert row.silhouette == pytest.approx(brute_force.silhouette_scores(points, labels).mean())
 
 
-def test_review_cluster_report_accounts_for_every_complete_review(spark, generated):
-    lengths = run_sql(generated, REVIEW_POINTS)["review_length"].to_pylist()
-    report = review_model.review_cluster_report(spark, generated).collect()
-    assert sorted(row.cluster_id for row in report) == [0, 1, 2, 3]
-    assert sum(row.size for row in report) == len(lengths)
-    assert sum(row.size * row.avg_review_length for row in report) == pytest.approx(sum(lengths))
-    assert all(row.cluster_name for row in report)
+def test_review_cluster_report_profiles_the_clusters_of_a_saved_run(spark, awkward, tmp_path):
+    review_jobs.store_features(read_table(spark, awkward, "reviews_raw"), str(tmp_path))
+    model = review_jobs.train_review_model(spark, str(tmp_path)).model
+    complete = run_sql(awkward, REVIEW_POINTS)
+    points = standardize(matrix(complete, REVIEW_FEATURES))
+    brute_force.assert_settled(points, model.points, 4, model.iterations)
+
+    labels = brute_force.squared_distances(points, model.points).argmin(axis=1).tolist()
+    expected = f"""
+    WITH uploaded_reviews AS (
+        FROM ({TYPED_REVIEWS})
+        JOIN (SELECT unnest({complete["review_id"].to_pylist()}) AS review_id,
+                     unnest({labels})::BIGINT AS cluster_id) USING (review_id)
+    )
+    SELECT profiles.*, cluster_name
+    FROM ({CLUSTER_PROFILES}) AS profiles JOIN ({CLUSTER_PERSONAS}) USING (cluster_id)
+    """
+    assert_matches_sql(review_model.review_cluster_report(spark, awkward), awkward, expected)
 
 
 def test_clustered_review_lines(spark, warehouse):

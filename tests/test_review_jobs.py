@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from cohortwise.errors import InvalidInputError
 from cohortwise.jobs import explorer, price_repair, reviews
+from cohortwise.plans.clusters import explore_reviews, explorer_filter_options
 from cohortwise.plans.review_lines import repair_jsonl
 from cohortwise.plans.review_lines_sql import PRICE_OUTCOMES, PRICE_REPAIR_AUDIT
 from cohortwise.plans.reviews_sql import REVIEW_POINTS
@@ -122,3 +124,10 @@ def test_the_explorer_reads_a_runs_export(spark, run, tmp_path):
     assert dict(found.ratings.collect()) == Counter(float(record["rating"]) for record in matches)
     assert found.top_words.first().word == "drill"
     assert explorer.describe_clusters(spark, export).profiles.count() == 4
+
+
+@pytest.mark.parametrize("query", [explore_reviews, explorer_filter_options])
+def test_the_explorer_rejects_a_table_without_clusters(spark, tmp_path, query):
+    spark.range(1).toDF("review_id").write.parquet(table_path(str(tmp_path), "uploaded_reviews"))
+    with pytest.raises(InvalidInputError, match="cluster_id"):
+        query(spark, str(tmp_path))
