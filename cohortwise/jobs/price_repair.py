@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.functions.json_text import append_member
 from cohortwise.operators import json_lines
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import split_paths, write_split
@@ -54,7 +55,8 @@ def repair_reviews(
     raw = spread_small(read_lines(spark, lines, "JSON Lines input"), "line_id")
     repaired = json_lines.repair_prices(raw, field)
     if keep_ids:
-        repaired = repaired.withColumn("record", json_lines.with_line_id(F.col("record")))
+        tagged = append_member(F.col("record"), "line_id", F.col("line_id"))
+        repaired = repaired.withColumn("record", tagged)
     return write_repaired(repaired, output)
 
 

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Most
 joins here look up counts that were just aggregated on the join key, and those it leaves alone,
-so hot keys are found and salted explicitly.
+so hot keys are found and salted explicitly. A key can dominate the other side only if that side
+is not aggregated, which is the case that adaptive execution does handle.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortwise.functions import variants
+from cohortwise.functions import json_text, variants
 from cohortwise.functions.numbers import lenient_decimal, non_negative, strict_count, strict_decimal
 from cohortwise.functions.planning import computed_once
 from cohortwise.sources.storage import materialize
@@ -50,11 +50,16 @@ def _price(value: Column, kind: Column, field: str) -> Column:
     )
 
 
-def _with_member(document: Column, name: str, value: Column) -> Column:
-    def replaced(key: Column, old: Column) -> Column:
-        return F.when(key == name, value.cast("variant")).otherwise(old)
-
-    return F.to_json(F.transform_values(document.cast("map<string,variant>"), replaced))
+def _record(edited: Column, field: str) -> Column:
+    """A line with its new price, if it needs one. Where the edit missed, the price is appended."""
+    has_number = variants.as_double(variants.member(F.try_parse_json(edited), field)).isNotNull()
+    record = (
+        F.when(edited.isNull(), F.col("line"))
+        .when(has_number, edited)
+        .otherwise(json_text.append_member(edited, field, F.col("price")))
+    )
+    # In valid JSON a raw line break can only be spacing between tokens.
+    return F.replace(F.replace(record, F.lit("\n")), F.lit("\r"))
 
 
 def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
@@ -66,8 +71,7 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
     ``absent``   the object has no such member
     ``dropped``  the line is not one JSON object; it has no record
 
-    A record that needs no new price keeps its text. The others are written anew, with their
-    members in name order and numbers exact to 38 digits. Only problems keep their ``line``.
+    Apart from its price a record keeps its text. Only problems also keep their ``line``.
     """
     value, kind, price = F.col("value"), F.col("kind"), F.col("price")
     outcome = (
@@ -77,28 +81,20 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
         .when(kind.isin("number", "boolean"), NUMBER)
         .otherwise(CLEANED)
     )
-    # In valid JSON a raw line break can only be spacing between tokens.
-    on_one_line = F.replace(F.replace("line", F.lit("\n")), F.lit("\r"))
-    record = F.when(
-        price.isNotNull() & (kind != "number"), _with_member(F.col("document"), field, price)
-    ).when(F.col("document").isNotNull(), on_one_line)
+    needs_edit = price.isNotNull() & (kind != "number")
+    edited = F.when(needs_edit, json_text.replace_member(F.col("line"), field, price))
+    record = F.when(F.col("document").isNotNull(), _record(F.col("edited"), field))
     return (
         parse_objects(lines)
         .withColumn("value", variants.member(F.col("document"), field))
         .withColumn("kind", variants.json_kind(value))
         .withColumn("price", computed_once(_price(value, kind, field)))
+        .withColumn("edited", edited)
         .select(*lines.columns, outcome.alias("outcome"), "price", record.alias("record"))
         .withColumn("line", F.when(is_problem(), F.col("line")))
     )
 
 
-def with_line_id(record: Column) -> Column:
-    """A record's text with ``line_id`` as its last member, to trace it back to its line."""
-    unclosed = F.left(record, F.length(record) - F.length(F.substring_index(record, "}", -1)) - 1)
-    separator = F.when(record.contains(":"), ",").otherwise("")
-    return F.concat(unclosed, separator, F.format_string('"line_id":%s}', "line_id"))
-
-
 def is_problem() -> Column:
     """Whether a row of ``repair_prices`` is a dropped line or has a price that stayed unusable."""
     return F.col("outcome").isin(ERROR, DROPPED)
@@ -140,7 +136,7 @@ _REVIEW_MEMBERS = {
     "timestamp_ms": ("timestamp", variants.as_bigint),
 }
 
-# The schema that reads just those members from records tagged by ``with_line_id``.
+# The schema that reads just those members from records that were given their ``line_id``.
 REVIEW_MEMBERS_SCHEMA = "line_id bigint, " + ", ".join(
     f"`{source}` variant" for source, _ in _REVIEW_MEMBERS.values()
 )

@@ -123,11 +123,7 @@ def refine(data: TrainingSet, start: ClusterModel, max_iterations: int = MAX_ITE
 def fit_kmeans(
     data: TrainingSet, k: int = DEFAULT_K, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> Fit:
-    """``k`` non-empty clusters, fewer only with fewer distinct points, numbered by their centres.
-
-    MLlib's sampled start can come up short when a few outliers draw all samples, and a centre can
-    lose all its points. Missing centres are then started at the worst-served points.
-    """
+    """``k`` non-empty clusters, fewer only with fewer distinct points, numbered by centre."""
     if k < 2:
         raise InvalidInputError(f"k must be at least 2, not {k}")
     if not data.distinct:
@@ -138,19 +134,26 @@ def fit_kmeans(
     estimator.setParams(initSteps=START_PASSES, maxIter=max_iterations, tol=TOLERANCE)
     fitted = estimator.fit(data.points.select(vector, "weight"))
     centres = [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
-    iterations = fitted.summary.numIter
+    return _fill_up(data, centres, fitted.summary.numIter, k, max_iterations)
+
 
+def _fill_up(data: TrainingSet, centres: list[Point], spent: int, k: int, allowed: int) -> Fit:
+    """Drop centres without points, and start missing ones at the worst-served points.
+
+    MLlib's sampled start can come up short when a few outliers draw all samples, and a centre can
+    lose all its points. New centres settle within what is left of the ``allowed`` iterations.
+    """
     while True:
-        model = ClusterModel(data.space, dict(enumerate(sorted(centres))), iterations)
-        fit = measure(data, model)
-        if len(fit.clusters) == len(centres) == min(k, data.distinct):
+        fit = measure(data, ClusterModel(data.space, dict(enumerate(sorted(centres))), spent))
+        used = [fit.model.centres[label] for label in sorted(fit.clusters)]
+        if len(used) < min(k, data.distinct) and fit.cost > 0:
+            start = dict(enumerate([*used, _farthest_point(data.points, fit.model)]))
+            settled = refine(data, ClusterModel(data.space, start), allowed - spent).model
+            centres, spent = settled.points, spent + settled.iterations
+        elif len(used) < len(centres):
+            centres = used
+        else:
             return fit
-        centres = [model.centres[label] for label in sorted(fit.clusters)]
-        if len(centres) < min(k, data.distinct):
-            centres.append(_farthest_point(data.points, model))
-            restart = ClusterModel(data.space, dict(enumerate(centres)))
-            settled = refine(data, restart, max_iterations - iterations).model
-            centres, iterations = settled.points, iterations + settled.iterations
 
 
 def _farthest_point(points: DataFrame, model: ClusterModel) -> Point:

@@ -63,6 +63,7 @@ def merge_daily_ad_stats(
     """The stored per-ad totals after merging the impressions that arrived on the newest UTC day.
 
     Days that the table in ``output`` does not cover yet, at first all earlier ones, go in before.
+    A day is merged only once, so run this after the day's last rows have arrived.
     """
     totals = output or new_folder(spark, "ad-totals")
     known = read_table(spark, data_dir, "ad_clicks").filter(F.col("ad_id").isNotNull())

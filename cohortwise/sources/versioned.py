@@ -111,7 +111,7 @@ class VersionedTable:
             return False
         if version == latest or version in self.versions():
             return True
-        raise InvalidInputError(f"{self._path} already has the later update {latest}: {version}")
+        raise InvalidInputError(f"cannot apply {version} after the later update {latest}")
 
     def _folder(self, update: _Update) -> str:
         return child(self._path, update.name)

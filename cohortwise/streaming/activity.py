@@ -5,17 +5,22 @@ clear the state of a stream-to-stream join. The history is kept as Parquet inste
 counts: cheap to hold, and repeated rows multiply as numbers rather than as pairs.
 """
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.attribution import clicked_only
 from cohortwise.operators.joins import balanced_join, within_key_range
 from cohortwise.sources.files import write_parquet
-from cohortwise.sources.numbered import numbered_path
-from cohortwise.streaming.sinks import BATCH
+from cohortwise.sources.storage import child
 
 # A row with a uuid counts that user's rows for the display; one without counts its clicks.
-_LEDGER_SCHEMA = f"display_id bigint, uuid string, rows bigint, {BATCH} bigint"
+_LEDGER_SCHEMA = "display_id bigint, uuid string, rows bigint"
+
+# This many batches are folded into one sorted folder, as many of those into a larger one, and so
+# on. The history of a stream that has run for years is then still only a few dozen folders.
+FOLD = 16
 
 
 def activity_events(displays: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -25,10 +30,34 @@ def activity_events(displays: DataFrame, clicks: DataFrame) -> DataFrame:
     return shown.unionByName(clicked, allowMissingColumns=True)
 
 
+def _folder(ledger: str, batches: range) -> str:
+    return child(ledger, f"batches-{batches[0]}-to-{batches[-1]}")
+
+
+def _read(spark: SparkSession, ledger: str, spans: Iterable[range]) -> DataFrame:
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(*[_folder(ledger, span) for span in spans])
+
+
+def spans_before(batch: int) -> Iterator[range]:
+    """The largest folded spans that together hold every batch before this one exactly once."""
+    end, size = batch, 1
+    while end:
+        while end % (size * FOLD) == 0:
+            size *= FOLD
+        yield range(end - size, end)
+        end -= size
+
+
 def record_batch(events: DataFrame, ledger: str, batch: int) -> None:
     """Store a batch of ``activity_events`` as counts, replacing an earlier attempt at it."""
+    end, size = batch + 1, FOLD
     counts = events.groupBy("display_id", "uuid").agg(F.count("*").alias("rows"))
-    write_parquet(counts, numbered_path(ledger, BATCH, batch))
+    write_parquet(counts, _folder(ledger, range(batch, end)))
+    while end % size == 0:
+        whole, step = range(end - size, end), size // FOLD
+        parts = _read(events.sparkSession, ledger, [range(n, n + step) for n in whole[::step]])
+        write_parquet(parts.orderBy("display_id", "uuid"), _folder(ledger, whole))
+        size *= FOLD
 
 
 def _displays(entries: DataFrame) -> DataFrame:
@@ -46,9 +75,8 @@ def user_increments(spark: SparkSession, ledger: str, batch: int) -> DataFrame:
     New displays earn all clicks so far, and earlier displays earn the new clicks. Only the part
     of the history within the batch's range of display ids is read.
     """
-    entries = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
-    new = spark.read.schema(_LEDGER_SCHEMA).parquet(numbered_path(ledger, BATCH, batch))
-    earlier = within_key_range(entries.filter(F.col(BATCH) < batch), new, "display_id")
+    new = _read(spark, ledger, [range(batch, batch + 1)])
+    earlier = within_key_range(_read(spark, ledger, spans_before(batch)), new, "display_id")
 
     credited = balanced_join(_clicks(earlier.unionByName(new)), _displays(new), "display_id")
     caught_up = balanced_join(_displays(earlier), _clicks(new), "display_id")

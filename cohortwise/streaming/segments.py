@@ -56,15 +56,22 @@ def _follow_activity(job: StreamJob, displays: str, clicks: str) -> DataFrame:
     return activity.activity_events(*logs)
 
 
-def _score_batch(events: DataFrame, batch: int, output: str, model: ClusterModel) -> None:
-    spark, ledger = events.sparkSession, child(output, LEDGER)
-    activity.record_batch(events, ledger, batch)
-    add_to_totals(
-        users_table(spark, output),
-        activity.user_increments(spark, ledger, batch),
-        batch,
-        lambda totals: model.assign(with_display_rate(totals)),
-    )
+class _LiveUsers:
+    """Adds batches of activity to the table of users."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.table = users_table(spark, output)
+        self._ledger = child(output, LEDGER)
+
+    def add(self, events: DataFrame, batch: int, model: ClusterModel) -> None:
+        """Update the features and the segment of every user whom the batch concerns."""
+
+        def score(totals: DataFrame) -> DataFrame:
+            return model.assign(with_display_rate(totals))
+
+        activity.record_batch(events, self._ledger, batch)
+        increments = activity.user_increments(events.sparkSession, self._ledger, batch)
+        add_to_totals(self.table, increments, batch, score)
 
 
 def start_scoring(
@@ -73,7 +80,7 @@ def start_scoring(
     """Keep each user's features and segment current with a saved model. Late rows count."""
     job, centres = StreamJob(spark, output, pace), _load_display_model(spark, model)
     events = _follow_activity(job, displays, clicks)
-    job.for_each_batch(events, USERS, partial(_score_batch, output=output, model=centres))
+    job.for_each_batch(events, USERS, partial(_LiveUsers(spark, output).add, model=centres))
     return job
 
 
@@ -109,7 +116,7 @@ def start_model_refresh(
     A batch's users are scored with the newest version. The centres then take a few k-means steps
     over every user's current features, each user counting once, and keep their numbers.
     """
-    job = StreamJob(spark, output, pace)
+    job, users = StreamJob(spark, output, pace), _LiveUsers(spark, output)
     if not saved_versions(spark, output):
         first = Fit(_load_display_model(spark, model), {})
         write_parquet(user_centres_table(spark, first), model_path(output, 0))
@@ -118,8 +125,8 @@ def start_model_refresh(
         if finished_at(spark, model_path(output, batch + 1)):
             return
         current = load_model(spark, model_path(output, batch))
-        _score_batch(events, batch, output, current)
-        with kmeans.training_set(users_table(spark, output).read(), current.space) as data:
+        users.add(events, batch, current)
+        with kmeans.training_set(users.table.read(), current.space) as data:
             fit = kmeans.refine(data, current, ITERATIONS_PER_BATCH)
         write_parquet(user_centres_table(spark, fit), model_path(output, batch + 1))
 

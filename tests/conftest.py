@@ -10,6 +10,13 @@ from pyspark.sql import SparkSession
 from cohortwise.session import RECOMMENDED_SETTINGS
 from tests.support.warehouses import AWKWARD_TABLES, write_warehouse
 
+# Thousands of tiny jobs fill the default heap with history and never repay the optimizing compiler.
+_MANY_TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=_MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

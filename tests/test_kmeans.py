@@ -51,6 +51,11 @@ def test_outliers_that_draw_all_samples_do_not_leave_clusters_missing(spark):
     brute_force.assert_settled(points, model.points, 10, model.iterations)
 
 
+def test_points_that_scaling_makes_equal_share_a_centre(spark):
+    rows = frame(spark, [(x, y) for x in range(2) for y in range(5)])
+    assert kmeans.train(rows, FeatureSpace(("x", "y"), (1.0, 0.0))).model.points == [(0, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("bad", [math.nan, math.inf])
 def test_unusable_features_are_rejected(spark, bad):
     rows = frame(spark, [(0, 0), (1, bad), (2, 2)])

@@ -12,9 +12,10 @@ from cohortwise.operators import joins
 from cohortwise.operators.users import USER_FEATURES
 from cohortwise.plans import ads_sql, review_lines_sql, user_model_sql
 from cohortwise.session import scoped_settings
+from cohortwise.sources import versioned
 from cohortwise.sources.models import load_model
 from cohortwise.sources.tables import table_path
-from cohortwise.streaming import ads, reviews, segments
+from cohortwise.streaming import activity, ads, reviews, segments
 from cohortwise.streaming.runner import CHECKPOINTS, Pace
 from tests.support import brute_force
 from tests.support.duck import assert_matches_sql, run_sql
@@ -139,12 +140,32 @@ def test_state_is_cleared_as_time_passes(spark, folders):
         assert job.queries[0].lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
-def test_scoring(spark, awkward, folders):
+@pytest.mark.parametrize("batch", [0, 1, 15, 16, 17, 256, 4_095, 70_000])
+def test_folded_history_holds_each_earlier_batch_once(batch):
+    spans = list(activity.spans_before(batch))
+    assert sorted(number for span in spans for number in span) == list(range(batch))
+    assert len(spans) < 50
+
+
+def test_scoring(spark, awkward, folders, monkeypatch):
+    monkeypatch.setattr(activity, "FOLD", 2)
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 0)
     paths = folders.displays, folders.clicks, table_path(awkward, "prior_centres"), folders.output
     folders.run_with_restarts(lambda: segments.start_scoring(spark, *paths))
     assert_matches_sql(segments.users_table(spark, folders.output).read(), awkward, LIVE_USERS)
 
 
+def test_a_long_run_clears_away_its_superseded_tables(spark, awkward, folders, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 0)
+    for number in range(len(DELIVERIES)):
+        folders.land(number)
+    paths = folders.displays, folders.clicks, table_path(awkward, "prior_centres"), folders.output
+    segments.start_scoring(spark, *paths, Pace(files_per_batch=1)).wait()
+    table = segments.users_table(spark, folders.output)
+    assert table.versions() == [1, 2]
+    assert_matches_sql(table.read(), awkward, LIVE_USERS)
+
+
 def test_model_refresh_takes_k_means_steps_over_all_users(spark, awkward, folders):
     paths = folders.displays, folders.clicks, table_path(awkward, "prior_centres"), folders.output
     folders.run_with_restarts(lambda: segments.start_model_refresh(spark, *paths))
