@@ -7,6 +7,8 @@ Each ``as_*`` function takes one JSON kind and gives null for the others instead
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortwise.errors import InvalidInputError
+
 JSON_KINDS = ("null", "number", "string", "boolean", "array", "object")
 
 # The first letters of the type names of schema_of_variant; every other type is a number.
@@ -52,5 +54,5 @@ def as_bigint(value: Column) -> Column:
 def member(document: Column, name: str) -> Column:
     """An object's top-level member of exactly this name; SQL null if there is none."""
     if '"' in name:
-        raise ValueError(f"a member name cannot hold a double quote: {name}")
+        raise InvalidInputError(f"a member name cannot hold a double quote: {name}")
     return F.try_variant_get(document, f'$["{name}"]', "variant")

@@ -66,11 +66,7 @@ def read_reviews(spark: SparkSession, reviews: str) -> DataFrame:
 
 def build_review_features(spark: SparkSession, reviews: str, features: str) -> None:
     """Store the model's twenty features for every complete review in JSON Lines files."""
-    measured = review_features.prepare(read_reviews(spark, reviews))
-    prepared = materialize(measured.drop("text", "title", "parent_asin"), "reviews")
-    basis = review_features.learn_basis(prepared)
-    authors = review_features.reviews_per_author(prepared)
-    table = review_features.feature_table(prepared, basis, authors)
+    table = review_features.features_without_texts(read_reviews(spark, reviews))
     files.write_parquet(table.select("review_id", *REVIEW_FEATURES), features)
     log.info("Review features in %s", features)
 
@@ -209,10 +205,9 @@ def label_new_reviews(spark: SparkSession, lines: str, model: str, labels: str)
     )
     features = review_features.with_features(reviews, basis, authors)
     scored = clusters.assign(features, "cluster_id")
-    is_complete = F.col("status") == COMPLETE
-    result = scored.withColumn("status", review_features.drop_reason()).select(
-        *("line_id", "user_id", "parent_asin", "rating", "price", "status"),
-        *[F.when(is_complete, F.col(c)).alias(c) for c in ("cluster_id", "squared_distance")],
-    )
-    files.write_parquet(result, labels)
+    status = review_features.drop_reason()
+    columns = ["line_id", "user_id", "parent_asin", "rating", "price", status.alias("status")]
+    for name in ("cluster_id", "squared_distance"):
+        columns.append(F.when(status == COMPLETE, F.col(name)).alias(name))
+    files.write_parquet(scored.select(columns), labels)
     log.info("Labels in %s", labels)

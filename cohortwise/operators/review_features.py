@@ -12,6 +12,7 @@ from cohortwise.operators.categories import TOP_CATEGORIES, category_flag, top_c
 from cohortwise.operators.joins import balanced_join
 from cohortwise.operators.prices import PRICE_FLAGS, with_price_class
 from cohortwise.operators.quantiles import lower_median
+from cohortwise.sources.storage import materialize
 
 COMPLETE = "complete"
 
@@ -179,3 +180,9 @@ def feature_table(prepared: DataFrame, basis: FeatureBasis, authors: DataFrame)
     always 1 and ``price_cat_no_price`` always 0.
     """
     return with_features(prepared.filter(drop_reason() == COMPLETE), basis, authors)
+
+
+def features_without_texts(reviews: DataFrame) -> DataFrame:
+    """The ``feature_table`` of scraped reviews on their own basis, reading each text only once."""
+    prepared = materialize(prepare(reviews).drop("text", "title"), "reviews")
+    return feature_table(prepared, learn_basis(prepared), reviews_per_author(prepared))

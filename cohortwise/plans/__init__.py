@@ -3,6 +3,6 @@
 A query that also writes files takes an optional ``output`` folder. Without one it uses a new
 folder under ``spark.checkpoint.dir``.
 
-Beside each module, a ``*_sql`` module states the same results in plain SQL for DuckDB. It shares
-no code with the Spark version, and the tests compare the two.
+The ``*_sql`` modules state every exact result again in plain SQL for DuckDB, under the query's
+name in capitals. They share no code with the Spark versions, and the tests compare the two.
 """

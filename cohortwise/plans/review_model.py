@@ -7,17 +7,19 @@ from cohortwise.operators import cluster_quality, cluster_reports, kmeans, revie
 from cohortwise.operators.kmeans import DEFAULT_K
 from cohortwise.operators.model import FeatureSpace
 from cohortwise.operators.review_features import REVIEW_FEATURES
+from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import read_parquet
 from cohortwise.sources.storage import child, materialize, new_folder
 from cohortwise.sources.tables import read_table, table_path
 
 
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small(read_table(spark, data_dir, "reviews_raw"), "review_id")
+
+
 def _features(spark: SparkSession, data_dir: str, *also: str) -> tuple[DataFrame, FeatureSpace]:
     """The complete reviews' features, stored for several passes, and their standardized space."""
-    prepared = review_features.prepare(read_table(spark, data_dir, "reviews_raw"))
-    basis = review_features.learn_basis(prepared)
-    authors = review_features.reviews_per_author(prepared)
-    table = review_features.feature_table(prepared, basis, authors)
+    table = review_features.features_without_texts(_reviews(spark, data_dir))
     features = materialize(table.select(*also, *REVIEW_FEATURES), "review-features")
     return features, FeatureSpace.standardized(features, REVIEW_FEATURES)
 
@@ -53,7 +55,7 @@ def segment_review_lines(
 def score_new_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model on the stored reviews, then reload it to label the raw lines."""
     output = output or new_folder(spark, "review-model")
-    review_jobs.store_features(read_table(spark, data_dir, "reviews_raw"), output)
+    review_jobs.store_features(_reviews(spark, data_dir), output)
     review_jobs.train_review_model(spark, output)
     labels = child(output, "new_labels")
     review_jobs.label_new_reviews(spark, table_path(data_dir, "review_lines"), output, labels)

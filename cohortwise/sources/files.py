@@ -18,8 +18,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With a null marker that no file holds, an empty field reads as null but "" as the empty string.
-_UNUSED_NULL_MARKER = "￿￾"
+# With a null marker that no text holds, here a Unicode noncharacter, an empty field still reads as
+# null but "" reads as the empty string.
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
