@@ -28,7 +28,7 @@ def point_array(points: Points) -> Column:
 
 def scaled(column: str, scale: float) -> Column:
     """A column in units of ``scale``; 0 if that is 0."""
-    return F.expr(f"{_name(column)} / {_double(scale)}" if scale else "0D")
+    return F.expr(f"{_name(column)} * {_double(1 / scale)}" if scale else "0D")
 
 
 def squared_distances(columns: Sequence[str], points: Points) -> Column:

@@ -24,10 +24,10 @@ def lenient_decimal(text: Column) -> Column:
     This recovers ``$1,299.00`` and ``from 9.99``, and is lossy on purpose: signs and decimal
     commas vanish (``12,50`` gives 1250) and the two ends of a range run together.
     """
-    kept = F.regexp_replace(text, r"[^0-9.]+", "")
-    whole = F.substring_index(kept, ".", 1)
-    fraction = F.replace(F.substr(kept, F.length(whole) + 1), F.lit("."))
-    return F.when(text.rlike("[0-9]"), F.concat(whole, F.lit("."), fraction).try_cast("double"))
+    digits_and_dots = F.regexp_replace(text, r"[^0-9.]++", "")
+    # The first alternative puts the first dot back; the second matches every later one.
+    one_dot = F.regexp_replace(digits_and_dots, r"\A([0-9]*+\.)|\.", "$1")
+    return one_dot.try_cast("double")
 
 
 def nan_to_null(number: Column) -> Column:

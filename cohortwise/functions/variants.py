@@ -2,6 +2,7 @@
 
 A variant remembers whether ``12`` was a number or a string, which schema inference erases.
 Each ``as_*`` function takes one JSON kind and gives null for the others instead of coercing.
+Numbers are read from their JSON text, which is several times faster than casting a variant.
 """
 
 from pyspark.sql import Column
@@ -35,20 +36,23 @@ def as_string(value: Column) -> Column:
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.to_json(value) == "true")
 
 
 def as_double(value: Column) -> Column:
     """A JSON number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    # A number too large for a double prints as the quoted word Infinity.
+    text = F.btrim(F.to_json(value), F.lit('"'))
+    return F.when(json_kind(value) == "number", text.try_cast("double"))
 
 
 def as_bigint(value: Column) -> Column:
-    """A whole-valued JSON number, such as ``12`` or ``12.0``, that fits 64 bits."""
-    whole = value.try_cast("bigint")
-    # Doubles see the tiniest fractions, and decimals those of numbers too large for a double.
-    is_whole = (as_double(value) == whole) & (value.try_cast("decimal(38,18)") % 1 == 0)
-    return F.when(is_whole, whole)
+    """A whole-valued JSON number, such as ``12``, ``12.0`` or ``1e3``, that fits 64 bits."""
+    # Exact numbers print without a fraction if they have none; those with an exponent are doubles.
+    text, number = F.to_json(value), as_double(value)
+    is_whole_double = (F.schema_of_variant(value) == "DOUBLE") & (number == F.rint(number))
+    exact = F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
+    return exact.when(is_whole_double, number.try_cast("bigint"))
 
 
 def member(document: Column, name: str) -> Column:

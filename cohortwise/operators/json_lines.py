@@ -33,7 +33,7 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     # the line is parsed as the first element of an array whose second must be the line's hash.
     seal = F.xxhash64("line").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
+    is_whole = F.to_json(F.try_variant_get("sealed", "$[1]", "variant")) == seal
     is_object = F.col("line").startswith("{") | F.col("line").rlike(r"\A\s+\{")
     document = F.when(is_whole & is_object, F.try_variant_get("sealed", "$[0]", "variant"))
     parsed = lines.withColumn("sealed", computed_once(sealed))
@@ -44,7 +44,8 @@ def _price(value: Column, kind: Column, field: str) -> Column:
     # A variant sorts an object's members, which would reorder the digits inside a nested price.
     nested_text = F.from_json("line", StructType([StructField(field, StringType())]))[field]
     return (
-        F.when(kind.isin("number", "boolean"), value.try_cast("double"))
+        F.when(kind == "number", variants.as_double(value))
+        .when(kind == "boolean", variants.as_boolean(value).cast("double"))
         .when(kind == "string", lenient_decimal(value.try_cast("string")))
         .when(kind.isin("array", "object"), lenient_decimal(nested_text))
     )

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.distances import point_array, position_of_min, scaled, squared_distances
+from cohortwise.functions.numbers import nan_to_null
 from cohortwise.functions.planning import computed_once
 
 Point = tuple[float, ...]
 
 # About as many squared differences as fit into one method that the JVM still compiles.
-_TERMS_PER_STEP = 60
+_TERMS_PER_STEP = 80
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,12 @@ class FeatureSpace:
         return [scaled(*axis) for axis in zip(self.features, self.scales, strict=True)]
 
     def with_distances(self, rows: DataFrame, points: Sequence[Point]) -> DataFrame:
-        """Add ``distances``: the array of each row's squared distances to scaled ``points``."""
-        axes = {f"_axis_{i}": value for i, value in enumerate(self.coordinates())}
+        """Add ``distances``: the array of each row's squared distances to scaled ``points``.
+
+        A null feature makes them NaN, which spares every term its own test for null.
+        """
+        nan = F.lit(float("nan"))
+        axes = {f"_axis_{i}": F.coalesce(value, nan) for i, value in enumerate(self.coordinates())}
         located, parts = rows.withColumns(axes), []
         step = max(1, _TERMS_PER_STEP // len(axes))
         # The steps also stop a later filter on the nearest point from being pushed through the
@@ -78,15 +83,15 @@ class ClusterModel:
     def assign(self, rows: DataFrame, label: str = "prediction") -> DataFrame:
         """Add the nearest centre's label and the ``squared_distance`` to it.
 
-        The smaller label wins a tie. A model without centres assigns no rows.
+        The smaller label wins a tie, and a row with a null feature gets none. A model without
+        centres assigns no rows.
         """
         if not self.centres:
             unset = {label: F.lit(None).cast("bigint"), "squared_distance": F.lit(0.0)}
             return rows.limit(0).withColumns(unset)
-        nearest = {
-            label: F.get(F.lit(self.labels), position_of_min("distances")).cast("bigint"),
-            "squared_distance": F.array_min("distances"),
-        }
+        distance = nan_to_null(F.array_min("distances"))
+        winner = F.get(F.lit(self.labels), position_of_min("distances")).cast("bigint")
+        nearest = {label: F.when(F.isnotnull(distance), winner), "squared_distance": distance}
         return self.space.with_distances(rows, self.points).withColumns(nearest).drop("distances")
 
     def with_centre(self, assigned: DataFrame, label: str = "prediction") -> DataFrame:

@@ -75,6 +75,12 @@ def test_a_tie_goes_to_the_smaller_label(spark):
     assert [(row.prediction, row.squared_distance) for row in scored] == [(-2, 1.0), (2**40, 1.0)]
 
 
+def test_a_row_with_a_null_feature_gets_no_label(spark):
+    rows = small_frame(spark, [(1.0, None)], "x double, y double")
+    (row,) = ClusterModel(PLANE, {0: (0.0, 0.0), 1: (1.0, 1.0)}).assign(rows).collect()
+    assert (row.prediction, row.squared_distance) == (None, None)
+
+
 def test_a_label_from_many_features_can_be_filtered_on(spark):
     names = [f"f{n}" for n in range(24)]
     rows = spark.range(10).selectExpr(*[f"id + {n} AS {name}" for n, name in enumerate(names)])
