@@ -12,7 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import CohortwiseError, ConfigurationError
-from cohortwise.jobs import ads, explorer, landing, price_repair, reviews, segments, users
+from cohortwise.jobs import (
+    ads,
+    explorer,
+    landing,
+    overviews,
+    price_repair,
+    reviews,
+    segments,
+    users,
+)
 from cohortwise.plans.catalog import all_queries
 from cohortwise.session import get_session
 from cohortwise.sources.database import Database
@@ -29,21 +38,26 @@ JOBS = {
     "daily-ad-report": landing.write_daily_ad_report,
     "ad-report": ads.write_ad_report,
     "merge-delivery": ads.merge_delivery,
+    "describe-ads": overviews.describe_ads,
     "display-features": users.build_display_features,
     "impression-features": users.build_impression_features,
+    "compare-user-models": users.compare_user_models,
     "train-user-model": users.train_user_model,
     "refine-user-model": users.refine_user_model,
     "score-users": users.score_users,
     "segment-users": users.segment_users,
     "segment-summary": segments.export_segment_summary,
+    "describe-segments": overviews.describe_segments,
     "best-audience": segments.export_best_audience,
     "start-segment-table": segments.start_segment_table,
     "upsert-segments": segments.upsert_segments,
+    "export-segments": segments.export_segments,
     "load-database": segments.load_csv_to_database,
     "repair-reviews": price_repair.repair_reviews,
     "review-features": reviews.build_review_features,
     "segment-reviews": reviews.segment_reviews,
     "segment-review-lines": reviews.segment_review_lines,
+    "compare-review-models": reviews.compare_review_models,
     "label-reviews": reviews.label_new_reviews,
     "describe-clusters": explorer.describe_clusters,
     "search-reviews": explorer.search_reviews,

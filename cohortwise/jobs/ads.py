@@ -55,6 +55,15 @@ def merge_impressions(impressions: DataFrame, totals: str, day: date) -> bool:
     return merged
 
 
-def merge_delivery(spark: SparkSession, clicks: str, totals: str, day: date) -> bool:
-    """Merge one day's CSV click log into the stored per-ad totals, at most once."""
-    return merge_impressions(read_click_log(spark, clicks), totals, day)
+def merge_delivery(
+    spark: SparkSession, clicks: str, totals: str, day: date, report: str | None = None
+) -> bool:
+    """Merge one day's CSV click log into the stored per-ad totals, at most once.
+
+    Given a ``report`` path, the CSV report there is replaced with the new totals.
+    """
+    merged = merge_impressions(read_click_log(spark, clicks), totals, day)
+    if report:
+        current = ad_totals(spark, totals).read().drop("merge_action")
+        write_csv(current, report, ads.most_clicked_first())
+    return merged

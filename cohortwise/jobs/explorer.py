@@ -12,7 +12,7 @@ from cohortwise.operators.explorer import PAGE_SIZE, filter_options, first_page,
 from cohortwise.operators.words import top_words
 from cohortwise.sources.files import write_csv
 from cohortwise.sources.labelled import read_labelled_reviews
-from cohortwise.sources.storage import child, materialize
+from cohortwise.storage import child, materialize
 
 log = logging.getLogger(__name__)
 

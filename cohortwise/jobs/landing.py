@@ -12,7 +12,7 @@ from cohortwise.operators import ads, csv_lines
 from cohortwise.operators.csv_lines import Feed
 from cohortwise.sources.files import write_csv, write_parquet, write_split
 from cohortwise.sources.lines import read_ordered_lines, write_files
-from cohortwise.sources.storage import child, materialize
+from cohortwise.storage import child, materialize
 
 log = logging.getLogger(__name__)
 

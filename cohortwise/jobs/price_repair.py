@@ -11,7 +11,7 @@ from cohortwise.operators import json_lines
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import split_paths, write_split
 from cohortwise.sources.lines import read_lines
-from cohortwise.sources.storage import require_input
+from cohortwise.storage import require_input
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortwise.jobs.price_repair import read_repaired_reviews, repair_reviews
 from cohortwise.jobs.stages import Stage, run_stages
 from cohortwise.operators import cluster_reports, json_lines, kmeans, review_features
-from cohortwise.operators.cluster_quality import fit_silhouette
+from cohortwise.operators.cluster_quality import compare_ks, fit_silhouette
 from cohortwise.operators.frames import small_frame
 from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
@@ -23,7 +23,7 @@ from cohortwise.session import run_together
 from cohortwise.sources import files
 from cohortwise.sources.lines import read_lines
 from cohortwise.sources.models import load_basis, load_model, save_basis, save_model
-from cohortwise.sources.storage import child, materialize
+from cohortwise.storage import child, materialize
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,12 @@ def _read_features(spark: SparkSession, output: str) -> DataFrame:
     return files.read_parquet(spark, child(output, FEATURES), "review feature table")
 
 
+def compare_review_models(spark: SparkSession, output: str) -> DataFrame:
+    """Fit 2 to 10 clusters to a run's stored features and list their scores, for choosing k."""
+    features = _read_features(spark, output)
+    return compare_ks(features, FeatureSpace.standardized(features, REVIEW_FEATURES))
+
+
 def train_review_model(spark: SparkSession, output: str, k: int = DEFAULT_K) -> Fit:
     """Fit k-means to a run's stored features at unit spread; save the model and its scores."""
     features = _read_features(spark, output)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from cohortwise.errors import InvalidInputError
-from cohortwise.sources.storage import child, finished_at, modified_at, touch
+from cohortwise.storage import child, finished_at, modified_at, touch
 
 log = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.errors import InvalidInputError
 from cohortwise.jobs.stages import Stage, run_stages
 from cohortwise.operators import kmeans, users
+from cohortwise.operators.cluster_quality import elbow_curve
 from cohortwise.operators.frames import require_columns
 from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
@@ -15,7 +16,7 @@ from cohortwise.operators.users import USER_FEATURES
 from cohortwise.sources.ad_logs import read_click_log, read_display_log
 from cohortwise.sources.files import read_parquet, write_parquet, write_summary
 from cohortwise.sources.models import load_model, save_model
-from cohortwise.sources.storage import child
+from cohortwise.storage import child
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +51,25 @@ def read_features(spark: SparkSession, features: str) -> DataFrame:
     return table
 
 
+def _training_rows(
+    spark: SparkSession, features: str, scaled: bool
+) -> tuple[DataFrame, FeatureSpace]:
+    rows = users.with_known_clicks(read_features(spark, features))
+    if scaled:
+        return rows, FeatureSpace.standardized(rows, USER_FEATURES)
+    return rows, FeatureSpace.unscaled(USER_FEATURES)
+
+
+def compare_user_models(spark: SparkSession, features: str, scaled: bool = False) -> DataFrame:
+    """Fit 2 to 10 segments to stored user features and list their costs, for choosing k."""
+    return elbow_curve(*_training_rows(spark, features, scaled))
+
+
 def train_user_model(
     spark: SparkSession, features: str, model: str, k: int = DEFAULT_K, scaled: bool = False
 ) -> Fit:
     """Fit k-means to stored user features, report its cost and replace the saved model."""
-    rows = users.with_known_clicks(read_features(spark, features))
-    if scaled:
-        space = FeatureSpace.standardized(rows, USER_FEATURES)
-    else:
-        space = FeatureSpace.unscaled(USER_FEATURES)
-    fit = kmeans.train(rows, space, k)
+    fit = kmeans.train(*_training_rows(spark, features, scaled), k)
     save_model(spark, fit.model, model)
     log.info("Trained on %d users at a cost of %.2f; model in %s", fit.size, fit.cost, model)
     return fit

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortwise.functions import json_text, variants
 from cohortwise.functions.numbers import lenient_decimal, non_negative, strict_count, strict_decimal
 from cohortwise.functions.planning import computed_once
-from cohortwise.sources.storage import materialize
+from cohortwise.storage import materialize
 
 ABSENT = "absent"
 NUMBER = "number"

@@ -12,7 +12,7 @@ from cohortwise.operators.categories import TOP_CATEGORIES, category_flag, top_c
 from cohortwise.operators.joins import balanced_join
 from cohortwise.operators.prices import PRICE_FLAGS, with_price_class
 from cohortwise.operators.quantiles import lower_median
-from cohortwise.sources.storage import materialize
+from cohortwise.storage import materialize
 
 COMPLETE = "complete"
 

@@ -3,7 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from cohortwise.sources.storage import materialize
+from cohortwise.storage import materialize
 
 # A table this small is quick work for one task, whatever its keys and texts are.
 ONE_TASK_BYTES = 2 * 1024 * 1024

@@ -9,8 +9,8 @@ from cohortwise.functions.times import in_utc_days, utc_date
 from cohortwise.jobs.ads import ad_totals, last_merged_day, merge_impressions
 from cohortwise.operators import ads
 from cohortwise.operators.ads import MIN_VIEWS
-from cohortwise.sources.storage import new_folder
 from cohortwise.sources.tables import read_table
+from cohortwise.storage import new_folder
 
 
 def _all_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from cohortwise.jobs.reviews import export_profiles
 from cohortwise.operators import cluster_reports, explorer
 from cohortwise.sources.files import read_export
 from cohortwise.sources.labelled import read_labelled_reviews
-from cohortwise.sources.storage import new_folder
 from cohortwise.sources.tables import read_table, table_path
+from cohortwise.storage import new_folder
 
 # The explorer's saved search: lukewarm reviews that mention drills.
 SAVED_RATINGS = (2, 4)

@@ -6,8 +6,8 @@ from cohortwise.jobs import landing
 from cohortwise.operators import csv_lines
 from cohortwise.operators.ads import AD_STATS_SCHEMA
 from cohortwise.sources.files import read_export
-from cohortwise.sources.storage import child, new_folder
 from cohortwise.sources.tables import read_table, table_path
+from cohortwise.storage import child, new_folder
 
 ARCHIVE = "ad_csv_lines"
 HEAD_ROWS = 100_000

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohortwise.jobs.price_repair import write_repaired
 from cohortwise.operators import json_lines
 from cohortwise.operators.sizing import spread_small
-from cohortwise.sources.storage import materialize, new_folder
 from cohortwise.sources.tables import read_table
+from cohortwise.storage import materialize, new_folder
 
 ARCHIVE = "review_lines"
 

@@ -9,8 +9,8 @@ from cohortwise.operators.model import FeatureSpace
 from cohortwise.operators.review_features import REVIEW_FEATURES
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import read_parquet
-from cohortwise.sources.storage import child, materialize, new_folder
 from cohortwise.sources.tables import read_table, table_path
+from cohortwise.storage import child, materialize, new_folder
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:

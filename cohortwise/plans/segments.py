@@ -7,8 +7,8 @@ from cohortwise.jobs.users import FEATURES, SUMMARY
 from cohortwise.operators import segments
 from cohortwise.operators.users import features_by_display
 from cohortwise.sources.files import read_export, write_csv, write_parquet
-from cohortwise.sources.storage import child, materialize, new_folder
 from cohortwise.sources.tables import read_ad_logs, read_table, table_path
+from cohortwise.storage import child, materialize, new_folder
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

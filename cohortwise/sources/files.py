@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.session import scoped_settings
-from cohortwise.sources.storage import child, exists, require_input, require_replaceable
+from cohortwise.storage import child, exists, require_input, require_replaceable
 
 # Quotes inside fields are doubled, as spreadsheets and pandas expect, and nothing is trimmed.
 _CSV_DIALECT = {

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.frames import require_columns
 from cohortwise.sources.files import csv_header, read_csv, read_parquet
-from cohortwise.sources.storage import is_parquet
 from cohortwise.sources.tables import SCHEMAS
+from cohortwise.storage import is_parquet
 
 _DESCRIPTION = "labelled reviews"
 _TYPES = {"cluster": "bigint", **dict(map(str.split, SCHEMAS["uploaded_reviews"].split(",")))}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.sources.files import replacing
-from cohortwise.sources.storage import is_parquet, materialize, require_input
 from cohortwise.sources.tables import LINES_SCHEMA
+from cohortwise.storage import is_parquet, materialize, require_input
 
 
 def with_file_name(text: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Writing a number again replaces its folder, and readers skip folders that are no
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.sources.storage import child, finished_at, list_names
+from cohortwise.storage import child, finished_at, list_names
 
 
 def numbered_path(table: str, counter: str, number: int) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.sources.storage import child, require_input
+from cohortwise.storage import child, require_input
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.errors import InvalidInputError
-from cohortwise.sources.storage import child, finished_at, hadoop_path, list_names
+from cohortwise.storage import child, finished_at, hadoop_path, list_names
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortwise.operators.attribution import clicked_only
 from cohortwise.operators.joins import balanced_join, within_key_range
 from cohortwise.sources.files import write_parquet
-from cohortwise.sources.storage import child
+from cohortwise.storage import child
 
 # A row with a uuid counts that user's rows for the display; one without counts its clicks.
 _LEDGER_SCHEMA = "display_id bigint, uuid string, rows bigint"

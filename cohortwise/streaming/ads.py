@@ -18,9 +18,9 @@ from cohortwise.operators.frames import small_frame
 from cohortwise.operators.joins import hot_keys, salted_join
 from cohortwise.sources.files import read_parquet, write_parquet
 from cohortwise.sources.numbered import read_numbered
-from cohortwise.sources.storage import child, exists, finished_at
 from cohortwise.sources.tables import SCHEMAS
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import child, exists, finished_at
 from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
 from cohortwise.streaming.sinks import BATCH, append_batches_to, upsert_into
 

@@ -7,8 +7,8 @@ from cohortwise.operators import json_lines
 from cohortwise.operators.frames import cached
 from cohortwise.sources.lines import with_file_name
 from cohortwise.sources.numbered import numbered_path
-from cohortwise.sources.storage import child, is_parquet, require_input
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import child, is_parquet, require_input
 from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
 from cohortwise.streaming.sinks import BATCH, add_to_totals
 

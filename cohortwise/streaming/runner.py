@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cohortwise.session import scoped_settings
-from cohortwise.sources.storage import child, require_input
 from cohortwise.sources.tables import SCHEMAS
+from cohortwise.storage import child, require_input
 
 CHECKPOINTS = "checkpoints"
 

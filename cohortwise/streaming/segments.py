@@ -22,8 +22,8 @@ from cohortwise.sources.models import (
     user_centres_table,
 )
 from cohortwise.sources.numbered import finished_numbers, numbered_path, read_numbered
-from cohortwise.sources.storage import child, finished_at, materialize
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import child, finished_at, materialize
 from cohortwise.streaming import activity
 from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
 from cohortwise.streaming.sinks import add_to_totals

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from cohortwise.errors import InvalidInputError, MissingInputError
-from cohortwise.jobs import ads, landing
+from cohortwise.jobs import ads, landing, overviews
 from cohortwise.operators.ads import AD_STATS_SCHEMA
 from cohortwise.plans import landing_sql
 from cohortwise.plans.ads import merge_daily_ad_stats
@@ -38,6 +38,19 @@ def test_ad_report_is_sorted_and_replaced(spark, tmp_path):
     ]
 
 
+def test_ad_overview(spark, tmp_path):
+    clicks = click_log(tmp_path, "1,5,1", "2,5,0", "1,6,1", "2,6,1", *["3,6,0"] * 6, "4,7,1")
+    overview = overviews.describe_ads(spark, clicks, min_views=2)
+    assert [table.collect() for table in overview] == [
+        [(2, 3, 3)],
+        [(10, 3, 30.0)],
+        [("clicked", 3, 0.3), ("not_clicked", 7, 0.7)],
+        [(12, 0.24, 0.26, 1), (25, 0.5, 0.52, 1)],
+        [(5, 2, 1, 0.5)],
+        [(1, 6, 8, 2, 0.25), (2, 5, 2, 1, 0.5)],
+    ]
+
+
 @pytest.mark.parametrize("job", [ads.write_ad_report, landing.write_daily_ad_report])
 def test_a_missing_input_stops_a_job_before_it_writes(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="not found"):
@@ -51,7 +64,8 @@ def test_a_delivery_is_merged_once_and_days_keep_their_order(spark, tmp_path):
     friday = click_log(tmp_path / "friday", "2,6,1", "2,7,")
     assert ads.merge_delivery(spark, monday, totals, date(2024, 4, 8))
     assert ads.merge_delivery(spark, friday, totals, date(2024, 4, 12))
-    assert not ads.merge_delivery(spark, friday, totals, date(2024, 4, 12))
+    assert not ads.merge_delivery(spark, friday, totals, date(2024, 4, 12), str(tmp_path / "csv"))
+    assert [record["total_views"] for record in csv_records(tmp_path / "csv")] == ["1", "2", "0"]
     with pytest.raises(InvalidInputError):
         ads.merge_delivery(spark, monday, totals, date(2024, 4, 9))
     assert sorted(map(tuple, ads.ad_totals(spark, totals).read().collect())) == [

@@ -9,10 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortwise import storage
 from cohortwise.errors import ConfigurationError, InvalidInputError, MissingInputError
 from cohortwise.operators.frames import small_frame
 from cohortwise.session import scoped_settings
-from cohortwise.sources import files, storage
+from cohortwise.sources import files
 from cohortwise.sources.labelled import read_labelled_reviews
 from cohortwise.sources.lines import read_ordered_lines, write_files
 from tests.support.files import csv_records, text_lines, write_text_files

@@ -89,6 +89,12 @@ def test_exports_agree_with_each_other_and_keep_texts(spark, run, records):
     assert 0 < float(scores["silhouette"]) <= 1
 
 
+def test_the_comparison_of_ks_includes_the_runs_own_scores(spark, run):
+    row = reviews.compare_review_models(spark, str(run)).filter("k = 4").first()
+    (scores,) = csv_records(run / reviews.SCORES)
+    assert [row.size, row.cost, row.silhouette] == pytest.approx(list(map(float, scores.values())))
+
+
 def test_a_reloaded_model_puts_known_reviews_where_training_did(spark, run, records, tmp_path):
     # Anonymous reviews, because delivering a review again raises its author's total.
     trained = reviews.read_clustered(spark, str(run))[1].filter("user_id IS NULL").collect()

@@ -16,8 +16,8 @@ from cohortwise.plans.review_lines_sql import JSONL_INFER_SCHEMA
 from cohortwise.plans.reviews_sql import AUTHOR_ACTIVITY
 from cohortwise.plans.segments_sql import ATTACH_SEGMENTS, TOP_ADS_PER_SEGMENT
 from cohortwise.session import scoped_settings
-from cohortwise.sources.storage import materialize
 from cohortwise.sources.tables import read_table
+from cohortwise.storage import materialize
 from tests.support.duck import assert_matches_sql
 
 

@@ -6,7 +6,7 @@ import pyarrow.csv
 import pytest
 
 from cohortwise.errors import InvalidInputError, MissingInputError
-from cohortwise.jobs import segments, users
+from cohortwise.jobs import overviews, segments, users
 from cohortwise.plans.segments_sql import FEATURES_BY_DISPLAY, FEATURES_BY_IMPRESSION
 from cohortwise.plans.user_model import upsert_user_segments
 from cohortwise.sources.models import load_model
@@ -80,12 +80,29 @@ def test_best_audience_is_the_segment_with_the_highest_rate(spark, run, tmp_path
     assert labels == [best["prediction"]] * int(best["num_users"])
 
 
-def test_upsert_into_a_new_table_inserts_every_identified_user(spark, run, tmp_path):
-    features, model = str(run / users.FEATURES), str(run / users.MODEL)
-    segments.upsert_segments(spark, features, model, str(tmp_path))
-    found = segments.segment_table(spark, str(tmp_path)).read().collect()
-    expected = stored_segments(spark, run).items()
-    assert set(found) == {(user, label, "inserted") for user, label in expected if user is not None}
+def test_a_new_table_and_its_export_hold_every_identified_user(spark, run, tmp_path):
+    table, csv = str(tmp_path / "table"), str(tmp_path / "csv")
+    segments.upsert_segments(spark, str(run / users.FEATURES), str(run / users.MODEL), table)
+    expected = {user: n for user, n in stored_segments(spark, run).items() if user is not None}
+    found = segments.segment_table(spark, table).read().collect()
+    assert sorted(found) == sorted((*entry, "inserted") for entry in expected.items())
+    for source in (table, str(run / users.SEGMENTS)):
+        segments.export_segments(spark, source, csv)
+        assert {row["uuid"]: int(row["prediction"]) for row in csv_records(csv)} == expected
+
+
+def test_overview_of_a_runs_summary(spark, run):
+    everyone = users.read_scored_users(spark, str(run / users.FEATURES), str(run / users.MODEL))
+    totals = everyone.selectExpr("count(*)", "4", "sum(total_clicks) / sum(total_ads_seen)").first()
+    overview = overviews.describe_segments(spark, str(run / users.SUMMARY))
+    assert tuple(overview.kpis.first()) == pytest.approx(tuple(totals))
+    assert [table.count() for table in overview] == [1, 4, 8, 4, 4]
+
+
+def test_the_comparison_of_ks_includes_the_runs_own_model(spark, run, scaled):
+    comparison = users.compare_user_models(spark, str(run / users.FEATURES), scaled)
+    centres = comparison.filter("k = 4").first().centres
+    assert list(map(tuple, centres)) == load_model(spark, str(run / users.MODEL)).points
 
 
 def test_merging_again_changes_no_prediction(spark, awkward, tmp_path):
