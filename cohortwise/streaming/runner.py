@@ -17,6 +17,8 @@ _POLL_SECONDS = 5
 _QUERY_SETTINGS = {
     # No job here waits for a watermark to emit rows, so a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Older versions of the state are only needed after a failure, and can be reloaded then.
+    "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
     # Spark's default, INT96, is deprecated and has no statistics by which to skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
