@@ -17,5 +17,9 @@ class ConfigurationError(CohortwiseError):
     """The Spark session lacks a setting that the job needs."""
 
 
+class LateFileError(CohortwiseError):
+    """A stream met rows so far out of arrival order that it had forgotten what they belong to."""
+
+
 class LoadError(CohortwiseError):
     """A database load did not arrive whole; the published table was left as it was."""

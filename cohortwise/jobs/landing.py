@@ -12,7 +12,7 @@ from cohortwise.operators import ads, csv_lines
 from cohortwise.operators.csv_lines import Feed
 from cohortwise.sources.files import write_csv, write_parquet, write_split
 from cohortwise.sources.lines import read_ordered_lines, write_files
-from cohortwise.storage import child, materialize
+from cohortwise.storage import child, materialize, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,7 @@ def load_feed(spark: SparkSession, landing: str, table: str, feed: Feed) -> Data
     ``status=ok`` holds the typed rows. The other partitions hold the lines set aside, each with
     its file and text.
     """
+    require_apart(spark, table, [landing])
     lines = _read_landing(spark, landing).filter(feed.owns_file())
     parsed = csv_lines.parse_feed(lines, csv_lines.file_headers(lines), feed)
     write_split(parsed, table, "status", "parquet")
@@ -65,6 +66,8 @@ def write_daily_ad_report(spark: SparkSession, landing: str, output: str) -> Non
     counted, and ``unusable_files`` the files that lack a needed column, unchanged. All three are
     rebuilt from the landing folder alone, so a rerun after a stop gives the same result.
     """
+    for name in (REPORT, BAD_LINES, UNUSABLE_FILES):
+        require_apart(spark, child(output, name), [landing])
     feed = csv_lines.AD_REPORT_FEED
     lines = _read_landing(spark, landing).filter(feed.owns_file())
     headers = csv_lines.file_headers(lines)

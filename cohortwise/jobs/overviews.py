@@ -1,5 +1,6 @@
-"""The tables behind an ad dashboard and a segment dashboard, straight from CSV files."""
+"""The tables behind the ad and segment dashboards, and a maintained table's expired folders."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,10 @@ from cohortwise.jobs.segments import SUMMARY_SCHEMA
 from cohortwise.operators import ads, segments
 from cohortwise.sources.ad_logs import read_click_log
 from cohortwise.sources.files import read_csv
-from cohortwise.storage import materialize
+from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import materialize, require_input
+
+log = logging.getLogger(__name__)
 
 
 class AdOverview(NamedTuple):
@@ -56,3 +60,12 @@ def describe_segments(spark: SparkSession, summary: str) -> SegmentOverview:
         segments.normalize(table),
         segments.ctr_ranking(table),
     )
+
+
+def list_expired(spark: SparkSession, table: str) -> list[str]:
+    """List the folders that earlier runs left in a maintained table and that no reader needs."""
+    require_input(spark, table, "maintained table")
+    folders = VersionedTable(spark, table, "key bigint", ["key"]).expired()
+    for folder in folders:
+        log.info("Expired: %s", folder)
+    return folders

@@ -12,11 +12,12 @@ from cohortwise.operators.frames import require_columns
 from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.segments import summarize
+from cohortwise.operators.sizing import with_true_size
 from cohortwise.operators.users import USER_FEATURES
 from cohortwise.sources.ad_logs import read_click_log, read_display_log
 from cohortwise.sources.files import read_parquet, write_parquet, write_summary
 from cohortwise.sources.models import load_model, save_model
-from cohortwise.storage import child
+from cohortwise.storage import child, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,20 @@ SEGMENTS = "segments"
 SUMMARY = "segment_summary"
 
 
+def _read_logs(
+    spark: SparkSession, displays: str, clicks: str, multiline: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Both CSV logs. A large display log is parsed once and stored, since joins also sample it."""
+    shown, clicked = read_display_log(spark, displays, multiline), read_click_log(spark, clicks)
+    return with_true_size(shown, "displays"), clicked
+
+
 def build_display_features(
     spark: SparkSession, displays: str, clicks: str, features: str, multiline: bool = False
 ) -> None:
     """Store each user's displays, clicks, clicks per display and feature vector from CSV logs."""
-    logs = read_display_log(spark, displays, multiline), read_click_log(spark, clicks)
+    require_apart(spark, features, [displays, clicks])
+    logs = _read_logs(spark, displays, clicks, multiline)
     write_parquet(users.with_feature_vector(users.features_by_display(*logs)), features)
     log.info("Display-based user features in %s", features)
 
@@ -39,7 +49,8 @@ def build_impression_features(
     spark: SparkSession, displays: str, clicks: str, features: str, multiline: bool = False
 ) -> None:
     """Store each user's impressions, clicks and clicks per impression from CSV logs."""
-    logs = read_display_log(spark, displays, multiline), read_click_log(spark, clicks)
+    require_apart(spark, features, [displays, clicks])
+    logs = _read_logs(spark, displays, clicks, multiline)
     write_parquet(users.features_by_impression(*logs), features)
     log.info("Impression-based user features in %s", features)
 

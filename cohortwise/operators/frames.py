@@ -1,10 +1,12 @@
 """Helpers for the shape and lifetime of DataFrames."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,20 @@ def select_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select([name for name in columns if name in df.columns])
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """The columns of a schema in its order and types, all null where the table lacks one."""
+    columns = [
+        (F.col(field.name) if field.name in df.columns else F.lit(None)).cast(field.dataType)
+        for field in StructType.fromDDL(schema)
+    ]
+    return df.select(columns).toDF(*StructType.fromDDL(schema).names)
+
+
+def observed(tally: Observation) -> Counter:
+    """The counts that a finished action observed; all 0 if Spark skipped the step as empty."""
+    return Counter(tally.get if tally._jo.getRow().length() else {})
+
+
 def collect_bounded(df: DataFrame, limit: int, description: str) -> list[Row]:
     """All rows of a table that should be tiny; an error, never a cut, if it has over ``limit``."""
     rows = df.limit(limit + 1).collect()

@@ -3,7 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from cohortwise.storage import materialize
+from cohortwise.storage import materialize, shared_root
 
 # A table this small is quick work for one task, whatever its keys and texts are.
 ONE_TASK_BYTES = 2 * 1024 * 1024
@@ -30,8 +30,10 @@ def with_true_size(summary: DataFrame, purpose: str) -> DataFrame:
     """Store a summary of a large table, so that a join broadcasts it if it really is small.
 
     The planner takes an aggregate to be about as large as its input, and would shuffle the large
-    table before finding out otherwise.
+    table before finding out otherwise. Shared storage is required at every size, so that a job
+    which works on a small table does not start to fail when the table grows.
     """
+    shared_root(summary.sparkSession)
     return summary if will_broadcast(summary) else materialize(summary, purpose)
 
 

@@ -7,7 +7,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.session import scoped_settings
-from cohortwise.storage import child, exists, require_input, require_replaceable
+from cohortwise.storage import (
+    child,
+    exists,
+    input_paths,
+    require_apart,
+    require_input,
+    require_replaceable,
+)
 
 # Quotes inside fields are doubled, as spreadsheets and pandas expect, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -24,7 +31,8 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces all earlier output at ``path``, and nothing else."""
+    """A writer that replaces all earlier output at ``path``, but no other file and no input."""
+    require_apart(df.sparkSession, path, input_paths(df))
     require_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
@@ -105,6 +113,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
     replacing(df, path).parquet(path)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table and read it back, without a job to find its schema."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_split(df: DataFrame, path: str, by: str, file_format: str) -> None:
     """Route rows to one subfolder per value of ``by``, a column with a handful of values.
 

@@ -4,8 +4,9 @@ Every update goes to a new numbered folder, and only counts once Spark has marke
 finished. So a stop midway leaves the previous state readable, and an update that is repeated
 under the same number changes nothing. That is what makes merges and stream batches safe to rerun.
 
-A writer clears away only superseded folders of its own. Those that earlier runs left before the
-newest snapshot are history, to be kept or expired as the table's owner sees fit.
+A writer keeps ``spark.cohortwise.retainedVersions`` superseded snapshots, one by default, and
+clears away older folders that it wrote itself. It never deletes what an earlier run left;
+``expired`` lists those folders for the table's owner.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.errors import InvalidInputError
-from cohortwise.storage import child, finished_at, hadoop_path, list_names
+from cohortwise.storage import OwnFolders, child, finished_at, list_names, retained_versions
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -47,7 +48,7 @@ class VersionedTable:
         self._stored_schema = f"{schema}, {_VERSION} bigint"
         self._schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._written_here: list[_Update] = []
+        self._own = OwnFolders(spark)
 
     def versions(self) -> list[int]:
         """The numbers of the finished updates, in order."""
@@ -57,6 +58,15 @@ class VersionedTable:
         """The number of the newest finished update; ``None`` before the first."""
         return next((update.version for update in self._newest_first()), None)
 
+    def next_version(self) -> int:
+        """The number after that of the newest finished update."""
+        return (self.latest_version() or 0) + 1
+
+    def expired(self) -> list[str]:
+        """The folders that are older than the retained snapshots, and can safely be deleted."""
+        retained = self._retained()
+        return [self._folder(update) for update in self._newest_first() if update not in retained]
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version; empty if nothing was written yet.
 
@@ -85,7 +95,6 @@ class VersionedTable:
         else:
             merged = self._latest(self._stamped(rows, version).unionByName(self._scan(live)))
             self._write(merged, _Update(version, SNAPSHOT))
-            self._discard_own_before(live[0].version)
         return True
 
     def _newest_first(self, before: int | None = None) -> Iterator[_Update]:
@@ -96,15 +105,19 @@ class VersionedTable:
             if is_wanted and finished_at(self._spark, self._folder(update)) is not None:
                 yield update
 
-    def _live_updates(self, before: int | None = None) -> list[_Update]:
-        """The newest snapshot and the changes after it, oldest first."""
+    def _live_updates(self, before: int | None = None, snapshots: int = 1) -> list[_Update]:
+        """The newest snapshots and the changes after them, oldest first."""
         live = []
         for update in self._newest_first(before):
             live.insert(0, update)
-            if update.kind == SNAPSHOT:
+            snapshots -= update.kind == SNAPSHOT
+            if not snapshots:
                 break
         return live
 
+    def _retained(self) -> list[_Update]:
+        return self._live_updates(snapshots=1 + retained_versions(self._spark))
+
     def _is_applied(self, version: int) -> bool:
         latest = self.latest_version()
         if latest is None or latest < version:
@@ -130,10 +143,6 @@ class VersionedTable:
         writer = self._stamped(rows, update.version).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(update), mode="overwrite")
-        self._written_here.append(update)
-
-    def _discard_own_before(self, version: int) -> None:
-        """Remove folders that this object wrote and that were superseded a snapshot ago."""
-        while self._written_here[0].version < version:
-            system, location = hadoop_path(self._spark, self._folder(self._written_here.pop(0)))
-            system.delete(location, True)
+        self._own.add(self._folder(update))
+        if update.kind == SNAPSHOT:
+            self._own.remove_all_but(map(self._folder, self._retained()))

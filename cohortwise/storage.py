@@ -5,6 +5,7 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,14 @@ from cohortwise.errors import ConfigurationError, InvalidInputError, MissingInpu
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RETENTION_SETTING = "spark.cohortwise.retainedVersions"
 SUCCESS_MARKER = "_SUCCESS"
+RUN_MARKER = "_RUN-"
 
-# How the names start that an unfinished write leaves: parts, checksums, work and partition folders.
-_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
+# How the names start that a write leaves: parts, markers, their checksums, and work folders.
+_WRITTEN_FILE = re.compile(rf"\.?(part-|{SUCCESS_MARKER}|{RUN_MARKER}|_temporary|spark-staging)")
+# The folders of partitions and of side tables, which hold such files in turn.
+_WRITTEN_FOLDER = re.compile(r"\w+=|_")
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -57,11 +62,49 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but Spark's own files, so a typo wipes nothing."""
-    if finished_at(spark, path) is None:
-        for name in list_names(spark, path):
-            if not _SPARK_OUTPUT.match(name):
-                raise InvalidInputError(f"will not replace {path}, which holds {name}")
+    """Refuse an output path that holds anything but written tables, so a typo wipes nothing."""
+    system, location = hadoop_path(spark, path)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if _WRITTEN_FILE.match(name):
+            continue
+        if not (_WRITTEN_FOLDER.match(name) and status.isDirectory()):
+            raise InvalidInputError(f"will not replace {path}, which holds {name}")
+        require_replaceable(spark, child(path, name))
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse to replace a folder that is, or holds, one of the inputs."""
+
+    def qualified(path: str) -> str:
+        system, location = hadoop_path(spark, path)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    replaced = qualified(output)
+    for path in inputs:
+        if qualified(path).startswith(replaced):
+            raise InvalidInputError(f"will not replace {output}, since {path} is an input")
+
+
+def input_paths(df: DataFrame) -> list[str]:
+    """The paths that a table reads. Unlike ``inputFiles``, it is quick and sees past caches."""
+
+    def items(sequence: JavaObject) -> list[JavaObject]:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def is_a(thing: JavaObject, name: str) -> bool:
+        return thing.getClass().getSimpleName() == name
+
+    leaves = items(df._jdf.queryExecution().analyzed().collectLeaves())
+    sources = [leaf.relation() for leaf in leaves if is_a(leaf, "LogicalRelation")]
+    listings = [source.location() for source in sources if is_a(source, "HadoopFsRelation")]
+    return [root.toString() for listing in listings for root in items(listing.rootPaths())]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -70,6 +113,48 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def mark_run(spark: SparkSession, folder: str, run: str) -> None:
+    """Note which run a finished table belongs to. Replacing the table removes the note."""
+    touch(spark, child(folder, RUN_MARKER + run))
+
+
+def common_run(spark: SparkSession, *folders: str) -> str:
+    """The run that all of some tables belong to; an error if a stop has left them mixed."""
+    for folder in folders:
+        require_input(spark, folder, "output of an earlier stage")
+    marks = [name for name in list_names(spark, folders[0]) if name.startswith(RUN_MARKER)]
+    if not marks or not all(exists(spark, child(folder, marks[0])) for folder in folders):
+        raise InvalidInputError(f"not all from one finished run: {', '.join(folders)}")
+    return marks[0].removeprefix(RUN_MARKER)
+
+
+def retained_versions(spark: SparkSession) -> int:
+    """How many superseded states of a maintained table its writer keeps for slow readers."""
+    setting = spark.conf.get(RETENTION_SETTING, "1")
+    if not setting.isdecimal() or int(setting) < 1:
+        raise ConfigurationError(f"{RETENTION_SETTING} must be at least 1, not {setting}")
+    return int(setting)
+
+
+class OwnFolders:
+    """The folders that a writer has made in this run, which are the only ones that it removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Remember a folder that was just written."""
+        self._folders.add(folder)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Delete the remembered folders that are no longer needed."""
+        for folder in self._folders - set(needed):
+            system, location = hadoop_path(self._spark, folder)
+            system.delete(location, True)
+            self._folders.remove(folder)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file was written, in epoch milliseconds; ``None`` if it does not exist."""
     system, location = hadoop_path(spark, path)

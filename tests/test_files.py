@@ -11,7 +11,7 @@ import pytest
 
 from cohortwise import storage
 from cohortwise.errors import ConfigurationError, InvalidInputError, MissingInputError
-from cohortwise.operators.frames import small_frame
+from cohortwise.operators.frames import cached, small_frame
 from cohortwise.session import scoped_settings
 from cohortwise.sources import files
 from cohortwise.sources.labelled import read_labelled_reviews
@@ -65,6 +65,22 @@ def test_other_peoples_files_are_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("place", ["", "id=0"])
+def test_a_finished_output_with_a_foreign_file_is_not_replaced(spark, tmp_path, place):
+    table = spark.range(1).selectExpr("id", "id AS copy")
+    files.write_split(table, str(tmp_path), "id", "parquet")
+    write_text_files(tmp_path / place, {"notes.txt": ["keep me"]})
+    with pytest.raises(InvalidInputError, match="notes.txt"):
+        files.write_parquet(table, str(tmp_path))
+
+
+def test_an_input_is_not_replaced_even_behind_a_cache(spark, tmp_path):
+    stored = files.store(spark.range(3), str(tmp_path))
+    with cached(stored.distinct()) as rows, pytest.raises(InvalidInputError, match="is an input"):
+        files.write_csv(rows, f"file:{tmp_path}/")
+    assert stored.count() == 3
+
+
 def test_json_lines_keep_null_fields(spark, tmp_path):
     rows = [("a\nb", 1, None)]
     files.write_json_lines(small_frame(spark, rows, TEXT_SCHEMA), str(tmp_path))

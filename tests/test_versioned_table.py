@@ -3,9 +3,12 @@
 import pytest
 
 from cohortwise.errors import InvalidInputError
+from cohortwise.jobs.overviews import list_expired
 from cohortwise.operators.frames import small_frame
+from cohortwise.session import scoped_settings
 from cohortwise.sources import versioned
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import RETENTION_SETTING
 
 SCHEMA = "key string, value bigint"
 
@@ -58,3 +61,12 @@ def test_compaction_keeps_all_rows_and_removes_only_its_own_folders(
     assert dict(table.read().collect()) == {"last": 7, **{f"k{n}": n for n in range(8)}}
     # Versions 3 and 6 are snapshots, and readers may still be using the one before the newest.
     assert table.versions() == [0, 3, 4, 5, 6, 7]
+
+
+def test_retention_is_a_setting_and_what_earlier_runs_left_is_listed(spark, table, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA, ["key"]).replace(rows(spark, a=0), 0)
+    with scoped_settings(spark, {RETENTION_SETTING: "2"}):
+        for version in range(1, 6):
+            table.replace(rows(spark, a=version), version)
+        assert table.versions() == [0, 3, 4, 5]
+        assert list_expired(spark, str(tmp_path)) == [str(tmp_path / "0000000000-snapshot")]
