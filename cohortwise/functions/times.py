@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
@@ -13,14 +14,15 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def in_utc_days(instant: Column, after: date | None, through: date) -> Column:
-    """Whether an instant's UTC date is in a range, as comparisons that a Parquet scan can use."""
+def utc_hour(instant: Column) -> Column:
+    """The start of an instant's clock hour in UTC."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
 
-    def end_of(day: date) -> datetime:
-        return datetime.combine(day + timedelta(days=1), time(), UTC)
 
-    is_by_then = instant < end_of(through)
-    return is_by_then if after is None else is_by_then & (instant >= end_of(after))
+def since_utc_day(instant: Column, day: date) -> Column:
+    """Whether an instant is on or after a UTC date, as a comparison that a Parquet scan can use."""
+    return instant >= datetime.combine(day, time(), UTC)
 
 
 def follows_within(later: Column, earlier: Column, limit: timedelta) -> Column:

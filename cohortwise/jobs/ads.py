@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import sum_or_zero
+from cohortwise.functions.times import since_utc_day, utc_date
 from cohortwise.operators import ads
 from cohortwise.operators.frames import cached
 from cohortwise.sources.ad_logs import read_click_log
 from cohortwise.sources.files import write_csv
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import child
 
 log = logging.getLogger(__name__)
 
+CLOSED_DAYS = "closed_days"
+_CLOSED_SCHEMA = "ad_id bigint, rows bigint, total_views bigint, total_clicks bigint, open_day date"
+
 
 class AdReportCounts(NamedTuple):
     """What went into an ad report."""
@@ -34,20 +39,45 @@ def write_ad_report(spark: SparkSession, clicks: str, report: str) -> AdReportCo
 
 
 def ad_totals(spark: SparkSession, path: str) -> VersionedTable:
-    """The running per-ad totals. Each version is the table as of a day, numbered YYYYMMDD."""
+    """The running per-ad totals, with what the last merge did to each ad."""
     return VersionedTable(spark, path, f"{ads.AD_STATS_SCHEMA}, merge_action string", ["ad_id"])
 
 
-def last_merged_day(spark: SparkSession, totals: str) -> date | None:
-    """The newest day that the stored totals cover; ``None`` before the first merge."""
-    version = ad_totals(spark, totals).latest_version()
-    return None if version is None else date.fromisoformat(f"{version:08d}")
+def merge_newest_day(impressions: DataFrame, totals: str) -> None:
+    """Bring stored totals up to date with a growing table of impressions.
+
+    The newest UTC day of ``arrived_at`` may be unfinished. So the days before it are also stored on
+    their own, and every run merges the whole newest day into those. Their rows are only counted,
+    which Parquet answers from its footers; they are read again only if there are more than before.
+    """
+    spark, arrival = impressions.sparkSession, F.col("arrived_at")
+    closed = VersionedTable(spark, child(totals, CLOSED_DAYS), _CLOSED_SCHEMA, ["ad_id"])
+    base, recent = closed.read(), impressions
+    open_day, covered = base.agg(F.max("open_day"), F.sum("rows")).first()
+    if open_day is not None:
+        recent = impressions.filter(since_utc_day(arrival, open_day))
+        if impressions.count() - recent.count() > covered:
+            log.warning("Rows were added to days before %s; counting those days again", open_day)
+            base, recent, open_day = base.limit(0), impressions, None
+
+    newest = recent.dropna(subset="ad_id").agg(utc_date(F.max(arrival))).first()[0]
+    if newest is None:
+        return
+    in_delivery = since_utc_day(arrival, newest)
+    if newest != open_day:
+        days = base.drop("open_day").unionByName(ads.totals_per_ad(recent.filter(~in_delivery)))
+        sums = days.groupBy("ad_id").agg(F.sum("rows").alias("rows"), *ads.add_up_totals())
+        closed.replace(sums.withColumn("open_day", F.lit(newest)), closed.next_version())
+    table = ad_totals(spark, totals)
+    merged = ads.merge_ad_stats(closed.read().dropna(subset="ad_id"), recent.filter(in_delivery))
+    table.replace(merged, table.next_version())
+    log.info("Merged %s in %s", newest, totals)
 
 
 def merge_impressions(impressions: DataFrame, totals: str, day: date) -> bool:
-    """Add a day's impressions to the stored totals; returns false if that day is already in.
+    """Add a whole day's impressions to the stored totals; returns false if that day is already in.
 
-    Days must be merged in order. Earlier impressions are not read again.
+    Days must be merged in order, and number the table's versions as YYYYMMDD.
     """
     table, version = ad_totals(impressions.sparkSession, totals), int(f"{day:%Y%m%d}")
     merged = table.replace(ads.merge_ad_stats(table.read(), impressions), version)

@@ -65,11 +65,3 @@ def balanced_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     hot = [] if will_broadcast(lookup) else hot_keys(large, key)
     salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return salted_join(large, lookup, key, hot, salts, how)
-
-
-def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table that lie between a batch's smallest and largest ``key``.
-
-    No join partner of the batch is lost. If keys grow with time, the scan skips most of the table.
-    """
-    return table.filter(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))

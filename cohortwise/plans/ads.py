@@ -1,12 +1,8 @@
 """Ad performance from the impression log. Unless noted, ads need ten views to be judged."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortwise.functions.times import in_utc_days, utc_date
-from cohortwise.jobs.ads import ad_totals, last_merged_day, merge_impressions
+from cohortwise.jobs.ads import ad_totals, merge_newest_day
 from cohortwise.operators import ads
 from cohortwise.operators.ads import MIN_VIEWS
 from cohortwise.sources.tables import read_table
@@ -63,15 +59,8 @@ def merge_daily_ad_stats(
     """The stored per-ad totals after merging the impressions that arrived on the newest UTC day.
 
     Days that the table in ``output`` does not cover yet, at first all earlier ones, go in before.
-    A day is merged only once, so run this after the day's last rows have arrived.
+    Run again while the day goes on, it takes in the rows that have arrived since.
     """
     totals = output or new_folder(spark, "ad-totals")
-    known = read_table(spark, data_dir, "ad_clicks").filter(F.col("ad_id").isNotNull())
-    newest = known.agg(utc_date(F.max("arrived_at"))).first()[0]
-    if newest is not None:
-        for day in (newest - timedelta(days=1), newest):
-            covered = last_merged_day(spark, totals)
-            if covered is None or covered < day:
-                is_new = in_utc_days(F.col("arrived_at"), after=covered, through=day)
-                merge_impressions(known.filter(is_new), totals, day)
+    merge_newest_day(read_table(spark, data_dir, "ad_clicks"), totals)
     return ad_totals(spark, totals).read()

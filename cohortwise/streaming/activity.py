@@ -5,18 +5,19 @@ clear the state of a stream-to-stream join. The history is kept as Parquet inste
 counts: cheap to hold, and repeated rows multiply as numbers rather than as pairs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.attribution import clicked_only
-from cohortwise.operators.joins import balanced_join, within_key_range
-from cohortwise.sources.files import write_parquet
-from cohortwise.storage import child
+from cohortwise.operators.joins import balanced_join
+from cohortwise.sources.sorted import key_ranges, read_near, write_sorted
+from cohortwise.storage import OwnFolders, child, retained_versions
 
 # A row with a uuid counts that user's rows for the display; one without counts its clicks.
 _LEDGER_SCHEMA = "display_id bigint, uuid string, rows bigint"
+INCREMENTS_SCHEMA = "uuid string, total_ads_seen bigint, total_clicks bigint"
 
 # This many batches are folded into one sorted folder, as many of those into a larger one, and so
 # on. The history of a stream that has run for years is then still only a few dozen folders.
@@ -30,14 +31,6 @@ def activity_events(displays: DataFrame, clicks: DataFrame) -> DataFrame:
     return shown.unionByName(clicked, allowMissingColumns=True)
 
 
-def _folder(ledger: str, batches: range) -> str:
-    return child(ledger, f"batches-{batches[0]}-to-{batches[-1]}")
-
-
-def _read(spark: SparkSession, ledger: str, spans: Iterable[range]) -> DataFrame:
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(*[_folder(ledger, span) for span in spans])
-
-
 def spans_before(batch: int) -> Iterator[range]:
     """The largest folded spans that together hold every batch before this one exactly once."""
     end, size = batch, 1
@@ -48,18 +41,6 @@ def spans_before(batch: int) -> Iterator[range]:
         end -= size
 
 
-def record_batch(events: DataFrame, ledger: str, batch: int) -> None:
-    """Store a batch of ``activity_events`` as counts, replacing an earlier attempt at it."""
-    end, size = batch + 1, FOLD
-    counts = events.groupBy("display_id", "uuid").agg(F.count("*").alias("rows"))
-    write_parquet(counts, _folder(ledger, range(batch, end)))
-    while end % size == 0:
-        whole, step = range(end - size, end), size // FOLD
-        parts = _read(events.sparkSession, ledger, [range(n, n + step) for n in whole[::step]])
-        write_parquet(parts.orderBy("display_id", "uuid"), _folder(ledger, whole))
-        size *= FOLD
-
-
 def _displays(entries: DataFrame) -> DataFrame:
     viewers = entries.filter(F.col("uuid").isNotNull())
     return viewers.select("display_id", "uuid", F.col("rows").alias("shown"))
@@ -69,23 +50,55 @@ def _clicks(entries: DataFrame) -> DataFrame:
     return entries.filter(F.isnull("uuid")).select("display_id", F.col("rows").alias("clicks"))
 
 
-def user_increments(spark: SparkSession, ledger: str, batch: int) -> DataFrame:
-    """What a recorded batch adds to each user's ``total_ads_seen`` and ``total_clicks``.
-
-    New displays earn all clicks so far, and earlier displays earn the new clicks. Only the part
-    of the history within the batch's range of display ids is read.
-    """
-    new = _read(spark, ledger, [range(batch, batch + 1)])
-    earlier = within_key_range(_read(spark, ledger, spans_before(batch)), new, "display_id")
-
-    credited = balanced_join(_clicks(earlier.unionByName(new)), _displays(new), "display_id")
-    caught_up = balanced_join(_displays(earlier), _clicks(new), "display_id")
-    earned = credited.unionByName(caught_up).select(
-        "uuid", F.lit(0).alias("shown"), (F.col("shown") * F.col("clicks")).alias("clicks")
-    )
-    seen = _displays(new).select("uuid", "shown", F.lit(0).alias("clicks"))
-    return (
-        seen.unionByName(earned)
-        .groupBy("uuid")
-        .agg(F.sum("shown").alias("total_ads_seen"), F.sum("clicks").alias("total_clicks"))
-    )
+class Ledger:
+    """The counts of all batches so far, in folders named ``batches-FIRST-to-LAST``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._own = OwnFolders(spark)
+
+    def record(self, events: DataFrame, batch: int) -> None:
+        """Store a batch of ``activity_events`` as counts, replacing an earlier attempt at it."""
+        end, size = batch + 1, FOLD
+        recent = range(max(0, batch - retained_versions(self._spark)), end)
+        self._own.remove_all_but(self._folder(span) for n in recent for span in spans_before(n))
+        counts = events.groupBy("display_id", "uuid").agg(F.count("*").alias("rows"))
+        self._write(counts, range(batch, end))
+        while end % size == 0:
+            whole, step = range(end - size, end), size // FOLD
+            self._write(self._read(*[range(n, n + step) for n in whole[::step]]), whole)
+            size *= FOLD
+
+    def user_increments(self, batch: int) -> DataFrame:
+        """What a recorded batch adds to each user's ``total_ads_seen`` and ``total_clicks``.
+
+        New displays earn all clicks so far, and earlier displays earn the new clicks. Only the
+        parts of the history that lie near the batch's display ids are read.
+        """
+        new = self._read(range(batch, batch + 1))
+        history = [self._folder(span) for span in spans_before(batch)]
+        ranges = key_ranges(new, "display_id") if history else []
+        earlier = read_near(self._spark, history, _LEDGER_SCHEMA, "display_id", ranges)
+
+        credited = balanced_join(_clicks(earlier.unionByName(new)), _displays(new), "display_id")
+        caught_up = balanced_join(_displays(earlier), _clicks(new), "display_id")
+        earned = credited.unionByName(caught_up).select(
+            "uuid", F.lit(0).alias("shown"), (F.col("shown") * F.col("clicks")).alias("clicks")
+        )
+        seen = _displays(new).select("uuid", "shown", F.lit(0).alias("clicks"))
+        return (
+            seen.unionByName(earned)
+            .groupBy("uuid")
+            .agg(F.sum("shown").alias("total_ads_seen"), F.sum("clicks").alias("total_clicks"))
+        )
+
+    def _folder(self, batches: range) -> str:
+        return child(self._path, f"batches-{batches[0]}-to-{batches[-1]}")
+
+    def _read(self, *spans: range) -> DataFrame:
+        return self._spark.read.schema(_LEDGER_SCHEMA).parquet(*map(self._folder, spans))
+
+    def _write(self, counts: DataFrame, batches: range) -> None:
+        write_sorted(counts, "display_id", self._folder(batches), banded=len(batches) > 1)
+        self._own.add(self._folder(batches))

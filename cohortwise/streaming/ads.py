@@ -1,40 +1,39 @@
 """Live views of the ad logs: per-ad totals, an hourly monitor, clean impressions, attribution.
 
 Whether a row is on time is decided from its own two timestamps, before any watermark. Watermarks
-then only clear state and never drop a row, so results do not depend on where batches end. This
-relies on files landing in ``arrived_at`` order, give or take ``ARRIVAL_SLACK``.
+then only clear state, so results do not depend on where batches end. Deduplication and attribution
+rely on files landing in ``arrived_at`` order, give or take their slack. A file that lands so late
+that rows of it cannot be used stops them with a ``LateFileError``.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.times import follows_within
+from cohortwise.errors import InvalidInputError
+from cohortwise.functions.times import follows_within, utc_hour
 from cohortwise.operators import ads
 from cohortwise.operators.attribution import clicked_only
-from cohortwise.operators.frames import small_frame
-from cohortwise.operators.joins import hot_keys, salted_join
-from cohortwise.sources.files import read_parquet, write_parquet
 from cohortwise.sources.numbered import read_numbered
-from cohortwise.sources.tables import SCHEMAS
 from cohortwise.sources.versioned import VersionedTable
-from cohortwise.storage import child, exists, finished_at
+from cohortwise.storage import child, exists, touch
 from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
 from cohortwise.streaming.sinks import BATCH, append_batches_to, upsert_into
 
 ALLOWED_DELAY = timedelta(hours=2)
-ARRIVAL_SLACK = timedelta(minutes=15)
 ATTRIBUTION_WINDOW = timedelta(hours=1)
-HOT_DISPLAY_SALTS = 256
+SLACK_MINUTES = 15
+DISPLAY_SALTS = 4
+
+# Spark's first watermark is the start of 1970, and it drops whatever is not later than that.
+_EARLIEST_MARK = datetime(1970, 1, 1, 1, tzinfo=UTC)
 
 AD_STATS = "ad_stats"
 HOURLY_CTR = "hourly_ctr"
 PROCESSED = "processed"
 ATTRIBUTED = "attributed_clicks"
 NOT_ON_TIME = "not_on_time"
-HOT_DISPLAYS = "hot_displays"
 
 PROCESSED_SCHEMA = "display_id bigint, ad_id bigint, clicked int, event_at timestamp"
 ATTRIBUTED_SCHEMA = (
@@ -47,43 +46,60 @@ def is_on_time() -> Column:
     return follows_within(F.col("arrived_at"), F.col("event_at"), ALLOWED_DELAY)
 
 
-def _on_time(log: DataFrame, time_column: str = "event_at") -> DataFrame:
-    horizon = int((ALLOWED_DELAY + ARRIVAL_SLACK).total_seconds())
-    timely = log.filter(is_on_time()).withColumnRenamed("event_at", time_column)
-    return timely.drop("arrived_at").withWatermark(time_column, f"{horizon} seconds")
+def _on_time(log: DataFrame, mark: str, slack_minutes: int) -> DataFrame:
+    """The on-time rows, watermarked on a copy of ``event_at`` that is never too old for Spark."""
+    horizon = int((ALLOWED_DELAY + timedelta(minutes=slack_minutes)).total_seconds())
+    timely = log.filter(is_on_time()).drop("arrived_at")
+    marked = timely.withColumn(mark, F.greatest("event_at", F.lit(_EARLIEST_MARK)))
+    return marked.withWatermark(mark, f"{horizon + 1} seconds")
 
 
-def first_copies(clicks: DataFrame) -> DataFrame:
+def first_copies(clicks: DataFrame, slack_minutes: int = SLACK_MINUTES) -> DataFrame:
     """In update mode: the on-time impressions that no earlier batch held, each once.
 
     A redelivery differs from the first copy at most in ``arrived_at``. ``dropDuplicates`` would
     shuffle every copy, so a sender stuck on one row would flood a single task; an aggregation
     combines copies first. An impression is new while the only batch that saw it is this one.
     """
-    stamped = _on_time(clicks).withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stamped.groupBy("display_id", "ad_id", "clicked", "event_at").agg(is_new.alias("is_new"))
-    return seen.filter("is_new").drop("is_new")
+    stamped = _on_time(clicks, "mark", slack_minutes).withColumn("batch", F.current_timestamp())
+    impression = "display_id", "ad_id", "clicked", "event_at"
+    is_new = F.min("batch") == F.max("batch")
+    seen = stamped.groupBy(*impression, "mark").agg(is_new.alias("is_new"))
+    return seen.filter("is_new").select(*impression)
 
 
 def hourly_ctr(clicks: DataFrame) -> DataFrame:
-    """Views, clicks and CTR in percent of the on-time impressions, per UTC hour of event time."""
-    hours = _on_time(clicks).groupBy(F.window("event_at", "1 hour")).agg(*ads.count_impressions())
-    totals = hours.select(F.col("window.start").alias("hour_start"), "total_views", "total_clicks")
+    """Views, clicks and CTR in percent of the on-time impressions, per UTC hour of event time.
+
+    The state is one row per hour, so it needs no watermark and files may land in any order.
+    """
+    hour_start = utc_hour(F.col("event_at")).alias("hour_start")
+    totals = clicks.filter(is_on_time()).groupBy(hour_start).agg(*ads.count_impressions())
     return ads.with_ctr_percent(totals)
 
 
 def timely_attribution(
-    displays: DataFrame, clicks: DataFrame, hot: Sequence[int] = ()
+    displays: DataFrame,
+    clicks: DataFrame,
+    slack_minutes: int = SLACK_MINUTES,
+    salts: int = DISPLAY_SALTS,
 ) -> DataFrame:
     """On-time clicks with the user of an on-time display at most ``ATTRIBUTION_WINDOW`` earlier.
 
-    The clicks of the ``hot`` displays are spread over many state partitions.
+    Nobody knows beforehand which display will draw a flood of clicks. So every display is kept in
+    ``salts`` state partitions, and its clicks are dealt out among them.
     """
-    shown, clicked = _on_time(displays, "shown_at"), _on_time(clicked_only(clicks), "clicked_at")
-    pairs = salted_join(clicked, shown, "display_id", list(hot), HOT_DISPLAY_SALTS)
-    deadline = F.col("shown_at") + F.lit(ATTRIBUTION_WINDOW)
-    timely = pairs.filter(F.col("clicked_at").between(F.col("shown_at"), deadline))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    own_salt = F.pmod(F.hash("ad_id", "event_at", F.spark_partition_id()), F.lit(salts))
+    shown = _on_time(displays, "shown", slack_minutes).withColumn("salt", every_salt)
+    clicked = _on_time(clicked_only(clicks), "made", slack_minutes).withColumn("salt", own_salt)
+    pairs = clicked.withColumnRenamed("event_at", "clicked_at").join(
+        shown.withColumnRenamed("event_at", "shown_at"), ["display_id", "salt"]
+    )
+    # The second test implies the first, from which Spark learns when it can forget a row.
+    is_near = F.col("made").between(F.col("shown"), F.col("shown") + F.lit(ATTRIBUTION_WINDOW))
+    is_timely = follows_within(F.col("clicked_at"), F.col("shown_at"), ATTRIBUTION_WINDOW)
+    timely = pairs.filter(is_near & is_timely)
     return timely.select("display_id", "ad_id", "uuid", "shown_at", "clicked_at")
 
 
@@ -124,31 +140,28 @@ def read_processed(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_deduplication(
-    spark: SparkSession, clicks: str, output: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    clicks: str,
+    output: str,
+    pace: Pace = DRAIN,
+    slack_minutes: int = SLACK_MINUTES,
 ) -> StreamJob:
     """Append the first copy of each on-time impression to a table, and set other rows aside."""
-    job = StreamJob(spark, output, pace)
+    job = StreamJob(spark, output, pace, large_state=True)
     impressions = job.follow(clicks, "ad_clicks")
     processed = append_batches_to(child(output, PROCESSED))
-    job.for_each_batch(first_copies(impressions), PROCESSED, processed, "update")
+    job.for_each_batch(first_copies(impressions, slack_minutes), PROCESSED, processed, "update")
     job.append(impressions.filter(~is_on_time()), NOT_ON_TIME)
     return job
 
 
-def _hot_displays(spark: SparkSession, clicks: str, output: str) -> list[int]:
-    """The displays that dominated the clicks at the first start.
-
-    The choice shapes the join's state, so it is stored and every restart reuses it.
-    """
-    path = child(output, HOT_DISPLAYS)
-    if finished_at(spark, path):
-        return [row.display_id for row in read_parquet(spark, path).collect()]
-    if exists(spark, child(output, CHECKPOINTS, ATTRIBUTED)):
-        return []
-    landed = clicked_only(spark.read.schema(SCHEMAS["ad_clicks"]).parquet(clicks))
-    if hot := hot_keys(landed, "display_id"):
-        write_parquet(small_frame(spark, zip(hot), "display_id bigint"), path)
-    return hot
+def _require_same_salts(spark: SparkSession, output: str, salts: int) -> None:
+    """The number of salts shapes the join's state, so every restart has to use the first one."""
+    marker = child(output, CHECKPOINTS, f"salts-{salts}")
+    has_started = exists(spark, child(output, CHECKPOINTS, ATTRIBUTED))
+    if salts < 1 or (has_started and not exists(spark, marker)):
+        raise InvalidInputError(f"salts must be positive and as at the first start, not {salts}")
+    touch(spark, marker)
 
 
 def read_attributed(spark: SparkSession, output: str) -> DataFrame:
@@ -157,10 +170,21 @@ def read_attributed(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_attribution(
-    spark: SparkSession, displays: str, clicks: str, output: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    displays: str,
+    clicks: str,
+    output: str,
+    pace: Pace = DRAIN,
+    slack_minutes: int = SLACK_MINUTES,
+    salts: int = DISPLAY_SALTS,
 ) -> StreamJob:
-    """Give each click its user as soon as both the click and its display have arrived."""
-    job = StreamJob(spark, output, pace)
+    """Give each click its user as soon as both the click and its display have arrived.
+
+    One display's clicks are spread over up to ``salts`` tasks, at the price of as many copies of
+    each display in the state.
+    """
+    job = StreamJob(spark, output, pace, large_state=True)
     logs = job.follow(displays, "ad_displays"), job.follow(clicks, "ad_clicks")
-    job.append(timely_attribution(*logs, _hot_displays(spark, clicks, output)), ATTRIBUTED)
+    _require_same_salts(spark, output, salts)
+    job.append(timely_attribution(*logs, slack_minutes, salts), ATTRIBUTED)
     return job

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from cohortwise.errors import LateFileError
 from cohortwise.session import scoped_settings
 from cohortwise.sources.tables import SCHEMAS
 from cohortwise.storage import child, require_input
 
 CHECKPOINTS = "checkpoints"
 
+# Without a number of files, a batch takes this many bytes of input for each core.
+BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
+
 _POLL_SECONDS = 5
 
 _QUERY_SETTINGS = {
@@ -23,12 +27,23 @@ _QUERY_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For state with a row per impression or user: on local disk, with a fixed amount of memory.
+_DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a job takes its input.
 
-    ``files_per_batch`` bounds a batch. With an ``interval`` such as ``"1 minute"`` the job keeps
+    A batch is ``files_per_batch`` files, or else ``BATCH_BYTES_PER_CORE`` for each core, so that a
+    backlog is never taken at once. With an ``interval`` such as ``"1 minute"`` the job keeps
     running; without one it works through the files that are there and ends. ``partitions`` takes
     the place of the session's shuffle partitions, which suit whole tables rather than batches; a
     job with state keeps the number of its first start.
@@ -41,7 +56,8 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes files oldest first, a batch at a time."""
         if self.files_per_batch is None:
-            return spark.readStream
+            most_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+            return spark.readStream.option("maxBytesPerTrigger", most_bytes)
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
     def settings(self) -> dict[str, str]:
@@ -59,13 +75,30 @@ class Pace:
 DRAIN = Pace()
 
 
+def _require_no_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise LateFileError(
+                f"batch {progress.batchId} left out rows from before "
+                f"{progress.eventTime['watermark']}, whose file landed out of order. To count "
+                "them, run again into a new output with more slack; a restart goes on without them"
+            )
+
+
 class StreamJob:
-    """The queries of one job, started together and waited for together."""
+    """The queries of one job, started together and waited for together.
 
-    def __init__(self, spark: SparkSession, output: str, pace: Pace) -> None:
+    With ``large_state`` they keep their state in RocksDB instead of on the executors' heaps.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, pace: Pace, large_state: bool = False
+    ) -> None:
         self._spark = spark
         self._output = output
         self._pace = pace
+        self._settings = pace.settings() | (_DISK_STATE_SETTINGS if large_state else {})
+        self._next_steps: list[Callable[[], None]] = []
         self.queries: list[StreamingQuery] = []
 
     def follow(self, folder: str, table: str) -> DataFrame:
@@ -88,24 +121,43 @@ class StreamJob:
         """Pass each batch with its number to ``handle``, which must be safe to repeat."""
         self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
 
+    def then(self, start: Callable[[], None]) -> None:
+        """Have ``start`` add a query that follows the output of the present ones.
+
+        In a job that ends when it has caught up, ``wait`` does that once they have ended.
+        """
+        if self._pace.interval is None:
+            self._next_steps.append(start)
+        else:
+            start()
+
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until all queries have ended. If one fails, stop the others and raise its error.
+
+        A watermark that drops rows counts as a failure.
+        """
         try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            while True:
+                ended = [query.awaitTermination(_POLL_SECONDS) for query in self.queries]
+                for query in self.queries:
+                    _require_no_dropped_rows(query)
+                if all(ended):
+                    if not self._next_steps:
+                        return
+                    self._next_steps.pop(0)()
         finally:
             self.stop()
 
     def stop(self) -> None:
         """Stop all queries; their checkpoints let a later start go on from here."""
+        self._next_steps.clear()
         for query in self.queries:
             query.stop()
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         checkpoint = child(self._output, CHECKPOINTS, name)
         try:
-            with scoped_settings(self._spark, self._pace.settings()):
+            with scoped_settings(self._spark, self._settings):
                 query = self._pace.triggered(writer).start(checkpointLocation=checkpoint)
         except Exception:
             self.stop()

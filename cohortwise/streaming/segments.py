@@ -1,6 +1,11 @@
-"""Live user segments: scoring, adapting the model, and each segment's daily click-through rate."""
+"""Live user segments: scoring, adapting the model, and each segment's daily click-through rate.
 
-from functools import partial
+A batch costs about what it holds, however long the history is. Scoring is two queries in a row. The
+first matches clicks with displays and hands on what each user gained. The second adds that up in
+keyed state, and so sees only the users who changed.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +14,7 @@ from cohortwise.errors import InvalidInputError, MissingInputError
 from cohortwise.functions.times import utc_date
 from cohortwise.operators import ads, kmeans
 from cohortwise.operators.frames import cached
-from cohortwise.operators.joins import within_key_range
-from cohortwise.operators.kmeans import Fit
+from cohortwise.operators.kmeans import Fit, TrainingSet
 from cohortwise.operators.model import ClusterModel, FeatureSpace
 from cohortwise.operators.segments import display_segments, totals_by_segment
 from cohortwise.operators.users import USER_FEATURES, USER_FEATURES_SCHEMA, with_display_rate
@@ -22,14 +26,17 @@ from cohortwise.sources.models import (
     user_centres_table,
 )
 from cohortwise.sources.numbered import finished_numbers, numbered_path, read_numbered
+from cohortwise.sources.sorted import key_ranges, read_near, write_sorted
 from cohortwise.sources.versioned import VersionedTable
-from cohortwise.storage import child, finished_at, materialize
+from cohortwise.storage import child, finished_at, make_folder, scratch_folder
 from cohortwise.streaming import activity
-from cohortwise.streaming.runner import DRAIN, Pace, StreamJob
-from cohortwise.streaming.sinks import add_to_totals
+from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
+from cohortwise.streaming.sinks import BATCH, add_to_totals, hand_on, upsert_into
 
 USERS = "users"
 LEDGER = "ledger"
+INCREMENTS = "increments"
+POINTS = "points"
 MODELS = "models"
 VERSION = "version"
 SEGMENT_CTR = "segment_ctr"
@@ -37,6 +44,8 @@ SEGMENT_CTR = "segment_ctr"
 # Few iterations per batch keep successive versions close, so users do not jump between segments.
 ITERATIONS_PER_BATCH = 2
 
+_COUNTS = ("total_ads_seen", "total_clicks")
+
 
 def users_table(spark: SparkSession, output: str) -> VersionedTable:
     """Each user's display-based features, and their segment as of their last activity."""
@@ -51,37 +60,47 @@ def _load_display_model(spark: SparkSession, path: str) -> ClusterModel:
     return model
 
 
-def _follow_activity(job: StreamJob, displays: str, clicks: str) -> DataFrame:
-    logs = job.follow(displays, "ad_displays"), job.follow(clicks, "ad_clicks")
-    return activity.activity_events(*logs)
-
-
-class _LiveUsers:
-    """Adds batches of activity to the table of users."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = users_table(spark, output)
-        self._ledger = child(output, LEDGER)
-
-    def add(self, events: DataFrame, batch: int, model: ClusterModel) -> None:
-        """Update the features and the segment of every user whom the batch concerns."""
+def _follow_increments(
+    spark: SparkSession,
+    logs: tuple[str, str],
+    output: str,
+    pace: Pace,
+    consume: Callable[[StreamJob, DataFrame], None],
+) -> StreamJob:
+    """Start a job that turns the two logs into a stream of users' increments for ``consume``."""
+    job = StreamJob(spark, output, pace, large_state=True)
+    events = activity.activity_events(*map(job.follow, logs, ("ad_displays", "ad_clicks")))
+    ledger, folder = activity.Ledger(spark, child(output, LEDGER)), child(output, INCREMENTS)
+    make_folder(spark, folder)
+
+    def match(batch_events: DataFrame, batch: int) -> None:
+        ledger.record(batch_events, batch)
+        gains = ledger.user_increments(batch)
+        if pace.files_per_batch:
+            gains = gains.repartition(pace.files_per_batch, "uuid")
+        hand_on(gains, numbered_path(child(output, CHECKPOINTS, INCREMENTS), BATCH, batch), folder)
+
+    job.for_each_batch(events, LEDGER, match)
+    increments = pace.reader(spark).schema(activity.INCREMENTS_SCHEMA).parquet(folder)
+    job.then(lambda: consume(job, increments))
+    return job
 
-        def score(totals: DataFrame) -> DataFrame:
-            return model.assign(with_display_rate(totals))
 
-        activity.record_batch(events, self._ledger, batch)
-        increments = activity.user_increments(events.sparkSession, self._ledger, batch)
-        add_to_totals(self.table, increments, batch, score)
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("uuid").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
 def start_scoring(
     spark: SparkSession, displays: str, clicks: str, model: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Keep each user's features and segment current with a saved model. Late rows count."""
-    job, centres = StreamJob(spark, output, pace), _load_display_model(spark, model)
-    events = _follow_activity(job, displays, clicks)
-    job.for_each_batch(events, USERS, partial(_LiveUsers(spark, output).add, model=centres))
-    return job
+    centres = _load_display_model(spark, model)
+
+    def score(job: StreamJob, increments: DataFrame) -> None:
+        scored = centres.assign(with_display_rate(_add_up(increments)))
+        job.for_each_batch(scored, USERS, upsert_into(users_table(spark, output)), "update")
+
+    return _follow_increments(spark, (displays, clicks), output, pace, score)
 
 
 def model_path(output: str, version: int) -> str:
@@ -108,30 +127,52 @@ def model_history(spark: SparkSession, output: str) -> DataFrame:
     return history.select(VERSION, "prediction", *USER_CENTRE_COLUMNS, "num_users", "cost")
 
 
+def _moved_points(points: DataFrame, totals: DataFrame, gains: DataFrame) -> DataFrame:
+    """The number of users at each pair of counts, after some have left theirs for new ones."""
+    undone = gains.withColumns({name: -F.col(name) for name in _COUNTS})
+    before = _add_up(totals.unionByName(undone)).filter(F.col("total_ads_seen") > 0)
+    moves = totals.select(*_COUNTS, F.lit(1)).union(before.select(*_COUNTS, F.lit(-1)))
+    weights = points.union(moves).groupBy(*_COUNTS).agg(F.sum("weight").alias("weight"))
+    return weights.filter(F.col("weight") > 0)
+
+
 def start_model_refresh(
     spark: SparkSession, displays: str, clicks: str, model: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Score users live while the model's centres adapt to them, saving a version per batch.
 
     A batch's users are scored with the newest version. The centres then take a few k-means steps
-    over every user's current features, each user counting once, and keep their numbers.
+    over every user's current features, each user counting once, and keep their numbers. The steps
+    run on a table of how many users have each pair of counts, which every batch adjusts.
     """
-    job, users = StreamJob(spark, output, pace), _LiveUsers(spark, output)
+    users = users_table(spark, output)
+    points_schema = "total_ads_seen bigint, total_clicks bigint, weight bigint"
+    points = VersionedTable(spark, child(output, POINTS), points_schema, _COUNTS)
     if not saved_versions(spark, output):
         first = Fit(_load_display_model(spark, model), {})
         write_parquet(user_centres_table(spark, first), model_path(output, 0))
 
-    def refresh(events: DataFrame, batch: int) -> None:
-        if finished_at(spark, model_path(output, batch + 1)):
-            return
-        current = load_model(spark, model_path(output, batch))
-        users.add(events, batch, current)
-        with kmeans.training_set(users.table.read(), current.space) as data:
-            fit = kmeans.refine(data, current, ITERATIONS_PER_BATCH)
+    def refresh(changes: DataFrame, batch: int) -> None:
+        with cached(changes):
+            # Even a batch whose results are all there has to pass through the aggregation's state.
+            changes.count()
+            if finished_at(spark, model_path(output, batch + 1)):
+                return
+            current = load_model(spark, model_path(output, batch))
+            totals, gains = changes.filter("is_total"), changes.filter("NOT is_total")
+            users.upsert(current.assign(with_display_rate(totals)), batch)
+            points.replace(_moved_points(points.read(before=batch), totals, gains), batch)
+        weighted = with_display_rate(points.read())
+        data = TrainingSet(weighted, current.space, weighted.count())
+        fit = kmeans.refine(data, current, ITERATIONS_PER_BATCH)
         write_parquet(user_centres_table(spark, fit), model_path(output, batch + 1))
 
-    job.for_each_batch(_follow_activity(job, displays, clicks), MODELS, refresh)
-    return job
+    def follow(job: StreamJob, increments: DataFrame) -> None:
+        totals = _add_up(increments).withColumn("is_total", F.lit(True))
+        changes = totals.unionByName(increments.withColumn("is_total", F.lit(False)))
+        job.for_each_batch(changes, MODELS, refresh, "update")
+
+    return _follow_increments(spark, (displays, clicks), output, pace, follow)
 
 
 def segment_ctr_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -146,18 +187,21 @@ def start_segment_ctr(
     """Track each stored segment's CTR in percent per UTC day as impressions stream in.
 
     ``displays`` and ``segments`` are Parquet tables that stand still. They are joined once at the
-    start, not again for every batch.
+    start and stored in bands of display ids, of which each batch reads those that it touches.
     """
     job = StreamJob(spark, output, pace)
     shown = read_parquet(spark, displays, "display log")
     labels = read_parquet(spark, segments, "segment table")
-    in_order = display_segments(shown, labels).sortWithinPartitions("display_id")
-    audience, table = materialize(in_order, "display-segments"), segment_ctr_table(spark, output)
+    audience = display_segments(shown, labels)
+    stored = child(scratch_folder(spark, "display-segments"), "table")
+    write_sorted(audience, "display_id", stored)
+    table = segment_ctr_table(spark, output)
 
     def update(impressions: DataFrame, batch: int) -> None:
         per_display = impressions.groupBy("display_id", "event_date").agg(*ads.count_impressions())
         with cached(per_display) as counts:
-            nearby = within_key_range(audience, counts, "display_id")
+            ranges = key_ranges(counts, "display_id")
+            nearby = read_near(spark, [stored], audience.schema.toDDL(), "display_id", ranges)
             increments = totals_by_segment(counts, nearby, "event_date")
             add_to_totals(table, increments, batch, ads.with_ctr_percent)
 

@@ -9,6 +9,7 @@ from cohortwise.operators.frames import cached
 from cohortwise.sources.files import write_parquet
 from cohortwise.sources.numbered import numbered_path
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.storage import child, finished_at, hadoop_path, list_names
 
 BATCH = "batch"
 
@@ -18,6 +19,22 @@ def append_batches_to(table: str) -> Callable[[DataFrame, int], None]:
     return lambda rows, batch: write_parquet(rows, numbered_path(table, BATCH, batch))
 
 
+def hand_on(rows: DataFrame, staging: str, folder: str) -> None:
+    """Add rows exactly once to a folder that another query follows.
+
+    They are written to ``staging``, which belongs to one batch, and then moved over file by file. A
+    repeat finds them written and only moves what is left.
+    """
+    spark = rows.sparkSession
+    if not finished_at(spark, staging):
+        write_parquet(rows, staging)
+    system, target = hadoop_path(spark, folder)
+    for name in list_names(spark, staging):
+        _, file = hadoop_path(spark, child(staging, name))
+        if name.startswith("part-") and not system.rename(file, target):
+            raise OSError(f"could not move {name} from {staging} to {folder}")
+
+
 def upsert_into(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """A batch handler for the changed rows of a streaming aggregation in update mode."""
 

@@ -11,6 +11,7 @@ from cohortwise.operators.ads import AD_STATS_SCHEMA
 from cohortwise.plans import landing_sql
 from cohortwise.plans.ads import merge_daily_ad_stats
 from cohortwise.plans.ads_sql import MERGE_DAILY_AD_STATS
+from cohortwise.plans.logs import preview_displays
 from cohortwise.sources.files import read_export
 from tests.support.duck import assert_matches_sql
 from tests.support.files import csv_records, text_lines, write_text_files
@@ -83,6 +84,22 @@ def test_stored_totals_catch_up_with_a_warehouse_that_grew(spark, awkward, tmp_p
         assert_matches_sql(totals, warehouse, MERGE_DAILY_AD_STATS)
 
 
+def test_stored_totals_follow_a_day_that_grows_and_a_closed_one_too(spark, tmp_path, caplog):
+    rows, totals = [], str(tmp_path / "totals")
+    for step, arrivals in enumerate([[0, 130], [140], [150, 2_000], [10]]):
+        rows += [(1, minute % 20, 1, at(0), at(minute)) for minute in arrivals]
+        warehouse = write_warehouse(tmp_path / str(step), {"ad_clicks": rows})
+        merge_daily_ad_stats(spark, warehouse, totals)
+        assert_matches_sql(ads.ad_totals(spark, totals).read(), warehouse, MERGE_DAILY_AD_STATS)
+        assert ("counting those days again" in caplog.text) == (step == 3)
+
+
+def test_the_preview_reports_the_columns_and_their_types(spark, awkward, caplog):
+    with caplog.at_level(logging.INFO, "cohortwise"):
+        preview_displays(spark, awkward)
+    assert "display_id bigint, uuid string, event_at timestamp, arrived_at timestamp" in caplog.text
+
+
 def test_landing_check_on_raw_files(spark, awkward, landed, caplog):
     files = landing.check_landing(spark, landed)
     assert_matches_sql(files, awkward, landing_sql.LANDING_FILE_CHECK)

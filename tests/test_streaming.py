@@ -2,20 +2,20 @@
 
 import json
 import os
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from cohortwise.errors import MissingInputError
-from cohortwise.operators import joins
+from cohortwise.errors import InvalidInputError, LateFileError, MissingInputError
 from cohortwise.operators.users import USER_FEATURES
 from cohortwise.plans import ads_sql, review_lines_sql, user_model_sql
 from cohortwise.session import scoped_settings
 from cohortwise.sources import versioned
 from cohortwise.sources.models import load_model
 from cohortwise.sources.tables import table_path
-from cohortwise.streaming import activity, ads, reviews, segments
+from cohortwise.streaming import activity, ads, reviews, runner, segments
 from cohortwise.streaming.runner import CHECKPOINTS, Pace
 from tests.support import brute_force
 from tests.support.duck import assert_matches_sql, run_sql
@@ -55,6 +55,14 @@ class Folders:
             write_rows(file, table, rows)
             os.utime(file, (start.timestamp(), start.timestamp()))
 
+    def land_click(self, number, instant):
+        """Add a file with one display and a file with its click, both on time."""
+        rows = {"ad_displays": (number, "ab"), "ad_clicks": (number, 1, 1)}
+        for table, row in rows.items():
+            file = self._root / table / f"{number}.parquet"
+            write_rows(file, table, [(*row, instant, instant)])
+            os.utime(file, (at(number).timestamp(),) * 2)
+
     def forget_commit(self, batch):
         """Make it look as if the job had died after writing a batch but before recording that."""
         for commits in Path(self.output, CHECKPOINTS).glob("*/commits"):
@@ -110,14 +118,10 @@ def test_deduplication(spark, awkward, folders):
     assert_untimely_rows_set_aside(spark, awkward, folders)
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_attribution(spark, awkward, folders, monkeypatch, salted):
-    if salted:
-        monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
-        monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+@pytest.mark.parametrize("salts", [1, ads.DISPLAY_SALTS])
+def test_attribution(spark, awkward, folders, salts):
     paths = folders.displays, folders.clicks, folders.output
-    folders.run_with_restarts(lambda: ads.start_attribution(spark, *paths))
+    folders.run_with_restarts(lambda: ads.start_attribution(spark, *paths, salts=salts))
     pairs = f"""
     SELECT display_id, ad_id, uuid, shown.event_at AS shown_at, click.event_at AS clicked_at
     FROM (FROM ad_clicks WHERE clicked = 1 AND {ON_TIME}) AS click
@@ -125,7 +129,59 @@ def test_attribution(spark, awkward, folders, monkeypatch, salted):
     WHERE clicked_at BETWEEN shown_at AND shown_at + INTERVAL 1 HOUR
     """
     assert_matches_sql(ads.read_attributed(spark, folders.output), awkward, pairs)
-    assert Path(folders.output, ads.HOT_DISPLAYS).exists() == salted
+    with pytest.raises(InvalidInputError, match="first start"):
+        ads.start_attribution(spark, *paths, salts=salts + 1)
+
+
+def timely_jobs(spark, folders, pace):
+    """The three jobs that use on-time rows, each as a function that starts it."""
+    clicks, (one, two, three) = folders.clicks, (f"{folders.output}/{n}" for n in range(3))
+    return [
+        lambda: ads.start_ctr_monitor(spark, clicks, one, pace),
+        lambda: ads.start_deduplication(spark, clicks, two, pace),
+        lambda: ads.start_attribution(spark, folders.displays, clicks, three, pace),
+    ]
+
+
+def test_rows_from_before_1970_count_and_a_backlog_is_cut_up(spark, folders, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    for number, minutes in enumerate([-10**6, 0, 10**6]):
+        folders.land_click(number, epoch + timedelta(minutes=minutes))
+    for job in [start() for start in timely_jobs(spark, folders, Pace())]:
+        job.wait()
+        assert len(job.queries[0].recentProgress) == 3
+    assert ads.hourly_ctr_table(spark, f"{folders.output}/0").read().count() == 3
+    assert ads.read_processed(spark, f"{folders.output}/1").count() == 3
+    assert ads.read_attributed(spark, f"{folders.output}/2").count() == 3
+    assert "rocksdbPutCount" in job.queries[0].lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_file_that_lands_days_late_is_counted_or_stops_the_job(spark, folders):
+    for number, minutes in enumerate([9_000, 9_001, 0]):
+        folders.land_click(number, at(minutes))
+    monitor, *others = (start() for start in timely_jobs(spark, folders, Pace(files_per_batch=1)))
+    monitor.wait()
+    hours = ads.hourly_ctr_table(spark, f"{folders.output}/0").read().collect()
+    assert sum(hour.total_views for hour in hours) == 3
+    for job in others:
+        with pytest.raises(LateFileError, match="batch 2"):
+            job.wait()
+
+
+def test_any_display_is_spread_over_tasks_without_being_known_as_hot(spark):
+    times = "timestamp_seconds(1e9) AS event_at", "timestamp_seconds(1e9) AS arrived_at"
+    display = spark.range(1).selectExpr("7 AS display_id", "'ab' AS uuid", *times)
+    flood = spark.range(0, 6_400, 1, 64).selectExpr("7 display_id", "1 ad_id", "1 clicked", *times)
+    as_in_a_stream = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with scoped_settings(spark, as_in_a_stream):
+        tasks = ads.timely_attribution(display, flood).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 6_400
+    assert len(set(tasks)) > 2
 
 
 def test_state_is_cleared_as_time_passes(spark, folders):
@@ -166,6 +222,29 @@ def test_a_long_run_clears_away_its_superseded_tables(spark, awkward, folders, m
     assert_matches_sql(table.read(), awkward, LIVE_USERS)
 
 
+def test_the_ledger_clears_away_the_parts_that_it_has_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "FOLD", 2)
+    ledger = activity.Ledger(spark, str(tmp_path))
+    for batch, user in enumerate(["'ab'", *["string(NULL)"] * 5]):
+        ledger.record(spark.range(1).selectExpr("id AS display_id", f"{user} AS uuid"), batch)
+    assert ledger.user_increments(5).collect() == [("ab", 0, 1)]
+    spans = sorted(folder.name.removeprefix("batches-") for folder in tmp_path.iterdir())
+    assert spans == ["0-to-3", "4-to-4", "4-to-5", "5-to-5"]
+
+
+def test_live_scoring_runs_its_two_queries_side_by_side(spark, awkward, folders):
+    for number in range(len(DELIVERIES)):
+        folders.land(number)
+    paths = folders.displays, folders.clicks, table_path(awkward, "prior_centres"), folders.output
+    job = segments.start_scoring(spark, *paths, Pace(interval="1 second"))
+    try:
+        for query in job.queries:
+            query.processAllAvailable()
+    finally:
+        job.stop()
+    assert_matches_sql(segments.users_table(spark, folders.output).read(), awkward, LIVE_USERS)
+
+
 def test_model_refresh_takes_k_means_steps_over_all_users(spark, awkward, folders):
     paths = folders.displays, folders.clicks, table_path(awkward, "prior_centres"), folders.output
     folders.run_with_restarts(lambda: segments.start_model_refresh(spark, *paths))
