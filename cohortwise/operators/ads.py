@@ -14,6 +14,8 @@ MIN_VIEWS = 10
 TOTALS_SCHEMA = "total_views bigint, total_clicks bigint, ctr double"
 AD_STATS_SCHEMA = f"ad_id bigint, {TOTALS_SCHEMA}"
 
+_BANDS_PER_PIECE = 100_000
+
 
 def count_impressions() -> list[Column]:
     """Aggregates over impressions: a view is a row whose ``clicked`` flag is known."""
@@ -141,11 +143,17 @@ def threshold_sweep(stats: DataFrame, step: int = 10) -> DataFrame:
         F.least("band", whole_quotient(mean_views, step)).alias("last_band"),
         *[F.sum(name).over(downwards).alias(name) for name in figures],
     )
-    # A band's totals also hold for the empty bands right below it.
-    thresholds = F.sequence(F.col("first_band") * step, F.col("last_band") * step, F.lit(step))
-    return running.filter(F.col("first_band") <= F.col("last_band")).select(
-        F.explode(thresholds).alias("min_views"), *figures, _overall_ctr()
+    # A band's totals also hold for the empty bands right below it, which may be very many. So the
+    # window's one task only lists pieces of them, and other tasks list the thresholds.
+    pieces = running.filter(F.col("first_band") <= F.col("last_band")).withColumn(
+        "first_band", F.explode(F.sequence("first_band", "last_band", F.lit(_BANDS_PER_PIECE)))
+    )
+    last_in_piece = F.least("last_band", F.col("first_band") + _BANDS_PER_PIECE - 1)
+    tasks = stats.sparkSession.sparkContext.defaultParallelism
+    bands = pieces.repartition(tasks, "first_band").withColumn(
+        "band", F.explode(F.sequence("first_band", last_in_piece))
     )
+    return bands.select((F.col("band") * step).alias("min_views"), *figures, _overall_ctr())
 
 
 def merge_ad_stats(stored: DataFrame, delivery: DataFrame) -> DataFrame:

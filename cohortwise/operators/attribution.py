@@ -7,12 +7,10 @@ credits both; ``audit_logs`` shows how much of that a delivery holds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions import hyperloglog
 from cohortwise.functions.numbers import sum_or_zero
 from cohortwise.operators.joins import balanced_join
 
-# 2^14 HyperLogLog registers: a standard error near 0.8%, and close to exact for small audiences.
-REACH_PRECISION = 14
-
 
 def clicked_only(clicks: DataFrame) -> DataFrame:
     """The impressions that were clicked; flags other than 1 are not clicks."""
@@ -34,17 +32,22 @@ def attribute_clicks(displays: DataFrame, clicks: DataFrame) -> DataFrame:
 def estimate_reach(displays: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per ad: exact impressions by known users, estimated distinct users, and their ratio.
 
-    Each task sends one bounded sketch per ad instead of the ad's users.
+    The HyperLogLog registers in use are plain rows, so a small audience takes a few of them and
+    the largest a fixed number. Unlike sketch objects, rows are aggregated in memory that Spark
+    manages and can spill, and a dominant ad's registers are spread over all tasks.
     """
     viewers = displays.filter(F.col("uuid").isNotNull()).select(
         "display_id", F.xxhash64("uuid").alias("viewer")
     )
     shown = clicks.filter(F.col("ad_id").isNotNull()).select("display_id", "ad_id")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("viewer", REACH_PRECISION))
+    viewer, impressions = F.col("viewer"), F.sum("impressions")
+    reach = F.least(hyperloglog.estimate(F.col("rank")), impressions)
     return (
         balanced_join(shown, viewers, "display_id")
+        .groupBy("ad_id", hyperloglog.register(viewer))
+        .agg(F.count("*").alias("impressions"), F.max(hyperloglog.rank(viewer)).alias("rank"))
         .groupBy("ad_id")
-        .agg(F.count("*").alias("impressions"), F.least(estimate, F.count("*")).alias("reach"))
+        .agg(impressions.alias("impressions"), reach.alias("reach"))
         .withColumn("frequency", F.col("impressions") / F.col("reach"))
     )
 

@@ -87,10 +87,15 @@ def _fields(line: str) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """``(file_name, header_id, header)``: the first line of every file."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header")
-    )
-    return with_true_size(headers, "csv-headers")
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
+    return with_true_size(_with_header(firsts, lines), "csv-headers")
+
+
+def _with_header(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch each ``header_id``'s text. Aggregating the text instead would sort all lines."""
+    texts = lines.select(F.col("line_id").alias("header_id"), F.col("line").alias("header"))
+    found = texts.join(with_true_size(files, "csv-files"), "header_id")
+    return found.select(*files.columns, "header")
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame, *details: Column) -> DataFrame:
@@ -175,19 +180,17 @@ def check_files(lines: DataFrame) -> DataFrame:
     Lines are counted by their number of fields, so one pass finds the header and its equals.
     """
     by_width = lines.groupBy("file_name", F.size(_fields("line"))).agg(
-        F.count("*").alias("lines"),
-        F.min("line_id").alias("first_id"),
-        F.min_by("line", "line_id").alias("first_line"),
+        F.count("*").alias("lines"), F.min("line_id").alias("first_id")
     )
     files = by_width.groupBy("file_name").agg(
-        F.min_by("first_line", "first_id").alias("header"),
+        F.min("first_id").alias("header_id"),
         (F.sum("lines") - 1).alias("data_lines"),
         (F.sum("lines") - F.min_by("lines", "first_id")).alias("ragged_lines"),
     )
     known_feed = F.coalesce(*[F.when(feed.owns_file(), feed.prefix) for feed in LOG_FEEDS])
     by_feed = [F.when(feed.owns_file(), feed.missing_columns()) for feed in LOG_FEEDS]
     missing = F.coalesce(*by_feed, F.lit(""))
-    return files.select(
+    return _with_header(files, lines).select(
         "file_name",
         F.coalesce(known_feed, F.lit("other")).alias("feed"),
         missing.alias("missing_columns"),

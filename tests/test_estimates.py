@@ -37,11 +37,13 @@ def test_reach_is_close_to_the_distinct_users(spark, warehouse):
         assert row.frequency == row.impressions / row.reach
 
 
-def test_reach_of_audiences_larger_than_the_sketch(spark):
-    displays = spark.range(300_000).selectExpr("id AS display_id", "string(id % 100000) AS uuid")
+@pytest.mark.parametrize("audience", [20_000, 50_000, 150_000])
+def test_reach_of_audiences_larger_than_the_sketch(spark, audience):
+    user = f"string(id % {2 * audience}) AS uuid"
+    displays = spark.range(300_000).selectExpr("id AS display_id", user)
     clicks = displays.selectExpr("display_id", "display_id % 2 AS ad_id")
     reaches = [row.reach for row in estimate_reach(displays, clicks).collect()]
-    assert reaches == pytest.approx([50_000, 50_000], rel=0.03)
+    assert reaches == pytest.approx([audience, audience], rel=0.03)
 
 
 def test_median_price_estimate(spark, warehouse):

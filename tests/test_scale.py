@@ -3,14 +3,17 @@
 import random
 import statistics
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortwise.errors import ConfigurationError
 from cohortwise.operators import csv_lines, joins, sizing
+from cohortwise.operators.ads import threshold_sweep
 from cohortwise.operators.frames import small_frame
 from cohortwise.operators.quantiles import lower_median
-from cohortwise.plans import ads, clusters, landing, review_lines, reviews, segments, words
+from cohortwise.plans import ads, clusters, landing, logs, review_lines, reviews, segments, words
 from cohortwise.plans.landing_sql import CSV_SCAN_CLICKS, CSV_SCAN_HEAD
 from cohortwise.plans.review_lines_sql import JSONL_INFER_SCHEMA
 from cohortwise.plans.reviews_sql import AUTHOR_ACTIVITY
@@ -121,3 +124,27 @@ def test_words_are_counted_without_sorting_them(spark, generated, plan_of):
 
 def test_each_json_line_is_parsed_once(spark, generated, plan_of):
     assert plan_of(review_lines.jsonl_scan_reviews(spark, generated)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("operator", [csv_lines.file_headers, csv_lines.check_files])
+def test_headers_are_found_without_sorting_lines(spark, generated, plan_of, operator):
+    assert "Sort" not in plan_of(operator(read_table(spark, generated, "ad_csv_lines")))
+
+
+def test_reach_is_aggregated_in_memory_that_can_spill(spark, generated, plan_of):
+    plan = plan_of(logs.ad_reach_approx(spark, generated))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_a_long_sweep_is_spread_over_tasks(spark):
+    stats = small_frame(spark, [(3 * 10**7, 5)], "total_views bigint, total_clicks bigint")
+    sweep = threshold_sweep(stats)
+    count, total = sweep.agg(F.count("*"), F.sum("min_views")).first()
+    assert (count, total) == (3_000_001, sum(range(0, 30_000_001, 10)))
+    assert largest_task_share(sweep) <= 2 / spark.sparkContext.defaultParallelism + 0.1
+
+
+def test_shared_storage_is_needed_for_small_tables_as_for_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "shared_root", Mock(side_effect=ConfigurationError))
+    with pytest.raises(ConfigurationError):
+        sizing.with_true_size(spark.range(1), "tiny")
