@@ -111,14 +111,14 @@ def display_segments(displays: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_segment(counts: DataFrame, audience: DataFrame, by: str) -> DataFrame:
+def totals_by_segment(counts: DataFrame, audience: DataFrame, *by: str) -> DataFrame:
     """Move views and clicks from ``(display_id, by)`` to ``(by, prediction)``.
 
     ``audience`` is the result of ``display_segments``.
     """
     weighted = {name: F.col(name) * F.col("copies") for name in ("total_views", "total_clicks")}
     pairs = balanced_join(counts, audience, "display_id").withColumns(weighted)
-    return pairs.groupBy(by, "prediction").agg(*ads.add_up_totals())
+    return pairs.groupBy(*by, "prediction").agg(*ads.add_up_totals())
 
 
 def top_ads_per_segment(

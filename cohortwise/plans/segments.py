@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.jobs import segments as segment_jobs
 from cohortwise.jobs.users import FEATURES, SUMMARY
-from cohortwise.operators import segments
+from cohortwise.operators import segments, targeting
 from cohortwise.operators.users import features_by_display
 from cohortwise.sources.files import read_export, write_csv, write_parquet
 from cohortwise.sources.tables import read_ad_logs, read_table, table_path
@@ -66,6 +66,11 @@ def top_ads_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.top_ads_per_segment(*read_ad_logs(spark, data_dir), _stored(spark, data_dir))
 
 
+def segment_targeting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether picking ads by segment would have won more clicks on the newest day."""
+    return targeting.backtest(*read_ad_logs(spark, data_dir), _stored(spark, data_dir))
+
+
 def best_segment_audience(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -78,3 +78,32 @@ FROM (SELECT prediction, ad_id, count(clicked) AS total_views, sum(clicked)::BIG
       GROUP BY ALL HAVING total_views >= 10)
 QUALIFY place <= 10
 """
+
+SEGMENT_TARGETING_BACKTEST = """
+WITH pairs AS (
+    SELECT display_id, ad_id, clicked, prediction,
+           floor(epoch(ad_clicks.arrived_at) / 86400)
+               = (SELECT floor(epoch(max(arrived_at)) / 86400) FROM ad_clicks) AS is_test
+    FROM ad_clicks JOIN ad_displays USING (display_id) JOIN prior_segments USING (uuid)
+    WHERE ad_id IS NOT NULL AND clicked IS NOT NULL AND prediction IS NOT NULL
+), overall AS (
+    SELECT ad_id, sum(clicked) / count(*) AS overall_rate
+    FROM pairs WHERE NOT is_test GROUP BY ALL HAVING count(*) >= 10
+), own AS (
+    SELECT ad_id, prediction, sum(clicked) / count(*) AS own_rate
+    FROM pairs WHERE NOT is_test GROUP BY ALL HAVING count(*) >= 10
+), rated AS (
+    SELECT *, unnest(['overall', 'segment']) AS policy,
+           unnest([overall_rate, coalesce(own_rate, overall_rate)]) AS rate
+    FROM pairs LEFT JOIN overall USING (ad_id) LEFT JOIN own USING (ad_id, prediction) WHERE is_test
+), judged AS (
+    SELECT *, 1 = rank() OVER (PARTITION BY policy, display_id, prediction
+                               ORDER BY rate DESC NULLS LAST, ad_id) AS picked
+    FROM rated
+)
+SELECT prediction, policy, count(DISTINCT display_id) AS num_displays,
+       count(*) FILTER (picked) AS total_views,
+       (sum(clicked) FILTER (picked))::BIGINT AS total_clicks,
+       total_clicks / total_views AS ctr, avg(clicked) AS baseline_ctr
+FROM judged GROUP BY prediction, policy
+"""
