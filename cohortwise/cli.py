@@ -59,9 +59,12 @@ JOBS = {
     "segment-review-lines": reviews.segment_review_lines,
     "compare-review-models": reviews.compare_review_models,
     "label-reviews": reviews.label_new_reviews,
+    "load-uploads": explorer.load_uploads,
+    "open-profiles": explorer.open_profile_report,
     "describe-clusters": explorer.describe_clusters,
     "search-reviews": explorer.search_reviews,
     "export-cluster": explorer.export_cluster,
+    "list-expired": overviews.list_expired,
 }
 
 STREAMS = {
@@ -81,7 +84,7 @@ SHOWN_WIDTH = 80
 
 
 def _add_pace_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--files-per-batch", type=int, help="default: all new files")
+    parser.add_argument("--files-per-batch", type=int, help="default: 16 MB for each core")
     parser.add_argument("--interval", help='such as "1 minute"; default: end when caught up')
     parser.add_argument("--partitions", type=int, help="default: spark.sql.shuffle.partitions")
 
@@ -117,7 +120,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif default is parameter.empty:
-        parser.add_argument(flag, type=parse, required=True)
+        count = "+" if typing.get_origin(parameter.annotation) is list else None
+        parser.add_argument(flag, type=parse, nargs=count, required=True)
     else:
         parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 

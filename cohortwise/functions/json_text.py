@@ -1,7 +1,7 @@
-"""Changing one member in the text of a valid JSON object, leaving every other character as it is.
+"""Working on the text of JSON, where a parsed value would lose something.
 
 Writing a parsed object anew would reorder its members, round very long numbers and replace half
-of a surrogate pair by a question mark.
+of a surrogate pair by a question mark. So a member is changed in place.
 """
 
 import json
@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 MAX_DEPTH = 12
 
+# The sizes at which Spark's JSON parser gives up: characters, and levels of nesting.
+LONGEST_STRING = 20_000_000
+LONGEST_NAME = 50_000
+LONGEST_NUMBER = 1_000
+DEEPEST_NESTING = 1_000
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -43,5 +49,50 @@ def append_member(record: Column, name: str, value: Column) -> Column:
     return F.concat(unclosed, separator, member, F.lit("}"))
 
 
+def _respelled(number: Column) -> Column:
+    """A double from Java's exponent form: plain from 0.0001 to below 1e16, else as in 1e-05."""
+    mantissa, exponent = F.substring_index(number, "E", 1), F.substring_index(number, "E", -1)
+    plain = F.regexp_replace(number.try_cast("decimal(38, 21)").cast("string"), r"(?<!\.)0+$", "")
+    two_digits = F.regexp_replace(exponent, r"\b(\d)$", "0$1")
+    scientific = F.concat_ws("e", F.regexp_replace(mantissa, r"\.0$", ""), two_digits)
+    return F.when(exponent.try_cast("int").between(-4, 15), plain).otherwise(scientific)
+
+
+def scalar_text(printed: Column) -> Column:
+    """The names, strings and numbers of an array or object that Spark printed, run together.
+
+    Only what the value says is left: no digits of an escape, and none of an exponent that Spark
+    introduced. Escapes are dropped, as Spark keeps them only for quotes and control characters.
+    """
+
+    def said(token: Column) -> Column:
+        unescaped = F.regexp_replace(token, r"\\u....|\\.", "")
+        number = F.when(token.contains("E"), _respelled(token)).otherwise(token)
+        return F.when(token.startswith('"'), unescaped).otherwise(number)
+
+    tokens = F.regexp_extract_all(printed, F.lit(_STRING + "|[-0-9.E]++"), 0)
+    return F.array_join(F.transform(tokens, said), "")
+
+
+def exceeds_parser_limits(line: Column) -> Column:
+    """Whether a line looks like an object, and has a part that Spark's parser finds too large."""
+
+    def step(depth: Column, bracket: Column) -> Column:
+        change = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth < DEEPEST_NESTING, depth + change).otherwise(depth)
+
+    structure = F.regexp_replace(line, _STRING, "")
+    brackets = F.regexp_extract_all(structure, F.lit(r"[\[\]{}]"), 0)
+    names = F.regexp_extract_all(line, F.lit(rf"({_STRING})\s*+:|{_STRING}"), 1)
+    too_large = (
+        (F.octet_length(line) > LONGEST_STRING)
+        | F.exists(names, lambda name: F.octet_length(name) > LONGEST_NAME)
+        | structure.rlike(f"[-+0-9.eE]{{{LONGEST_NUMBER}}}")
+        | (F.aggregate(brackets, F.lit(0), step) == DEEPEST_NESTING)
+    )
+    is_long = F.octet_length(line) > min(LONGEST_NUMBER, DEEPEST_NESTING)
+    return F.when(is_long & line.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), too_large).otherwise(False)
+
+
 def _number_text(value: Column) -> Column:
     return F.replace(value.cast("string"), F.lit("Infinity"), F.lit("1e999"))

@@ -2,20 +2,29 @@
 
 import logging
 import math
+import posixpath
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.cluster_reports import basic_profiles, rating_distribution
+from cohortwise.errors import InvalidInputError
+from cohortwise.operators.cluster_reports import basic_profiles, rank_profiles, rating_distribution
 from cohortwise.operators.explorer import PAGE_SIZE, filter_options, first_page, search
+from cohortwise.operators.frames import conform, small_frame
 from cohortwise.operators.words import top_words
-from cohortwise.sources.files import write_csv
-from cohortwise.sources.labelled import read_labelled_reviews
-from cohortwise.storage import child, materialize
+from cohortwise.sources.files import write_csv, write_parquet
+from cohortwise.sources.labelled import read_labelled_reviews, read_profile_report
+from cohortwise.storage import child, materialize, require_apart
 
 log = logging.getLogger(__name__)
 
+UPLOADS_SCHEMA = (
+    "upload string, review_id bigint, user_id string, parent_asin string, rating double, "
+    "cluster_id bigint, text string"
+)
+
 
 class Overview(NamedTuple):
     """What a labelled file holds."""
@@ -32,9 +41,39 @@ class SearchResult(NamedTuple):
     top_words: DataFrame | None
 
 
+def load_uploads(spark: SparkSession, uploads: list[str], table: str) -> dict[str, str]:
+    """Replace the explorer's typed table with the reviews of labelled CSV uploads.
+
+    Each upload is read by its own header and named after its file or folder. Columns that it lacks
+    and empty texts become null. One without a cluster column is rejected; the reasons are logged
+    and returned by name.
+    """
+    require_apart(spark, table, uploads)
+    accepted, rejected = [small_frame(spark, [], UPLOADS_SCHEMA)], {}
+    for path in uploads:
+        name = posixpath.basename(path.rstrip("/")).removesuffix(".csv")
+        try:
+            reviews = read_labelled_reviews(spark, path)
+        except InvalidInputError as error:
+            rejected[name] = str(error)
+            log.warning("Rejected the upload %s: %s", name, error)
+        else:
+            accepted.append(conform(reviews.withColumn("upload", F.lit(name)), UPLOADS_SCHEMA))
+    write_parquet(reduce(DataFrame.union, accepted).replace("", None), table)
+    log.info("Loaded %d upload(s) into %s", len(accepted) - 1, table)
+    return rejected
+
+
+def open_profile_report(spark: SparkSession, report: str) -> DataFrame:
+    """Show a stored CSV of cluster profiles, ranked by size. No review file is needed."""
+    return rank_profiles(read_profile_report(spark, report))
+
+
 def describe_clusters(spark: SparkSession, reviews: str) -> Overview:
     """Summarise the clusters of a labelled review file, and list the filters it allows."""
     table = read_labelled_reviews(spark, reviews)
+    if "rating" not in table.columns:
+        log.warning("%s has no rating column, so its clusters have no mean rating", reviews)
     profiles = basic_profiles(table).orderBy(F.desc("size"), "cluster_id")
     return Overview(profiles, filter_options(table))
 

@@ -6,22 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.json_text import append_member
 from cohortwise.operators import json_lines
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import split_paths, write_split
 from cohortwise.sources.lines import read_lines
+from cohortwise.sources.reviews import KIND, NUMBERED, PROBLEMS, RECORDS
 from cohortwise.storage import require_input
 
 log = logging.getLogger(__name__)
 
-KIND = "kind"
-RECORDS = "records"
-PROBLEMS = "problems"
-
 
 class RepairCounts(NamedTuple):
-    """What a repair met. Errors are dropped lines plus prices that could not be cleaned."""
+    """What a repair met. Errors are malformed lines plus prices that could not be cleaned."""
 
     total_lines: int = 0
     written_lines: int = 0
@@ -29,16 +25,24 @@ class RepairCounts(NamedTuple):
     error_count: int = 0
 
 
-def write_repaired(repaired: DataFrame, output: str) -> RepairCounts:
-    """Write the records below ``kind=records`` and the problems below ``kind=problems``."""
+def write_repaired(repaired: DataFrame, output: str, keep_ids: bool = False) -> RepairCounts:
+    """Write the rows of ``repair_prices`` as ``repair_reviews`` describes."""
     details = [name for name in repaired.columns if name not in ("price", "record")]
-    problem = F.when(json_lines.is_problem(), F.to_json(F.struct(*details)))
-    by_kind = F.create_map(F.lit(RECORDS), "record", F.lit(PROBLEMS), problem)
+    kinds = {
+        RECORDS: F.col("record"),
+        PROBLEMS: F.when(json_lines.is_problem(), F.to_json(F.struct(*details))),
+    }
+    if keep_ids:
+        opening = F.format_string('{"line_id":%d,"record":', "line_id")
+        kinds[NUMBERED] = F.concat(opening, "record", F.lit("}"))
+    by_kind = F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))
     tally = Observation()
-    counted = repaired.observe(tally, *json_lines.repair_counts())
+    counted = repaired.observe(tally, *json_lines.repair_counts(), json_lines.too_large_count())
     texts = counted.select(F.explode(by_kind).alias(KIND, "text")).dropna()
     write_split(texts, output, KIND, "text")
-    counts = RepairCounts(**tally.get)
+    found = tally.get
+    json_lines.warn_of_too_large(found.pop(json_lines.TOO_LARGE, 0))
+    counts = RepairCounts(**found)
     log.info("Of %d lines wrote %d, with %d prices cleaned and %d errors", *counts)
     return counts
 
@@ -48,21 +52,18 @@ def repair_reviews(
 ) -> RepairCounts:
     """Rewrite JSON Lines with a numeric ``field``, keeping all other fields, in a single pass.
 
-    Malformed lines are dropped. They, and the records whose value could not be cleaned, are listed
-    in ``output/kind=problems``; the repaired lines are in ``output/kind=records``. ``keep_ids``
-    adds each record's ``line_id`` to it.
+    The repaired lines are in ``output/kind=records``. Lines that are malformed or too large to
+    parse are left out, and are listed in ``output/kind=problems`` with the records whose value
+    could not be cleaned. With ``keep_ids``, ``output/kind=numbered`` also has each record beside
+    the id of its line.
     """
     raw = spread_small(read_lines(spark, lines, "JSON Lines input"), "line_id")
-    repaired = json_lines.repair_prices(raw, field)
-    if keep_ids:
-        tagged = append_member(F.col("record"), "line_id", F.col("line_id"))
-        repaired = repaired.withColumn("record", tagged)
-    return write_repaired(repaired, output)
+    return write_repaired(json_lines.repair_prices(raw, field), output, keep_ids)
 
 
 def read_repaired_reviews(spark: SparkSession, output: str) -> DataFrame:
     """The records that ``repair_reviews`` wrote with ``keep_ids``, as typed reviews."""
     require_input(spark, output, "repaired reviews")
-    records = split_paths(spark, output, KIND, RECORDS)
-    members = spark.read.json(records, json_lines.REVIEW_MEMBERS_SCHEMA)
-    return json_lines.type_review_members(members)
+    schema = f"line_id bigint, record struct<{json_lines.REVIEW_MEMBERS_SCHEMA}>"
+    numbered = spark.read.json(split_paths(spark, output, KIND, NUMBERED), schema)
+    return json_lines.type_review_members(numbered.select("line_id", "record.*"))

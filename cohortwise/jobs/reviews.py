@@ -1,95 +1,169 @@
 """Review segmentation: features, a k-means model, and exports that describe its clusters.
 
 A run's ``output`` folder doubles as the saved review model. Besides the centres it keeps the
-median price, top categories and authors' totals, so later reviews get comparable features.
+median price, top categories and authors' totals, so later reviews get comparable features. These
+parts carry the id of their run, and a mix of two runs, as a stop can leave it, is refused.
+
+Texts are stored once, as they are read. Every step until the export works on numbers alone.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.jobs.price_repair import read_repaired_reviews, repair_reviews
 from cohortwise.jobs.stages import Stage, run_stages
 from cohortwise.operators import cluster_reports, json_lines, kmeans, review_features
+from cohortwise.operators.categories import with_category_columns
 from cohortwise.operators.cluster_quality import compare_ks, fit_silhouette
-from cohortwise.operators.frames import small_frame
+from cohortwise.operators.frames import observed, small_frame
 from cohortwise.operators.kmeans import DEFAULT_K, Fit
 from cohortwise.operators.model import ClusterModel, FeatureSpace
-from cohortwise.operators.review_features import COMPLETE, REVIEW_FEATURES
+from cohortwise.operators.review_features import COMPLETE, OVERFLOW, REVIEW_FEATURES
 from cohortwise.operators.sizing import spread_small
 from cohortwise.session import run_together
 from cohortwise.sources import files
 from cohortwise.sources.lines import read_lines
 from cohortwise.sources.models import load_basis, load_model, save_basis, save_model
-from cohortwise.storage import child, materialize
+from cohortwise.sources.reviews import read_reviews, with_review_ids
+from cohortwise.storage import (
+    child,
+    common_run,
+    mark_run,
+    materialize,
+    require_apart,
+    scratch_folder,
+)
 
 log = logging.getLogger(__name__)
 
 REPAIRED = "repaired"
+REVIEWS = "reviews"
 BASIS = "feature_basis"
 AUTHORS = "authors"
 FEATURES = "review_features"
 MODEL = "model"
 SCORES = "scores"
+ASSIGNMENTS = "assignments"
 PROFILES = "cluster_profiles"
 PERSONAS = "cluster_personas"
 SAMPLES = "cluster_samples"
 CLUSTERED = "clustered_reviews"
 
-# The scraped numbers are read as text, so that a malformed one costs a value and not the record.
-REVIEW_FILE_SCHEMA = (
-    "review_id bigint, user_id string, parent_asin string, text string, title string, "
-    "rating double, verified_purchase boolean, helpful_vote bigint, price string, "
-    "rating_number string, average_rating string, main_category string"
-)
+# Side tables lie inside the table that they belong to, where Spark's readers pass over them.
+CATALOG = "_catalog"
+BAD_LINES = "_bad_lines"
+OVERFLOWING = "_overflowing"
+
 SCORES_SCHEMA = "num_reviews bigint, training_cost double, silhouette double"
 EXPORT_COLUMNS = ("review_id", "user_id", "parent_asin", "rating", "cluster_id", "text")
-_REPORT_COLUMNS = (
-    "review_id",
-    "user_id",
-    "parent_asin",
-    "rating",
-    "text",
-    "helpful_vote",
-    "verified_purchase",
-    "price",
-)
+_REPORT_COLUMNS = ("line_id", "review_id", "rating", "helpful_vote", "verified_purchase", "price")
+_TEXT_COLUMNS = ("user_id", "parent_asin", "text")
+
 
+def _store_prepared(
+    reviews: DataFrame, path: str, *left_out: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Store reviews with their sanitized numbers and text metrics, and give each an id.
 
-def read_reviews(spark: SparkSession, reviews: str) -> DataFrame:
-    """The needed fields of JSON Lines reviews. Files without ``review_id`` get ids on loading."""
-    records = files.read_json_lines(spark, reviews, REVIEW_FILE_SCHEMA, "review files")
-    return records.withColumn("review_id", F.coalesce("review_id", F.monotonically_increasing_id()))
+    Returns them, and the rows of ``read_reviews`` that are not reviews if there are any.
+    """
+    absent = {
+        "line_id": F.col("review_id"),
+        "review_id": F.col("line_id"),
+        "problem": F.lit(None).cast("string"),
+        "line": F.lit(None).cast("string"),
+    }
+    reviews = reviews.withColumns({n: absent[n] for n in absent if n not in reviews.columns})
+    tally, is_review = Observation(), F.isnull("problem")
+    counts = F.count("problem").alias("bad"), F.count_if(F.isnull("review_id")).alias("unnamed")
+    prepared = review_features.prepare(reviews).drop("title", *left_out).observe(tally, *counts)
+    stored = files.store(prepared, path)
+    good, found = stored.filter(is_review), observed(tally)
+    bad = stored.filter(~is_review).select("line_id", "problem", "line")
+    return with_review_ids(good) if found["unnamed"] else good, bad if found["bad"] else None
+
+
+def _set_aside(rows: DataFrame | None, path: str, what: str) -> None:
+    if rows is not None:
+        log.warning("Set %d %s aside in %s", files.store(rows, path).count(), what, path)
+
+
+def build_review_features(
+    spark: SparkSession, reviews: str, features: str, named: bool = False
+) -> None:
+    """Store the model's twenty features for every complete review in JSON Lines files.
+
+    With ``named``, the flags are named after their categories and the table gets a ``_catalog``.
+    Lines that hold no review are listed in its ``_bad_lines``.
+    """
+    require_apart(spark, features, [reviews])
+    write_feature_table(read_reviews(spark, reviews), features, named)
 
 
-def build_review_features(spark: SparkSession, reviews: str, features: str) -> None:
-    """Store the model's twenty features for every complete review in JSON Lines files."""
-    table = review_features.features_without_texts(read_reviews(spark, reviews))
-    files.write_parquet(table.select("review_id", *REVIEW_FEATURES), features)
+def write_feature_table(reviews: DataFrame, features: str, named: bool = False) -> None:
+    """``build_review_features`` for reviews that are in a table already."""
+    scratch = scratch_folder(reviews.sparkSession, "reviews")
+    prepared, bad = _store_prepared(reviews, child(scratch, "table"), "text")
+    basis = review_features.learn_basis(prepared)
+    authors = review_features.reviews_per_author(prepared)
+    table = review_features.feature_table(prepared, basis, authors)
+    if named:
+        listed = review_features.named_features(basis)
+        table = with_category_columns(table, basis.categories)
+        stored = files.store(table.select("review_id", *[f"`{f.name}`" for f in listed]), features)
+        files.write_parquet(review_features.catalog(stored, listed), child(features, CATALOG))
+    else:
+        files.write_parquet(table.select("review_id", *REVIEW_FEATURES), features)
+    _set_aside(bad, child(features, BAD_LINES), "line(s) without a review")
     log.info("Review features in %s", features)
 
 
 def store_features(reviews: DataFrame, output: str) -> None:
-    """Store the complete reviews with their features, and what those were measured against."""
-    spark = reviews.sparkSession
-    prepared = materialize(review_features.prepare(reviews).drop("title"), "reviews")
-    basis = review_features.learn_basis(prepared)
-    save_basis(spark, basis, child(output, BASIS))
-    files.write_parquet(review_features.reviews_per_author(prepared), child(output, AUTHORS))
-    table = review_features.feature_table(prepared, basis, _read_authors(spark, output))
-    files.write_parquet(table.select(*_REPORT_COLUMNS, *REVIEW_FEATURES), child(output, FEATURES))
+    """Store the reviews, the features of the complete ones, and what those were measured against.
+
+    Bad lines and reviews whose features overflow go to side tables, and the others go on.
+    """
+    spark, run = reviews.sparkSession, uuid.uuid4().hex
+    prepared, bad = _store_prepared(reviews, child(output, REVIEWS))
+    _set_aside(bad, child(output, REVIEWS, BAD_LINES), "line(s) without a review")
 
+    def count_authors() -> DataFrame:
+        return files.store(review_features.reviews_per_author(prepared), child(output, AUTHORS))
 
-def _read_authors(spark: SparkSession, output: str) -> DataFrame:
-    return files.read_parquet(spark, child(output, AUTHORS), "table of authors")
+    def learn_basis() -> review_features.FeatureBasis:
+        basis = review_features.learn_basis(prepared)
+        save_basis(spark, basis, child(output, BASIS))
+        return basis
+
+    basis, authors = run_together(spark, [learn_basis, count_authors])
+    table = review_features.feature_table(prepared, basis, authors)
+    store_usable(table.select(*_REPORT_COLUMNS, *REVIEW_FEATURES), child(output, FEATURES))
+    for part in (REVIEWS, BASIS, AUTHORS, FEATURES):
+        mark_run(spark, child(output, part), run)
+
+
+def store_usable(features: DataFrame, path: str) -> DataFrame:
+    """Store and return the rows that can be clustered; any others go to ``_overflowing``."""
+    tally, overflows = Observation(), review_features.overflows()
+    counted = features.observe(tally, F.count_if(overflows).alias(OVERFLOW))
+    usable = files.store(counted.filter(~overflows), path)
+    if observed(tally)[OVERFLOW]:
+        _set_aside(features.filter(overflows), child(path, OVERFLOWING), "overflowing review(s)")
+    return usable
 
 
 def _read_features(spark: SparkSession, output: str) -> DataFrame:
     return files.read_parquet(spark, child(output, FEATURES), "review feature table")
 
 
+def _require_one_run(spark: SparkSession, output: str, *parts: str) -> str:
+    return common_run(spark, *[child(output, part) for part in parts])
+
+
 def compare_review_models(spark: SparkSession, output: str) -> DataFrame:
     """Fit 2 to 10 clusters to a run's stored features and list their scores, for choosing k."""
     features = _read_features(spark, output)
@@ -98,7 +172,7 @@ def compare_review_models(spark: SparkSession, output: str) -> DataFrame:
 
 def train_review_model(spark: SparkSession, output: str, k: int = DEFAULT_K) -> Fit:
     """Fit k-means to a run's stored features at unit spread; save the model and its scores."""
-    features = _read_features(spark, output)
+    features, run = _read_features(spark, output), _require_one_run(spark, output, FEATURES)
     space = FeatureSpace.standardized(features, REVIEW_FEATURES)
     with kmeans.training_set(features, space) as data:
         fit = kmeans.fit_kmeans(data, k)
@@ -106,13 +180,21 @@ def train_review_model(spark: SparkSession, output: str, k: int = DEFAULT_K) ->
     log.info("Trained on %d reviews: cost %.2f, silhouette %s", *scores)
     files.write_summary(small_frame(spark, [scores], SCORES_SCHEMA), child(output, SCORES))
     save_model(spark, fit.model, child(output, MODEL))
+    mark_run(spark, child(output, MODEL), run)
     return fit
 
 
+def _with_texts(rows: DataFrame, output: str) -> DataFrame:
+    schema = "line_id bigint, " + ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
+    texts = rows.sparkSession.read.schema(schema).parquet(child(output, REVIEWS))
+    return texts.join(rows, "line_id")
+
+
 def read_clustered(spark: SparkSession, output: str) -> tuple[ClusterModel, DataFrame]:
-    """A run's saved model, and its reviews with their ``cluster_id``."""
-    model = load_model(spark, child(output, MODEL))
-    return model, model.assign(_read_features(spark, output), "cluster_id")
+    """A finished run's saved model, and its reviews with their ``cluster_id``."""
+    _require_one_run(spark, output, MODEL, ASSIGNMENTS, REVIEWS)
+    assigned = files.read_parquet(spark, child(output, ASSIGNMENTS))
+    return load_model(spark, child(output, MODEL)), _with_texts(assigned, output)
 
 
 def export_profiles(clustered: DataFrame, path: str) -> DataFrame:
@@ -131,18 +213,25 @@ def _report(summary: DataFrame, output: str, name: str, *order: str) -> None:
 
 
 def export_clusters(spark: SparkSession, output: str) -> None:
-    """Export a run's cluster profiles, personas, samples and clustered reviews as CSV."""
-    _, clustered = read_clustered(spark, output)
+    """Assign a run's reviews once, and export profiles, personas, samples and reviews as CSV."""
+    run = _require_one_run(spark, output, MODEL, FEATURES, REVIEWS)
+    model = load_model(spark, child(output, MODEL))
+    labels = model.assign(_read_features(spark, output), "cluster_id")
+    columns = *_REPORT_COLUMNS, "review_length", "cluster_id", "squared_distance"
+    assigned = files.store(labels.select(*columns), child(output, ASSIGNMENTS))
+    mark_run(spark, child(output, ASSIGNMENTS), run)
 
     def describe() -> None:
-        profiles = export_profiles(clustered, child(output, PROFILES))
+        profiles = export_profiles(assigned, child(output, PROFILES))
         _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
 
     def illustrate() -> None:
-        _report(cluster_reports.samples(clustered), output, SAMPLES, "cluster_id", "sample_no")
+        first = cluster_reports.first_of_each_cluster(assigned).drop("sample_no")
+        samples = cluster_reports.samples(_with_texts(first, output))
+        _report(samples, output, SAMPLES, "cluster_id", "sample_no")
 
     run_together(spark, [describe, illustrate])
-    files.write_csv(clustered.select(*EXPORT_COLUMNS), child(output, CLUSTERED))
+    files.write_csv(_with_texts(assigned, output).select(*EXPORT_COLUMNS), child(output, CLUSTERED))
 
 
 def _model_stages(
@@ -184,13 +273,9 @@ def segment_review_lines(
     Each review's id is that of its line. ``stage`` and ``resume`` work as in ``segment_reviews``.
     """
     repaired = child(output, REPAIRED)
-
-    def read() -> DataFrame:
-        return read_repaired_reviews(spark, repaired).withColumnRenamed("line_id", "review_id")
-
     stages = [
         Stage("repair", repaired, lambda: repair_reviews(spark, lines, repaired, keep_ids=True)),
-        *_model_stages(spark, read, output, k),
+        *_model_stages(spark, lambda: read_repaired_reviews(spark, repaired), output, k),
     ]
     return run_stages(spark, output, stages, stage, resume)
 
@@ -200,18 +285,21 @@ def label_new_reviews(spark: SparkSession, lines: str, model: str, labels: str)
 
     Prices are repaired first, and an author's total counts their earlier and their new reviews.
     Every record gets a row in the Parquet table ``labels``. An incomplete one has no cluster, and
-    its ``status`` names the field that is to blame.
+    its ``status`` names the field that is to blame, or is ``overflow``.
     """
+    _require_one_run(spark, model, MODEL, BASIS, AUTHORS)
+    require_apart(spark, labels, [lines])
     clusters, basis = load_model(spark, child(model, MODEL)), load_basis(spark, child(model, BASIS))
     raw = spread_small(read_lines(spark, lines, "JSON Lines input"), "line_id")
+    json_lines.warn_of_too_large(json_lines.count_too_large(raw))
     prepared = review_features.prepare(json_lines.typed_reviews(raw, repair=True))
     reviews = materialize(prepared.drop("text", "title"), "new-reviews")
-    authors = review_features.add_author_counts(
-        _read_authors(spark, model), review_features.reviews_per_author(reviews)
-    )
+    known = files.read_parquet(spark, child(model, AUTHORS), "table of authors")
+    authors = review_features.add_author_counts(known, review_features.reviews_per_author(reviews))
     features = review_features.with_features(reviews, basis, authors)
     scored = clusters.assign(features, "cluster_id")
-    status = review_features.drop_reason()
+    reason = review_features.drop_reason()
+    status = F.when((reason == COMPLETE) & review_features.overflows(), OVERFLOW).otherwise(reason)
     columns = ["line_id", "user_id", "parent_asin", "rating", "price", status.alias("status")]
     for name in ("cluster_id", "squared_distance"):
         columns.append(F.when(status == COMPLETE, F.col(name)).alias(name))

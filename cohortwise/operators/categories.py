@@ -45,25 +45,25 @@ def category_flag(category: str | None) -> Column:
     return flag(F.col("main_category") == F.lit(category))
 
 
-def name_columns(categories: Sequence[str | None], any_case: bool = False) -> list[CategoryColumn]:
-    """Name a flag after each non-null category; a name that is taken gets the place appended.
+def name_columns(categories: Sequence[str | None]) -> list[CategoryColumn]:
+    """Name a flag after each non-null category, appending the place while the name is taken.
 
-    With ``any_case``, a name is also taken by one that differs from it only in case.
+    Spark's column names ignore case, so a name is also taken by one that differs only in case.
     """
     columns, taken = [], set()
     for place, category in enumerate(categories, start=1):
         if category is not None:
             name = NAME_PREFIX + category.translate(NAME_REPLACEMENTS)[:NAME_LENGTH]
-            key = name.lower() if any_case else name
-            suffix = f"_{place}" if key in taken else ""
-            columns.append(CategoryColumn(place, category, name + suffix))
-            taken.add(key)
+            while name.lower() in taken:
+                name += f"_{place}"
+            columns.append(CategoryColumn(place, category, name))
+            taken.add(name.lower())
     return columns
 
 
 def with_category_columns(reviews: DataFrame, categories: Sequence[str | None]) -> DataFrame:
-    """Add one named flag column per non-null category. Spark's column names ignore case."""
-    columns = name_columns(categories, any_case=True)
+    """Add one named flag column per non-null category."""
+    columns = name_columns(categories)
     return reviews.withColumns({column.name: category_flag(column.category) for column in columns})
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import nan_to_null
-from cohortwise.operators.frames import require_columns, select_present
+from cohortwise.operators.frames import conform, require_columns, select_present
 from cohortwise.operators.ranking import number_rows, top_per_group
 
 PROFILE_SCHEMA = (
@@ -22,6 +22,7 @@ PERSONAS = {
     "Balanced Reviewers": "true",
 }
 
+SAMPLES_PER_CLUSTER = 3
 SAMPLE_COLUMNS = ("cluster_id", "review_id", "rating", "text", "helpful_vote", "verified_purchase")
 
 
@@ -63,11 +64,23 @@ def profiles(reviews: DataFrame) -> DataFrame:
 
 
 def basic_profiles(reviews: DataFrame) -> DataFrame:
-    """A summary that needs only the exported columns; ``size`` counts reviews with an author."""
-    measures = F.count("user_id").alias("size"), F.avg(_rating()).alias("avg_rating")
+    """A summary that needs only the label; ``size`` counts the reviews with an author.
+
+    Without a column of authors every review counts, and without ratings ``avg_rating`` is null.
+    """
+    size = F.count("user_id" if "user_id" in reviews.columns else "*")
+    rating = _rating() if "rating" in reviews.columns else F.lit(None).cast("double")
+    measures = size.alias("size"), F.avg(rating).alias("avg_rating")
     return labelled(reviews).groupBy("cluster_id").agg(*measures)
 
 
+def rank_profiles(report: DataFrame) -> DataFrame:
+    """A stored report with every measure, null where it has none, and its ``place`` by size."""
+    ranked = number_rows(conform(report, PROFILE_SCHEMA), [F.desc("size"), "cluster_id"])
+    place = F.when(F.lit("size" in report.columns), F.col("place"))
+    return ranked.select("cluster_id", place.alias("place"), *ranked.columns[2:])
+
+
 def persona_name() -> Column:
     """The name of the first persona that a row of ``profiles`` fits."""
     return F.coalesce(*[F.when(F.expr(test), name) for name, test in PERSONAS.items()])
@@ -86,10 +99,14 @@ def personas(cluster_profiles: DataFrame) -> DataFrame:
     )
 
 
-def samples(reviews: DataFrame, n: int = 3) -> DataFrame:
-    """Each cluster's first ``n`` reviews by ``review_id``, with the ``SAMPLE_COLUMNS`` it has."""
-    shown = select_present(labelled(reviews), SAMPLE_COLUMNS)
-    return top_per_group(shown, "cluster_id", ["review_id"], n, "sample_no")
+def first_of_each_cluster(reviews: DataFrame, n: int = SAMPLES_PER_CLUSTER) -> DataFrame:
+    """Each cluster's first ``n`` reviews by ``review_id``, numbered by ``sample_no``."""
+    return top_per_group(labelled(reviews), "cluster_id", ["review_id"], n, "sample_no")
+
+
+def samples(reviews: DataFrame, n: int = SAMPLES_PER_CLUSTER) -> DataFrame:
+    """``first_of_each_cluster`` with those of the ``SAMPLE_COLUMNS`` that the table has."""
+    return first_of_each_cluster(select_present(reviews, SAMPLE_COLUMNS), n)
 
 
 def rating_distribution(reviews: DataFrame, *by: str) -> DataFrame:

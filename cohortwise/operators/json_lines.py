@@ -2,8 +2,13 @@
 
 Lines are parsed into variants, so nothing is assumed about their fields and no pass is spent on
 schema inference. Only the summaries shuffle, and they shuffle counts.
+
+Spark's parser has limits, listed in ``functions.json_text``. A line beyond them cannot be read, but
+is not malformed either: it is ``too_large``, and is reported as such.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,13 +18,18 @@ from cohortwise.functions.numbers import lenient_decimal, non_negative, strict_c
 from cohortwise.functions.planning import computed_once
 from cohortwise.storage import materialize
 
+log = logging.getLogger(__name__)
+
 ABSENT = "absent"
 NUMBER = "number"
 CLEANED = "cleaned"
 ERROR = "error"
 DROPPED = "dropped"
+TOO_LARGE = "too_large"
 
-REPAIR_COUNTS = ("total_lines", "written_lines", "cleaned_count", "error_count")
+REPAIR_COUNTS_SCHEMA = (
+    "total_lines bigint, written_lines bigint, cleaned_count bigint, error_count bigint"
+)
 
 
 def parse_objects(lines: DataFrame) -> DataFrame:
@@ -40,9 +50,28 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, computed_once(document).alias("document"))
 
 
+def _unparsed_outcome() -> Column:
+    """Why a line has no ``document``; null if it has one."""
+    reason = F.when(json_text.exceeds_parser_limits(F.col("line")), TOO_LARGE).otherwise(DROPPED)
+    return F.when(F.col("document").isNull(), reason)
+
+
+def warn_of_too_large(count: int) -> None:
+    """Log how many lines were left out for their size, if any."""
+    if count:
+        log.warning("Left out %d line(s) beyond the size limits of the JSON parser", count)
+
+
+def count_too_large(lines: DataFrame) -> int:
+    """The number of lines that are ``too_large``. Only those that may be are parsed."""
+    suspects = lines.filter(json_text.exceeds_parser_limits(F.col("line")))
+    return parse_objects(suspects).filter(F.col("document").isNull()).count()
+
+
 def _price(value: Column, kind: Column, field: str) -> Column:
     # A variant sorts an object's members, which would reorder the digits inside a nested price.
-    nested_text = F.from_json("line", StructType([StructField(field, StringType())]))[field]
+    printed = F.from_json("line", StructType([StructField(field, StringType())]))[field]
+    nested_text = json_text.scalar_text(printed)
     return (
         F.when(kind == "number", variants.as_double(value))
         .when(kind == "boolean", variants.as_boolean(value).cast("double"))
@@ -71,12 +100,13 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
     ``error``    it was null or held no digit, and stays as it was
     ``absent``   the object has no such member
     ``dropped``  the line is not one JSON object; it has no record
+    ``too_large`` the line is beyond the parser's limits; it has no record either
 
     Apart from its price a record keeps its text. Only problems also keep their ``line``.
     """
     value, kind, price = F.col("value"), F.col("kind"), F.col("price")
     outcome = (
-        F.when(F.col("document").isNull(), DROPPED)
+        F.when(F.col("document").isNull(), _unparsed_outcome())
         .when(kind.isNull(), ABSENT)
         .when(price.isNull(), ERROR)
         .when(kind.isin("number", "boolean"), NUMBER)
@@ -97,17 +127,27 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
 
 
 def is_problem() -> Column:
-    """Whether a row of ``repair_prices`` is a dropped line or has a price that stayed unusable."""
-    return F.col("outcome").isin(ERROR, DROPPED)
+    """Whether a row of ``repair_prices`` has no record, or a price that stayed unusable."""
+    return F.col("outcome").isin(ERROR, DROPPED, TOO_LARGE)
+
+
+def has_record() -> Column:
+    """Whether a row of ``repair_prices`` is one that gets written."""
+    return ~F.col("outcome").isin(DROPPED, TOO_LARGE)
+
+
+def too_large_count() -> Column:
+    """Aggregate over ``repair_prices``: the lines that are neither written nor errors."""
+    return F.count_if(F.col("outcome") == TOO_LARGE).alias(TOO_LARGE)
 
 
 def repair_counts() -> list[Column]:
-    """The ``REPAIR_COUNTS`` as aggregates over ``repair_prices``; errors include dropped lines."""
+    """``REPAIR_COUNTS_SCHEMA`` as aggregates over ``repair_prices``; dropped lines are errors."""
     return [
         F.count("*").alias("total_lines"),
-        F.count_if(F.col("outcome") != DROPPED).alias("written_lines"),
+        F.count_if(has_record()).alias("written_lines"),
         F.count_if(F.col("outcome") == CLEANED).alias("cleaned_count"),
-        F.count_if(is_problem()).alias("error_count"),
+        F.count_if(F.col("outcome").isin(ERROR, DROPPED)).alias("error_count"),
     ]
 
 
@@ -137,17 +177,20 @@ _REVIEW_MEMBERS = {
     "timestamp_ms": ("timestamp", variants.as_bigint),
 }
 
-# The schema that reads just those members from records that were given their ``line_id``.
-REVIEW_MEMBERS_SCHEMA = "line_id bigint, " + ", ".join(
-    f"`{source}` variant" for source, _ in _REVIEW_MEMBERS.values()
-)
+# The schema that reads just those members.
+REVIEW_MEMBERS_SCHEMA = ", ".join(f"`{source}` variant" for source, _ in _REVIEW_MEMBERS.values())
 
 
-def type_review_members(members: DataFrame) -> DataFrame:
-    """Type rows of ``REVIEW_MEMBERS_SCHEMA``; a wrong kind of value gives null in its column."""
+def type_review_members(members: DataFrame, *also: str) -> DataFrame:
+    """Type a ``line_id``'s ``REVIEW_MEMBERS_SCHEMA``; a wrong kind of value gives null."""
     for name, (source, read) in _REVIEW_MEMBERS.items():
         members = members.withColumn(name, computed_once(read(F.col(source))))
-    return members.select("line_id", *_REVIEW_MEMBERS)
+    return members.select("line_id", *also, *_REVIEW_MEMBERS)
+
+
+def _with_review_members(parsed: DataFrame) -> DataFrame:
+    names = [source for source, _ in _REVIEW_MEMBERS.values()]
+    return parsed.withColumns({name: variants.member(F.col("document"), name) for name in names})
 
 
 def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
@@ -155,15 +198,23 @@ def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
 
     With ``repair`` the result is that of typing the records of ``repair_prices``, in one parse.
     """
-    objects = parse_objects(lines).filter(F.col("document").isNotNull())
-    names = [source for source, _ in _REVIEW_MEMBERS.values()]
-    found = objects.withColumns({name: variants.member(F.col("document"), name) for name in names})
+    found = _with_review_members(parse_objects(lines).filter(F.col("document").isNotNull()))
     if repair:
         price = _price(F.col("price"), variants.json_kind(F.col("price")), "price")
         found = found.withColumn("price", price.cast("variant"))
     return type_review_members(found)
 
 
+def reviews_and_problems(lines: DataFrame) -> DataFrame:
+    """``typed_reviews`` with their own ``review_id``, and other lines with their ``problem``."""
+    own = {
+        "review_id": variants.as_bigint(variants.member(F.col("document"), "review_id")),
+        "problem": _unparsed_outcome(),
+        "line": F.when(F.col("document").isNull(), F.col("line")),
+    }
+    return type_review_members(_with_review_members(parse_objects(lines)).withColumns(own), *own)
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Per top-level member name: in how many objects it has each JSON kind, or is absent.
 

@@ -30,6 +30,8 @@ TOLERANCE = 1e-4
 # Sampling passes of the start. MLlib's default of two is used up by two outliers, such as crawlers.
 START_PASSES = 4
 
+_VECTOR = "scaled_vector"
+
 
 class ClusterFit(NamedTuple):
     """The rows nearest to one centre: their number, summed squared distance and mean."""
@@ -93,7 +95,9 @@ def training_set(rows: DataFrame, space: FeatureSpace) -> Iterator[TrainingSet]:
         if usable < distinct:
             raise InvalidInputError("cannot cluster rows with null, NaN or infinite features")
         spread = weighted.repartition(_partition_count(distinct), *space.features)
-        with cached(spread.sortWithinPartitions(*space.features)) as points:
+        # MLlib takes a cached table as it is, but would copy any projection of it for every fit.
+        vector = array_to_vector(F.array(*space.coordinates())).alias(_VECTOR)
+        with cached(spread.sortWithinPartitions(*space.features).select("*", vector)) as points:
             yield TrainingSet(points, space, distinct)
 
 
@@ -128,11 +132,10 @@ def fit_kmeans(
         raise InvalidInputError(f"k must be at least 2, not {k}")
     if not data.distinct:
         return Fit(ClusterModel(data.space, {}), {})
-    vector = array_to_vector(F.array(*data.space.coordinates())).alias("features")
     # The default block solver fails when the start finds fewer than k centres.
-    estimator = KMeans(k=k, seed=seed, weightCol="weight", solver="row")
+    estimator = KMeans(k=k, seed=seed, featuresCol=_VECTOR, weightCol="weight", solver="row")
     estimator.setParams(initSteps=START_PASSES, maxIter=max_iterations, tol=TOLERANCE)
-    fitted = estimator.fit(data.points.select(vector, "weight"))
+    fitted = estimator.fit(data.points)
     centres = [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
     return _fill_up(data, centres, fitted.summary.numIter, k, max_iterations)
 

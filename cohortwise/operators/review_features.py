@@ -1,6 +1,7 @@
 """From scraped reviews to the twenty numbers that the review model sees."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,13 +9,29 @@ from pyspark.sql.types import StringType
 
 from cohortwise.functions import numbers, ratings
 from cohortwise.functions.text import word_count
-from cohortwise.operators.categories import TOP_CATEGORIES, category_flag, top_category_names
+from cohortwise.operators.categories import (
+    TOP_CATEGORIES,
+    category_flag,
+    name_columns,
+    top_category_names,
+)
+from cohortwise.operators.frames import small_frame
 from cohortwise.operators.joins import balanced_join
 from cohortwise.operators.prices import PRICE_FLAGS, with_price_class
 from cohortwise.operators.quantiles import lower_median
+from cohortwise.session import run_together
 from cohortwise.storage import materialize
 
 COMPLETE = "complete"
+OVERFLOW = "overflow"
+
+# Sums of the squares of larger features would not fit a double.
+LARGEST_FEATURE = 1e100
+
+CATALOG_SCHEMA = (
+    "position int, feature_name string, main_category string, num_reviews bigint, "
+    "mean_value double, std_value double"
+)
 
 CATEGORY_FLAGS = tuple(f"cat_{place}" for place in range(1, TOP_CATEGORIES + 1))
 
@@ -46,7 +63,37 @@ class FeatureBasis:
 
 def learn_basis(reviews: DataFrame) -> FeatureBasis:
     """The exact median price and the top categories of sanitized reviews, complete or not."""
-    return FeatureBasis(lower_median(reviews, "price"), top_category_names(reviews))
+    parts = [lambda: lower_median(reviews, "price"), lambda: top_category_names(reviews)]
+    return FeatureBasis(*run_together(reviews.sparkSession, parts))
+
+
+class NamedFeature(NamedTuple):
+    """A feature's place in ``REVIEW_FEATURES`` from 1, its telling name, and a flag's category."""
+
+    position: int
+    name: str
+    category: str | None = None
+
+
+def named_features(basis: FeatureBasis) -> list[NamedFeature]:
+    """The features with flags named after their category. A flag without one is left out."""
+    fixed = [name for name in REVIEW_FEATURES if name not in CATEGORY_FLAGS]
+    return [NamedFeature(position, name) for position, name in enumerate(fixed, start=1)] + [
+        NamedFeature(len(fixed) + place, name, category)
+        for place, category, name in name_columns(basis.categories)
+    ]
+
+
+def catalog(table: DataFrame, features: list[NamedFeature]) -> DataFrame:
+    """Each feature of a table with its meaning, mean and sample standard deviation."""
+    # Comparing the extremes finds constants, whose computed deviation can be rounding noise.
+    measures = [
+        F.struct(F.avg(value), F.stddev_samp(value) * numbers.flag(F.min(value) < F.max(value)))
+        for value in (F.col(f"`{feature.name}`") for feature in features)
+    ]
+    size, *found = table.agg(F.count("*"), *measures).first()
+    rows = [(*feature, size, *own) for feature, own in zip(features, found, strict=True)]
+    return small_frame(table.sparkSession, rows, CATALOG_SCHEMA)
 
 
 def sanitize_numerics(reviews: DataFrame) -> DataFrame:
@@ -161,18 +208,29 @@ def count_drop_reasons(prepared: DataFrame) -> DataFrame:
 
 
 def with_features(prepared: DataFrame, basis: FeatureBasis, authors: DataFrame) -> DataFrame:
-    """Add all ``REVIEW_FEATURES``; those of an incomplete review are partly null."""
+    """Add all ``REVIEW_FEATURES``; those of an incomplete review are partly null.
+
+    Each category flag names its ``main_category`` in the column's metadata, which Parquet keeps.
+    """
     places = dict(zip(CATEGORY_FLAGS, basis.categories, strict=False))
-    flags = {name: category_flag(places.get(name)) for name in CATEGORY_FLAGS}
+    flags = [
+        category_flag(places.get(name)).alias(name, metadata={"main_category": places.get(name)})
+        for name in CATEGORY_FLAGS
+    ]
     return (
         prepared.transform(with_author_activity, authors)
         .transform(with_number_features)
         .transform(with_rating_signals)
         .transform(with_price_class, basis.median_price)
-        .withColumns({"verified_purchase_int": F.col("verified_purchase").cast("int"), **flags})
+        .select("*", F.col("verified_purchase").cast("int").alias("verified_purchase_int"), *flags)
     )
 
 
+def overflows() -> Column:
+    """Whether a review's features are too large to cluster, as from a price of 400 digits."""
+    return F.greatest("log_price", "rating_deviation") > LARGEST_FEATURE
+
+
 def feature_table(prepared: DataFrame, basis: FeatureBasis, authors: DataFrame) -> DataFrame:
     """The complete reviews with their features.
 

@@ -1,10 +1,10 @@
 """Raw JSON Lines reviews, from the warehouse's archive of their lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortwise.jobs.price_repair import write_repaired
 from cohortwise.operators import json_lines
+from cohortwise.operators.frames import small_frame
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.tables import read_table
 from cohortwise.storage import materialize, new_folder
@@ -16,24 +16,33 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small(read_table(spark, data_dir, ARCHIVE), "line_id")
 
 
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    json_lines.warn_of_too_large(json_lines.count_too_large(read_table(spark, data_dir, ARCHIVE)))
+    return _lines(spark, data_dir)
+
+
 def jsonl_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the records have, and the kinds of value each holds."""
-    return json_lines.infer_fields(_lines(spark, data_dir))
+    return json_lines.infer_fields(_checked_lines(spark, data_dir))
 
 
 def jsonl_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records as a typed table, with null for malformed values."""
-    return json_lines.typed_reviews(_lines(spark, data_dir))
+    return json_lines.typed_reviews(_checked_lines(spark, data_dir))
 
 
 def price_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prices a repair would clean and how many errors it would meet; writes nothing."""
-    return json_lines.repair_prices(_lines(spark, data_dir)).agg(*json_lines.repair_counts())
+    repaired = json_lines.repair_prices(_lines(spark, data_dir))
+    tally = repaired.agg(*json_lines.repair_counts(), json_lines.too_large_count())
+    *counts, too_large = tally.collect()[0]
+    json_lines.warn_of_too_large(too_large)
+    return small_frame(spark, [counts], json_lines.REPAIR_COUNTS_SCHEMA)
 
 
 def repair_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the repaired JSON Lines, and return each record with what happened to its price."""
     repaired = materialize(json_lines.repair_prices(_lines(spark, data_dir)), "repaired-lines")
     write_repaired(repaired, output or new_folder(spark, "repaired"))
-    written = repaired.filter(F.col("outcome") != json_lines.DROPPED)
+    written = repaired.filter(json_lines.has_record())
     return written.select("line_id", "outcome", "price", "record")

@@ -10,7 +10,7 @@ from cohortwise.operators.review_features import REVIEW_FEATURES
 from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.files import read_parquet
 from cohortwise.sources.tables import read_table, table_path
-from cohortwise.storage import child, materialize, new_folder
+from cohortwise.storage import child, new_folder
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,20 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features(spark: SparkSession, data_dir: str, *also: str) -> tuple[DataFrame, FeatureSpace]:
     """The complete reviews' features, stored for several passes, and their standardized space."""
     table = review_features.features_without_texts(_reviews(spark, data_dir))
-    features = materialize(table.select(*also, *REVIEW_FEATURES), "review-features")
+    wanted = table.select("review_id", *also, *REVIEW_FEATURES)
+    features = review_jobs.store_usable(wanted, new_folder(spark, "review-features"))
     return features, FeatureSpace.standardized(features, REVIEW_FEATURES)
 
 
+def review_feature_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the features under names that show their categories, and return their catalog."""
+    output = output or new_folder(spark, "named-review-features")
+    review_jobs.write_feature_table(_reviews(spark, data_dir), output, named=True)
+    return read_parquet(spark, child(output, review_jobs.CATALOG))
+
+
 def review_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and silhouette of k = 2 to 10 review clusters, for choosing k."""
     comparison = cluster_quality.compare_ks(*_features(spark, data_dir))
@@ -31,7 +41,7 @@ def review_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_cluster_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Fit ``k`` review clusters and return each one's profile and persona, saving nothing."""
+    """Fit ``k`` review clusters and return each one's profile and persona, saving no model."""
     shown = ("rating", "helpful_vote", "verified_purchase", "price")
     features, space = _features(spark, data_dir, *shown)
     clustered = kmeans.train(features, space, k).model.assign(features, "cluster_id")

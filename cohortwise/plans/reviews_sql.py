@@ -104,20 +104,28 @@ FROM (SELECT main_category, count(*) AS num_reviews FROM reviews_raw GROUP BY ma
 QUALIFY place <= 5
 """
 
-CATEGORY_ONE_HOT = f"""
-WITH named AS (
-    SELECT place, main_category AS category,
+# The flag columns as one list, named place by place.
+CATEGORY_COLUMNS = f"""
+WITH RECURSIVE named AS (
+    SELECT place, main_category AS category, row_number() OVER (ORDER BY place) AS step,
            'cat_' || left(replace(translate(category, ' .`', '___'), '&', 'and'), 20) AS name
     FROM ({TOP_CATEGORIES}) WHERE main_category IS NOT NULL
-),
-flags AS (
-    SELECT place, category,
-           if(place = min(place) OVER (PARTITION BY name), name, name || '_' || place) AS label
-    FROM named
+), so_far(done, taken, flags) AS (
+    SELECT 0::BIGINT, []::VARCHAR[], []::STRUCT(place INT, category VARCHAR, label VARCHAR)[]
+    UNION ALL
+    SELECT step, list_append(taken, lower(label)),
+           list_append(flags, struct_pack(place, category, label))
+    FROM (SELECT *, list_filter([name || repeat('_' || place, n) FOR n IN range(5)],
+                                lambda tried: NOT list_contains(taken, lower(tried)))[1] AS label
+          FROM so_far JOIN named ON step = done + 1)
 )
+SELECT arg_max(flags, done) FROM so_far
+"""
+
+CATEGORY_ONE_HOT = f"""
 SELECT review_id, entry.place, entry.label AS column_name,
        coalesce(main_category = entry.category, false)::INT AS flag
-FROM (SELECT review_id, main_category, unnest((SELECT list(flags) FROM flags)) AS entry
+FROM (SELECT review_id, main_category, unnest(({CATEGORY_COLUMNS})) AS entry
       FROM reviews_raw)
 """
 

@@ -1,22 +1,47 @@
-"""Labelled review files, whether written by the segmentation jobs or handed in from elsewhere."""
+"""Labelled review files and profile reports, from the segmentation jobs or from elsewhere."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.operators.cluster_reports import PROFILE_SCHEMA
 from cohortwise.operators.frames import require_columns
 from cohortwise.sources.files import csv_header, read_csv, read_parquet
 from cohortwise.sources.tables import SCHEMAS
 from cohortwise.storage import is_parquet
 
 _DESCRIPTION = "labelled reviews"
-_TYPES = {"cluster": "bigint", **dict(map(str.split, SCHEMAS["uploaded_reviews"].split(",")))}
 
 
-def _read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+def _types(schema: str) -> dict[str, str]:
+    return {"cluster": "bigint", **dict(map(str.split, schema.split(",")))}
+
+
+def _whole_number(name: str) -> Column:
+    """The exact number in 3 or in 3.0, which is how pandas writes a column that has gaps."""
+    text = F.nullif(F.trim(name), F.lit(""))
+    number = F.regexp_extract(text, r"\A([-+]?[0-9]+)(?:\.0*)?\z", 1).try_cast("bigint")
+    malformed = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(number, malformed))
+
+
+def _read_typed_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], description: str
+) -> DataFrame:
     """Known columns get their usual type and others stay text; inference would turn 007 into 7."""
-    header = csv_header(spark, path, _DESCRIPTION)
-    schema = ", ".join(f"`{name}` {_TYPES.get(name, 'string')}" for name in header)
-    return read_csv(spark, path, schema, multiline=True)
+    header = csv_header(spark, path, description)
+    whole = {name: _whole_number(name) for name in header if types.get(name) == "bigint"}
+    as_read = {name: "string" if name in whole else types.get(name, "string") for name in header}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in as_read.items())
+    return read_csv(spark, path, schema or None, multiline=True).withColumns(whole)
+
+
+def _with_cluster_id(table: DataFrame, path: str) -> DataFrame:
+    if "cluster_id" not in table.columns:
+        table = table.withColumnRenamed("cluster", "cluster_id")
+    require_columns(table, ["cluster_id"], f"the file {path}")
+    return table
 
 
 def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -27,10 +52,13 @@ def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         reviews = read_parquet(spark, path, _DESCRIPTION)
     else:
-        reviews = _read_typed_csv(spark, path)
-    if "cluster_id" not in reviews.columns:
-        reviews = reviews.withColumnRenamed("cluster", "cluster_id")
+        reviews = _read_typed_csv(spark, path, _types(SCHEMAS["uploaded_reviews"]), _DESCRIPTION)
     if "review_id" not in reviews.columns:
         reviews = reviews.select(F.monotonically_increasing_id().alias("review_id"), "*")
-    require_columns(reviews, ["cluster_id"], f"the review file {path}")
-    return reviews
+    return _with_cluster_id(reviews, path)
+
+
+def read_profile_report(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV of cluster profiles with the measures that it holds; it needs only a cluster column."""
+    report = _read_typed_csv(spark, path, _types(PROFILE_SCHEMA), "profile report")
+    return _with_cluster_id(report, path)

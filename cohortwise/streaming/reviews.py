@@ -18,9 +18,8 @@ REPAIR_COUNTS = "repair_counts"
 
 def repair_counts_table(spark: SparkSession, output: str) -> VersionedTable:
     """The counts per file that ``start_price_repair`` maintains."""
-    counts = ", ".join(f"{name} bigint" for name in json_lines.REPAIR_COUNTS)
-    path = child(output, REPAIR_COUNTS)
-    return VersionedTable(spark, path, f"file_name string, {counts}", ["file_name"])
+    schema = f"file_name string, {json_lines.REPAIR_COUNTS_SCHEMA}"
+    return VersionedTable(spark, child(output, REPAIR_COUNTS), schema, ["file_name"])
 
 
 def start_price_repair(

@@ -86,6 +86,11 @@ def test_category_column_names():
     ]
 
 
+def test_the_place_is_appended_until_a_name_is_free():
+    names = [column.name for column in name_columns(["a", "A_3", "A"])]
+    assert names == ["cat_a", "cat_A_3", "cat_A_3_3"]
+
+
 def test_categories_that_differ_in_case_get_separate_columns(spark):
     reviews = small_frame(spark, [("lamps",), (None,)], "main_category string")
     flagged = with_category_columns(reviews, ["Lamps", "lamps"])

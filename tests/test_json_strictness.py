@@ -3,6 +3,9 @@
 import json
 import random
 
+import pytest
+
+from cohortwise.functions import json_text
 from cohortwise.operators import json_lines
 from cohortwise.operators.frames import small_frame
 
@@ -55,3 +58,37 @@ def test_a_record_keeps_its_text_however_long_it_is(spark):
     line = json.dumps({"text": '\\"' * 50_000, **members, "price": "$5", "rating": 4.0})
     (row,) = json_lines.repair_prices(small_frame(spark, [(line,)], "line string")).collect()
     assert row.record == line.replace('"$5"', "5.0")
+
+
+def test_a_nested_price_keeps_the_plain_digits_of_its_numbers(spark):
+    prices = {
+        "[10000000.5]": 10000000.5,
+        '{"amount": 0.0005}': 0.0005,
+        "[12.50, 3]": 12.53,
+        "[1e2, 1]": 100.01,
+        "[-1e15, 7]": 1000000000000000.07,
+        "[1e16]": 116.0,
+        "[0.000015]": 1.505,
+        r'{"2E1": "\u0001\u0033\\u4"}': 2134.0,
+        "[true, null]": None,
+    }
+    lines = small_frame(spark, [(f'{{"price": {text}}}',) for text in prices], "line string")
+    assert [row.price for row in json_lines.repair_prices(lines).collect()] == list(prices.values())
+
+
+@pytest.mark.parametrize(
+    "member",
+    [
+        lambda extra: '"' + "x" * (json_text.LONGEST_NAME + extra) + '": 1',
+        lambda extra: '"a": ' + "1" * (json_text.LONGEST_NUMBER + extra),
+        lambda extra: '"a": ' + "".join(end * (json_text.DEEPEST_NESTING + extra) for end in "[]"),
+    ],
+    ids=["name", "number", "nesting"],
+)
+def test_a_line_beyond_the_parsers_limits_is_not_called_malformed(spark, member):
+    within, beyond = (f"{{{member(extra)}}}" for extra in (-500, 1))
+    flat_but_broken = '{"a": [' + "[]," * 2_000 + "]}"
+    lines = small_frame(spark, zip([within, beyond, flat_but_broken]), "line string")
+    outcomes = json_lines.repair_prices(lines).select("outcome").collect()
+    assert [row.outcome for row in outcomes] == ["absent", "too_large", "dropped"]
+    assert json_lines.count_too_large(lines) == 1

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.operators import cluster_quality, kmeans
@@ -63,6 +64,18 @@ def test_unusable_features_are_rejected(spark, bad):
         kmeans.train(rows, FeatureSpace.standardized(rows, ["x", "y"]))
 
 
+def test_all_fits_of_a_comparison_share_one_cached_table(spark, monkeypatch):
+    given, fit = [], KMeans.fit
+
+    def watched(estimator, table):
+        given.append((id(table), table.storageLevel.useMemory))
+        return fit(estimator, table)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    cluster_quality.elbow_curve(frame(spark, [(n, n * n) for n in range(9)]), PLANE, [2, 3])
+    assert given == [(given[0][0], True)] * 2
+
+
 def test_scaling_is_uncentred_and_zeroes_constants(spark):
     rows = frame(spark, [(0, 0.1), (2, 0.1), (4, 0.1)]).repartition(3)
     space = FeatureSpace.standardized(rows, ["x", "y"])

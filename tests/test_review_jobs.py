@@ -1,12 +1,14 @@
 """Price repair, review segmentation and the explorer, on real files."""
 
 import json
+import math
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from cohortwise.errors import InvalidInputError
+from cohortwise.errors import InvalidInputError, MissingInputError
 from cohortwise.jobs import explorer, price_repair, reviews
 from cohortwise.plans.clusters import explore_reviews, explorer_filter_options
 from cohortwise.plans.review_lines import repair_jsonl
@@ -26,6 +28,8 @@ def records(awkward):
 @pytest.fixture(scope="module")
 def review_files(records, tmp_path_factory):
     lines = [json.dumps({**record, "images": [{"width": 1}]}) for record in records]
+    # JSON has no NaN, so it is written as a string, as Spark does.
+    lines = [line.replace('"rating": NaN', '"rating": "NaN"') for line in lines]
     return write_text_files(tmp_path_factory.mktemp("reviews"), {"reviews.jsonl": lines})
 
 
@@ -116,6 +120,95 @@ def test_the_chain_goes_on_from_finished_repaired_files(spark, tmp_path):
     assert len(csv_records(Path(output, reviews.CLUSTERED))) == 20
 
 
+def review(number, **changes):
+    """A made-up complete review as a JSON line; a change to ``None`` leaves the field out."""
+    fields = {"review_id": number, "text": "word " * number, "title": "t", "rating": 1 + number % 5}
+    product = {"price": "9.5", "rating_number": "3", "average_rating": 4, "main_category": "A & B"}
+    record = {**fields, **product, "verified_purchase": True, **changes}
+    return json.dumps({name: value for name, value in record.items() if value is not None})
+
+
+def test_every_job_reads_the_same_reviews(spark, tmp_path):
+    not_json = [review(5, rating=math.nan), "{broken"]
+    reviews_only = [
+        review(1, rating_number=12.0),
+        review(2, price=1e7),
+        review(3, price="12345678", review_id=None),
+        review(4, review_id=None, line_id=777),
+    ]
+    lines = write_text_files(tmp_path / "in", {"a.jsonl": not_json + reviews_only})
+    direct, repaired, chained, whole = (str(tmp_path / name) for name in "abcd")
+    reviews.build_review_features(spark, lines, direct)
+    price_repair.repair_reviews(spark, lines, repaired)
+    reviews.build_review_features(spark, repaired, chained)
+    for stage in ("repair", "features"):
+        reviews.segment_review_lines(spark, lines, whole, stage=stage)
+
+    for table in (direct, chained, f"{whole}/{reviews.FEATURES}"):
+        found = spark.read.parquet(table).collect()
+        assert sorted(row.review_length for row in found) == [5, 10, 15, 20]
+        assert len({row.review_id for row in found}) == 4
+    bad = pq.read_table(Path(direct, reviews.BAD_LINES)).sort_by("line_id").to_pydict()
+    assert (bad["problem"], bad["line"]) == (["dropped"] * 2, not_json)
+    records = map(json.loads, text_lines(Path(whole, reviews.REPAIRED, "kind=records")))
+    assert [record["line_id"] for record in records if "line_id" in record] == [777]
+
+
+def test_stored_features_name_their_categories(spark, tmp_path):
+    lines, table = write_text_files(tmp_path / "in", {"a.jsonl": [review(1)]}), tmp_path / "out"
+    reviews.build_review_features(spark, lines, str(table), named=True)
+    assert spark.read.parquet(str(table)).first().cat_A_and_B == 1
+    last = pq.read_table(table / reviews.CATALOG).sort_by("position").to_pylist()[-1]
+    assert list(last.values()) == [16, "cat_A_and_B", "A & B", 1, 1.0, None]
+    reviews.build_review_features(spark, lines, str(table))
+    assert spark.read.parquet(str(table)).schema["cat_1"].metadata == {"main_category": "A & B"}
+
+
+def test_an_overflow_is_set_aside_and_a_stopped_retraining_is_refused(spark, tmp_path, caplog):
+    huge = [review(7, price="9" * 400), review(8, average_rating=1e200)]
+    lines = write_text_files(tmp_path / "in", {"a.jsonl": [*map(review, range(1, 7)), *huge]})
+    output, labels = tmp_path / "out", str(tmp_path / "labels")
+    reviews.segment_reviews(spark, lines, str(output))
+    assert len(csv_records(output / reviews.CLUSTERED)) == 6
+    aside = pq.read_table(output / reviews.FEATURES / reviews.OVERFLOWING)
+    assert sorted(aside["review_id"].to_pylist()) == [7, 8]
+    assert "2 overflowing" in caplog.text
+    reviews.label_new_reviews(spark, lines, str(output), labels)
+    assert Counter(pq.read_table(labels)["status"].to_pylist()) == {"complete": 6, "overflow": 2}
+
+    reviews.segment_reviews(spark, lines, str(output), stage="features")
+    with pytest.raises(InvalidInputError, match="one finished run"):
+        reviews.label_new_reviews(spark, lines, str(output), labels)
+
+
+def test_uploads_are_loaded_by_their_own_headers(spark, tmp_path, caplog):
+    uploads = {
+        "gaps.csv": ["review_id,text,cluster", '1,"",9007199254740993.0', "2,N/A,"],
+        "unlabelled.csv": ["review_id,rating", "3,4.0"],
+    }
+    paths = [str(Path(write_text_files(tmp_path, uploads), name)) for name in uploads]
+    assert list(explorer.load_uploads(spark, paths, str(tmp_path / "table"))) == ["unlabelled"]
+    assert "Rejected the upload unlabelled" in caplog.text
+    assert sorted(spark.read.parquet(str(tmp_path / "table")).collect()) == [
+        ("gaps", 1, None, None, None, 9007199254740993, None),
+        ("gaps", 2, None, None, None, None, "N/A"),
+    ]
+    profiles = explorer.describe_clusters(spark, paths[0]).profiles.collect()
+    assert profiles == [(9007199254740993, 1, None)]
+    assert "no rating column" in caplog.text
+    assert explorer.search_reviews(spark, paths[0], min_rating=3).first_page.count() == 2
+
+
+def test_a_profile_report_opens_without_its_reviews(spark, run, tmp_path):
+    own = explorer.open_profile_report(spark, str(run / reviews.PROFILES)).sort("place").collect()
+    sizes = [int(record["size"]) for record in csv_records(run / reviews.PROFILES)]
+    assert [row.size for row in own] == sorted(sizes, reverse=True)
+    partial = write_text_files(tmp_path / "in", {"a.csv": ["avg_price,cluster", "2.5,7.0"]})
+    assert explorer.open_profile_report(spark, partial).collect() == [(7, *[None] * 6, 2.5, None)]
+    with pytest.raises(MissingInputError, match="profile report"):
+        explorer.open_profile_report(spark, str(tmp_path / "gone"))
+
+
 def test_the_explorer_reads_a_runs_export(spark, run, tmp_path):
     export = str(run / reviews.CLUSTERED)
     in_cluster = [record for record in csv_records(export) if record["cluster_id"] == "0"]
