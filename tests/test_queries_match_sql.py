@@ -21,10 +21,15 @@ def _queries_with_sql() -> list:
 
 
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_matches_sql(spark, warehouse, query, sql, capsys):
+def test_query_matches_sql(spark, warehouse, query, sql, capsys, monkeypatch):
+    # A query that stores its work returns only a scan, so every table it writes is explained too.
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: df.explain() or writer_of(df)))
+
     result = query(spark, warehouse)
     assert_matches_sql(result, warehouse, sql)
 
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+    plans = capsys.readouterr().out
+    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plans]

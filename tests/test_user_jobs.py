@@ -41,8 +41,10 @@ def stored_segments(spark, run):
 
 
 def test_stored_features(spark, generated, run, scaled):
-    stored = users.read_features(spark, str(run / users.FEATURES)).drop("features")
-    assert_matches_sql(stored, generated, FEATURES_BY_IMPRESSION if scaled else FEATURES_BY_DISPLAY)
+    stored = users.read_features(spark, str(run / users.FEATURES))
+    vector = "[total_ads_seen, total_clicks, click_through_rate]::DOUBLE[] AS features"
+    by_display = f"SELECT *, {vector} FROM ({FEATURES_BY_DISPLAY})"
+    assert_matches_sql(stored, generated, FEATURES_BY_IMPRESSION if scaled else by_display)
 
 
 def test_reloaded_model_gives_the_stored_segments_and_summary(spark, run):
