@@ -39,8 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The query takes a round per merge, so its work grows with the square of a word's length.
 LONGEST_QUERY_WORD = 512
 _REMEMBERED_WORDS = 600_000
-_CHUNK_BYTES = 1 << 20
-_DECODED_AT_ONCE = 1 << 17
+_CHUNK_BYTES = 1 << 21
+_DECODED_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,6 @@ def _merge_long_word(tokens: list[int | None], merges: Mapping[tuple[int, int],
     return [token for token in tokens if token is not None]
 
 
-def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
-
-
 class Codec:
     """One task's in-memory database. It uses one thread and writes no files."""
 
@@ -123,6 +119,7 @@ class Codec:
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.tokens).create("tokens")
         self._db.from_arrow(vocabulary.merges).create("merges")
+        self._db.execute(bpe_sql.START_SPELLINGS)
         self._forget_words()
 
     def close(self) -> None:
@@ -143,13 +140,16 @@ class Codec:
         return pa.concat_arrays(pieces)
 
     def _decode(self, ids: pa.ListArray) -> pa.Array:
-        sizes, flat = pc.list_value_length(ids), ids.flatten()
-        docs = np.arange(len(ids))
-        owners = np.repeat(docs, sizes.fill_null(0).to_numpy())
-        encoded = pa.table({"doc": owners, "pos": np.arange(len(flat), dtype=np.int32), "id": flat})
-        found = self._query(bpe_sql.DECODE, encoded=encoded)
+        width, sizes = bpe_sql.IDS_PER_ROW, pc.list_value_length(ids).fill_null(0).to_numpy()
+        docs, n_rows = np.arange(len(ids)), -(-sizes // width)
+        padded = np.full(n_rows.sum() * width, bpe_sql.PADDING)
+        given = ids.flatten().fill_null(-1).to_numpy().clip(-1)
+        padded[ranges(offsets_of(n_rows)[:-1] * width, sizes)] = given
+        columns = {f"id{place}": padded[place::width] for place in range(width)}
+        encoded = {"doc": np.repeat(docs, n_rows), "pos": np.arange(n_rows.sum()), **columns}
+        found = self._query(bpe_sql.DECODE, encoded=pa.table(encoded))
         found = found.take(pc.index_in(docs, found["doc"].combine_chunks()))
-        complete = pc.equal(found["n_tokens"].fill_null(0), sizes)
+        complete = pc.and_(pc.equal(found["n_rows"].fill_null(0), n_rows), ids.is_valid())
         return pc.if_else(complete, found["bytes"].fill_null(b""), None).combine_chunks()
 
     def _query(self, sql: str, **inputs: pa.Table) -> pa.Table:
@@ -188,7 +188,8 @@ class Codec:
         }
         merged = self._query(bpe_sql.MERGE_TO_FIXPOINT, symbols=pa.table(symbols))
         counts = np.bincount(merged["word"].to_numpy(), minlength=len(words))
-        return _lists(counts, merged["token"].combine_chunks())
+        offsets = pa.array(offsets_of(counts), pa.int32())
+        return pa.ListArray.from_arrays(offsets, merged["token"].combine_chunks())
 
     def _merge_long(self, words: pa.Array) -> pa.ListArray:
         left, right, merged = (column.to_numpy().tolist() for column in self._vocabulary.merges)

@@ -40,9 +40,21 @@ WITH RECURSIVE state AS (
 SELECT word, token FROM state WHERE done ORDER BY word, pos
 """
 
-# From ``encoded(doc, pos, id)``. Strings are the only thing to concatenate, hence the hex.
-DECODE = """
-SELECT doc, count(*) AS n_tokens, unhex(string_agg(hex, '' ORDER BY pos)) AS bytes
-FROM encoded JOIN tokens USING (id)
+# Ordering costs far more per row than joining does, so ids are decoded several to a row.
+IDS_PER_ROW = 8
+PADDING = -2
+
+# Only strings can be concatenated by an aggregate, hence the hex.
+START_SPELLINGS = f"""
+CREATE TABLE spellings AS SELECT id::BIGINT AS id, hex FROM tokens UNION ALL SELECT {PADDING}, ''
+"""
+
+# From ``encoded(doc, pos, id0, id1, ...)``. A row with an unknown id is missing from ``n_rows``.
+_ROW = ", ".join(f"s{place}.hex" for place in range(IDS_PER_ROW))
+_JOINS = "\n".join(f"JOIN spellings s{n} ON s{n}.id = id{n}" for n in range(IDS_PER_ROW))
+DECODE = f"""
+SELECT doc, count(*) AS n_rows, unhex(string_agg(concat({_ROW}), '' ORDER BY pos)) AS bytes
+FROM encoded
+{_JOINS}
 GROUP BY doc
 """
