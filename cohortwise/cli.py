@@ -179,7 +179,19 @@ def _present(result: object) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    return _run(build_parser().parse_args(arguments))
+
+
+def run_job(
+    program: str, jobs: Mapping[str, Callable], arguments: Sequence[str] | None = None
+) -> int:
+    """``main`` for a program of its own that offers some jobs by name."""
+    parser = argparse.ArgumentParser(program)
+    _add_commands(parser, jobs)
+    return _run(parser.parse_args(arguments))
+
+
+def _run(options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortwise").setLevel(logging.INFO)
     try:

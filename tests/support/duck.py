@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a statement over a warehouse's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
