@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.llm.batches import free_name, offsets_of, with_fields
-from cohortwise.storage import materialize, require_replaceable
+from cohortwise.sources.files import replacing
+from cohortwise.storage import input_paths, materialize, require_apart
 
 # Rows are ranked within 2 ** _CELL_BITS equal cells of the ring, so no task sorts a whole shard.
 _CELL_BITS = 16
@@ -132,7 +133,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
 def write_shards(rows: DataFrame, ring: Ring, path: str, key: str = "doc_id") -> None:
     """Replace ``path`` with one Parquet folder per shard, whose files are ranges of slots."""
-    require_replaceable(rows.sparkSession, path)
+    require_apart(rows.sparkSession, path, input_paths(rows))
     placed = materialize(assign_shards(rows, ring, key), "placed-rows")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path, mode="overwrite")
+    replacing(ordered, path).partitionBy("shard").parquet(path)

@@ -3,7 +3,6 @@
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from cohortwise.llm.tables import SCHEMAS
 from cohortwise.operators.frames import small_frame
 from cohortwise.sources.tables import table_path
-from tests.support.duck import assert_same_table
+from tests.support.duck import assert_same_table, run_sql
 
 # Three invented languages, each with syllables of its own.
 SYLLABLES = {
@@ -106,8 +105,5 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 def assert_columns_match_sql(result: pa.Table, data_dir: str, sql: str) -> None:
     """The columns that a statement gives are the same in a result."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        expected = connection.sql(sql).to_arrow_table()
+    expected = run_sql(data_dir, sql)
     assert_same_table(result.select(expected.column_names), expected)
