@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.batches import chunk_slices, free_name, over_texts, text_or_empty, valid_utf8
 from cohortwise.llm.latent import LatentSpace, PassageMatrix, fit_latent_space
-from cohortwise.llm.terms import Lexicon, Passages, Sequences
+from cohortwise.llm.terms import OTHER, Lexicon, Passages, Sequences
 from cohortwise.operators.frames import small_frame
 from cohortwise.storage import materialize
 
@@ -37,9 +37,10 @@ _EVIDENCE = "cosine double, lcs_share double, answer_found boolean"
 class Matching:
     """What counts as a match. Shares are of a benchmark passage's words, weighted by their IDF.
 
-    A passage with ``min_cosine`` is a candidate. It is a copy if the LCS covers ``copy_share``. It
-    is a paraphrase if the LCS covers ``paraphrase_share`` and the item's answer stands nearby.
-    ``block_bytes`` is how much benchmark text is searched for at once.
+    A passage with ``min_cosine`` is a candidate. It is a copy if the LCS covers ``copy_share``, or
+    if ``verbatim_words`` in a row are the same. It is a paraphrase if the LCS covers
+    ``paraphrase_share`` and the item's answer stands nearby. ``block_bytes`` is how much benchmark
+    text is searched for at once.
     """
 
     passage_words: int = 32
@@ -47,6 +48,7 @@ class Matching:
     min_cosine: float = 0.5
     copy_share: float = 0.6
     paraphrase_share: float = 0.4
+    verbatim_words: int = 13
     block_bytes: int = 1 << 20
 
 
@@ -68,6 +70,12 @@ def _contains(found: np.ndarray, wanted: np.ndarray) -> bool:
     return bool((windows[windows[:, 0] == wanted[0]] == wanted).all(axis=1).any())
 
 
+def _runs(flags: np.ndarray, length: int) -> np.ndarray:
+    """For each row of flags, the places at which ``length`` true ones start."""
+    padded = np.pad(flags, ((0, 0), (0, length - 1)))
+    return np.lib.stride_tricks.sliding_window_view(padded, length, axis=1).all(axis=2)
+
+
 def _answer(text: str, given: str) -> str:
     """The given answer, else what follows the last "Answer:", else the item's closing words."""
     marked = _ANSWER_MARK.match(text)
@@ -81,12 +89,13 @@ class Searcher:
     items: Sequences
     answers: Sequences
     passages: Passages
+    vectors: np.ndarray
     space: LatentSpace
     matching: Matching
 
     def candidates(self, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of document passage, benchmark passage and cosine, for every close pair."""
-        vectors, queries = self.space.embed(passages), self.space.embed(self.passages.terms)
+        vectors, queries = self.space.embed(passages), self.vectors
         step = max(1, _COSINES_AT_ONCE // len(queries))
         for start in range(0, len(vectors), step):
             cosines = (vectors[start : start + step] @ queries.T).ravel()
@@ -97,7 +106,7 @@ class Searcher:
 
     def matches(self, docs: Sequences) -> Iterator[tuple[int, int, float, float, bool]]:
         """``(row, item, cosine, lcs_share, answer_found)`` for every candidate that holds up."""
-        width, idf = self.matching.passage_words, self.space.idf
+        width, run, idf = self.matching.passage_words, self.matching.verbatim_words, self.space.idf
         lowest_share = min(self.matching.copy_share, self.matching.paraphrase_share)
         passages = docs.passages(width, max(1, width // 2))
         for passage, query, cosines in self.candidates(passages.terms):
@@ -106,12 +115,15 @@ class Searcher:
             found = docs.windows(rows, starts, 2 * width)
             wanted = self.items.windows(items, self.passages.starts[query], width)
             # The words in common, in any order, bound the LCS and are far cheaper to weigh.
-            present = (wanted[:, :, None] == found[:, None, :]).any(axis=2)
-            totals = idf[wanted].sum(axis=1)
-            for at in np.flatnonzero((idf[wanted] * present).sum(axis=1) >= lowest_share * totals):
+            present = (wanted[:, :, None] == found[:, None, :]).any(axis=2) & (wanted != OTHER)
+            totals, runs = idf[wanted].sum(axis=1), _runs(present, run)
+            may_cover = (idf[wanted] * present).sum(axis=1) >= lowest_share * totals
+            for at in np.flatnonzero(may_cover | runs.any(axis=1)):
                 share = min(1.0, common_subsequence_weight(wanted[at], found[at], idf) / totals[at])
                 answered = self._answer_is_near(docs[rows[at]], starts[at], items[at])
-                if share >= (lowest_share if answered else self.matching.copy_share):
+                quotes = (wanted[at, first : first + run] for first in np.flatnonzero(runs[at]))
+                is_covered = share >= (lowest_share if answered else self.matching.copy_share)
+                if is_covered or any(_contains(found[at], quote) for quote in quotes):
                     yield rows[at], items[at], min(1.0, float(cosines[at])), float(share), answered
 
     def _answer_is_near(self, doc: np.ndarray, start: int, item: int) -> bool:
@@ -137,7 +149,8 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching, schema:
     digest = F.xxhash64(text_or_empty()).alias("digest")
     corpus = materialize(docs.select("doc_id", digest, packed["terms"].alias("terms")), "terms")
     space = fit_latent_space(PassageMatrix(corpus, lexicon, width), queries.terms, matching.rank)
-    searcher = Searcher(items, lexicon.encode(answers), queries, space, matching)
+    vectors = space.embed(queries.terms)
+    searcher = Searcher(items, lexicon.encode(answers), queries, vectors, space, matching)
     kind = lexicon.kind
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

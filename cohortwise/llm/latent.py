@@ -82,15 +82,15 @@ class PassageMatrix:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, and the leading right singular vectors of A as (term, dimension)."""
+    """Each term's ``idf``, and that times its row of A's leading right singular vectors."""
 
     idf: np.ndarray
-    basis: np.ndarray
+    term_vectors: np.ndarray
     singular_values: np.ndarray
 
     def embed(self, passages: np.ndarray) -> np.ndarray:
         """Unit vectors for passages, so that a dot product is a cosine."""
-        return unit_rows(sum_rows(self.basis * self.idf[:, None], passages))
+        return unit_rows(sum_rows(self.term_vectors, passages))
 
 
 def fit_latent_space(corpus: PassageMatrix, queries: np.ndarray, rank: int) -> LatentSpace:
@@ -120,4 +120,5 @@ def fit_latent_space(corpus: PassageMatrix, queries: np.ndarray, rank: int) -> L
     # The second product both refines the span and gives the squared singular values.
     basis, squares, _ = np.linalg.svd(times_gram(span), full_matrices=False)
     kept = np.flatnonzero(squares > 1e-6 * squares[0])[:rank]
-    return LatentSpace(idf, basis[:, kept].astype(np.float32, order="C"), np.sqrt(squares[kept]))
+    term_vectors = (basis[:, kept] * idf[:, None]).astype(np.float32, order="C")
+    return LatentSpace(idf, term_vectors, np.sqrt(squares[kept]))

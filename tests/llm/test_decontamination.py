@@ -52,6 +52,7 @@ def test_edits_and_paraphrases(spark):
         "answer alone": answer,
         "same words backwards": " ".join(reversed(question.split())),
         "a few words": " ".join(question.split()[:6]),
+        "quoted": " ".join(question.split()[4:17]),
         "part of a long item": " ".join(long_item.split()[203:250]),
         "without spaces": f"前言{chinese}。",
     }
@@ -63,6 +64,7 @@ def test_edits_and_paraphrases(spark):
         ("shouted", 0),
         ("lightly edited", 0),
         ("paraphrased and answered", 0),
+        ("quoted", 0),
         ("part of a long item", 1),
         ("without spaces", 2),
     }
@@ -96,7 +98,8 @@ def test_distributed_svd_agrees_with_the_exact_one(spark):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-9)
     _, values, vectors = np.linalg.svd(np.vstack([matrix, np.sqrt(len(matrix) / 6) * matrix[:6]]))
     assert space.singular_values == pytest.approx(values[:4], rel=0.05)
-    assert np.linalg.norm(vectors[:4] @ space.basis, axis=1).min() > 0.98
+    basis = space.term_vectors[1:] / space.idf[1:, None]
+    assert np.linalg.norm(vectors[:4, 1:] @ basis, axis=1).min() > 0.98
 
 
 def test_weighted_subsequence_equals_the_best_of_all_subsequences():
