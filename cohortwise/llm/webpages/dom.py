@@ -1,5 +1,7 @@
 """A page as a tree of block elements whose leaves are its blocks of text."""
 
+import re
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,6 +36,7 @@ _IMPLIED_ENDS = {
     "tr": (_names("tr"), _names("table")),
 }
 _NAMING_ATTRIBUTES = _names("class id role itemprop")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -46,6 +49,7 @@ class Node:
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    shown: bool = True
 
 
 @dataclass
@@ -73,8 +77,8 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self._hidden.clear()
-        elif tag in _NOT_SHOWN:
-            self._hidden.append(tag)
+        elif tag in _NOT_SHOWN or (self._hidden and tag in _BLOCKS):
+            self._hidden[MAX_DEPTH:] = [tag]
         elif self._hidden:
             return
         elif tag in _BLOCKS:
@@ -90,10 +94,11 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS and not self._hidden:
+        elif tag in _BLOCKS:
             self.end_text()
-            self._close(HEADINGS if tag in HEADINGS else {tag}, ())
-            self._in_link = False
+            if self._close(HEADINGS if tag in HEADINGS else {tag}, ()):
+                # A link or a button that was left open ends with the block around it.
+                self._in_link, self._hidden = False, []
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
@@ -116,16 +121,20 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
-        self.page.nodes.append(Node(tag, self._open[-1], len(self._open), names))
+        given = dict(attrs)
+        shown = "hidden" not in given and not _NO_DISPLAY.search(given.get("style") or "")
+        self.page.nodes.append(Node(tag, self._open[-1], len(self._open), names, shown=shown))
         self._open.append(len(self.page.nodes) - 1)
 
-    def _close(self, tags: frozenset[str] | set[str], limits: frozenset[str] | tuple) -> None:
+    def _close(self, tags: Container[str], limits: Container[str]) -> bool:
+        """Close the innermost of ``tags`` unless one of ``limits`` comes first; say if it did."""
         for place in range(len(self._open) - 1, 0, -1):
             tag = self.page.nodes[self._open[place]].tag
             if tag in tags:
                 del self._open[place:]
             if tag in tags or tag in limits:
-                return
+                return tag in tags
+        return False
 
 
 def parse_page(html: str) -> Page:

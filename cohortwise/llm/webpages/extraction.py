@@ -1,6 +1,6 @@
 """Main-text extraction with a graphical model over the DOM tree.
 
-The model is trained once on a bounded sample of labelled pages and has sixteen numbers. Tasks parse
+The model is trained once on a bounded sample of labelled pages and is a few numbers. Tasks parse
 their pages, pass messages up and down the trees, and keep the blocks of text that are more likely
 content than not. Nothing is shuffled.
 """
@@ -28,15 +28,12 @@ _Example = tuple[Layout, list[bool]]
 
 
 def _forest(layouts: Sequence[Layout]) -> Forest:
-    sizes = np.array([len(layout.nodes) for layout in layouts], np.int64)
-    nodes = [node for layout in layouts for node in layout.nodes]
+    sizes = np.array([len(layout.tree) for layout in layouts], np.int64)
+    branches = [branch for layout in layouts for branch in layout.tree]
+    _, parents, depths = np.array(branches, np.int64).reshape(-1, 3).T
     features = np.array([row for layout in layouts for row in layout.features()], float)
-    parents = np.array([node.parent for node in nodes], np.int64)
-    return Forest(
-        features.reshape(-1, len(FEATURES)),
-        parents + np.repeat(offsets_of(sizes)[:-1], sizes),
-        np.array([node.depth for node in nodes], np.int64),
-    )
+    first_of_page = np.repeat(offsets_of(sizes)[:-1], sizes)
+    return Forest(features.reshape(-1, len(FEATURES)), parents + first_of_page, depths)
 
 
 def _label(html: str, main_text: str | None) -> _Example | None:
@@ -59,7 +56,7 @@ def _label(html: str, main_text: str | None) -> _Example | None:
         return None
     for place in range(len(nodes) - 1, 0, -1):
         content[nodes[place].parent] |= content[place]
-    return layout, content
+    return layout, [content[branch.place] for branch in layout.tree]
 
 
 def fit_pages(pages: Iterable[tuple[str, str | None]]) -> TreeModel:
@@ -92,10 +89,12 @@ def main_texts(pages: Iterable[str], model: TreeModel, threshold: float = THRESH
     """The main text of each of a batch of pages."""
     layouts = [Layout(parse_page(html)) for html in pages]
     marginals = iter(model.infer(_forest(layouts))[0].tolist())
-    return [
-        "\n".join(node.text for node in layout.nodes if next(marginals) >= threshold and node.text)
-        for layout in layouts
-    ]
+
+    def content(layout: Layout) -> Iterator[str]:
+        likely = [branch for branch in layout.tree if next(marginals) >= threshold]
+        return filter(None, (layout.nodes[branch.place].text for branch in likely))
+
+    return ["\n".join(content(layout)) for layout in layouts]
 
 
 def extract_main_text(

@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections import Counter
+from typing import NamedTuple
 
 from cohortwise.llm.webpages.dom import HEADINGS, TEXT, Node, Page
 
@@ -26,6 +28,7 @@ FEATURES = (
     "above_core",
     "in_core",
     "headline",
+    "beside_core",
     "link_share",
     "link_list",
     "length",
@@ -41,6 +44,14 @@ _FURNITURE_DISCOUNT = 0.001
 _ARTICLE_BONUS = 8
 
 
+class Branch(NamedTuple):
+    """A node of the model's tree: its place among the page's nodes, its parent and its depth."""
+
+    place: int
+    parent: int
+    depth: int
+
+
 class Layout:
     """Facts about every node of a page that depend on the nodes above or below it.
 
@@ -55,6 +66,7 @@ class Layout:
         for place in range(len(nodes) - 1, 0, -1):
             for totals in self.chars, self.link_chars, self.blocks:
                 totals[nodes[place].parent] += totals[place]
+        self.tree = self._prune()
 
         words = [{word.lower() for word in _NAME_WORD.findall(node.names)} for node in nodes]
         self._marks_article = [
@@ -64,6 +76,7 @@ class Layout:
         self._in_any_article = self.within(self._marks_article)
         self._marks_furniture = [
             node.tag in FURNITURE_TAGS
+            or not node.shown
             or not FURNITURE_WORDS.isdisjoint(own)
             or ((node.tag == "header" or "header" in own) and not self._in_any_article[node.parent])
             for node, own in zip(nodes, words, strict=True)
@@ -77,6 +90,20 @@ class Layout:
             self._marks_furniture[place] = False
         self.in_furniture = self.within(self._marks_furniture)
 
+    def _prune(self) -> list[Branch]:
+        """The root, the texts and the elements that join several parts with text.
+
+        Empty elements and mere wrappers are left out, so that their number is no evidence.
+        """
+        parts = Counter(node.parent for place, node in enumerate(self.nodes) if self.blocks[place])
+        tree, nearest = [Branch(0, 0, 0)], [0] * len(self.nodes)
+        for place, node in enumerate(self.nodes[1:], start=1):
+            nearest[place] = parent = nearest[node.parent]
+            if node.tag == TEXT or parts[place] > 1:
+                nearest[place] = len(tree)
+                tree.append(Branch(place, parent, tree[parent].depth + 1))
+        return tree
+
     def within(self, marked: list[bool]) -> list[bool]:
         """For each node, whether it or an ancestor is marked."""
         inside = list(marked)
@@ -137,18 +164,26 @@ class Layout:
         alike[self.core] = True
         return self.within(alike)
 
+    def _under_headline(self, to_headline: set[int]) -> list[bool]:
+        """What lies in the element that joins headline and core, if the headline opens it."""
+        joint = max(to_headline & self.above_core, default=0)
+        opens = joint > 0 and not any(node.text for node in self.nodes[joint : self.headline])
+        return self.within([opens and place == joint for place in range(len(self.nodes))])
+
     def article(self) -> int | None:
         """The innermost ``article`` around the core, else the innermost element marked as one."""
         marked = [place for place in self.above_core if self._marks_article[place]]
         return max(marked, key=lambda at: (self.nodes[at].tag == "article", at), default=None)
 
     def features(self) -> list[tuple[float, ...]]:
-        """One row of ``FEATURES`` per node. In furniture, how a text looks makes no difference."""
+        """The ``FEATURES`` of each node of ``tree``. In furniture, a text's looks do not count."""
         article, in_core = self.article(), self._in_core()
         in_article = self.within([place == article for place in range(len(self.nodes))])
         to_headline = self._lineage(self.headline) if self.headline else set()
+        under_headline = self._under_headline(to_headline)
         rows = []
-        for place, node in enumerate(self.nodes):
+        for place, _, _ in self.tree:
+            node = self.nodes[place]
             kind = node.tag != TEXT, node.tag == TEXT
             if self.in_furniture[place]:
                 rows.append((*kind, 1, *[0] * (len(FEATURES) - 3)))
@@ -163,6 +198,7 @@ class Layout:
                 above,
                 in_core[place],
                 place in to_headline,
+                under_headline[place] and not in_core[place],
                 link_share,
                 link_share > 0.7 and self.blocks[place] > 1,
                 min(1.0, math.log1p(len(node.text)) / 6),

@@ -23,11 +23,11 @@ _PARTS = {
 
 
 class _Writer:
-    """Writes one page, marking its parts by tags, by class names, or not at all."""
+    """Writes one page, marking its parts by tags, by class names, in part or not at all."""
 
     def __init__(self, seed: int) -> None:
         self.random = Random(seed)
-        self.marking = self.random.choice(["tags", "classes", "none"])
+        self.marking = self.random.choice(["tags", "classes", "article only", "none"])
         self.main_text: list[str] = []
         self._numbers = count()
 
@@ -44,7 +44,7 @@ class _Writer:
 
     def part(self, kind: str, inner: str) -> str:
         tag, classes = _PARTS[kind]
-        if self.marking == "tags":
+        if self.marking in ("tags", f"{kind} only"):
             return f"<{tag}>{inner}</{tag}>"
         name = self.random.choice(classes) if self.marking == "classes" else ""
         return f'<div class="{name}">{inner}</div>'
@@ -61,26 +61,34 @@ class _Writer:
         return self.random.choice([html, html, ""])
 
     def article_block(self, paragraph: str) -> str:
-        kind = self.random.choice(["heading", "list", "link", "advert", *["paragraph"] * 8])
+        kind = self.random.choice(["heading", "list", "table", "link", "advert", *["plain"] * 6])
         if kind == "heading":
             return self.main("h2", self.words(1, 6))
         if kind == "list":
             return f"<ul>{''.join(self.main('li', self.prose(1, 12)) for _ in range(3))}</ul>"
+        if kind == "table":
+            cells = "".join(self.main("td", self.words(1, 3)) for _ in self.several(1, 3))
+            return f"<div><table><tr>{cells}</tr></table></div>"
         if kind == "link":
             link, rest = self.words(1, 8), self.prose(1, 20)
             self.main_text.append(f"{link} {rest}")
             return f'<p><a href="/">{link}</a> {rest}</p>'
         if kind == "advert":
-            advert = self.links(6) if self.marking == "none" else self.prose(3, 40)
+            advert = self.prose(3, 40) if self.marking in ("tags", "classes") else self.links(6)
             return self.part("advert", advert)
         return self.main(paragraph, self.prose(1, self.random.choice([5, 80, 80])))
 
+    def section(self, paragraph: str) -> str:
+        opening = self.main(paragraph, self.prose(20, 80))
+        return opening + "".join(self.article_block(paragraph) for _ in self.several(1, 5))
+
     def page(self) -> str:
         title, paragraph = self.words(2, 10), self.random.choice(["p", "p", "div"])
-        headline = self.main("h1", title)
-        body = self.main(paragraph, self.prose(20, 80))
-        body += "".join(self.article_block(paragraph) for _ in self.several(1, 10))
-        article = self.random.choice([headline + body, f"{headline}<div>{body}</div>"])
+        headline = self.main("h1", title) if self.random.random() < 0.75 else ""
+        is_held_together = headline or self.marking != "none"
+        sections = [self.section(paragraph) for _ in self.several(1, 3 if is_held_together else 1)]
+        whole, apart = "".join(sections), "</div><div>".join(sections)
+        body = self.random.choice([whole, whole, f"<div>{whole}</div>", f"<div>{apart}</div>"])
         remarks = (f"<div>{self.words(1, 3)}<p>{self.prose(3, 60)}</p></div>" for _ in range(4))
         before = [
             self.part("header", f"<div>{self.words(1, 6)}</div>{self.part('menu', self.links(2))}"),
@@ -94,7 +102,7 @@ class _Writer:
             self.part("footer", f"<p>{self.prose(4, 25)}</p>" + self.perhaps(self.links(2))),
         ]
         above, below = ("".join(map(self.perhaps, parts)) for parts in (before, after))
-        shown = above + self.part("article", article) + below
+        shown = above + self.part("article", headline + body) + below
         return f"<title>{self.perhaps(title)}</title><body><div>{shown}</div></body>"
 
 

@@ -41,8 +41,14 @@ LAYOUTS = {
         <section class="comments">{REMARK * 9}</section></article>""",
     "sections": f"""<ul>{MENU}</ul><div><h1>{TITLE}</h1><section><p>{ONE}</p><p>{TWO}</p></section>
         <section><p>{THREE}</p></section></div><div>{NOTICE}</div>""",
+    "unnamed parts": f"""<ul>{MENU}</ul><div><h1>{TITLE}</h1><div><p>{ONE}</p><p>{TWO}</p></div>
+        <table><tr><td>{THREE}</table></div><div>{NOTICE}</div>""",
+    "empty and nested elements": f"<div>{'<div></div>' * 200}{'<div>' * 100}{STORY}",
     "line breaks": f"""<div><ul>{MENU}</ul></div><div><h2>{TITLE}</h2>{ONE}<br><br>{TWO}<br><br>
         {THREE}</div><div>© Daily Site</div>""",
+    "left open or hidden": f"""<div><a href=/>Home<select><option>de</div><div><h1>{TITLE}</h1>
+        <div hidden>{NOTICE}</div><noscript><p>{NOTICE}</p></noscript>{BODY}
+        <p style="display: none">{NOTICE}</div>""",
     "bare": f"{STORY}<script>track('</p>')</script><style>p {{}}</style><!-- <p>no</p> -->",
     "flat with furniture": f"<nav><ul>{MENU}</ul></nav>{STORY}<footer>{NOTICE}</footer>",
 }
