@@ -4,7 +4,7 @@ Every update goes to a new numbered folder, and only counts once Spark has marke
 finished. So a stop midway leaves the previous state readable, and an update that is repeated
 under the same number changes nothing. That is what makes merges and stream batches safe to rerun.
 
-A writer keeps ``spark.cohortwise.retainedVersions`` superseded snapshots, one by default, and
+A writer keeps ``spark.cohortwise.retainedVersions`` superseded states, one by default, and
 clears away older folders that it wrote itself. It never deletes what an earlier run left;
 ``expired`` lists those folders for the table's owner.
 """
@@ -18,15 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.errors import InvalidInputError
-from cohortwise.storage import OwnFolders, child, finished_at, list_names, retained_versions
+from cohortwise.storage import (
+    OwnFolders,
+    child,
+    finished_at,
+    folder_bytes,
+    list_names,
+    retained_versions,
+)
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
-# An upsert writes only its own rows, until this many wait to be folded into a new snapshot.
+# An upsert writes only its own rows, until this many wait to be folded together.
 MAX_PENDING_CHANGES = 20
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES})")
+_SINCE = "-since-"
+_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES}(?:{_SINCE}\d+)?)")
 _VERSION = "_version"
 
 
@@ -38,6 +46,11 @@ class _Update(NamedTuple):
     def name(self) -> str:
         return f"{self.version:010d}-{self.kind}"
 
+    @property
+    def first_version(self) -> int:
+        """The oldest version whose changes this folder holds."""
+        return int(self.kind.partition(_SINCE)[2] or self.version)
+
 
 class VersionedTable:
     """A table with one row per ``keys``, for one writer and any number of readers."""
@@ -63,7 +76,7 @@ class VersionedTable:
         return (self.latest_version() or 0) + 1
 
     def expired(self) -> list[str]:
-        """The folders that are older than the retained snapshots, and can safely be deleted."""
+        """The folders that no retained state needs, and that can safely be deleted."""
         retained = self._retained()
         return [self._folder(update) for update in self._newest_first() if update not in retained]
 
@@ -93,30 +106,52 @@ class VersionedTable:
         if len(live) <= MAX_PENDING_CHANGES:
             self._write(rows, _Update(version, CHANGES))
         else:
-            merged = self._latest(self._stamped(rows, version).unionByName(self._scan(live)))
-            self._write(merged, _Update(version, SNAPSHOT))
+            folded = self._worth_folding(live)
+            kind = SNAPSHOT if folded == live else f"{CHANGES}{_SINCE}{folded[0].first_version}"
+            merged = self._latest(self._stamped(rows, version).unionByName(self._scan(folded)))
+            self._write(merged, _Update(version, kind))
         return True
 
-    def _newest_first(self, before: int | None = None) -> Iterator[_Update]:
-        """The finished updates, checked one by one so that callers can stop early."""
+    def _worth_folding(self, live: list[_Update]) -> list[_Update]:
+        """The updates from the oldest one that is not much larger than all those after it.
+
+        So a large table is rewritten only once about half as much has changed.
+        """
+        sizes = [folder_bytes(self._spark, self._folder(update)) for update in live]
+        small = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        return live[next(small, 0) :]
+
+    def _listed(self) -> list[_Update]:
         matches = map(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path))
-        for update in sorted((_Update(int(m[1]), m[2]) for m in matches if m), reverse=True):
-            is_wanted = before is None or update.version < before
-            if is_wanted and finished_at(self._spark, self._folder(update)) is not None:
-                yield update
+        return sorted((_Update(int(m[1]), m[2]) for m in matches if m), reverse=True)
+
+    def _is_finished(self, update: _Update) -> bool:
+        return finished_at(self._spark, self._folder(update)) is not None
 
-    def _live_updates(self, before: int | None = None, snapshots: int = 1) -> list[_Update]:
-        """The newest snapshots and the changes after them, oldest first."""
+    def _newest_first(self) -> Iterator[_Update]:
+        """The finished updates, checked one by one so that callers can stop early."""
+        return filter(self._is_finished, self._listed())
+
+    def _live_updates(self, before: int | None = None) -> list[_Update]:
+        """The newest snapshot and the changes after it that no fold covers, oldest first."""
         live = []
-        for update in self._newest_first(before):
-            live.insert(0, update)
-            snapshots -= update.kind == SNAPSHOT
-            if not snapshots:
-                break
+        for update in self._listed():
+            if (before is None or update.version < before) and self._is_finished(update):
+                live.insert(0, update)
+                before = update.first_version
+                if update.kind == SNAPSHOT:
+                    break
         return live
 
-    def _retained(self) -> list[_Update]:
-        return self._live_updates(snapshots=1 + retained_versions(self._spark))
+    def _retained(self) -> set[_Update]:
+        """What makes up the table now, and what did before each of its last few rewrites."""
+        live = self._live_updates()
+        needed = set(live)
+        for _ in range(retained_versions(self._spark)):
+            rewrites = [update.version for update in live if update.kind != CHANGES]
+            live = self._live_updates(before=max(rewrites, default=0))
+            needed.update(live)
+        return needed
 
     def _is_applied(self, version: int) -> bool:
         latest = self.latest_version()
@@ -144,5 +179,5 @@ class VersionedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(update), mode="overwrite")
         self._own.add(self._folder(update))
-        if update.kind == SNAPSHOT:
+        if update.kind != CHANGES:
             self._own.remove_all_but(map(self._folder, self._retained()))

@@ -70,3 +70,16 @@ def test_retention_is_a_setting_and_what_earlier_runs_left_is_listed(spark, tabl
             table.replace(rows(spark, a=version), version)
         assert table.versions() == [0, 3, 4, 5]
         assert list_expired(spark, str(tmp_path)) == [str(tmp_path / "0000000000-snapshot")]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+    table.replace(spark.range(5_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    for version in range(1, 7):
+        table.upsert(rows(spark, last=version, **{str(version): -1}), version)
+    expected = {str(n): -1 if 1 <= n < 7 else n for n in range(5_000)}
+    assert dict(table.read().collect()) == {"last": 6, **expected}
+    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["0000000000-snapshot"]
+    assert table.versions() == [0, 3, 4, 5, 6]
