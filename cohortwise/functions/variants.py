@@ -42,8 +42,10 @@ def as_boolean(value: Column) -> Column:
 def as_double(value: Column) -> Column:
     """A JSON number."""
     # A number too large for a double prints as the quoted word Infinity.
-    text = F.btrim(F.to_json(value), F.lit('"'))
-    return F.when(json_kind(value) == "number", text.try_cast("double"))
+    text = F.to_json(value)
+    starts_as_one = F.ascii(text).between(ord("-"), ord("9"))
+    is_number = starts_as_one | (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(is_number, F.btrim(text, F.lit('"')).cast("double"))
 
 
 def as_bigint(value: Column) -> Column:

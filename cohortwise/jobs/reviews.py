@@ -61,6 +61,7 @@ OVERFLOWING = "_overflowing"
 SCORES_SCHEMA = "num_reviews bigint, training_cost double, silhouette double"
 EXPORT_COLUMNS = ("review_id", "user_id", "parent_asin", "rating", "cluster_id", "text")
 _REPORT_COLUMNS = ("line_id", "review_id", "rating", "helpful_vote", "verified_purchase", "price")
+_SAMPLE_COLUMNS = ("cluster_id", "sample_no", *cluster_reports.SAMPLE_COLUMNS[1:])
 _TEXT_COLUMNS = ("user_id", "parent_asin", "text")
 
 
@@ -171,14 +172,26 @@ def compare_review_models(spark: SparkSession, output: str) -> DataFrame:
 
 
 def train_review_model(spark: SparkSession, output: str, k: int = DEFAULT_K) -> Fit:
-    """Fit k-means to a run's stored features at unit spread; save the model and its scores."""
+    """Fit k-means to a run's stored features at unit spread.
+
+    Saves the model, its scores, and every review's cluster, which all exports then share.
+    """
     features, run = _read_features(spark, output), _require_one_run(spark, output, FEATURES)
-    space = FeatureSpace.standardized(features, REVIEW_FEATURES)
-    with kmeans.training_set(features, space) as data:
+    with kmeans.standardized_set(features, REVIEW_FEATURES) as data:
         fit = kmeans.fit_kmeans(data, k)
-        scores = fit.size, fit.cost, fit_silhouette(data.points, fit)
-    log.info("Trained on %d reviews: cost %.2f, silhouette %s", *scores)
-    files.write_summary(small_frame(spark, [scores], SCORES_SCHEMA), child(output, SCORES))
+
+        def score() -> None:
+            scores = fit.size, fit.cost, fit_silhouette(data.points, fit)
+            log.info("Trained on %d reviews: cost %.2f, silhouette %s", *scores)
+            files.write_summary(small_frame(spark, [scores], SCORES_SCHEMA), child(output, SCORES))
+
+        def assign() -> None:
+            labels = fit.model.assign(features, "cluster_id")
+            columns = *_REPORT_COLUMNS, "review_length", "cluster_id", "squared_distance"
+            files.write_parquet(labels.select(*columns), child(output, ASSIGNMENTS))
+            mark_run(spark, child(output, ASSIGNMENTS), run)
+
+        run_together(spark, [score, assign])
     save_model(spark, fit.model, child(output, MODEL))
     mark_run(spark, child(output, MODEL), run)
     return fit
@@ -213,25 +226,24 @@ def _report(summary: DataFrame, output: str, name: str, *order: str) -> None:
 
 
 def export_clusters(spark: SparkSession, output: str) -> None:
-    """Assign a run's reviews once, and export profiles, personas, samples and reviews as CSV."""
-    run = _require_one_run(spark, output, MODEL, FEATURES, REVIEWS)
-    model = load_model(spark, child(output, MODEL))
-    labels = model.assign(_read_features(spark, output), "cluster_id")
-    columns = *_REPORT_COLUMNS, "review_length", "cluster_id", "squared_distance"
-    assigned = files.store(labels.select(*columns), child(output, ASSIGNMENTS))
-    mark_run(spark, child(output, ASSIGNMENTS), run)
-
-    def describe() -> None:
-        profiles = export_profiles(assigned, child(output, PROFILES))
-        _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
+    """Export a run's cluster profiles, personas, samples and clustered reviews as CSV."""
+    _require_one_run(spark, output, ASSIGNMENTS, REVIEWS)
+    assigned = files.read_parquet(spark, child(output, ASSIGNMENTS))
+
+    def describe() -> DataFrame:
+        return export_profiles(assigned, child(output, PROFILES))
 
     def illustrate() -> None:
-        first = cluster_reports.first_of_each_cluster(assigned).drop("sample_no")
-        samples = cluster_reports.samples(_with_texts(first, output))
+        first = cluster_reports.first_of_each_cluster(assigned)
+        samples = _with_texts(first, output).select(*_SAMPLE_COLUMNS)
         _report(samples, output, SAMPLES, "cluster_id", "sample_no")
 
-    run_together(spark, [describe, illustrate])
-    files.write_csv(_with_texts(assigned, output).select(*EXPORT_COLUMNS), child(output, CLUSTERED))
+    def hand_over() -> None:
+        clustered = _with_texts(assigned, output).select(*EXPORT_COLUMNS)
+        files.write_csv(clustered, child(output, CLUSTERED))
+
+    profiles, _, _ = run_together(spark, [describe, illustrate, hand_over])
+    _report(cluster_reports.personas(profiles), output, PERSONAS, "cluster_id")
 
 
 def _model_stages(
@@ -240,7 +252,7 @@ def _model_stages(
     return [
         Stage("features", child(output, FEATURES), lambda: store_features(read(), output)),
         Stage("train", child(output, MODEL), lambda: train_review_model(spark, output, k)),
-        Stage("export", child(output, CLUSTERED), lambda: export_clusters(spark, output)),
+        Stage("export", child(output, PERSONAS), lambda: export_clusters(spark, output)),
     ]
 
 

@@ -181,15 +181,15 @@ _REVIEW_MEMBERS = {
 REVIEW_MEMBERS_SCHEMA = ", ".join(f"`{source}` variant" for source, _ in _REVIEW_MEMBERS.values())
 
 
-def type_review_members(members: DataFrame, *also: str) -> DataFrame:
+def type_review_members(members: DataFrame) -> DataFrame:
     """Type a ``line_id``'s ``REVIEW_MEMBERS_SCHEMA``; a wrong kind of value gives null."""
     for name, (source, read) in _REVIEW_MEMBERS.items():
         members = members.withColumn(name, computed_once(read(F.col(source))))
-    return members.select("line_id", *also, *_REVIEW_MEMBERS)
+    return members.select("line_id", *_REVIEW_MEMBERS)
 
 
-def _with_review_members(parsed: DataFrame) -> DataFrame:
-    names = [source for source, _ in _REVIEW_MEMBERS.values()]
+def _with_review_members(parsed: DataFrame, *also: str) -> DataFrame:
+    names = [*also, *(source for source, _ in _REVIEW_MEMBERS.values())]
     return parsed.withColumns({name: variants.member(F.col("document"), name) for name in names})
 
 
@@ -207,12 +207,14 @@ def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
 
 def reviews_and_problems(lines: DataFrame) -> DataFrame:
     """``typed_reviews`` with their own ``review_id``, and other lines with their ``problem``."""
-    own = {
-        "review_id": variants.as_bigint(variants.member(F.col("document"), "review_id")),
-        "problem": _unparsed_outcome(),
-        "line": F.when(F.col("document").isNull(), F.col("line")),
-    }
-    return type_review_members(_with_review_members(parse_objects(lines)).withColumns(own), *own)
+    document = F.col("document")
+    return _with_review_members(parse_objects(lines), "review_id").select(
+        "line_id",
+        variants.as_bigint(F.col("review_id")).alias("review_id"),
+        *[read(F.col(source)).alias(name) for name, (source, read) in _REVIEW_MEMBERS.items()],
+        _unparsed_outcome().alias("problem"),
+        F.when(document.isNull(), F.col("line")).alias("line"),
+    )
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:

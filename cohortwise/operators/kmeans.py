@@ -6,8 +6,8 @@ that a third of all rows share becomes one row with a large weight.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from cohortwise.errors import InvalidInputError
 from cohortwise.functions.numbers import finite
 from cohortwise.operators.frames import cached
 from cohortwise.operators.model import ClusterModel, FeatureSpace, Point
+from cohortwise.session import run_together
 
 DEFAULT_K = 4
 SEED = 42
@@ -80,18 +81,30 @@ def _partition_count(points: int) -> int:
     return max(1, min(math.ceil(points / 10_000), 32), math.ceil(points / 1_000_000))
 
 
-@contextmanager
-def training_set(rows: DataFrame, space: FeatureSpace) -> Iterator[TrainingSet]:
+def training_set(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[TrainingSet]:
     """Collapse rows into weighted points, cached for any number of fits inside the block.
 
     Seeded sampling depends on how rows are partitioned and ordered. The points are laid out by
     their values alone, so a rerun gives the same model on any cluster and from any file layout.
     """
-    weighted = rows.groupBy(*space.features).agg(F.count("*").alias("weight"))
+    return _weighted_points(rows, space.features, lambda: space)
+
+
+def standardized_set(
+    rows: DataFrame, features: Sequence[str]
+) -> AbstractContextManager[TrainingSet]:
+    """``training_set`` at unit spread, which is measured while the points are being collapsed."""
+    return _weighted_points(rows, features, lambda: FeatureSpace.standardized(rows, features))
+
+
+@contextmanager
+def _weighted_points(
+    rows: DataFrame, features: Sequence[str], find_space: Callable[[], FeatureSpace]
+) -> Iterator[TrainingSet]:
+    weighted = rows.groupBy(*features).agg(F.count("*").alias("weight"))
     with cached(weighted):
-        distinct, usable = weighted.agg(
-            F.count("*"), F.count(finite(sum(map(F.col, space.features), F.lit(0.0))))
-        ).first()
+        counts = weighted.agg(F.count("*"), F.count(finite(sum(map(F.col, features), F.lit(0.0)))))
+        space, (distinct, usable) = run_together(rows.sparkSession, [find_space, counts.first])
         if usable < distinct:
             raise InvalidInputError("cannot cluster rows with null, NaN or infinite features")
         spread = weighted.repartition(_partition_count(distinct), *space.features)
