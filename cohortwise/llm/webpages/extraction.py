@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.batches import offsets_of, over_texts, valid_utf8, with_fields
@@ -24,6 +24,9 @@ MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 100_000
 PRACTICE_PAGES = 200
 
+# Pages drawn for each one wanted, since some turn out to be null or too large.
+_SPARE_FACTOR = 4
+
 _Example = tuple[Layout, list[bool]]
 
 
@@ -66,6 +69,16 @@ def fit_pages(pages: Iterable[tuple[str, str | None]]) -> TreeModel:
     return fit_tree_model(_forest([layout for layout, _ in examples]), labels)
 
 
+def _thinned(pages: DataFrame, is_labelled: Column, wanted: int) -> DataFrame:
+    """About ``wanted`` labelled pages and as many others, picked by hash.
+
+    Sorting alone would have every task send its own best pages to one place.
+    """
+    labelled, others = pages.agg(F.count_if(is_labelled), F.count_if(~is_labelled)).first()
+    one_in = F.when(is_labelled, labelled // wanted + 1).otherwise(others // wanted + 1)
+    return pages.filter(F.pmod(F.xxhash64("page_id", "html"), one_in) == 0)
+
+
 def train_extractor(
     pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, practice_pages: int = PRACTICE_PAGES
 ) -> TreeModel:
@@ -77,7 +90,9 @@ def train_extractor(
     the generated layouts alone give the model.
     """
     main_text = F.col("main_text") if "main_text" in pages.columns else F.lit(None)
-    eligible = pages.filter(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    eligible = _thinned(pages, main_text.isNotNull(), _SPARE_FACTOR * max_pages + 1).filter(
+        F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES
+    )
     shuffled = eligible.orderBy(main_text.isNull(), F.xxhash64("page_id", "html"))
     sample = shuffled.limit(max_pages).select("html", main_text.cast("string")).toArrow()
     html, labels = (valid_utf8(column.combine_chunks()).to_pylist() for column in sample)
