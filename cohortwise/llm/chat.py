@@ -131,6 +131,11 @@ def _loss_spans(turns: Column, template: ChatTemplate, trained_roles: Sequence[s
     return F.aggregate(turns, before, advance, lambda state: state.spans)
 
 
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a row's ``turn`` falls in."""
+    return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part")
+
+
 def format_conversations(
     rows: DataFrame,
     template: ChatTemplate = TAGGED,
@@ -160,8 +165,7 @@ def format_conversations(
         escape_until_identical(role, text, template).alias("escaped"),
         text.alias("text"),
     )
-    part = F.call_function("div", turn, F.lit(turns_per_part))
-    escaped = rows.select("conv_id", part.alias("part"), F.inline(F.array(sortable)))
+    escaped = rows.select("conv_id", part_number(turns_per_part), F.inline(F.array(sortable)))
     # A text that needed no escaping crosses the network once.
     changed = F.when(F.col("escaped.level") > 0, F.col("escaped")).alias("escaped")
     gathered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", changed)))

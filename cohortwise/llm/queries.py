@@ -23,29 +23,46 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def conversation_digests(rows: DataFrame, template: chat.ChatTemplate = chat.TAGGED) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text that the output gives back.
-
-    SHA-256 cannot be merged, so this last step puts the parts of a conversation together.
-    """
+def _read_back(rows: DataFrame, template: chat.ChatTemplate) -> DataFrame:
+    """For each formatted part: the turns that parsing it gives, and the texts under its mask."""
     formatted = F.col("formatted")
     turns = template.parse(formatted)
     listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    masked = chat.masked_texts(formatted, F.col("loss_spans"), template)
-    read = F.struct(F.isnull("part"), "part", listed.alias("turns"), masked.alias("loss"))
-    parts = chat.format_conversations(rows, template).select(
-        "conv_id", "round_trip", F.length(formatted).alias("chars"), read.alias("read")
+    return chat.format_conversations(rows, template).select(
+        "conv_id",
+        "part",
+        listed.alias("turns"),
+        chat.masked_texts(formatted, F.col("loss_spans"), template).alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "round_trip",
     )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("read")).alias("read"),
-        F.sum("chars").alias("formatted_chars"),
+
+
+def _joined_parts(parts: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "turns", "loss")))
+    return parts.groupBy("conv_id").agg(
+        *[F.flatten(ordered[name]).alias(name) for name in ("turns", "loss")],
+        F.sum("formatted_chars").alias("formatted_chars"),
         F.bool_and("round_trip").alias("round_trip"),
     )
-    all_turns, loss = F.flatten("read.turns"), F.array_join(F.flatten("read.loss"), "")
-    return whole.select(
+
+
+def conversation_digests(rows: DataFrame, template: chat.ChatTemplate = chat.TAGGED) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that the output gives back.
+
+    SHA-256 cannot be merged, so the few conversations with several parts are put together for it.
+    """
+    beyond_first_part = rows.filter(~chat.part_number().eqNullSafe(0))
+    long = materialize(beyond_first_part.select("conv_id").distinct(), "long-conversations")
+    is_long = long.toDF("long_id"), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    rows = rows.select("conv_id", "turn", "role", "text")
+    single = _read_back(rows.join(*is_long, "left_anti"), template).drop("part")
+    several = _joined_parts(_read_back(rows.join(*is_long, "left_semi"), template))
+    loss = F.array_join("loss", "")
+    return single.unionByName(several).select(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        _sha256(F.array_join(all_turns, "")).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join("turns", "")).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         _sha256(loss).alias("loss_sha256"),
         "formatted_chars",
