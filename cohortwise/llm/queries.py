@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm import bpe, chat, decontamination, language, lines, quality, simhash, urls
 from cohortwise.llm.batches import text_or_empty
 from cohortwise.llm.sharding import Ring, assign_shards
-from cohortwise.llm.tables import read_table
+from cohortwise.llm.tables import read_documents, read_table
 from cohortwise.llm.webpages.extraction import extract_main_text, train_extractor
 from cohortwise.storage import materialize
 
@@ -87,13 +87,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds, with the evidence."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -112,7 +112,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and whether it is kept, as learned from ``labels``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir)
     model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     scored = quality.score_quality(docs, model)
@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of what they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return bpe.encode(docs, bpe.load_vocabulary(), with_decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -150,7 +150,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the ``held_out`` quarter."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = language.train_language_model(docs.filter(~held_out))
     identified = language.identify_languages(docs, model)
     return identified.select(

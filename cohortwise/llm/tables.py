@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.operators.sizing import spread_small
 from cohortwise.sources.tables import table_path
 from cohortwise.storage import require_input
 
@@ -19,3 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     require_input(spark, path, f"table {name}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared among all cores even if they are few and lie in one row group."""
+    return spread_small(read_table(spark, data_dir, "documents"), "doc_id")
