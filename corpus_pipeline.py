@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm import bpe, decontamination, language, lines, simhash
 from cohortwise.llm.batches import free_name
-from cohortwise.llm.tables import read_table
+from cohortwise.llm.tables import read_documents, read_table
 from cohortwise.session import get_session
 from cohortwise.sources.files import write_parquet
 from cohortwise.storage import materialize
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, with each result stored as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
