@@ -94,13 +94,15 @@ def start_scoring(
     spark: SparkSession, displays: str, clicks: str, model: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Keep each user's features and segment current with a saved model. Late rows count."""
-    centres = _load_display_model(spark, model)
+    centres, upsert = _load_display_model(spark, model), upsert_into(users_table(spark, output))
 
-    def score(job: StreamJob, increments: DataFrame) -> None:
-        scored = centres.assign(with_display_rate(_add_up(increments)))
-        job.for_each_batch(scored, USERS, upsert_into(users_table(spark, output)), "update")
+    def score(totals: DataFrame, batch: int) -> None:
+        upsert(centres.assign(with_display_rate(totals)), batch)
 
-    return _follow_increments(spark, (displays, clicks), output, pace, score)
+    def follow(job: StreamJob, increments: DataFrame) -> None:
+        job.for_each_batch(_add_up(increments), USERS, score, "update")
+
+    return _follow_increments(spark, (displays, clicks), output, pace, follow)
 
 
 def model_path(output: str, version: int) -> str:
