@@ -56,9 +56,7 @@ def segment_review_lines(
     output = output or new_folder(spark, "review-line-clusters")
     review_jobs.segment_review_lines(spark, table_path(data_dir, "review_lines"), output)
     model, clustered = review_jobs.read_clustered(spark, output)
-    labels = clustered.withColumnRenamed("review_id", "line_id").select(
-        "line_id", "user_id", "parent_asin", "rating", "price", "cluster_id"
-    )
+    labels = clustered.select("line_id", "user_id", "parent_asin", "rating", "price", "cluster_id")
     return model.with_centre(labels, "cluster_id")
 
 

@@ -31,7 +31,7 @@ from cohortwise.sources.versioned import VersionedTable
 from cohortwise.storage import child, finished_at, make_folder, scratch_folder
 from cohortwise.streaming import activity
 from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
-from cohortwise.streaming.sinks import BATCH, add_to_totals, hand_on, upsert_into
+from cohortwise.streaming.sinks import BATCH, add_to_totals, computed, hand_on
 
 USERS = "users"
 LEDGER = "ledger"
@@ -94,10 +94,11 @@ def start_scoring(
     spark: SparkSession, displays: str, clicks: str, model: str, output: str, pace: Pace = DRAIN
 ) -> StreamJob:
     """Keep each user's features and segment current with a saved model. Late rows count."""
-    centres, upsert = _load_display_model(spark, model), upsert_into(users_table(spark, output))
+    centres, users = _load_display_model(spark, model), users_table(spark, output)
 
     def score(totals: DataFrame, batch: int) -> None:
-        upsert(centres.assign(with_display_rate(totals)), batch)
+        with computed(totals):
+            users.upsert(centres.assign(with_display_rate(totals)), batch)
 
     def follow(job: StreamJob, increments: DataFrame) -> None:
         job.for_each_batch(_add_up(increments), USERS, score, "update")
@@ -155,9 +156,7 @@ def start_model_refresh(
         write_parquet(user_centres_table(spark, first), model_path(output, 0))
 
     def refresh(changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            # Even a batch whose results are all there has to pass through the aggregation's state.
-            changes.count()
+        with computed(changes):
             if finished_at(spark, model_path(output, batch + 1)):
                 return
             current = load_model(spark, model_path(output, batch))

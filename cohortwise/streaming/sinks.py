@@ -1,6 +1,7 @@
 """Batch handlers that are safe to repeat, because what they write is filed by batch number."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def hand_on(rows: DataFrame, staging: str, folder: str) -> None:
             raise OSError(f"could not move {name} from {staging} to {folder}")
 
 
+@contextmanager
+def computed(batch_rows: DataFrame) -> Iterator[None]:
+    """Compute and cache a stateful batch, whose state must advance even if no row of it is used."""
+    with cached(batch_rows):
+        batch_rows.count()
+        yield
+
+
 def upsert_into(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """A batch handler for the changed rows of a streaming aggregation in update mode."""
 
