@@ -35,14 +35,25 @@ class DisjointSets:
         return pa.record_batch({"node": nodes[linked], "parent": parents[linked]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by stars that connect the same nodes."""
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Stars that connect the same nodes as some links."""
+    ends = np.concatenate([column.to_numpy() for column in links.columns])
+    nodes, members = np.unique(ends, return_inverse=True)
+    sets = DisjointSets(len(nodes))
+    sets.union(*np.split(members, 2))
+    return sets.links(nodes)
+
+
+def _stars_of_whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_stars`` over links sorted by node, in pieces that keep each node's parents together."""
+    held = []
     for batch in batches:
-        ends = np.concatenate([column.to_numpy() for column in batch.columns])
-        nodes, members = np.unique(ends, return_inverse=True)
-        sets = DisjointSets(len(nodes))
-        sets.union(*members.reshape(2, -1))
-        yield sets.links(nodes)
+        links = pa.concat_batches([*held, batch])
+        nodes = links["node"].to_numpy()
+        last = np.searchsorted(nodes, nodes[-1])
+        held = [links[last:]]
+        yield _stars(links[:last])
+    yield from map(_stars, held)
 
 
 def _unsettled(links: DataFrame) -> DataFrame:
@@ -57,27 +68,25 @@ def _unsettled(links: DataFrame) -> DataFrame:
     )
 
 
-def _relink(links: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Hang a node's other parents under its lowest one, then skip a level of every chain."""
-    higher = F.col("parent") > F.col("lowest")
-    lower_parent = F.coalesce("lowest", "parent").alias("parent")
-    hooked = links.join(unsettled, "node", "left").select(
-        F.when(higher, F.col("parent")).otherwise(F.col("node")).alias("node"), lower_parent
-    )
+def _skip_a_level(links: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Link nodes to their grandparents. Each batch then keeps at most one link of any node."""
     above = unsettled.withColumnRenamed("node", "parent")
-    return hooked.join(above, "parent", "left").select("node", lower_parent)
+    higher = links.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent"))
+    return higher.toDF("node", "parent").mapInArrow(lambda rows: map(_stars, rows), LINK_SCHEMA)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One link from every node to the smallest node of its component, which itself has none.
 
-    ``links`` has a ``node`` and a smaller ``parent``. A round never adds links and halves chains.
-    Its tables are written to shared storage, so a lost executor repeats only its own tasks, and a
-    hub with a third of all links is pre-aggregated or meets a join that Spark can split.
+    ``links`` has a ``node`` and a smaller ``parent``, as from a few spanning forests. A round joins
+    each node's parents, halves chains, and never adds links. Its tables are written to shared
+    storage, so a lost executor repeats only its own tasks. A parent with a third of all links is
+    pre-aggregated or meets a join that Spark can split.
     """
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, LINK_SCHEMA), "links")
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = materialize(by_node.mapInArrow(_stars_of_whole_nodes, LINK_SCHEMA), "links")
         unsettled = materialize(_unsettled(links), "unsettled-nodes")
         if unsettled.isEmpty():
             return links
-        links = _relink(links, unsettled)
+        links = _skip_a_level(links, unsettled)

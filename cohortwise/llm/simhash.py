@@ -71,7 +71,7 @@ DEFAULT = SimHash()
 
 def _with_group(rows: DataFrame, simhash: SimHash) -> DataFrame:
     """Add to stored rows their ``group``: the smallest fingerprint that theirs is connected to."""
-    distinct = materialize(rows.select("fingerprint").distinct(), "distinct-fingerprints")
+    distinct = rows.select("fingerprint").distinct()
     links = link_close_fingerprints(distinct, simhash.max_distance, simhash.max_leaves)
     groups = connected_components(links).toDF("fingerprint", "group")
     grouped = rows.join(groups, "fingerprint", "left")
