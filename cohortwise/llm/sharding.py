@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.llm.batches import free_name, offsets_of, with_fields
+from cohortwise.llm.places import with_places
 from cohortwise.sources.files import replacing
 from cohortwise.storage import input_paths, materialize, require_apart
 
 # Rows are ranked within 2 ** _CELL_BITS equal cells of the ring, so no task sorts a whole shard.
 _CELL_BITS = 16
+# Only a repeated key fills a cell to this many times the mean, which at most 1,024 cells can reach.
+_CROWDING = 64
+MAX_CELL_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -101,16 +105,33 @@ def _count_rows(rows: DataFrame, position: Column, ring: Ring) -> tuple[np.ndarr
     return cell_sizes, np.bincount(arcs, sizes, len(points) + 1).astype(np.int64)
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
+def _with_place_in_cell(
+    rows: DataFrame, position: Column, tie: Column, crowded_cells: list[int], name: str
+) -> DataFrame:
+    cell = _cell(position)
+    place = F.row_number().over(Window.partitionBy(cell).orderBy(position, tie)).cast("long") - 1
+    if not crowded_cells:
+        return rows.withColumn(name, place)
+    is_crowded = cell.isin(crowded_cells)
+    crowded = with_places(rows.filter(is_crowded), cell, [position, tie], name)
+    return rows.filter(~is_crowded).withColumn(name, place).union(crowded)
+
+
+def assign_shards(
+    rows: DataFrame, ring: Ring, key: str = "doc_id", max_cell_rows: int = MAX_CELL_ROWS
+) -> DataFrame:
     """Add each row's ``shard``, and its ``slot``, which counts from 0 without gaps in the shard.
 
     The result does not depend on how the rows are partitioned. ``rows`` is read twice, so store it
     first if it is costly. ``key`` should identify a row: sources and equal texts, however common,
     are then spread evenly. Rows with one key get a slot each, ordered by their other values, and
     a row with a null key is placed by those values. Columns named like the new ones are replaced.
+
+    A key that crowds its cell with over ``max_cell_rows`` is ranked by many tasks, with the same
+    result, and overflows into as many shards as it fills.
     """
     content = F.xxhash64(F.struct("*").cast("string"))
-    position, tie, number = (free_name(rows, name) for name in ("position", "tie", "number"))
+    position, tie, place = (free_name(rows, name) for name in ("position", "tie", "place"))
     hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(content)
     rows = rows.select("*", hashed.alias(position), content.alias(tie))
 
@@ -119,16 +140,15 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     first_ranks, shards, first_slots = ring.place(arc_sizes).T
 
     @F.arrow_udf("shard int, slot long")
-    def locate(cells: pa.Array, numbers: pa.Array) -> pa.Array:
-        ranks = before_cell[cells.to_numpy()] + numbers.to_numpy() - 1
+    def locate(cells: pa.Array, places: pa.Array) -> pa.Array:
+        ranks = before_cell[cells.to_numpy()] + places.to_numpy()
         runs = np.searchsorted(first_ranks, ranks, side="right") - 1
         slots = first_slots[runs] + ranks - first_ranks[runs]
         return pa.StructArray.from_arrays([shards[runs].astype(np.int32), slots], ["shard", "slot"])
 
-    cell = _cell(F.col(position))
-    in_cell = Window.partitionBy(cell).orderBy(position, tie)
-    ranked = rows.withColumn(number, F.row_number().over(in_cell))
-    return with_fields(ranked, locate(cell, number)).drop(position, tie, number)
+    crowded = np.flatnonzero(cell_sizes > max(max_cell_rows, _CROWDING * cell_sizes.mean()))
+    ranked = _with_place_in_cell(rows, F.col(position), F.col(tie), crowded.tolist(), place)
+    return with_fields(ranked, locate(_cell(F.col(position)), place)).drop(position, tie, place)
 
 
 def write_shards(rows: DataFrame, ring: Ring, path: str, key: str = "doc_id") -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortwise.errors import InvalidInputError
 from cohortwise.llm import queries
 from cohortwise.llm.sharding import Ring, assign_shards, write_shards
+from cohortwise.session import scoped_settings
 from tests.llm.corpus import read_rows
 
 
@@ -66,6 +67,22 @@ def test_null_and_repeated_keys_get_a_slot_each(unruly):
     assert_gapless_and_even(found, 3)
 
 
+def test_a_key_with_a_third_of_the_rows_is_ranked_in_ranges_with_the_same_result(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    docs = spark.range(9_000).select(key.alias("doc_id"), (F.col("id") % 4).alias("piece"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        split = assign_shards(docs, Ring(8), max_cell_rows=100)
+    found = sorted(split.collect())
+    assert split.inputFiles()
+    assert found == sorted(assign_shards(docs, Ring(8)).collect())
+    assert_gapless_and_even(found, 8)
+
+
+def test_crowded_cells_keep_odd_rows_and_columns(unruly):
+    split, whole = (assign_shards(unruly, Ring(3), max_cell_rows=most) for most in (1, 8))
+    assert Counter(split.drop("text").collect()) == Counter(whole.drop("text").collect())
+
+
 def test_written_shards_hold_the_rows_in_slot_order(spark, tmp_path):
     docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
     write_shards(docs, Ring(4), str(tmp_path / "shards"))
