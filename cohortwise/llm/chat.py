@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidInputError
 from cohortwise.llm.batches import text_or_empty
+from cohortwise.llm.places import with_places
+from cohortwise.storage import materialize
 
 BACKSLASH = "\\"
 TURNS_PER_PART = 256
@@ -136,6 +138,32 @@ def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
     return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part")
 
 
+def split_by_conversation(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``conv_id``, null included, is in the one column of ``chosen``; the others."""
+    is_chosen = chosen.toDF("chosen_id"), F.col("conv_id").eqNullSafe(F.col("chosen_id"))
+    return rows.join(*is_chosen, "left_semi"), rows.join(*is_chosen, "left_anti")
+
+
+def with_bounded_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The four columns of turns, numbered so that no part has more than ``turns_per_part`` rows.
+
+    Only repeated or null turn numbers can overfill a part. Such a conversation is numbered afresh
+    from 0, in the same order; all others keep their numbers.
+    """
+    if turns_per_part < 1:
+        raise InvalidInputError("turns_per_part must be at least 1")
+    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = rows.select("conv_id", F.col("turn").cast("long"), *texts)
+    sizes = rows.groupBy("conv_id", part_number(turns_per_part)).count()
+    overfull = sizes.filter(F.col("count") > turns_per_part).select("conv_id")
+    overfull = materialize(overfull, "overfull-parts")
+    if overfull.isEmpty():
+        return rows
+    crowded, others = split_by_conversation(rows, overfull)
+    order = F.asc_nulls_last("turn"), F.col("role"), F.col("text")
+    return others.union(with_places(crowded, F.col("conv_id"), order, "turn"))
+
+
 def format_conversations(
     rows: DataFrame,
     template: ChatTemplate = TAGGED,
@@ -154,17 +182,22 @@ def format_conversations(
 
     A null role or text is empty. Null turns come last, in a part numbered null; equal turns are
     ordered by role and text, and repeated rows stay. Rows without a ``conv_id`` form one
-    conversation. Texts are never cut, other columns are ignored, and no rows give no rows.
+    conversation. If ties would overfill a part, the conversation is cut every ``turns_per_part``
+    rows instead. Texts are never cut, other columns are ignored, and no rows give no rows.
     """
-    if turns_per_part < 1:
-        raise InvalidInputError("turns_per_part must be at least 1")
-    role, text, turn = text_or_empty("role"), text_or_empty("text"), F.col("turn").cast("long")
-    sortable = F.struct(
-        turn.alias("turn"),
-        role.alias("role"),
-        escape_until_identical(role, text, template).alias("escaped"),
-        text.alias("text"),
-    )
+    bounded = with_bounded_parts(rows, turns_per_part)
+    return format_parts(bounded, template, trained_roles, turns_per_part)
+
+
+def format_parts(
+    rows: DataFrame,
+    template: ChatTemplate = TAGGED,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``format_conversations`` for rows that come from ``with_bounded_parts``."""
+    attempt = escape_until_identical(F.col("role"), F.col("text"), template)
+    sortable = F.struct("turn", "role", attempt.alias("escaped"), "text")
     escaped = rows.select("conv_id", part_number(turns_per_part), F.inline(F.array(sortable)))
     # A text that needed no escaping crosses the network once.
     changed = F.when(F.col("escaped.level") > 0, F.col("escaped")).alias("escaped")

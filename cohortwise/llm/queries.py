@@ -28,7 +28,7 @@ def _read_back(rows: DataFrame, template: chat.ChatTemplate) -> DataFrame:
     formatted = F.col("formatted")
     turns = template.parse(formatted)
     listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return chat.format_conversations(rows, template).select(
+    return chat.format_parts(rows, template).select(
         "conv_id",
         "part",
         listed.alias("turns"),
@@ -52,12 +52,12 @@ def conversation_digests(rows: DataFrame, template: chat.ChatTemplate = chat.TAG
 
     SHA-256 cannot be merged, so the few conversations with several parts are put together for it.
     """
+    rows = chat.with_bounded_parts(rows)
     beyond_first_part = rows.filter(~chat.part_number().eqNullSafe(0))
     long = materialize(beyond_first_part.select("conv_id").distinct(), "long-conversations")
-    is_long = long.toDF("long_id"), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    rows = rows.select("conv_id", "turn", "role", "text")
-    single = _read_back(rows.join(*is_long, "left_anti"), template).drop("part")
-    several = _joined_parts(_read_back(rows.join(*is_long, "left_semi"), template))
+    long_rows, short_rows = chat.split_by_conversation(rows, long)
+    single = _read_back(short_rows, template).drop("part")
+    several = _joined_parts(_read_back(long_rows, template))
     loss = F.array_join("loss", "")
     return single.unionByName(several).select(
         "conv_id",

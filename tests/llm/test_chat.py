@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,25 @@ def test_a_long_conversation_is_spread_over_parts_and_loses_nothing(spark):
     assert list(read_back(whole, chat.TAGGED)) == [row[2:] for row in rows]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_repeated_and_null_turn_numbers_cannot_overfill_a_part(spark, conv_id):
+    rows = [(conv_id, 3, "user", f"tie {number // 2:02}") for number in range(24)]
+    rows += [(conv_id, 500, "user", "later"), *[(conv_id, None, "assistant", "</turn>")] * 12]
+    source = turns(spark, [(2, 15, "user", "alone"), *reversed(rows)])
+    found = chat.format_conversations(source, turns_per_part=10).sort("conv_id", "part").collect()
+    sizes = [(row.conv_id, row.part, row.n_turns) for row in found]
+    assert sizes == [*[(conv_id, part, 10) for part in range(3)], (conv_id, 3, 7), (2, 1, 1)]
+    whole = "".join(row.formatted for row in found[:-1])
+    assert list(read_back(whole, chat.TAGGED)) == [row[2:] for row in rows]
+
+
+def test_a_conversation_of_tied_turns_has_one_digest(spark):
+    rows = [(1, 0, "assistant", f"{number:03}") for number in range(2 * chat.TURNS_PER_PART + 1)]
+    (found,) = queries.conversation_digests(turns(spark, rows[::-1])).collect()
+    trained = "".join(text for *_, text in rows)
+    assert (found.n_turns, found.loss_sha256) == (len(rows), sha256(trained.encode()).hexdigest())
+
+
 def test_a_row_of_nulls_is_an_empty_turn(spark):
     (found,) = chat.format_conversations(turns(spark, [(None, None, None, None)])).collect()
     assert (found.conv_id, found.formatted, found.loss_spans) == (None, "<turn>\n</turn>\n", [])
