@@ -56,6 +56,7 @@ class Layout:
     """Facts about every node of a page that depend on the nodes above or below it.
 
     The *core* is the container with the most prose of its own, with any siblings that look like it.
+    Where no name or tag shows the likeness, a sibling must hold several paragraphs and no more.
     """
 
     def __init__(self, page: Page) -> None:
@@ -160,10 +161,22 @@ class Layout:
         core = self.nodes[self.core]
         repeatable = bool(core.names) or core.tag == "section"
         look = core.parent, core.tag, core.names
-        alike = [repeatable and (node.parent, node.tag, node.names) == look for node in self.nodes]
+        alike = [(node.parent, node.tag, node.names) == look for node in self.nodes]
+        if not repeatable:
+            plain = self._runs_of_paragraphs() if core.tag == "div" else set()
+            alike = [same and place in plain for place, same in enumerate(alike)]
         alike[self.core] = True
         return self.within(alike)
 
+    def _runs_of_paragraphs(self) -> set[int]:
+        """The elements whose whole text is two or more paragraphs of their own, with few links."""
+        paragraphs = Counter(
+            self.nodes[node.parent].parent
+            for node in self.nodes
+            if 2 * node.link_chars < len(node.text) and self.nodes[node.parent].tag == "p"
+        )
+        return {place for place, count in paragraphs.items() if 1 < count == self.blocks[place]}
+
     def _under_headline(self, to_headline: set[int]) -> list[bool]:
         """What lies in the element that joins headline and core, if the headline opens it."""
         joint = max(to_headline & self.above_core, default=0)

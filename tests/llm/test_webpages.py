@@ -69,6 +69,17 @@ def test_hand_written_layout(model, name):
     assert extraction.main_texts([page], model)[0].split("\n") == [TITLE, ONE, TWO, THREE]
 
 
+@pytest.mark.parametrize("longest", range(3))
+def test_an_article_spread_over_unnamed_parts_of_the_body(model, longest):
+    parts = [[f"{prose(f'{part}.{one}', 30)}." for one in range(2)] for part in range(3)]
+    parts[longest].append(THREE)
+    story = "</div><div>".join("".join(f"<p>{text}</p>" for text in part) for part in parts)
+    page = f"""<title>{TITLE}</title><body><div><ul>{MENU}</ul></div><div><p>{NOTICE}</p></div>
+        <div><h1>{TITLE}</h1>{story}</div><div>{REMARK * 3}</div><div>© Daily Site</div>"""
+    expected = [TITLE, *itertools.chain.from_iterable(parts)]
+    assert extraction.main_texts([page], model)[0].split("\n") == expected
+
+
 def test_held_out_layouts(model):
     pages, answers = zip(*map(practice_page, range(10_000, 10_300)), strict=True)
     texts = zip(extraction.main_texts(pages, model), answers, strict=True)
