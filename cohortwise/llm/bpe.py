@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, by DuckDB queries inside each Spark task.
 
 Texts are split into words by a pattern. A task merges each distinct word once, in a recursive
-query, and remembers it. Nothing is shuffled. The ids are those of the tiktoken library.
+query, and remembers it. Nothing is shuffled. The ids are those of the tiktoken library, except
+around characters so new that only one of it and the regex package knows them as letters or digits.
 """
 
 import base64
