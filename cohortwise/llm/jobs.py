@@ -6,18 +6,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.errors import InvalidInputError
 from cohortwise.llm import bpe, chat, decontamination, language, lines, quality, simhash, urls
+from cohortwise.llm.models import load_model, save_model
 from cohortwise.llm.sharding import Ring, write_shards
 from cohortwise.llm.webpages.extraction import extract_main_text, train_extractor
+from cohortwise.llm.webpages.tree_model import TreeModel
 from cohortwise.sources.files import read_csv, read_parquet, write_parquet
 from cohortwise.storage import require_apart
 
 
+def _read_inputs(spark: SparkSession, output: str, *inputs: str) -> list[DataFrame]:
+    require_apart(spark, output, inputs)
+    return [read_parquet(spark, path) for path in inputs]
+
+
 def _apply(spark: SparkSession, operator: Callable[..., DataFrame], *paths: str) -> None:
     """Give ``operator`` the tables at all paths but the last, and write its result there."""
     *inputs, output = paths
-    require_apart(spark, output, inputs)
-    write_parquet(operator(*(read_parquet(spark, path) for path in inputs)), output)
+    write_parquet(operator(*_read_inputs(spark, output, *inputs)), output)
+
+
+def _either(**paths: str | None) -> str:
+    """The one of two optional paths that was given."""
+    given = [path for path in paths.values() if path]
+    if len(given) != 1:
+        raise InvalidInputError(f"give either {' or '.join(paths)}")
+    return given[0]
 
 
 def format_chats(spark: SparkSession, turns: str, output: str, chatml: bool = False) -> None:
@@ -37,38 +52,60 @@ def filter_urls(spark: SparkSession, pages: str, rules: str, output: str) -> Non
     _apply(spark, allowed, pages, output)
 
 
-def extract_text(spark: SparkSession, pages: str, output: str) -> None:
-    """Replace each page's html by its main text."""
+def save_extractor(spark: SparkSession, pages: str, output: str) -> None:
+    """Learn to find the main text of pages like these, and save the model."""
+    save_model(spark, train_extractor(*_read_inputs(spark, output, pages)), output)
+
 
-    def extracted(rows: DataFrame) -> DataFrame:
-        return extract_main_text(rows, train_extractor(rows)).drop("html")
+def extract_text(spark: SparkSession, pages: str, output: str, model: str | None = None) -> None:
+    """Replace each page's html by its main text, by a saved model or one learned from the pages."""
+    rows, _ = _read_inputs(spark, output, pages, model or pages)
+    learned = load_model(spark, TreeModel, model) if model else train_extractor(rows)
+    write_parquet(extract_main_text(rows, learned).drop("html"), output)
 
-    _apply(spark, extracted, pages, output)
 
+def save_language_model(spark: SparkSession, examples: str, output: str) -> None:
+    """Learn languages from the text and lang of the examples, and save the model."""
+    save_model(spark, language.train_language_model(*_read_inputs(spark, output, examples)), output)
 
-def identify_languages(spark: SparkSession, documents: str, examples: str, output: str) -> None:
-    """Add each document's languages, as learned from the text and lang of the examples."""
 
-    def identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-        return language.identify_languages(docs, language.train_language_model(labelled))
+def identify_languages(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    examples: str | None = None,
+    model: str | None = None,
+) -> None:
+    """Add each document's languages, by a saved model or the text and lang of the examples."""
+    docs, source = _read_inputs(spark, output, documents, _either(examples=examples, model=model))
+    if model:
+        learned = load_model(spark, language.LanguageModel, model)
+    else:
+        learned = language.train_language_model(source)
+    write_parquet(language.identify_languages(docs, learned), output)
 
-    _apply(spark, identified, documents, examples, output)
+
+def save_quality_model(spark: SparkSession, documents: str, labels: str, output: str) -> None:
+    """Learn a calibrated quality classifier from the labels, and save it."""
+    learned = quality.train_quality_model(*_read_inputs(spark, output, documents, labels))
+    save_model(spark, learned, output)
 
 
 def filter_quality(
     spark: SparkSession,
     documents: str,
-    labels: str,
     output: str,
+    labels: str | None = None,
+    model: str | None = None,
     threshold: float = quality.THRESHOLD,
 ) -> None:
-    """Keep the documents that pass the base rules and a classifier learned from the labels."""
-
-    def good(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-        model = quality.train_quality_model(docs, verdicts)
-        return quality.score_quality(docs, model, threshold).filter("kept")
-
-    _apply(spark, good, documents, labels, output)
+    """Keep the documents that pass the base rules and a saved or newly learned classifier."""
+    docs, source = _read_inputs(spark, output, documents, _either(labels=labels, model=model))
+    if model:
+        learned = load_model(spark, quality.QualityModel, model)
+    else:
+        learned = quality.train_quality_model(docs, source)
+    write_parquet(quality.score_quality(docs, learned, threshold).filter("kept"), output)
 
 
 def drop_common_lines(
@@ -113,8 +150,11 @@ def shard(spark: SparkSession, documents: str, output: str, shards: int, slack:
 JOBS = {
     "format-chats": format_chats,
     "filter-urls": filter_urls,
+    "train-extractor": save_extractor,
     "extract-text": extract_text,
+    "train-language-model": save_language_model,
     "identify-languages": identify_languages,
+    "train-quality-model": save_quality_model,
     "filter-quality": filter_quality,
     "drop-common-lines": drop_common_lines,
     "drop-near-duplicates": drop_near_duplicates,

@@ -13,6 +13,9 @@ N_DOCS, N_PAGES = len(ODD_TABLES["documents"]), len(ODD_TABLES["pages"])
 CASES = {
     "format-chats": ("--turns @conversations --chatml", "loss_spans", 6),
     "filter-urls": ("--pages @pages --rules @rules", "verdict", N_PAGES - 4),
+    "train-extractor": ("--pages @pages", "npy", 2),
+    "train-language-model": ("--examples @documents", "npy", 2),
+    "train-quality-model": ("--documents @documents --labels @labels", "npy", 4),
     "extract-text": ("--pages @pages", "text", N_PAGES),
     "identify-languages": ("--documents @documents --examples @documents", "languages", N_DOCS),
     "filter-quality": ("--documents @documents --labels @labels --threshold 0", "kept", 10),
