@@ -7,16 +7,22 @@ no documents give no documents.
 """
 
 import argparse
+import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.jobs.stages import Stage, run_stages
 from cohortwise.llm import bpe, decontamination, language, lines, simhash
 from cohortwise.llm.batches import free_name
 from cohortwise.llm.tables import read_documents, read_table
 from cohortwise.session import get_session
-from cohortwise.sources.files import write_parquet
-from cohortwise.storage import materialize
+from cohortwise.sources.files import read_parquet, store
+from cohortwise.storage import child, materialize, require_apart
+
+log = logging.getLogger("cohortwise.corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,13 +79,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_stages(
+    spark: SparkSession, warehouse: str, output: str, only: str | None = None, resume: bool = False
+) -> list[str]:
+    """``run`` with each stage's result kept in ``output/NAME``; returns the stages that ran.
+
+    ``resume`` goes on after the last stage that a stopped run finished, and ``only`` runs one stage
+    on its predecessor's stored result. The last stage's folder holds the token ids.
+    """
+    require_apart(spark, output, [warehouse])
+
+    def apply(stage: Callable[..., DataFrame], source: str | None, target: str) -> None:
+        docs = read_parquet(spark, source) if source else read_documents(spark, warehouse)
+        kept = store(stage(spark, docs, warehouse), target)
+        log.info("%d document(s) in %s", kept.count(), target)
+
+    steps, source = [], None
+    for name, stage in STAGES:
+        target = child(output, name)
+        steps.append(Stage(name, target, partial(apply, stage, source, target)))
+        source = target
+    return run_stages(spark, output, steps, only, resume)
+
+
 def main() -> None:
-    """Run the pipeline on a warehouse and replace the output table."""
+    """Run the pipeline on a warehouse and replace the stages' tables."""
     parser = argparse.ArgumentParser(description="Clean and tokenize a warehouse's documents.")
     parser.add_argument("warehouse", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the Parquet table of token ids")
-    arguments = parser.parse_args()
-    write_parquet(run(get_session("corpus-pipeline"), arguments.warehouse), arguments.output)
+    parser.add_argument("output", help="folder for each stage's Parquet table")
+    parser.add_argument("--stage", choices=dict(STAGES), help="run this stage alone")
+    parser.add_argument("--resume", action="store_true", help="go on after a stopped run")
+    given = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cohortwise").setLevel(logging.INFO)
+    spark = get_session("corpus-pipeline")
+    write_stages(spark, given.warehouse, given.output, given.stage, given.resume)
 
 
 if __name__ == "__main__":
