@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from cohortwise.errors import ConfigurationError
+from cohortwise.llm.bpe import FOLDER_VARIABLE
 from cohortwise.llm.tables import read_table
 from cohortwise.storage import materialize
 from tests.llm.corpus import ITEM, SHARED_LINE, prose, write_corpus
@@ -45,6 +47,19 @@ def test_a_stage_takes_nulls_repeats_and_further_columns(spark, odd_corpus, unru
     assert result.count() == {"language_id": 6, "simhash_near_dedup": 6}.get(name, 8)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [(1, prose("clean"), "ka", "crawl", 1), (2, f"{prose(2)} {ITEM}", "ka", "crawl", 1)]
+    folder = write_corpus(tmp_path, {"documents": rows, "benchmark": [(0, ITEM)]})
+    output = str(tmp_path / "output")
+    with monkeypatch.context() as broken, pytest.raises(ConfigurationError):
+        broken.delenv(FOLDER_VARIABLE)
+        corpus_pipeline.write_stages(spark, folder, output)
+    assert corpus_pipeline.write_stages(spark, folder, output, resume=True) == ["bpe_encoding"]
+    assert corpus_pipeline.write_stages(spark, folder, output, resume=True) == []
+    tokens = spark.read.parquet(f"{output}/bpe_encoding").select("doc_id", "round_trip")
+    assert tokens.collect() == [(1, True)]
+
+
 def test_odd_and_empty_warehouses(spark, odd_corpus, empty_corpus):
     tokens = corpus_pipeline.run(spark, odd_corpus).collect()
     assert all(row.round_trip for row in tokens)
