@@ -57,8 +57,8 @@ def as_bigint(value: Column) -> Column:
     return exact.when(is_whole_double, number.try_cast("bigint"))
 
 
-def member(document: Column, name: str) -> Column:
-    """An object's top-level member of exactly this name; SQL null if there is none."""
+def member(document: Column, name: str, within: str = "$") -> Column:
+    """The member of exactly this name in the object at a path; SQL null if there is none."""
     if '"' in name:
         raise InvalidInputError(f"a member name cannot hold a double quote: {name}")
-    return F.try_variant_get(document, f'$["{name}"]', "variant")
+    return F.try_variant_get(document, f'{within}["{name}"]', "variant")

@@ -31,9 +31,12 @@ REPAIR_COUNTS_SCHEMA = (
     "total_lines bigint, written_lines bigint, cleaned_count bigint, error_count bigint"
 )
 
+# Members are read where the parser left them, which spares a copy of the whole object.
+OBJECT_PATH = "$[0]"
+
 
 def parse_objects(lines: DataFrame) -> DataFrame:
-    """Add ``document``: the line as a variant, or null unless it is exactly one JSON object.
+    """Add ``document``: a variant with the line at ``OBJECT_PATH``; null unless it is one object.
 
     Of repeated member names the last one counts. Spark offers that only as a session setting,
     read when the query runs, so this turns ``spark.sql.variant.allowDuplicateKeys`` on for good.
@@ -45,11 +48,15 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]")))
     is_whole = F.to_json(F.try_variant_get("sealed", "$[1]", "variant")) == seal
     is_object = F.col("line").startswith("{") | F.col("line").rlike(r"\A\s+\{")
-    document = F.when(is_whole & is_object, F.try_variant_get("sealed", "$[0]", "variant"))
+    document = F.when(is_whole & is_object, F.col("sealed"))
     parsed = lines.withColumn("sealed", computed_once(sealed))
     return parsed.select(*lines.columns, computed_once(document).alias("document"))
 
 
+def _member(name: str) -> Column:
+    return variants.member(F.col("document"), name, OBJECT_PATH)
+
+
 def _unparsed_outcome() -> Column:
     """Why a line has no ``document``; null if it has one."""
     reason = F.when(json_text.exceeds_parser_limits(F.col("line")), TOO_LARGE).otherwise(DROPPED)
@@ -117,7 +124,7 @@ def repair_prices(lines: DataFrame, field: str = "price") -> DataFrame:
     record = F.when(F.col("document").isNotNull(), _record(F.col("edited"), field))
     return (
         parse_objects(lines)
-        .withColumn("value", variants.member(F.col("document"), field))
+        .withColumn("value", _member(field))
         .withColumn("kind", variants.json_kind(value))
         .withColumn("price", computed_once(_price(value, kind, field)))
         .withColumn("edited", edited)
@@ -190,7 +197,7 @@ def type_review_members(members: DataFrame) -> DataFrame:
 
 def _with_review_members(parsed: DataFrame, *also: str) -> DataFrame:
     names = [*also, *(source for source, _ in _REVIEW_MEMBERS.values())]
-    return parsed.withColumns({name: variants.member(F.col("document"), name) for name in names})
+    return parsed.withColumns({name: _member(name) for name in names})
 
 
 def typed_reviews(lines: DataFrame, repair: bool = False) -> DataFrame:
@@ -223,7 +230,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     ``inferred_kind`` is the only kind seen apart from null, and ``string`` for mixed members.
     """
     objects = parse_objects(lines).filter(F.col("document").isNotNull())
-    members = F.posexplode_outer(F.col("document").cast("map<string,variant>"))
+    members = F.posexplode_outer(F.variant_get("document", OBJECT_PATH, "map<string,variant>"))
     kinds = objects.select(members.alias("position", "field_name", "value")).select(
         "field_name",
         variants.json_kind(F.col("value")).alias("kind"),
