@@ -77,8 +77,12 @@ class TrainingSet:
 
 
 def _partition_count(points: int) -> int:
-    """Small tasks up to a few dozen of them, then a million points per task."""
-    return max(1, min(math.ceil(points / 10_000), 32), math.ceil(points / 1_000_000))
+    """Tasks of 10,000 points up to a hundred of them; then both grow, to a million per task.
+
+    The number of cores plays no part, since the layout decides what a seeded start draws.
+    """
+    smallest_tasks = math.ceil(points / 10_000)
+    return max(1, min(smallest_tasks, math.isqrt(points // 100)), math.ceil(points / 1_000_000))
 
 
 def training_set(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[TrainingSet]:

@@ -127,3 +127,10 @@ def test_silhouette_of_identical_points_and_of_a_single_cluster(spark, labels, s
     rows = small_frame(spark, [(0.1, 0.7, c) for c in labels], "x double, y double, c bigint")
     found = cluster_quality.silhouette_per_cluster(rows, PLANE, "c").collect()
     assert {(row.silhouette, row.overall_silhouette) for row in found} == {(score, score)}
+
+
+@pytest.mark.parametrize(("points", "tasks"), [(3, 1), (25_000, 3), (400_000, 40)])
+def test_a_larger_fit_has_more_tasks(spark, points, tasks):
+    rows = spark.range(points).selectExpr("double(id) AS x", "0D AS y")
+    with kmeans.training_set(rows, PLANE) as data:
+        assert data.points.selectExpr("spark_partition_id()").distinct().count() == tasks
