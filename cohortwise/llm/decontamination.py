@@ -169,6 +169,8 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching, schema:
 def _passage_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     given = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", text_or_empty().alias("text"), given.alias("answer"))
+    # Repeats of an item would all hash to one block, and could make it any size.
+    items = items.distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / matching.block_bytes))
     home = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
@@ -188,8 +190,8 @@ def find_contamination(
     ``answer``. Without one, the answer is what follows "Answer:", or else the last five words.
 
     Texts and items of any length are searched whole. Those that are null or have no word match
-    nothing. Rows that share an id, null included, are reported together. Other columns are ignored,
-    and an empty table on either side gives no rows.
+    nothing. Rows that share an id, null included, are reported together, and a repeated item counts
+    once. Other columns are ignored, and an empty table on either side gives no rows.
     """
     matches = _passage_matches(docs, benchmark, matching)
     evidence = (F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found"))

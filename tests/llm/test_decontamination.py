@@ -136,3 +136,18 @@ def test_rows_go_by_their_own_text_whatever_their_id(spark, unruly):
     assert kept.columns == unruly.columns
     found = kept.select("doc_id", "source").sort("doc_id").collect()
     assert found == [(None, None), (1, "a"), (1, "a"), (2, None), (3, "b"), (4, "b")]
+
+
+def test_a_repeated_item_is_searched_for_once(spark, monkeypatch):
+    blocks, search = [], decontamination._search_block
+
+    def counting(docs, block, *settings):
+        blocks.append(len(block))
+        return search(docs, block, *settings)
+
+    monkeypatch.setattr(decontamination, "_search_block", counting)
+    item = prose("item", 40)
+    docs = small_frame(spark, [(1, item), (2, prose("clean"))], "doc_id long, text string")
+    items = small_frame(spark, [(7, item)] * 10_000, "item_id long, text string")
+    assert find_contamination(docs, items).select("doc_id", "item_id").collect() == [(1, 7)]
+    assert blocks == [1]
