@@ -3,15 +3,18 @@
 Texts are read once and stored as term numbers. Their overlapping passages are embedded in a latent
 semantic space and compared with the benchmark's passages by cosine. Each candidate is then checked
 on the words themselves: by their longest common subsequence (LCS), and by the item's answer.
+Word-for-word quotes are looked up exactly in the same pass, and count whatever their cosine is.
 
-The benchmark is a query set that goes to every task, in blocks of bounded size.
+The benchmark is a query set that goes to every task, in blocks of bounded size. A block has as many
+latent spaces as it needs: in a crowded one, the words around an item would hide it.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.batches import chunk_slices, free_name, over_texts, text_or_empty, valid_utf8
 from cohortwise.llm.latent import LatentSpace, PassageMatrix, fit_latent_space
+from cohortwise.llm.quotes import QuoteIndex
 from cohortwise.llm.terms import OTHER, Lexicon, Passages, Sequences
 from cohortwise.operators.frames import small_frame
+from cohortwise.session import run_together
 from cohortwise.storage import materialize
 
 CLOSING_WORDS = 5
@@ -37,10 +42,11 @@ _EVIDENCE = "cosine double, lcs_share double, answer_found boolean"
 class Matching:
     """What counts as a match. Shares are of a benchmark passage's words, weighted by their IDF.
 
-    A passage with ``min_cosine`` is a candidate. It is a copy if the LCS covers ``copy_share``, or
-    if ``verbatim_words`` in a row are the same. It is a paraphrase if the LCS covers
-    ``paraphrase_share`` and the item's answer stands nearby. ``block_bytes`` is how much benchmark
-    text is searched for at once.
+    ``verbatim_words`` of an item in a row, or all words of a shorter item, always match. Otherwise
+    a passage with ``min_cosine`` is a candidate. It is a copy if the LCS covers ``copy_share``, and
+    a paraphrase if the LCS covers ``paraphrase_share`` and the item's answer stands nearby.
+    ``block_bytes`` is how much benchmark text is searched for at once, and ``passages_per_space``
+    how many of its passages may share a latent space.
     """
 
     passage_words: int = 32
@@ -50,6 +56,7 @@ class Matching:
     paraphrase_share: float = 0.4
     verbatim_words: int = 13
     block_bytes: int = 1 << 20
+    passages_per_space: int = 512
 
 
 DEFAULT = Matching()
@@ -76,6 +83,11 @@ def _runs(flags: np.ndarray, length: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, length, axis=1).all(axis=2)
 
 
+def _passages_at(texts: Sequences, passages: Passages, places: np.ndarray) -> np.ndarray:
+    """For each place in ``texts.terms``, the last passage that starts at or before it."""
+    return np.searchsorted(texts.offsets[passages.rows] + passages.starts, places, side="right") - 1
+
+
 def _answer(text: str, given: str) -> str:
     """The given answer, else what follows the last "Answer:", else the item's closing words."""
     marked = _ANSWER_MARK.match(text)
@@ -84,32 +96,65 @@ def _answer(text: str, given: str) -> str:
 
 @dataclass(frozen=True)
 class Searcher:
-    """One block of benchmark items, ready to be searched for."""
+    """One block of benchmark items, ready to be searched for.
+
+    ``homes`` tells in which of the ``spaces`` each passage has its vector.
+    """
 
     items: Sequences
     answers: Sequences
     passages: Passages
-    vectors: np.ndarray
-    space: LatentSpace
+    vectors: list[np.ndarray]
+    homes: np.ndarray
+    spaces: list[LatentSpace]
+    quotes: QuoteIndex
+    idf: np.ndarray
     matching: Matching
 
+    @classmethod
+    def fit(
+        cls, corpus: PassageMatrix, items: Sequences, answers: Sequences, matching: Matching
+    ) -> "Searcher":
+        """Index the items' quotes, and deal their passages evenly over enough latent spaces."""
+        passages = items.passages(matching.passage_words, max(1, matching.passage_words // 2))
+        quotes, idf = QuoteIndex.of(items, matching.verbatim_words), corpus.idf(passages.terms)
+        n_spaces = math.ceil(len(passages.rows) / matching.passages_per_space)
+        groups = np.array_split(passages.terms, n_spaces)
+        fits = [partial(fit_latent_space, corpus, group, matching.rank) for group in groups]
+        spaces = run_together(corpus.table.sparkSession, fits)
+        homes = np.repeat(np.arange(n_spaces), [len(group) for group in groups])
+        vectors = [space.embed(group) for space, group in zip(spaces, groups, strict=True)]
+        return cls(items, answers, passages, vectors, homes, spaces, quotes, idf, matching)
+
     def candidates(self, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of document passage, benchmark passage and cosine, for every close pair."""
-        vectors, queries = self.space.embed(passages), self.vectors
-        step = max(1, _COSINES_AT_ONCE // len(queries))
-        for start in range(0, len(vectors), step):
-            cosines = (vectors[start : start + step] @ queries.T).ravel()
-            close = np.flatnonzero(cosines >= self.matching.min_cosine)
-            for first in range(0, len(close), _CANDIDATES_AT_ONCE):
-                some = close[first : first + _CANDIDATES_AT_ONCE]
-                yield start + some // len(queries), some % len(queries), cosines[some]
+        for home, (space, queries) in enumerate(zip(self.spaces, self.vectors, strict=True)):
+            vectors, members = space.embed(passages), np.flatnonzero(self.homes == home)
+            step = max(1, _COSINES_AT_ONCE // len(queries))
+            for start in range(0, len(vectors), step):
+                cosines = (vectors[start : start + step] @ queries.T).ravel()
+                close = np.flatnonzero(cosines >= self.matching.min_cosine)
+                for first in range(0, len(close), _CANDIDATES_AT_ONCE):
+                    some = close[first : first + _CANDIDATES_AT_ONCE]
+                    yield start + some // len(queries), members[some % len(queries)], cosines[some]
+
+    def quoted(self, docs: Sequences, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays as from ``candidates``, for the pairs that share a quote, however far apart."""
+        for in_docs, in_items in self.quotes.find(docs):
+            holders = _passages_at(docs, passages, in_docs)
+            pairs = np.unique([holders, _passages_at(self.items, self.passages, in_items)], axis=1)
+            for first in range(0, pairs.shape[1], _CANDIDATES_AT_ONCE):
+                passage, query = pairs[:, first : first + _CANDIDATES_AT_ONCE]
+                yield passage, query, self._cosines(passages.terms[passage], query)
 
     def matches(self, docs: Sequences) -> Iterator[tuple[int, int, float, float, bool]]:
         """``(row, item, cosine, lcs_share, answer_found)`` for every candidate that holds up."""
-        width, run, idf = self.matching.passage_words, self.matching.verbatim_words, self.space.idf
+        width, run, idf = self.matching.passage_words, self.matching.verbatim_words, self.idf
         lowest_share = min(self.matching.copy_share, self.matching.paraphrase_share)
         passages = docs.passages(width, max(1, width // 2))
-        for passage, query, cosines in self.candidates(passages.terms):
+        close = ((False, *pairs) for pairs in self.candidates(passages.terms))
+        exact = ((True, *pairs) for pairs in self.quoted(docs, passages))
+        for is_quote, passage, query, cosines in chain(close, exact):
             rows, items = passages.rows[passage], self.passages.rows[query]
             starts = np.maximum(passages.starts[passage] - width // 2, 0)
             found = docs.windows(rows, starts, 2 * width)
@@ -118,14 +163,22 @@ class Searcher:
             present = (wanted[:, :, None] == found[:, None, :]).any(axis=2) & (wanted != OTHER)
             totals, runs = idf[wanted].sum(axis=1), _runs(present, run)
             may_cover = (idf[wanted] * present).sum(axis=1) >= lowest_share * totals
-            for at in np.flatnonzero(may_cover | runs.any(axis=1)):
+            for at in np.flatnonzero(may_cover | runs.any(axis=1) | is_quote):
                 share = min(1.0, common_subsequence_weight(wanted[at], found[at], idf) / totals[at])
                 answered = self._answer_is_near(docs[rows[at]], starts[at], items[at])
                 quotes = (wanted[at, first : first + run] for first in np.flatnonzero(runs[at]))
                 is_covered = share >= (lowest_share if answered else self.matching.copy_share)
-                if is_covered or any(_contains(found[at], quote) for quote in quotes):
+                if is_quote or is_covered or any(_contains(found[at], quote) for quote in quotes):
                     yield rows[at], items[at], min(1.0, float(cosines[at])), float(share), answered
 
+    def _cosines(self, passages: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        cosines, homes = np.zeros(len(queries), np.float32), self.homes[queries]
+        for home in np.unique(homes):
+            own = homes == home
+            wanted = self.vectors[home][queries[own] - np.searchsorted(self.homes, home)]
+            cosines[own] = np.einsum("ij,ij->i", self.spaces[home].embed(passages[own]), wanted)
+        return cosines
+
     def _answer_is_near(self, doc: np.ndarray, start: int, item: int) -> bool:
         answer = self.answers[item]
         reach = len(self.items[item]) + len(answer) + self.matching.passage_words
@@ -138,9 +191,8 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching, schema:
     texts, given = (valid_utf8(block[name].combine_chunks()) for name in ("text", "answer"))
     answers = pa.array(map(_answer, texts.to_pylist(), given.to_pylist()), pa.string())
     lexicon = Lexicon.of(pa.concat_arrays([texts, answers]))
-    items, width = lexicon.encode(texts), matching.passage_words
-    queries = items.passages(width, max(1, width // 2))
-    if not len(queries.rows):
+    items = lexicon.encode(texts)
+    if not len(items.terms):
         return small_frame(docs.sparkSession, [], schema)
 
     packed = over_texts(
@@ -148,9 +200,8 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching, schema:
     )
     digest = F.xxhash64(text_or_empty()).alias("digest")
     corpus = materialize(docs.select("doc_id", digest, packed["terms"].alias("terms")), "terms")
-    space = fit_latent_space(PassageMatrix(corpus, lexicon, width), queries.terms, matching.rank)
-    vectors = space.embed(queries.terms)
-    searcher = Searcher(items, lexicon.encode(answers), queries, vectors, space, matching)
+    matrix = PassageMatrix(corpus, lexicon, matching.passage_words)
+    searcher = Searcher.fit(matrix, items, lexicon.encode(answers), matching)
     kind = lexicon.kind
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +239,7 @@ def find_contamination(
     ``cosine`` and ``lcs_share`` are the best over the pair's passages, and ``answer_found`` tells
     whether the item's answer stands near one. ``benchmark`` has ``item_id``, ``text`` and perhaps
     ``answer``. Without one, the answer is what follows "Answer:", or else the last five words.
+    A word-for-word quote is always found, so its ``cosine`` can be below ``min_cosine``.
 
     Texts and items of any length are searched whole. Those that are null or have no word match
     nothing. Rows that share an id, null included, are reported together, and a repeated item counts

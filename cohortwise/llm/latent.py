@@ -8,6 +8,7 @@ Martinsson and Tropp, "Finding structure with randomness", 2011).
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,10 @@ def gram_product(passages: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np
     return product * idf[:, None]
 
 
+def _frequencies(passages: np.ndarray, n_terms: int) -> np.ndarray:
+    return np.append(np.bincount(passages.ravel(), minlength=n_terms), len(passages))
+
+
 def _add_blocks(parts: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(cells) for cells in parts["cells"].to_pylist())
     return pa.table({"block": parts["block"][:1], "cells": [total.tobytes()]})
@@ -79,18 +84,35 @@ class PassageMatrix:
         cells = np.frombuffer(b"".join(blocks["cells"].to_pylist()))
         return cells.reshape(shape) if len(cells) else np.zeros(shape)
 
+    @cached_property
+    def frequencies(self) -> np.ndarray:
+        """How many passages hold each term, followed by the number of passages."""
+        n_terms = self.lexicon.size
+        return self.total(lambda passages: _frequencies(passages, n_terms), (n_terms + 1,))
+
+    def idf(self, queries: np.ndarray) -> np.ndarray:
+        """Each term's inverse frequency among these passages and the ``queries`` passages."""
+        counts = self.frequencies + _frequencies(queries, self.lexicon.size)
+        idf = np.log1p(counts[-1] / counts[:-1].clip(1)).astype(np.float32)
+        idf[OTHER] = 0
+        return idf
+
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, and that times its row of A's leading right singular vectors."""
+    """Each column's ``idf``, and that times its row of A's leading right singular vectors.
+
+    ``columns`` gives each term of the lexicon its column, which is ``OTHER`` if no query has it.
+    """
 
+    columns: np.ndarray
     idf: np.ndarray
     term_vectors: np.ndarray
     singular_values: np.ndarray
 
     def embed(self, passages: np.ndarray) -> np.ndarray:
         """Unit vectors for passages, so that a dot product is a cosine."""
-        return unit_rows(sum_rows(self.term_vectors, passages))
+        return unit_rows(sum_rows(self.term_vectors, self.columns.take(passages)))
 
 
 def fit_latent_space(corpus: PassageMatrix, queries: np.ndarray, rank: int) -> LatentSpace:
@@ -99,26 +121,24 @@ def fit_latent_space(corpus: PassageMatrix, queries: np.ndarray, rank: int) -> L
     The ``queries`` passages together weigh as much as the corpus. Otherwise a large corpus would
     fill the space with its common words, and leave no room for what tells the queries apart.
     """
-    n_terms = corpus.lexicon.size
-
-    def frequencies(passages: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(passages.ravel(), minlength=n_terms), len(passages))
-
-    in_corpus = corpus.total(frequencies, (n_terms + 1,))
-    counts = in_corpus + frequencies(queries)
-    idf = np.log1p(counts[-1] / counts[:-1].clip(1)).astype(np.float32)
-    idf[OTHER] = 0
-    query_weight = max(1.0, in_corpus[-1] / len(queries))
+    terms = np.union1d(queries, [OTHER])
+    columns = np.full(corpus.lexicon.size, OTHER, np.int32)
+    columns[terms] = np.arange(len(terms))
+    idf = corpus.idf(queries)[terms]
+    query_weight = max(1.0, corpus.frequencies[-1] / len(queries))
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         basis = basis.astype(np.float32, order="C")
-        spread = corpus.total(lambda passages: gram_product(passages, idf, basis), basis.shape)
-        return spread + query_weight * gram_product(queries, idf, basis)
 
-    directions = np.random.default_rng(0).standard_normal((n_terms, rank + _OVERSAMPLING))
+        def product(passages: np.ndarray) -> np.ndarray:
+            return gram_product(columns.take(passages), idf, basis)
+
+        return corpus.total(product, basis.shape) + query_weight * product(queries)
+
+    directions = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
     span, _ = np.linalg.qr(times_gram(directions))
     # The second product both refines the span and gives the squared singular values.
     basis, squares, _ = np.linalg.svd(times_gram(span), full_matrices=False)
     kept = np.flatnonzero(squares > 1e-6 * squares[0])[:rank]
     term_vectors = (basis[:, kept] * idf[:, None]).astype(np.float32, order="C")
-    return LatentSpace(idf, term_vectors, np.sqrt(squares[kept]))
+    return LatentSpace(columns, idf, term_vectors, np.sqrt(squares[kept]))

@@ -85,6 +85,63 @@ def test_recall_with_far_more_items_than_dimensions_and_in_blocks(spark):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_every_quote_and_short_item_is_found_among_thousands_of_items(spark):
+    random = Random(4)
+    items = [prose(f"item {n}", random.randint(5, 12) if n % 2 else 40) for n in range(2_000)]
+    texts = []
+    for number, item in enumerate(items[:400]):
+        first = random.randint(0, max(0, len(item.split()) - 13))
+        quote = " ".join(item.split()[first : first + 13])
+        texts.append(f"{prose(number, random.randint(20, 50))} {quote} {prose(-number, 40)}")
+    found = pairs(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert found >= {(number, number) for number in range(len(texts))}
+
+
+def test_quotes_need_no_cosine_and_equal_a_plain_search(spark):
+    long_item, short_item = prose("long item", 100).split(), prose("short item", 6).split()
+    items = [long_item, long_item[40:60], short_item, ["solitary"], ["ta", "ti"] * 200, []]
+    texts = [
+        *(long_item[first : first + 13] for first in range(0, 88, 3)),
+        long_item[:12],
+        short_item[:3],
+        short_item[3:],
+        [],
+        [*prose("before").split(), *short_item, "solitary"],
+        [*short_item[:3], "unknown", *short_item[3:]],
+        ["ti", "ta"] * 500,
+    ]
+
+    def runs(words, length):
+        return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+    expected = {
+        (doc, item)
+        for (doc, text), (item, words) in itertools.product(enumerate(texts), enumerate(items))
+        if words and runs(text, min(13, len(words))) & runs(words, min(13, len(words)))
+    }
+    docs = documents(spark, [" ".join(text) for text in texts])
+    wanted = benchmark(spark, [" ".join(item) for item in items])
+    never_close = replace(DEFAULT, min_cosine=2.0)
+    assert pairs(find_contamination(docs, wanted, never_close)) == expected
+    kept = {row.doc_id for row in drop_contaminated(docs, wanted, never_close).collect()}
+    assert kept == set(range(len(texts))) - {doc for doc, _ in expected}
+
+
+def test_a_very_long_item_is_spread_over_latent_spaces(spark, monkeypatch):
+    sizes = []
+
+    def counting(corpus, passages, rank):
+        sizes.append(len(passages))
+        return fit_latent_space(corpus, passages, rank)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting)
+    words = prose("book", 20_000).split()
+    texts = [reworded(" ".join(words[at : at + 50]), 7) for at in range(0, len(words), 500)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert pairs(found) == {(number, 0) for number in range(len(texts))}
+    assert sizes == [417, 416, 416]
+
+
 def test_distributed_svd_agrees_with_the_exact_one(spark):
     texts = pa.array([prose(n, 8, language) for n in range(60) for language in ("ka", "ka", "su")])
     lexicon = Lexicon.of(texts[:6])
