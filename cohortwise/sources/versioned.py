@@ -18,23 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.errors import InvalidInputError
-from cohortwise.storage import (
-    OwnFolders,
-    child,
-    finished_at,
-    folder_bytes,
-    list_names,
-    retained_versions,
-)
+from cohortwise.storage import OwnFolders, child, finished_at, list_names, retained_versions
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
-# An upsert writes only its own rows, until this many wait to be folded together.
+# An upsert writes only its own rows, until this many wait; the next rewrites the whole table.
 MAX_PENDING_CHANGES = 20
 
-_SINCE = "-since-"
-_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES}(?:{_SINCE}\d+)?)")
+# Existing tables may hold "changes-since-N" folders, which read like any other changes.
+_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES}(?:-since-\d+)?)")
 _VERSION = "_version"
 
 
@@ -46,11 +39,6 @@ class _Update(NamedTuple):
     def name(self) -> str:
         return f"{self.version:010d}-{self.kind}"
 
-    @property
-    def first_version(self) -> int:
-        """The oldest version whose changes this folder holds."""
-        return int(self.kind.partition(_SINCE)[2] or self.version)
-
 
 class VersionedTable:
     """A table with one row per ``keys``, for one writer and any number of readers."""
@@ -106,21 +94,10 @@ class VersionedTable:
         if len(live) <= MAX_PENDING_CHANGES:
             self._write(rows, _Update(version, CHANGES))
         else:
-            folded = self._worth_folding(live)
-            kind = SNAPSHOT if folded == live else f"{CHANGES}{_SINCE}{folded[0].first_version}"
-            merged = self._latest(self._stamped(rows, version).unionByName(self._scan(folded)))
-            self._write(merged, _Update(version, kind))
+            merged = self._latest(self._stamped(rows, version).unionByName(self._scan(live)))
+            self._write(merged, _Update(version, SNAPSHOT))
         return True
 
-    def _worth_folding(self, live: list[_Update]) -> list[_Update]:
-        """The updates from the oldest one that is not much larger than all those after it.
-
-        So a large table is rewritten only once about half as much has changed.
-        """
-        sizes = [folder_bytes(self._spark, self._folder(update)) for update in live]
-        small = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
-        return live[next(small, 0) :]
-
     def _listed(self) -> list[_Update]:
         matches = map(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path))
         return sorted((_Update(int(m[1]), m[2]) for m in matches if m), reverse=True)
@@ -132,26 +109,20 @@ class VersionedTable:
         """The finished updates, checked one by one so that callers can stop early."""
         return filter(self._is_finished, self._listed())
 
-    def _live_updates(self, before: int | None = None) -> list[_Update]:
-        """The newest snapshot and the changes after it that no fold covers, oldest first."""
+    def _live_updates(self, before: int | None = None, snapshots: int = 1) -> list[_Update]:
+        """The newest updates, back to and including the given number of snapshots."""
         live = []
-        for update in self._listed():
-            if (before is None or update.version < before) and self._is_finished(update):
-                live.insert(0, update)
-                before = update.first_version
-                if update.kind == SNAPSHOT:
+        for update in self._newest_first():
+            if before is None or update.version < before:
+                live.append(update)
+                snapshots -= update.kind == SNAPSHOT
+                if not snapshots:
                     break
         return live
 
-    def _retained(self) -> set[_Update]:
+    def _retained(self) -> list[_Update]:
         """What makes up the table now, and what did before each of its last few rewrites."""
-        live = self._live_updates()
-        needed = set(live)
-        for _ in range(retained_versions(self._spark)):
-            rewrites = [update.version for update in live if update.kind != CHANGES]
-            live = self._live_updates(before=max(rewrites, default=0))
-            needed.update(live)
-        return needed
+        return self._live_updates(snapshots=1 + retained_versions(self._spark))
 
     def _is_applied(self, version: int) -> bool:
         latest = self.latest_version()
@@ -179,5 +150,5 @@ class VersionedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(update), mode="overwrite")
         self._own.add(self._folder(update))
-        if update.kind != CHANGES:
+        if update.kind == SNAPSHOT:
             self._own.remove_all_but(map(self._folder, self._retained()))

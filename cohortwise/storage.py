@@ -61,12 +61,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    system, location = hadoop_path(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but written tables, so a typo wipes nothing."""
     system, location = hadoop_path(spark, path)

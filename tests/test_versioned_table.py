@@ -72,14 +72,23 @@ def test_retention_is_a_setting_and_what_earlier_runs_left_is_listed(spark, tabl
         assert list_expired(spark, str(tmp_path)) == [str(tmp_path / "0000000000-snapshot")]
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_table(
-    spark, table, tmp_path, monkeypatch
-):
+def test_compaction_is_one_rewrite_whatever_the_size(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
     table.replace(spark.range(5_000).selectExpr("string(id) AS key", "id AS value"), 0)
     for version in range(1, 7):
         table.upsert(rows(spark, last=version, **{str(version): -1}), version)
     expected = {str(n): -1 if 1 <= n < 7 else n for n in range(5_000)}
     assert dict(table.read().collect()) == {"last": 6, **expected}
-    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["0000000000-snapshot"]
-    assert table.versions() == [0, 3, 4, 5, 6]
+    kinds = [folder.name.partition("-")[2] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "snapshot"]
+    assert table.versions() == [3, 4, 5, 6]
+
+
+def test_merged_changes_in_an_existing_table_are_read(spark, table, tmp_path):
+    table.replace(rows(spark, a=0, b=0, c=0), 0)
+    table.upsert(rows(spark, b=1), 1)
+    merged = rows(spark, b=3, c=2).selectExpr("*", "3L AS _version")
+    merged.write.parquet(str(tmp_path / "0000000003-changes-since-1"))
+    assert not table.upsert(rows(spark, a=3), 3)
+    table.upsert(rows(spark, c=4), 4)
+    assert dict(table.read().collect()) == {"a": 0, "b": 3, "c": 4}
