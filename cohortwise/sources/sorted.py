@@ -1,23 +1,27 @@
 """Parquet tables in the order of an integer key, of which a batch reads only the nearby rows.
 
 A batch of a live log has a dense run of new ids and a scattering of late ones. Its smallest and
-largest id would span days of history, so it is described by several ranges instead. Files outside
-them are not opened, and within a file Parquet's page index skips to them.
+largest id would span days of history, so it is described by several ranges instead. Spark prunes
+the partitions outside them, and within a file Parquet's page index skips to them.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.sources.files import replacing, write_parquet
-from cohortwise.storage import child, finished_at
+from cohortwise.sources.files import replacing
+from cohortwise.storage import child, exists
 
 MAX_RANGES = 64
 PAGE_ROWS = 256
+BAND_ROWS = 1 << 14
 
 _BAND_BITS = 14
-_FILE_RANGES = "_file_ranges"
+_FIRST, _LAST = "band_first", "band_last"
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 KeyRanges = Sequence[tuple[int, int]]
 
@@ -35,37 +39,67 @@ def key_ranges(batch: DataFrame, key: str) -> KeyRanges:
     return [(firsts[a], lasts[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(lasts)], strict=True)]
 
 
+def _even_bands(rows: DataFrame, key: str) -> KeyRanges:
+    """Bands of about equally many rows that cover every possible key, at most one per task.
+
+    Bands of a fixed width would give sparse keys a folder each.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.expr(f"array({', '.join(f'{number} / {most}' for number in range(most))})")
+    count, quantiles = rows.agg(F.count(key), F.percentile_approx(key, shares)).first()
+    step = math.ceil(most * BAND_ROWS / max(1, count))
+    cuts = sorted(set((quantiles or [])[step::step]) - {_LOWEST})
+    return list(zip([_LOWEST, *cuts], [*(cut - 1 for cut in cuts), _HIGHEST], strict=True))
+
+
+def _band_of(key: str, bands: KeyRanges) -> str:
+    """SQL that finds a key's band by halving. A null key gets the last one."""
+    if len(bands) == 1:
+        return f"named_struct('{_FIRST}', {bands[0][0]}L, '{_LAST}', {bands[0][1]}L)"
+    lower, upper = bands[: len(bands) // 2], bands[len(bands) // 2 :]
+    return f"if({key} < {upper[0][0]}L, {_band_of(key, lower)}, {_band_of(key, upper)})"
+
+
 def write_sorted(rows: DataFrame, key: str, path: str, banded: bool = True) -> None:
     """Replace a table with files of small pages in key order.
 
-    If ``banded``, each file holds its own band of keys, and the bands are listed with the table.
+    If ``banded``, the table is partitioned by the first and last key of each row's band.
     """
-    ordered = rows.orderBy(key) if banded else rows.sortWithinPartitions(key)
-    replacing(ordered, path).option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+    band = [_FIRST, _LAST] if banded else []
     if banded:
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        files = stored.groupBy("_metadata.file_name").agg(F.min(key), F.max(key))
-        write_parquet(files.toDF("name", "first", "last"), child(path, _FILE_RANGES))
+        bounds = F.expr(_band_of(key, _even_bands(rows, key)))
+        rows = rows.withColumns({name: bounds[name] for name in band}).repartition(*band)
+    writer = replacing(rows.sortWithinPartitions(*band, key), path).partitionBy(*band)
+    writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Several tables with their bands, which are null where a table has none.
+
+    Spark takes one partitioned table per scan; all others can share one.
+    """
+    banded = [path for path in paths if exists(spark, child(path, f"{_FIRST}=*"))]
+    plain = [path for path in paths if path not in banded]
+    reader = spark.read.schema(f"{schema}, {_FIRST} bigint, {_LAST} bigint")
+    scans = [reader.parquet(path) for path in banded]
+    if plain or not banded:
+        scans.append(reader.parquet(*plain))
+    return reduce(DataFrame.unionByName, scans)
 
 
-def _files_near(spark: SparkSession, path: str, ranges: KeyRanges) -> list[str]:
-    if not finished_at(spark, child(path, _FILE_RANGES)):
-        return [path]
-    bands = spark.read.schema("name string, first bigint, last bigint")
-    return [
-        child(path, name)
-        for name, first, last in bands.parquet(child(path, _FILE_RANGES, "*.parquet")).collect()
-        if first is not None and any(low <= last and first <= high for low, high in ranges)
-    ]
+def _meets_any(first: str, last: str, ranges: KeyRanges) -> Column:
+    tests = (f"{last} >= {low} AND {first} <= {high}" for low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
 
 
-def _in_any(key: str, ranges: KeyRanges) -> Column:
-    return F.expr(" OR ".join(f"{key} BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+def read_sorted(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """All rows of tables from ``write_sorted``."""
+    return _scan(spark, paths, schema).drop(_FIRST, _LAST)
 
 
 def read_near(
     spark: SparkSession, paths: Sequence[str], schema: str, key: str, ranges: KeyRanges
 ) -> DataFrame:
     """The rows of tables from ``write_sorted`` whose key lies in one of the ranges."""
-    files = [file for path in paths for file in _files_near(spark, path, ranges)]
-    return spark.read.schema(schema).parquet(*files).filter(_in_any(key, ranges))
+    bands = _scan(spark, paths, schema).filter(F.isnull(_FIRST) | _meets_any(_FIRST, _LAST, ranges))
+    return bands.filter(_meets_any(key, key, ranges)).drop(_FIRST, _LAST)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.attribution import clicked_only
 from cohortwise.operators.joins import balanced_join
-from cohortwise.sources.sorted import key_ranges, read_near, write_sorted
+from cohortwise.sources.sorted import key_ranges, read_near, read_sorted, write_sorted
 from cohortwise.storage import OwnFolders, child, retained_versions
 
 # A row with a uuid counts that user's rows for the display; one without counts its clicks.
@@ -97,7 +97,7 @@ class Ledger:
         return child(self._path, f"batches-{batches[0]}-to-{batches[-1]}")
 
     def _read(self, *spans: range) -> DataFrame:
-        return self._spark.read.schema(_LEDGER_SCHEMA).parquet(*map(self._folder, spans))
+        return read_sorted(self._spark, [self._folder(span) for span in spans], _LEDGER_SCHEMA)
 
     def _write(self, counts: DataFrame, batches: range) -> None:
         write_sorted(counts, "display_id", self._folder(batches), banded=len(batches) > 1)

@@ -7,10 +7,10 @@ from cohortwise.session import scoped_settings
 from cohortwise.sources.sorted import MAX_RANGES, PAGE_ROWS, key_ranges, read_near, write_sorted
 
 
-def rows_scanned(df):
-    """How many rows the Parquet reader delivered when a table was collected."""
+def scanned(df, metric):
+    """What the Parquet reader counted when a table was collected."""
     scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+    return scan.metrics().apply(metric).value()
 
 
 @pytest.mark.parametrize("history", [100_000, 1_000_000])
@@ -22,8 +22,21 @@ def test_late_keys_do_not_make_a_batch_read_the_history(spark, tmp_path, history
     ranges = key_ranges(small_frame(spark, zip([*keys, None]), "id bigint"), "id")
     nearby = read_near(spark, [str(tmp_path)], "id bigint", "id", ranges)
     assert {row.id for row in nearby.collect()} == set(keys)
-    assert rows_scanned(nearby) <= len(keys) + 2 * PAGE_ROWS * (len(late) + 1)
-    assert len(nearby.inputFiles()) == 3
+    assert scanned(nearby, "numOutputRows") <= len(keys) + 2 * PAGE_ROWS * (len(late) + 1)
+    assert scanned(nearby, "numFiles") == scanned(nearby, "numPartitions") == 3
+    assert len(nearby.inputFiles()) > 3
+
+
+def test_tables_with_and_without_bands_are_read_together(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("dense", "sparse", "plain")]
+    dense = spark.range(-20_000, 20_000)
+    write_sorted(dense, "id", paths[0])
+    write_sorted(dense.selectExpr("shiftleft(id, 48) + 1 AS id"), "id", paths[1])
+    write_sorted(dense, "id", paths[2], banded=False)
+    nearby = read_near(spark, paths, "id bigint", "id", [(-1, 1), (2**62, 2**62 + 1)])
+    assert sorted(key for (key,) in nearby.collect()) == [-1, -1, 0, 0, 1, 1, 1, 2**62 + 1]
+    folders = [entry.name for entry in (tmp_path / "sparse").iterdir() if entry.is_dir()]
+    assert [name.partition("=")[0] for name in folders] == ["band_first"] * 2
 
 
 @pytest.mark.parametrize("keys", [[], [0], [-(2**63), 0, 2**63 - 1], [n**3 for n in range(500)]])
