@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions import hyperloglog
 from cohortwise.functions.numbers import sum_or_zero
-from cohortwise.operators.joins import balanced_join
+from cohortwise.operators.joins import balanced_join, split_hot
+from cohortwise.operators.sizing import in_bounded_tasks
 
 
 def clicked_only(clicks: DataFrame) -> DataFrame:
@@ -52,23 +53,37 @@ def estimate_reach(displays: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def _count_per_display(rows: DataFrame) -> DataFrame:
+    """Count the rows of both logs per user or ad of a display, and then per display."""
+    is_display, copies = F.col("is_display"), F.col("copies")
+    distinct = rows.groupBy("display_id", "is_display", "uuid", "ad_id").agg(
+        F.count("*").alias("copies"), F.count_if("is_bad_flag").alias("bad_flags")
+    )
+    return distinct.groupBy("display_id").agg(
+        sum_or_zero(F.when(is_display, copies)).alias("displays"),
+        sum_or_zero(F.when(is_display & F.isnull("uuid"), copies)).alias("null_users"),
+        F.count("uuid").alias("users"),
+        sum_or_zero(F.when(~is_display, copies)).alias("impressions"),
+        sum_or_zero(F.when(~is_display & F.isnull("ad_id"), copies)).alias("null_ads"),
+        sum_or_zero("bad_flags").alias("bad_flags"),
+        F.count_if(~is_display).alias("ads"),
+    )
+
+
 def _rows_per_display(displays: DataFrame, clicks: DataFrame) -> DataFrame:
-    """What each log holds for every ``display_id``, null included, found without a join."""
+    """What each log holds for every ``display_id``, null included, found without a join.
+
+    Nearly every row is a group of its own, so counting before the shuffle would only fill memory.
+    Rows go to tasks of a fixed size first. Only those of a hot display are counted where they are
+    read, which keeps them from flooding one task.
+    """
     is_bad_flag = F.col("clicked").isNull() | ~F.col("clicked").isin(0, 1)
-    by_user = displays.groupBy("display_id", "uuid").agg(
-        F.count("*").alias("displays"),
-        F.count_if(F.col("uuid").isNull()).alias("null_users"),
-        F.col("uuid").isNotNull().cast("int").alias("users"),
-    )
-    by_ad = clicks.groupBy("display_id", "ad_id").agg(
-        F.count("*").alias("impressions"),
-        F.count_if(F.col("ad_id").isNull()).alias("null_ads"),
-        F.count_if(is_bad_flag).alias("bad_flags"),
-        F.lit(1).alias("ads"),
+    shown = displays.select("display_id", F.lit(True).alias("is_display"), "uuid")
+    impressions = clicks.select(
+        "display_id", F.lit(False).alias("is_display"), "ad_id", is_bad_flag.alias("is_bad_flag")
     )
-    both = by_user.drop("uuid").unionByName(by_ad.drop("ad_id"), allowMissingColumns=True)
-    counts = [sum_or_zero(name).alias(name) for name in both.columns if name != "display_id"]
-    return both.groupBy("display_id").agg(*counts)
+    hot, others = split_hot(shown.unionByName(impressions, allowMissingColumns=True), "display_id")
+    return _count_per_display(in_bounded_tasks(others, "display_id")).union(_count_per_display(hot))
 
 
 def audit_logs(displays: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -34,6 +34,13 @@ def _is_among(key: str, values: list) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
+def split_hot(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the ``hot_keys``, and all other rows."""
+    hot = hot_keys(df, key)
+    is_hot = F.coalesce(_is_among(key, hot), F.lit(False)) if hot else F.lit(False)
+    return df.filter(is_hot), df.filter(~is_hot)
+
+
 def salted_join(
     large: DataFrame, lookup: DataFrame, key: str, hot: list, salts: int, how: str = "inner"
 ) -> DataFrame:

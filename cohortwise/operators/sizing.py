@@ -1,5 +1,7 @@
 """Choices that depend on how large a table is."""
 
+import math
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
@@ -8,6 +10,9 @@ from cohortwise.storage import materialize, shared_root
 # A table this small is quick work for one task, whatever its keys and texts are.
 ONE_TASK_BYTES = 2 * 1024 * 1024
 
+# A task can aggregate this many rows in a few hundred MB, even if each is a group of its own.
+ROWS_PER_TASK = 500_000
+
 # A cluster that grows on demand reports few cores at first.
 MIN_SKETCH_TASKS = 1_024
 
@@ -50,6 +55,16 @@ def spread_small(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan
 
 
+def in_bounded_tasks(df: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` into tasks of about ``ROWS_PER_TASK`` rows, and at least one per core.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that narrow rows
+    take. The rows are counted first, so pass a stored table rather than a costly plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(df.count() / ROWS_PER_TASK)), key)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """The same rows in at most a few tasks per core, without a shuffle.
 

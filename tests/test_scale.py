@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.errors import ConfigurationError
-from cohortwise.operators import csv_lines, joins, sizing
+from cohortwise.operators import attribution, csv_lines, joins, sizing
 from cohortwise.operators.ads import threshold_sweep
 from cohortwise.operators.frames import small_frame
 from cohortwise.operators.quantiles import lower_median
 from cohortwise.plans import ads, clusters, landing, logs, review_lines, reviews, segments, words
 from cohortwise.plans.landing_sql import CSV_SCAN_CLICKS, CSV_SCAN_HEAD
+from cohortwise.plans.logs_sql import AD_LOG_AUDIT
 from cohortwise.plans.review_lines_sql import JSONL_INFER_SCHEMA
 from cohortwise.plans.reviews_sql import AUTHOR_ACTIVITY
 from cohortwise.plans.segments_sql import ATTACH_SEGMENTS, TOP_ADS_PER_SEGMENT
@@ -91,6 +92,26 @@ def test_results_hold_on_the_paths_for_large_tables(spark, awkward, monkeypatch,
     assert_matches_sql(query(spark, awkward), awkward, sql)
 
 
+@pytest.mark.parametrize("display_id", ["id DIV 5", "if(id % 3 = 0, NULL, id DIV 5)"])
+def test_the_audit_takes_more_tasks_for_more_rows(spark, monkeypatch, display_id):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10_000, raising=False)
+    displays = spark.range(0, 60_000, 1, 2).selectExpr("id AS display_id", "'ab' AS uuid")
+    clicks = spark.range(0, 300_000, 1, 2).selectExpr(
+        f"{display_id} AS display_id", "id AS ad_id", "0 AS clicked"
+    )
+    counts = attribution._rows_per_display(displays, clicks)
+    tasks = counts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("impressions")).collect()
+    assert max(groups for _, groups, _ in tasks) < 3_000
+    assert all(rows < 10_000 or groups == 1 for _, groups, rows in tasks)
+    assert sum(rows for _, _, rows in tasks) == 300_000
+
+
+@pytest.mark.parametrize("hot", [[None], [1, 2], [None, 1, 3]])
+def test_the_audit_is_the_same_whichever_displays_are_hot(spark, awkward, monkeypatch, hot):
+    monkeypatch.setattr(joins, "hot_keys", Mock(return_value=hot))
+    assert_matches_sql(logs.ad_log_audit(spark, awkward), awkward, AD_LOG_AUDIT)
+
+
 @pytest.mark.parametrize("repeated", [0, 1_000, 2_001])
 def test_median_is_exact_when_it_has_to_narrow_down(spark, repeated):
     generator = random.Random(repeated)
