@@ -6,6 +6,7 @@ rely on files landing in ``arrived_at`` order, give or take their slack. A file
 that rows of it cannot be used stops them with a ``LateFileError``.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,10 @@ from cohortwise.errors import InvalidInputError
 from cohortwise.functions.times import follows_within, utc_hour
 from cohortwise.operators import ads
 from cohortwise.operators.attribution import clicked_only
-from cohortwise.sources.numbered import read_numbered
+from cohortwise.sources.files import store
+from cohortwise.sources.numbered import numbered_path, read_numbered
 from cohortwise.sources.versioned import VersionedTable
-from cohortwise.storage import child, exists, touch
+from cohortwise.storage import OwnFolders, child, exists, touch
 from cohortwise.streaming.runner import CHECKPOINTS, DRAIN, Pace, StreamJob
 from cohortwise.streaming.sinks import BATCH, append_batches_to, upsert_into
 
@@ -28,11 +30,14 @@ DISPLAY_SALTS = 4
 
 # Spark's first watermark is the start of 1970, and it drops whatever is not later than that.
 _EARLIEST_MARK = datetime(1970, 1, 1, 1, tzinfo=UTC)
+# Attribution takes a row as late once the watermark has passed its whole slot of this length.
+_SLOT = timedelta(minutes=1)
 
 AD_STATS = "ad_stats"
 HOURLY_CTR = "hourly_ctr"
 PROCESSED = "processed"
 ATTRIBUTED = "attributed_clicks"
+WAITING = "waiting"
 NOT_ON_TIME = "not_on_time"
 
 PROCESSED_SCHEMA = "display_id bigint, ad_id bigint, clicked int, event_at timestamp"
@@ -46,11 +51,15 @@ def is_on_time() -> Column:
     return follows_within(F.col("arrived_at"), F.col("event_at"), ALLOWED_DELAY)
 
 
+def _mark() -> Column:
+    return F.greatest("event_at", F.lit(_EARLIEST_MARK))
+
+
 def _on_time(log: DataFrame, mark: str, slack_minutes: int) -> DataFrame:
     """The on-time rows, watermarked on a copy of ``event_at`` that is never too old for Spark."""
     horizon = int((ALLOWED_DELAY + timedelta(minutes=slack_minutes)).total_seconds())
     timely = log.filter(is_on_time()).drop("arrived_at")
-    marked = timely.withColumn(mark, F.greatest("event_at", F.lit(_EARLIEST_MARK)))
+    marked = timely.withColumn(mark, _mark())
     return marked.withWatermark(mark, f"{horizon + 1} seconds")
 
 
@@ -86,8 +95,8 @@ def timely_attribution(
 ) -> DataFrame:
     """On-time clicks with the user of an on-time display at most ``ATTRIBUTION_WINDOW`` earlier.
 
-    Nobody knows beforehand which display will draw a flood of clicks. So every display is kept in
-    ``salts`` state partitions, and its clicks are dealt out among them.
+    Nobody knows beforehand which display will draw a flood of clicks. So every display goes to
+    ``salts`` partitions, and its clicks are dealt out among them.
     """
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     own_salt = F.pmod(F.hash("ad_id", "event_at", F.spark_partition_id()), F.lit(salts))
@@ -156,7 +165,7 @@ def start_deduplication(
 
 
 def _require_same_salts(spark: SparkSession, output: str, salts: int) -> None:
-    """The number of salts shapes the join's state, so every restart has to use the first one."""
+    """An output keeps the number of salts of its first start."""
     marker = child(output, CHECKPOINTS, f"salts-{salts}")
     has_started = exists(spark, child(output, CHECKPOINTS, ATTRIBUTED))
     if salts < 1 or (has_started and not exists(spark, marker)):
@@ -166,7 +175,54 @@ def _require_same_salts(spark: SparkSession, output: str, salts: int) -> None:
 
 def read_attributed(spark: SparkSession, output: str) -> DataFrame:
     """The clicks that ``start_attribution`` has matched so far."""
-    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(child(output, ATTRIBUTED))
+    table = child(output, ATTRIBUTED)
+    if _is_from_file_sink(spark, table):
+        return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(table)
+    return read_numbered(spark, table, BATCH, ATTRIBUTED_SCHEMA).drop(BATCH)
+
+
+def _is_from_file_sink(spark: SparkSession, table: str) -> bool:
+    """Whether a table has the layout of earlier versions, without a folder per batch."""
+    return exists(spark, child(table, "_spark_metadata"))
+
+
+def _attribution_events(displays: DataFrame, clicks: DataFrame, slack_minutes: int) -> DataFrame:
+    """In update mode: the on-time displays and clicks as one stream; only clicks have ``clicked``.
+
+    A count per ``_SLOT`` runs along, as rows without a ``display_id``. Through it Spark keeps the
+    watermark of the log that is further behind, and reports rows that land behind it.
+    """
+    is_usable = is_on_time() & F.col("display_id").isNotNull()
+    shown, clicked = displays.filter(is_usable), clicked_only(clicks).filter(is_usable)
+    marks = [_on_time(log, "mark", slack_minutes).select("mark") for log in (shown, clicked)]
+    slots = marks[0].union(marks[1]).groupBy(F.window("mark", f"{_SLOT.seconds} seconds")).count()
+    events = shown.unionByName(clicked, allowMissingColumns=True)
+    return events.unionByName(slots, allowMissingColumns=True)
+
+
+def _pairs_among(events: DataFrame, is_display: Column, is_click: Column, salts: int) -> DataFrame:
+    """Attribute some clicks to some displays, shuffling only the span of time that they share."""
+    time, window = F.col("event_at"), F.lit(ATTRIBUTION_WINDOW)
+    shown, made = F.when(is_display, time), F.when(is_click, time)
+    start = F.greatest(F.min(shown), F.min(made) - window)
+    end = F.least(F.max(shown) + window, F.max(made))
+    span = events.agg(F.unix_micros(start), F.unix_micros(end)).first()
+    near = events.filter(time.between(*[F.timestamp_micros(F.lit(at).cast("long")) for at in span]))
+    displays = near.filter(is_display).drop("ad_id", "clicked")
+    return timely_attribution(displays, near.filter(is_click).drop("uuid"), salts=salts)
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame, salts: int) -> DataFrame:
+    """The attributed clicks of which the click, the display or both are among the new events."""
+    events = _flag_new(new, earlier)
+    is_new, is_click = F.col("is_new"), F.col("clicked").isNotNull()
+    of_new_clicks = _pairs_among(events, ~is_click, is_click & is_new, salts)
+    return of_new_clicks.union(_pairs_among(events, ~is_click & is_new, is_click & ~is_new, salts))
+
+
+def _flag_new(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    flagged = new.withColumn("is_new", F.lit(True))
+    return flagged.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 def start_attribution(
@@ -180,11 +236,31 @@ def start_attribution(
 ) -> StreamJob:
     """Give each click its user as soon as both the click and its display have arrived.
 
+    Each batch is joined as a table with the events that still wait for a partner. Those are kept
+    as Parquet until the watermark passes them: a stream-to-stream join would put, look up and
+    delete every copy of every display one by one, which costs many times as much.
+
     One display's clicks are spread over up to ``salts`` tasks, at the price of as many copies of
-    each display in the state.
+    each display in the join.
     """
     job = StreamJob(spark, output, pace, large_state=True)
     logs = job.follow(displays, "ad_displays"), job.follow(clicks, "ad_clicks")
+    table, waiting = child(output, ATTRIBUTED), child(output, CHECKPOINTS, WAITING)
+    if _is_from_file_sink(spark, table):
+        raise InvalidInputError(f"an earlier version started {output}; run into a new output")
     _require_same_salts(spark, output, salts)
-    job.append(timely_attribution(*logs, slack_minutes, salts), ATTRIBUTED)
+    append, own = append_batches_to(table), OwnFolders(spark)
+
+    def match(rows: DataFrame, batch: int) -> None:
+        last, this = (numbered_path(waiting, BATCH, number) for number in (batch - 1, batch))
+        new = rows.dropna(subset="display_id").drop("window", "count")
+        earlier = rows.sparkSession.read.schema(new.schema).parquet(*([last] if batch else []))
+        watermark = F.timestamp_millis(F.lit(job.watermark_millis(ATTRIBUTED, batch)))
+        kept = earlier.filter(_mark() >= watermark - F.lit(ATTRIBUTION_WINDOW + _SLOT))
+        stored = store(_flag_new(new, kept), this)
+        append(_new_pairs(stored.filter("is_new"), earlier, salts), batch)
+        own.add(this)
+        own.remove_all_but([last, this])
+
+    job.for_each_batch(_attribution_events(*logs, slack_minutes), ATTRIBUTED, match, "update")
     return job

@@ -121,6 +121,15 @@ class StreamJob:
         """Pass each batch with its number to ``handle``, which must be safe to repeat."""
         self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
 
+    def watermark_millis(self, name: str, batch: int) -> int:
+        """The watermark by which a running batch of the query ``name`` may clear its state.
+
+        It comes from the checkpoint, since a query's progress only covers finished batches.
+        """
+        offsets = child(self._output, CHECKPOINTS, name, "offsets", str(batch))
+        (entry,) = self._spark.read.json(offsets, "batchWatermarkMs bigint").dropna().collect()
+        return entry.batchWatermarkMs
+
     def then(self, start: Callable[[], None]) -> None:
         """Have ``start`` add a query that follows the output of the present ones.
 

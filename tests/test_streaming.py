@@ -196,6 +196,41 @@ def test_state_is_cleared_as_time_passes(spark, folders):
         assert job.queries[0].lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
+@pytest.mark.parametrize("minutes_per_file", [(120, 120), (120, 330), (330, 120)])
+def test_attribution_loses_no_pair_while_it_holds_few_rows(spark, folders, minutes_per_file):
+    delays, gaps = [0, 120, 45], [0, 60, 61, -1, 30]
+    displays = [(n // 2, f"u{n}", n // 4, n // 4 + delays[n % 3]) for n in range(2_000)]
+    made = [n // 2 + gaps[n % 5] for n in range(1_000)]
+    clicks = [(n, 7, 1, minute, minute + delays[n // 3 % 3]) for n, minute in enumerate(made)] * 2
+    logs = {folders.displays: displays, folders.clicks: clicks}
+    for (folder, rows), span in zip(logs.items(), minutes_per_file, strict=True):
+        for number in {row[-1] // span for row in rows}:
+            file = Path(folder, f"{number}.parquet")
+            landed = [(*row[:-2], *map(at, row[-2:])) for row in rows if row[-1] // span == number]
+            write_rows(file, file.parent.name, landed)
+            os.utime(file, (at(number).timestamp(),) * 2)
+
+    job = ads.start_attribution(spark, *logs, folders.output, Pace(files_per_batch=1), 0)
+    job.wait()
+    found = ads.read_attributed(spark, folders.output).select("display_id", "uuid").collect()
+    assert sorted(found) == sorted([row[:2] for row in displays if 0 <= gaps[row[0] % 5] <= 60] * 2)
+    state = [progress.stateOperators[0] for progress in job.queries[0].recentProgress]
+    assert sum(batch.numRowsUpdated for batch in state) < len(displays)
+    _, newest = sorted(Path(folders.output, CHECKPOINTS, ads.WAITING).iterdir())
+    waiting = spark.read.parquet(str(newest))
+    assert waiting.filter(waiting.event_at < at(240)).isEmpty()
+
+
+def test_attributed_clicks_of_an_earlier_version_are_read_but_not_continued(spark, folders):
+    folders.land_click(0, at(0))
+    job = runner.StreamJob(spark, folders.output, Pace())
+    job.append(job.follow(folders.clicks, "ad_clicks"), ads.ATTRIBUTED)
+    job.wait()
+    assert ads.read_attributed(spark, folders.output).count() == 1
+    with pytest.raises(InvalidInputError, match="new output"):
+        ads.start_attribution(spark, folders.displays, folders.clicks, folders.output)
+
+
 @pytest.mark.parametrize("batch", [0, 1, 15, 16, 17, 256, 4_095, 70_000])
 def test_folded_history_holds_each_earlier_batch_once(batch):
     spans = list(activity.spans_before(batch))
