@@ -135,6 +135,8 @@ def test_a_very_long_item_is_spread_over_latent_spaces(spark, monkeypatch):
         return fit_latent_space(corpus, passages, rank)
 
     monkeypatch.setattr(decontamination, "fit_latent_space", counting)
+    # One fit at a time, so that the sizes are recorded in the order of the spaces.
+    monkeypatch.setattr("cohortwise.session.MAX_CONCURRENT_ACTIONS", 1)
     words = prose("book", 20_000).split()
     texts = [reworded(" ".join(words[at : at + 50]), 7) for at in range(0, len(words), 500)]
     found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(words)]))
